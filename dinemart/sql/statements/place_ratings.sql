@@ -1,0 +1,10 @@
+-- The mean rating of every visited place, half up to two decimals.
+-- It is exact unless a rating is too large for a decimal.
+SELECT
+    placeid,
+    CASE
+        WHEN count(outsized_rating) = 0 THEN double(round(try_divide(sum(rating), count(rating)), 2))
+        ELSE round((sum(outsized_rating) + coalesce(sum(rating), 0)) / (count(outsized_rating) + count(rating)), 2)
+    END AS avg_rating
+FROM typed_visits
+GROUP BY placeid
