@@ -101,7 +101,7 @@ def infer_new_columns(lines: DataFrame) -> dict[str, dict[str, NewColumn]]:
 
 def _column_name(spelling: str) -> str:
     """A field's name in lower case, made safe for a catalog and for the columns that exist."""
-    name = re.sub(r"[^a-z0-9_]", lambda found: f"_{ord(found[0]):x}_", spelling.lower())
+    name = re.sub(r"\W", "_", spelling.lower())
     return name if name[:1].isalpha() and name not in _TAKEN else f"extra_{name}"
 
 

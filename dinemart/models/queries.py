@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart import defaults
+from dinemart.functions.numbers import star_rating
 from dinemart.models import demand, next_places, retention, segments, visit_values
 from dinemart.plans.common import split_at
 from dinemart.sources.tables import Tables
@@ -22,10 +23,10 @@ def debiased_place_ratings(
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, cutoff: str = defaults.TRAINING_CUTOFF) -> DataFrame:
-    """How users will rate the places that they visit from `cutoff` on, learned from earlier ratings."""
+    """The expected rating for each user and place that is rated from `cutoff` on, learned from earlier ones."""
     tables = Tables(spark, data_dir)
     past, later = split_at(tables.visits, cutoff)
-    return visit_values.predicted_ratings(tables.users, tables.places, past, later)
+    return visit_values.predicted_ratings(tables.users, tables.places, past, later.where(star_rating().isNotNull()))
 
 
 def predict_visit_spend(spark: SparkSession, data_dir: str, cutoff: str = defaults.TRAINING_CUTOFF) -> DataFrame:

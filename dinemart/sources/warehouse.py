@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class Warehouse:
         self.database = database
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
-        located_at = Folder.at(spark, spark.catalog.getDatabase(database).locationUri)
+        located_at = Folder.at(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         if str(located_at) != str(self.root):
             raise ValueError(f"database {database} lies at {located_at}, not at {self.root}")
         self._open_dimension(PLACE_DIM)
