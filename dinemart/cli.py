@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from dinemart import defaults
 from dinemart.loads import batch, evolving, repair, resumable
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales
+from dinemart.loads.summary import DailySales, PlaceRatings
 from dinemart.quality.feeds import quarantine
+from dinemart.quality.loads import reconcile
 from dinemart.registry import named_queries, parameters_of
 from dinemart.report import five_questions
 from dinemart.schemas import PLACE_FEED, TABLE_SCHEMAS, USER_FEED
@@ -89,12 +90,29 @@ def remove_copies(arguments: argparse.Namespace) -> None:
     repair.remove_copies(_warehouse(arguments))
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files that late visits have left in the fact table."""
+    repair.compact(_warehouse(arguments))
+
+
 def refresh_daily_sales(arguments: argparse.Namespace) -> None:
     """Bring the warehouse's daily sales summary up to date."""
     warehouse = _warehouse(arguments)
     DailySales(warehouse.spark, str(warehouse.root / "daily_place_sales")).refresh(warehouse.visits)
 
 
+def refresh_place_ratings(arguments: argparse.Namespace) -> None:
+    """Bring the warehouse's summary of ratings per place up to date."""
+    warehouse = _warehouse(arguments)
+    PlaceRatings(warehouse.spark, str(warehouse.root / "place_ratings")).refresh(warehouse.visits)
+
+
+def check_deliveries(arguments: argparse.Namespace) -> None:
+    """Compare delivered user files with the visits that were loaded from them."""
+    tables = Tables(build_session(), arguments.data_dir)
+    _emit(reconcile(read_lines(tables.spark, arguments.input), tables.visits), arguments)
+
+
 def report(arguments: argparse.Namespace) -> None:
     """Answer the five standing questions."""
     tables = Tables(build_session(), arguments.data_dir)
@@ -169,7 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--max-files", type=int, help="the most files in one batch")
     add(set_aside, of_feed, takes_input).add_argument("--table", required=True, help="the folder of the quarantine")
     add(remove_copies, writes)
+    add(compact, writes)
     add(refresh_daily_sales, writes)
+    add(refresh_place_ratings, writes)
+    add(check_deliveries, takes_input, answers)
     reporting = add(report, answers)
     reporting.add_argument("--start", default=defaults.SALES_START, help="the first day of the sales period")
     reporting.add_argument("--end", default=defaults.SALES_END, help="its last day")

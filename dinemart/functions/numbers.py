@@ -10,15 +10,16 @@ from dinemart.functions.columns import ColumnOrName, as_column
 # A plain number: an optional minus, digits, and optionally a point and more digits.
 _PLAIN = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 
-# Plain numbers below the limit are added up exactly, to 18 decimals.
+# Plain numbers with up to this many digits before the point are added up exactly, to 18 decimals.
+_EXACT_DIGITS = 12
 _EXACT_TYPE = "decimal(38,18)"
-_EXACT_LIMIT = 1e12
+_OUTSIZED = rf"\A *-?0*[1-9][0-9]{{{_EXACT_DIGITS},}}(?:\.[0-9]+)? *\z"
 
 
 def plain_number(text: ColumnOrName) -> Column:
     """The value of text like `4`, ` -1` or `3.5`; null for `4,5`, `1e3`, `NaN` and the like."""
     text = as_column(text)
-    return F.when(text.rlike(_PLAIN), text.try_cast("double"))
+    return _when_single_digit(text, "double").when(text.rlike(_PLAIN), text.try_cast("double"))
 
 
 def number_between(text: ColumnOrName, low: float, high: float) -> Column:
@@ -34,13 +35,15 @@ def star_rating(text: ColumnOrName = "restrating") -> Column:
 
 def exact_number(text: ColumnOrName) -> Column:
     """A plain number as a decimal; null if it is none or is outsized."""
-    return F.when(F.abs(plain_number(text)) < _EXACT_LIMIT, as_column(text).try_cast(_EXACT_TYPE))
+    text = as_column(text)
+    is_exact = text.rlike(_PLAIN) & outsized_number(text).isNull()
+    return _when_single_digit(text, _EXACT_TYPE).when(is_exact, text.try_cast(_EXACT_TYPE))
 
 
 def outsized_number(text: ColumnOrName) -> Column:
     """A plain number that is too large to be summed as a decimal; null for anything else."""
-    number = plain_number(text)
-    return F.when((F.octet_length(text) > 11) & (F.abs(number) >= _EXACT_LIMIT), number)
+    text = as_column(text)
+    return F.when((F.octet_length(text) > _EXACT_DIGITS) & text.rlike(_OUTSIZED), text.try_cast("double"))
 
 
 def count_numbers(text: ColumnOrName) -> Column:
@@ -49,15 +52,18 @@ def count_numbers(text: ColumnOrName) -> Column:
 
 
 def mean_of_numbers(text: ColumnOrName) -> Column:
-    """Aggregate: the mean of the plain numbers, half up to two decimals; null if there are none.
+    """Aggregate: the mean of the plain numbers, half up to two decimals; null if there are none."""
+    return rounded_mean(count_numbers(text), F.sum(exact_number(text)), F.sum(outsized_number(text)))
+
+
+def rounded_mean(count: Column, exact_sum: Column, outsized_sum: Column) -> Column:
+    """The mean of `count` plain numbers from the sums of the exact ones and of the outsized ones.
 
     Decimal arithmetic keeps a mean of 4.005 from becoming 4.00. A group that holds an outsized
     number is averaged in floating point, so such a number neither fails the job nor is left out.
     """
-    exact, outsized = F.sum(exact_number(text)), F.sum(outsized_number(text))
-    count = count_numbers(text)
-    exact_mean = F.round(F.try_divide(exact, count), 2).cast("double")
-    float_mean = F.round(F.try_divide(outsized + F.coalesce(exact, F.lit(0)), count), 2)
+    exact_mean = F.round(F.try_divide(exact_sum, count), 2).cast("double")
+    float_mean = F.round(F.try_divide(outsized_sum + F.coalesce(exact_sum, F.lit(0)), count), 2)
     return F.coalesce(float_mean, exact_mean)
 
 
@@ -69,3 +75,8 @@ def whole_division(dividend: Column, divisor: Column | int) -> Column:
 def divide_half_up(dividend: Column, divisor: Column | int) -> Column:
     """The integer nearest to a quotient of non-negative integers, halves going up."""
     return whole_division(dividend * 2 + divisor, divisor * 2)
+
+
+def _when_single_digit(text: Column, data_type: str) -> Column:
+    """Nearly every rating is one digit, which is read without the pattern and the slow casts."""
+    return F.when((F.octet_length(text) == 1) & text.between("0", "9"), text.try_cast("int").cast(data_type))

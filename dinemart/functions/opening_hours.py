@@ -26,7 +26,8 @@ def open_spans(entries: ColumnOrName) -> Column:
     the end of Sunday is cut there, and its rest starts the week. Spans may overlap.
     """
     readable = F.filter(entries, lambda e: e["hours"].rlike(rf"\A{_CLOCK}-{_CLOCK}\z") & e["days"].isNotNull())
-    spans = F.flatten(F.transform(F.flatten(F.transform(readable, _spans_of_entry)), _cut_at_end_of_week))
+    spans = F.flatten(F.transform(F.transform(readable, _in_minutes), _spans_of_entry))
+    spans = F.flatten(F.transform(spans, _cut_at_end_of_week))
     return F.sort_array(F.filter(spans, lambda span: span["opens"] < span["closes"]))
 
 
@@ -47,16 +48,19 @@ def is_open(spans: ColumnOrName, minute: Column) -> Column:
     return F.exists(spans, lambda span: (span["opens"] <= minute) & (minute < span["closes"]))
 
 
-def _spans_of_entry(entry: Column) -> Column:
+def _in_minutes(entry: Column) -> Column:
     opens, closes = _minute_of_day(entry["hours"], 1), _minute_of_day(entry["hours"], 7)
-    closes = F.when(closes > opens, closes).otherwise(closes + MINUTES_PER_DAY)
-    named_days = F.array_intersect(F.lit(list(DAY_NAMES)), F.split(entry["days"], ";"))
+    return F.struct(opens.alias("opens"), closes.alias("closes"), F.split(entry["days"], ";").alias("days"))
 
-    def on_day(name: Column) -> Column:
-        midnight = (F.array_position(F.lit(list(DAY_NAMES)), name).cast("int") - 1) * MINUTES_PER_DAY
-        return _span(midnight + opens, midnight + closes)
 
-    return F.transform(named_days, on_day)
+def _spans_of_entry(entry: Column) -> Column:
+    opens, closes = entry["opens"], entry["closes"]
+    closes = F.when(closes > opens, closes).otherwise(closes + MINUTES_PER_DAY)
+    days = F.transform(entry["days"], lambda name: F.array_position(F.lit(list(DAY_NAMES)), name).cast("int") - 1)
+    return F.transform(
+        F.filter(days, lambda day: day >= 0),
+        lambda day: _span(day * MINUTES_PER_DAY + opens, day * MINUTES_PER_DAY + closes),
+    )
 
 
 def _cut_at_end_of_week(span: Column) -> Column:

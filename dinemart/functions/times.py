@@ -15,8 +15,8 @@ Moment = datetime | str
 SECONDS_PER_HOUR = 3600
 
 # Spark's casts also take forms like `2020-5-1` or `2020`, so the shape is checked first.
-_DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_SHAPE = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE_SHAPE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK_SHAPE = r"\d\d:\d\d:\d\d"
 
 
 def as_date(day: Day) -> date:
@@ -42,8 +42,8 @@ def real_time(text: ColumnOrName = "visitdate") -> Column:
 
 
 def clock_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds on the wall clock since 1970-01-01."""
-    return (as_column(time) - moment_literal("1970-01-01")).cast("long")
+    """A `timestamp_ntz` as whole seconds on the wall clock since 1970-01-01."""
+    return F.unix_timestamp(time)
 
 
 def from_clock_seconds(seconds: ColumnOrName) -> Column:

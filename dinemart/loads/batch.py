@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.times import Moment
 from dinemart.operators.ranking import first_of_group
-from dinemart.operators.upsert import upsert
-from dinemart.schemas import PLACE_FEED, TABLE_SCHEMAS, USER_FEED, VISIT_FACT, Feed
-from dinemart.session import materialize
+from dinemart.operators.upsert import not_yet_stored, upsert
+from dinemart.schemas import PLACE_FEED, TABLE_SCHEMAS, USER_FEED, VISIT_FACT, VISIT_IDENTITY, Feed
+from dinemart.session import materialize, side_by_side
 from dinemart.sources.deliveries import read_lines
 from dinemart.sources.feeds import accepted_documents, flatten_visits, latest_profiles
 from dinemart.sources.partitioned import in_partitions_of
@@ -40,18 +40,22 @@ def load_user_files(
     multiline: bool = False,
     only_new_visits: bool = False,
 ) -> None:
-    """Append the visits in the delivered user documents to the fact, then merge the profiles.
+    """Append the visits in the delivered user documents to the fact, and merge the profiles.
 
     Every delivered visit is appended, also one that was delivered before, unless `only_new_visits`.
     """
     documents = read_documents(warehouse, USER_FEED, input_path, loaded_at, multiline)
-    if documents.isEmpty():
-        return
-    if only_new_visits:
-        append_unseen_visits(warehouse, documents)
-    else:
-        warehouse.append_visits(flatten_visits(documents))
-    merge_profiles(warehouse, USER_FEED, documents)
+    if not documents.isEmpty():
+        store_user_documents(warehouse, documents, only_new_visits)
+
+
+def load_both_feeds(warehouse: Warehouse, place_path: str, user_path: str) -> None:
+    """Run the two loads side by side; they write to different tables."""
+    side_by_side(
+        warehouse.spark,
+        lambda: load_place_files(warehouse, place_path),
+        lambda: load_user_files(warehouse, user_path),
+    )
 
 
 def read_documents(
@@ -65,21 +69,37 @@ def read_documents(
     return materialize(accepted_documents(read_lines(warehouse.spark, input_path, loaded_at, multiline), feed))
 
 
+def store_user_documents(warehouse: Warehouse, documents: DataFrame, only_new_visits: bool = False) -> None:
+    """Write materialized user documents to the fact and to the user dimension."""
+    append = append_unseen_visits if only_new_visits else append_all_visits
+    side_by_side(
+        warehouse.spark,
+        lambda: append(warehouse, documents),
+        lambda: merge_profiles(warehouse, USER_FEED, documents),
+    )
+
+
 def merge_profiles(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> None:
     """Let each key's latest document add or wholly replace its row in the feed's dimension."""
     latest = materialize(latest_profiles(documents, feed).drop("line_id"))
     warehouse.replace_dimension(feed.dimension, upsert(warehouse.table(feed.dimension), latest, [feed.key]))
 
 
+def append_all_visits(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Append every delivered visit, also one that the fact holds already."""
+    warehouse.append_visits(flatten_visits(documents))
+
+
 def append_unseen_visits(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Append the first copy of each delivered visit that the fact lacks, and return those rows.
 
     User, place and time identify a visit, and null equals null. Only the delivered dates are read.
     """
-    identity = F.struct("visitdt", "userid", "placeid", "visitdate").alias("identity")
     delivered = flatten_visits(documents)
-    held = warehouse.visits.where(in_partitions_of(delivered, "visitdt")).select(identity).distinct()
-    first_copies = first_of_group(delivered.select("*", identity), ["identity"], ["dw_created_ts", "line_id", "position"])
-    unseen = materialize(first_copies.join(held, "identity", "left_anti").select(*TABLE_SCHEMAS[VISIT_FACT].names))
+    first_copies = materialize(first_of_group(delivered, VISIT_IDENTITY, ["dw_created_ts", "line_id", "position"]))
+    identity = F.struct(*VISIT_IDENTITY).alias("identity")
+    stored = warehouse.visits.where(in_partitions_of(first_copies, "visitdt")).select(identity)
+    unseen = not_yet_stored(first_copies.select("*", identity), stored, ["identity"])
+    unseen = materialize(unseen.select(*TABLE_SCHEMAS[VISIT_FACT].names))
     warehouse.append_visits(unseen)
     return unseen

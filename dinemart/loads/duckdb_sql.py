@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dinemart.functions.duckdb_sql import AMOUNT, DATED_VISITS, TOTAL_SALES
+from dinemart.functions.duckdb_sql import AMOUNT, DATED_VISITS, TOTAL_SALES, mean_rating, plain_number
 from dinemart.plans.duckdb_sql import MEAN_VISIT_GAP_HOURS, NTH_PLACE_BY_SALES, TOP_PLACES_BY_SALES
 from dinemart.recommend.duckdb_sql import RECOMMEND_PLACES, RECOMMEND_UNVISITED_PLACES
 from dinemart.schemas import TABLE_SCHEMAS
@@ -34,7 +34,9 @@ LOAD_USERS_AND_VISITS = f"""
 SELECT users.*, coalesce(visit_rows, 0) AS visit_rows, coalesce(visit_days, 0) AS visit_days, total_sales
 FROM {LOADED_USERS} users
 LEFT JOIN (
-    SELECT userid, count(*) AS visit_rows, count(DISTINCT nullif(visitdt, '')) AS visit_days, {TOTAL_SALES} AS total_sales
+    SELECT
+        userid, count(*) AS visit_rows, count(DISTINCT nullif(visitdt, '')) AS visit_days,
+        {TOTAL_SALES} AS total_sales
     FROM {LOADED_VISITS}
     GROUP BY userid
 ) USING (userid)
@@ -104,7 +106,9 @@ _DIFFERING = ", ".join(
 PLACE_CHANGE_LOG = f"""
 SELECT
     line_id, placeid, dw_created_ts AS delivered_at,
-    CASE WHEN earlier IS NULL THEN 'insert' WHEN now IS DISTINCT FROM earlier THEN 'update' ELSE 'unchanged' END AS change,
+    CASE
+        WHEN earlier IS NULL THEN 'insert' WHEN now IS DISTINCT FROM earlier THEN 'update' ELSE 'unchanged'
+    END AS change,
     list_sort(list_distinct([{_DIFFERING}])) AS changed_columns,
     {_only_in("now.servedcuisines", "earlier.servedcuisines")} AS cuisines_added,
     {_only_in("earlier.servedcuisines", "now.servedcuisines")} AS cuisines_removed
@@ -126,7 +130,8 @@ FROM (
     SELECT *, favcuisine[1] AS favourite
     FROM (FROM {USER_LINES} UNION ALL BY NAME FROM user_dim)
     QUALIFY [favourite, budget, transport] IS DISTINCT FROM
-        lag([favourite, budget, transport]) OVER (PARTITION BY userid ORDER BY line_id IS NOT NULL, dw_created_ts, line_id)
+        lag([favourite, budget, transport])
+        OVER (PARTITION BY userid ORDER BY line_id IS NOT NULL, dw_created_ts, line_id)
 )
 WINDOW kept AS (PARTITION BY userid ORDER BY line_id IS NOT NULL, dw_created_ts, line_id)
 """
@@ -151,6 +156,17 @@ WHERE placeid IS NOT NULL
 GROUP BY ALL
 """
 
+REFRESH_PLACE_RATINGS = f"""
+SELECT
+    placeid, {mean_rating()} AS avg_rating, count({plain_number("restrating")}) AS ratings,
+    max(dw_created_ts) AS last_loaded
+FROM visit_fact
+WHERE placeid IS NOT NULL
+GROUP BY placeid
+"""
+
+LOADED_VISITS_PER_DATE = f"SELECT nullif(visitdt, '') AS visitdt, count(*) AS visits FROM {LOADED_VISITS} GROUP BY 1"
+
 EXPORTED_DOCUMENTS = """
 SELECT
     userid,

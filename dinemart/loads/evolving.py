@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from dinemart.loads.batch import merge_profiles
+from dinemart.loads.batch import store_user_documents
 from dinemart.quality.feeds import field_values
 from dinemart.schemas import TABLE_SCHEMAS, USER_DIM, USER_DOCUMENT, USER_FEED, VISIT_DOCUMENT, VISIT_FACT, VISIT_LIST
 from dinemart.session import materialize
 from dinemart.sources.deliveries import LINE_ORDER, read_lines
-from dinemart.sources.feeds import accepted_documents, flatten_visits
+from dinemart.sources.feeds import accepted_documents
 from dinemart.sources.warehouse import Warehouse
 
 # A feed with more undeclared fields than this uses its names as data, and is refused.
@@ -77,8 +77,7 @@ def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> None:
         *values(USER_DIM, all_fields),
         F.zip_with(_VISITS, visit_fields, widen_visit).alias(_VISITS),
     )
-    warehouse.append_visits(flatten_visits(widened))
-    merge_profiles(warehouse, USER_FEED, widened)
+    store_user_documents(warehouse, widened)
 
 
 def infer_new_columns(lines: DataFrame) -> dict[str, dict[str, NewColumn]]:

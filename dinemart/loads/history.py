@@ -52,7 +52,8 @@ def _states(stored: DataFrame, documents: DataFrame, key: str, state: Column) ->
     """Each key's stored and delivered `state`s, dated `since`, with the state just `before`."""
 
     def dated(rows: DataFrame, stamp: str, is_line: bool, *more: str) -> DataFrame:
-        return rows.select(key, F.lit(is_line).alias("is_line"), F.col(stamp).alias("since"), state.alias("state"), *more)
+        since = F.col(stamp).alias("since")
+        return rows.select(key, F.lit(is_line).alias("is_line"), since, state.alias("state"), *more)
 
     lines = dated(documents, "delivered_at", True, "line_id")
     states = lines.unionByName(dated(stored, "dw_created_ts", False), allowMissingColumns=True)

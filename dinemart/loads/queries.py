@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinemart import defaults
 from dinemart.functions.money import cents, sum_cents, total_sales
 from dinemart.functions.times import moment_literal
 from dinemart.loads import batch, evolving, export, history, repair, resumable
-from dinemart.loads.rehearsal import delivered_files, rows_per_load, sandbox_with, users_with_totals
-from dinemart.loads.summary import DailySales
+from dinemart.loads.rehearsal import rows_per_load, sandbox_and_files, sandbox_with, users_with_totals
+from dinemart.loads.summary import DailySales, PlaceRatings
 from dinemart.report import five_questions
 from dinemart.schemas import PLACE_DIM, PLACE_FEED, TABLE_SCHEMAS, USER_DIM, USER_FEED, VISIT_FACT
 from dinemart.session import materialize, scratch_path
@@ -30,24 +31,21 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place dimension after all delivered place files are loaded into it."""
-    tables = Tables(spark, data_dir)
-    warehouse = sandbox_with(tables, PLACE_DIM)
-    batch.load_place_files(warehouse, delivered_files(tables, PLACE_FEED))
+    warehouse, files = sandbox_and_files(Tables(spark, data_dir), [PLACE_DIM], PLACE_FEED)
+    batch.load_place_files(warehouse, files)
     return warehouse.places
 
 
 def load_users_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, with their visit totals, after all delivered user files are loaded."""
-    tables = Tables(spark, data_dir)
-    warehouse = sandbox_with(tables, USER_DIM, VISIT_FACT)
-    batch.load_user_files(warehouse, delivered_files(tables, USER_FEED))
+    warehouse, files = sandbox_and_files(Tables(spark, data_dir), [USER_DIM, VISIT_FACT], USER_FEED)
+    batch.load_user_files(warehouse, files)
     return users_with_totals(warehouse)
 
 
 def resume_user_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table and load after a user load that stops in mid-delivery and is started again."""
-    tables = Tables(spark, data_dir)
-    warehouse, files = sandbox_with(tables, USER_DIM, VISIT_FACT), delivered_files(tables, USER_FEED)
+    warehouse, files = sandbox_and_files(Tables(spark, data_dir), [USER_DIM, VISIT_FACT], USER_FEED)
     # Two steps make a delivery, so an odd number ends after an append and before its merge.
     halfway = len(resumable.open_steps(warehouse, files)) // 4 * 2 + 1
     resumable.load_user_deliveries(warehouse, files, max_steps=halfway)
@@ -59,13 +57,12 @@ def resume_user_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table and load after both feeds are loaded into empty tables."""
-    return rows_per_load(_load_both_feeds(Warehouse.sandbox(spark), Tables(spark, data_dir)))
+    return rows_per_load(_with_both_feeds_loaded(Tables(spark, data_dir)))
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds, then answer the five standing questions from the loaded tables."""
-    tables = Tables(spark, data_dir)
-    return five_questions(_load_both_feeds(sandbox_with(tables, PLACE_DIM, USER_DIM, VISIT_FACT), tables))
+    return five_questions(_with_both_feeds_loaded(Tables(spark, data_dir), PLACE_DIM, USER_DIM, VISIT_FACT))
 
 
 def flatten_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +79,8 @@ def append_new_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_users_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the user files with columns for their new fields, then describe every column of both tables."""
-    tables = Tables(spark, data_dir)
-    warehouse = sandbox_with(tables, USER_DIM, VISIT_FACT)
-    evolving.load_user_files_evolving(warehouse, delivered_files(tables, USER_FEED))
+    warehouse, files = sandbox_and_files(Tables(spark, data_dir), [USER_DIM, VISIT_FACT], USER_FEED)
+    evolving.load_user_files_evolving(warehouse, files)
     declared = [*TABLE_SCHEMAS[USER_DIM].names, *TABLE_SCHEMAS[VISIT_FACT].names]
     return warehouse.describe([USER_DIM, VISIT_FACT]).withColumn("is_new", ~F.col("column_name").isin(declared))
 
@@ -123,17 +119,30 @@ def dedupe_visit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the user files and merge the small files that late visits leave; per date, files before and after."""
+    warehouse, files = sandbox_and_files(Tables(spark, data_dir), [USER_DIM, VISIT_FACT], USER_FEED)
+    batch.load_user_files(warehouse, files)
+    before = materialize(repair.file_layout(warehouse)).select("visitdt", "files").toDF("date", "files_before")
+    repair.compact(warehouse)
+    after = repair.file_layout(warehouse).join(before, F.col("visitdt").eqNullSafe(F.col("date")))
+    return after.select("visitdt", "visits", "files_before", F.col("files").alias("files_after"))
+
+
 def refresh_daily_place_sales(
     spark: SparkSession,
     data_dir: str,
-    last_refresh: str = "2020-05-11 00:00:00",
+    last_refresh: str = defaults.LAST_REFRESH,
 ) -> DataFrame:
     """The daily sales summary, built as of `last_refresh` and then refreshed with the newer loads."""
-    visits = Tables(spark, data_dir).visits
     summary = DailySales(spark, scratch_path(spark, "daily-sales"))
-    summary.refresh(visits.where(F.col("dw_created_ts") < moment_literal(last_refresh)))
-    summary.refresh(visits)
-    return summary.read()
+    return _built_and_refreshed(summary, Tables(spark, data_dir).visits, last_refresh)
+
+
+def refresh_place_ratings(spark: SparkSession, data_dir: str, last_refresh: str = defaults.LAST_REFRESH) -> DataFrame:
+    """The summary of ratings per place, built as of `last_refresh` and then refreshed with the newer loads."""
+    summary = PlaceRatings(spark, scratch_path(spark, "place-ratings"))
+    return _built_and_refreshed(summary, Tables(spark, data_dir).visits, last_refresh)
 
 
 def export_user_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +153,13 @@ def export_user_documents(spark: SparkSession, data_dir: str, output_dir: str |
     return export.read_export(spark, path)
 
 
-def _load_both_feeds(warehouse: Warehouse, tables: Tables) -> Warehouse:
-    batch.load_place_files(warehouse, delivered_files(tables, PLACE_FEED))
-    batch.load_user_files(warehouse, delivered_files(tables, USER_FEED))
+def _with_both_feeds_loaded(source: Tables, *tables: str) -> Warehouse:
+    warehouse, place_files, user_files = sandbox_and_files(source, tables, PLACE_FEED, USER_FEED)
+    batch.load_both_feeds(warehouse, place_files, user_files)
     return warehouse
+
+
+def _built_and_refreshed(summary: DailySales | PlaceRatings, visits: DataFrame, last_refresh: str) -> DataFrame:
+    summary.refresh(visits.where(F.col("dw_created_ts") < moment_literal(last_refresh)))
+    summary.refresh(visits)
+    return summary.read()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.columns import or_zero
 from dinemart.functions.money import cents, sum_cents, total_sales
 from dinemart.schemas import PLACE_DIM, USER_DIM, VISIT_FACT, Feed
-from dinemart.session import scratch_path
+from dinemart.session import scratch_path, side_by_side
 from dinemart.sources.deliveries import restore_deliveries
 from dinemart.sources.tables import Tables
 from dinemart.sources.warehouse import Warehouse
@@ -18,11 +19,12 @@ from dinemart.sources.warehouse import Warehouse
 
 def fill(warehouse: Warehouse, source: Tables, *tables: str) -> Warehouse:
     """Copy the named tables into a warehouse. Doing it again leaves the same rows."""
-    for table in tables:
-        if table == VISIT_FACT:
-            warehouse.append_visits(source.visits, label="initial-fill")
-        else:
-            warehouse.replace_dimension(table, source.places if table == PLACE_DIM else source.users)
+    copies = {
+        PLACE_DIM: lambda: warehouse.replace_dimension(PLACE_DIM, source.places),
+        USER_DIM: lambda: warehouse.replace_dimension(USER_DIM, source.users),
+        VISIT_FACT: lambda: warehouse.append_visits(source.visits, label="initial-fill"),
+    }
+    side_by_side(source.spark, *(copies[table] for table in tables))
     return warehouse
 
 
@@ -36,6 +38,12 @@ def delivered_files(source: Tables, feed: Feed) -> str:
     return restore_deliveries(source.archive(feed), scratch_path(source.spark, feed.name))
 
 
+def sandbox_and_files(source: Tables, tables: Sequence[str], *feeds: Feed) -> tuple[Warehouse, *tuple[str, ...]]:
+    """A `sandbox_with` the named tables, followed by the `delivered_files` of each feed."""
+    restores = (partial(delivered_files, source, feed) for feed in feeds)
+    return tuple(side_by_side(source.spark, partial(sandbox_with, source, *tables), *restores))
+
+
 def users_with_totals(warehouse: Warehouse) -> DataFrame:
     """The user dimension with each user's fact rows, their different dates and their sales."""
     totals = (

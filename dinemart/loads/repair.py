@@ -1,19 +1,22 @@
-"""Removing the copies of visits that repeated loads have left in the fact table."""
+"""Tidying what loads leave in the fact table: copies of visits, and small files."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.money import finite
 from dinemart.operators.ranking import first_of_group
+from dinemart.plans.common import is_identified
+from dinemart.schemas import VISIT_IDENTITY
 from dinemart.session import materialize
 from dinemart.sources.partitioned import in_partitions_of
 from dinemart.sources.warehouse import Warehouse
 
-_VISIT = ("visitdt", "userid", "placeid", "visitdate")
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 def without_copies(visits: DataFrame) -> DataFrame:
@@ -22,17 +25,48 @@ def without_copies(visits: DataFrame) -> DataFrame:
     A row that lacks its user, place or time cannot be told from another visit, and stays.
     """
     latest_first = [F.desc("dw_created_ts"), finite().desc_nulls_last()]
-    return first_of_group(visits.where(_is_identified()), _VISIT, latest_first).union(visits.where(~_is_identified()))
+    kept = first_of_group(visits.where(is_identified()), VISIT_IDENTITY, latest_first)
+    return kept.union(visits.where(~is_identified()))
 
 
 def remove_copies(warehouse: Warehouse) -> None:
     """Rewrite, `without_copies`, those dates of the fact table that hold any. Others are not touched."""
-    copied = warehouse.visits.where(_is_identified()).groupBy(*_VISIT).count().where(F.col("count") > 1)
-    dates = materialize(copied.select("visitdt").distinct())
-    if not dates.isEmpty():
-        repaired = without_copies(warehouse.visits.where(in_partitions_of(dates, "visitdt")))
-        warehouse.replace_visit_dates(repaired, f"repair-{uuid.uuid4().hex}")
+    copied = warehouse.visits.where(is_identified()).groupBy(*VISIT_IDENTITY).count().where(F.col("count") > 1)
+    _rewrite_dates_of(warehouse, copied, without_copies, "repair")
+
+
+def file_layout(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Per `visitdt` of the fact table: its `visits`, its `files` and how many of them are `small_files`."""
+    return (
+        warehouse.visits.select("visitdt", "_metadata.file_name", "_metadata.file_size")
+        .groupBy("visitdt", "file_name", "file_size")
+        .count()
+        .groupBy("visitdt")
+        .agg(
+            F.sum("count").alias("visits"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("file_size") < small_bytes).alias("small_files"),
+        )
+    )
+
 
+def compact(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Rewrite, with the same rows, the dates that have several small files and no more large ones than small.
 
-def _is_identified() -> Column:
-    return F.col("userid").isNotNull() & F.col("placeid").isNotNull() & F.col("visitdate").isNotNull()
+    Late visits make every load add a small file to many old dates, and every scan has to open them all.
+    """
+    small = F.col("small_files")
+    scattered = file_layout(warehouse, small_bytes).where((small > 1) & (small * 2 >= F.col("files")))
+    _rewrite_dates_of(warehouse, scattered, lambda visits: visits, "compaction")
+
+
+def _rewrite_dates_of(
+    warehouse: Warehouse,
+    findings: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    purpose: str,
+) -> None:
+    dates = materialize(findings.select("visitdt").distinct())
+    if not dates.isEmpty():
+        stored = warehouse.visits.where(in_partitions_of(dates, "visitdt"))
+        warehouse.replace_visit_dates(change(stored), f"{purpose}-{uuid.uuid4().hex}")

@@ -1,4 +1,4 @@
-"""A stored summary of visits and sales per day and place, kept current load by load."""
+"""Stored summaries of the fact table, kept current load by load: daily sales, and ratings per place."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.money import CENTS_TYPE, cents, sum_cents, total_sales
+from dinemart.functions.numbers import count_numbers, exact_number, outsized_number, rounded_mean
 from dinemart.functions.times import moment_literal
 from dinemart.plans.common import dated_visits
 from dinemart.session import materialize
 from dinemart.sources.partitioned import PartitionedTable
+from dinemart.sources.versioned import VersionedTable
 
 _SCHEMA = f"placeid string, visits bigint, cents {CENTS_TYPE}, last_loaded timestamp_ntz, visit_day date"
 _LABEL_FORMAT = "through-%Y%m%dT%H%M%S%f"
@@ -37,11 +39,8 @@ class DailySales:
 
     def refresh(self, visits: DataFrame) -> None:
         """Add the rows of newer loads, however old their visits. Only their days are rewritten."""
-        last_load = self.last_load()
-        if last_load is not None:
-            visits = visits.where(F.col("dw_created_ts") > moment_literal(last_load))
         totals = (F.count("*").alias("visits"), sum_cents(cents()), F.max("dw_created_ts").alias("last_loaded"))
-        news = visits.where(F.col("placeid").isNotNull()).groupBy("visitdt", "placeid").agg(*totals)
+        news = _loaded_after(visits, self.last_load()).groupBy("visitdt", "placeid").agg(*totals)
         news = materialize(dated_visits(news).drop("visitdt"))
         newest_load = news.agg(F.max("last_loaded")).first()[0]
         if newest_load is None:
@@ -53,3 +52,42 @@ class DailySales:
             .agg(F.sum("visits").alias("visits"), sum_cents(), F.max("last_loaded").alias("last_loaded"))
         )
         self._table.replace(merged, newest_load.strftime(_LABEL_FORMAT))
+
+
+class PlaceRatings:
+    """The sums of each visited place's ratings in `location`, so that recommending need not read them all.
+
+    A refresh writes a new version, which holds the sums together with the last load that they cover.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = VersionedTable(spark, location)
+
+    def read(self) -> DataFrame:
+        mean = rounded_mean(F.col("ratings"), F.col("exact_sum"), F.col("outsized_sum"))
+        return self._table.read().select("placeid", mean.alias("avg_rating"), "ratings", "last_loaded")
+
+    def last_load(self) -> datetime | None:
+        """The stamp of the newest load that the summary holds."""
+        return self._table.read().agg(F.max("last_loaded")).first()[0] if self._table.current() else None
+
+    def refresh(self, visits: DataFrame) -> None:
+        """Add the ratings of newer loads."""
+        last_load = self.last_load()
+        sums = {
+            "ratings": count_numbers("restrating"),
+            "exact_sum": F.sum(exact_number("restrating")),
+            "outsized_sum": F.sum(outsized_number("restrating")),
+        }
+        news = _loaded_after(visits, last_load).groupBy("placeid").agg(F.max("dw_created_ts"), *sums.values())
+        rows = news.toDF("placeid", "last_loaded", *sums)
+        if last_load is not None:
+            both = rows.unionByName(self._table.read())
+            rows = both.groupBy("placeid").agg(F.max("last_loaded"), *map(F.sum, sums)).toDF(*rows.columns)
+        self._table.write(rows)
+
+
+def _loaded_after(visits: DataFrame, last_load: datetime | None) -> DataFrame:
+    """The visits that name a place and came with a later load. The scan skips the files of older loads."""
+    at_places = visits.where(F.col("placeid").isNotNull())
+    return at_places if last_load is None else at_places.where(F.col("dw_created_ts") > moment_literal(last_load))

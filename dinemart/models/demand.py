@@ -24,7 +24,8 @@ def weekly_forecast(places: DataFrame, visits: DataFrame, first_day: Day) -> Dat
     `flat_visits`, the plain daily mean, is there to compare with.
     """
     first_day = as_date(first_day)
-    per_place = dated_visits(visits.where(F.col("visitdt") < first_day.isoformat()).groupBy("visitdt", "placeid").count())
+    earlier = visits.where(F.col("visitdt") < first_day.isoformat())
+    per_place = dated_visits(earlier.groupBy("visitdt", "placeid").count())
     age = F.datediff(F.lit(first_day), "visit_day").alias("age")
     counts = materialize(per_cuisine(per_place, places).groupBy("cuisine", age).agg(F.sum("count").alias("visits")))
 

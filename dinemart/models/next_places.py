@@ -27,7 +27,8 @@ CELLS_PER_DEGREE = 2
 def recommendations(users: DataFrame, places: DataFrame, past: DataFrame, n: int) -> DataFrame:
     """For every known user with a `past` visit, the `n` likeliest places that are new to them."""
     seen = materialize(of_known_users(at_known_places(who_went_where(past), places), users))
-    diners = materialize(learn_regions(users, seen).join(users.select("userid", favourite().alias("cuisine")), "userid"))
+    tastes = users.select("userid", favourite().alias("cuisine"))
+    diners = materialize(learn_regions(users, seen).join(tastes, "userid"))
     outings = skew_join(seen, diners, ["userid"])
 
     counts = materialize(outings.groupBy("region", "placeid").count())
@@ -74,7 +75,8 @@ def learn_regions(users: DataFrame, seen: DataFrame) -> DataFrame:
         .groupBy("placeid")
         .agg(leading["region"].alias("region"), F.ceil(leading["count"] * 1000 / F.sum("count")).alias("say"))
     )
-    votes = skew_join(seen, place_regions, ["placeid"], "left").groupBy("userid", "region").agg(F.sum("say").alias("say"))
+    stops = skew_join(seen, place_regions, ["placeid"], "left")
+    votes = stops.groupBy("userid", "region").agg(F.sum("say").alias("say"))
     return first_of_group(votes, ["userid"], [F.desc_nulls_last("say"), "region"]).drop("say")
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import or_zero
-from dinemart.operators.graph import sender
+from dinemart.operators.graph import iterate, sender
 from dinemart.operators.joins import skew_join
 from dinemart.operators.ranking import require_positive
 from dinemart.session import materialize
@@ -42,22 +41,24 @@ def fit_offsets(observations: DataFrame, iterations: int, shrinkage: float) -> O
     places, users = _totals(cells, "placeid"), _totals(cells, "userid")
     mean = places.agg(F.try_divide(F.sum("total"), F.sum("observations"))).first()[0] or 0.0
 
-    def solve(side: DataFrame, others: DataFrame | None, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def solve(side: DataFrame, explained: DataFrame | None) -> DataFrame:
         terms = side.withColumn("value", F.lit(0.0))
-        if others is not None:
-            terms = terms.unionByName(send(others), allowMissingColumns=True)
+        if explained is not None:
+            terms = terms.unionByName(explained, allowMissingColumns=True)
         count, total = F.sum("observations"), F.sum("total")
         offset = (total - count * mean - F.sum("value")) / (count + shrinkage)
-        return terms.groupBy("node").agg(count.alias("observations"), (total / count).alias("raw_mean"), offset.alias("value"))
+        return terms.groupBy("node").agg(count, total / count, offset.alias("value"))
 
     def edges(source: str, target: str) -> DataFrame:
         return cells.select(F.col(source).alias("source"), F.col(target).alias("target"), "weight")
 
-    user_offsets = None
     with sender(edges("userid", "placeid")) as to_places, sender(edges("placeid", "userid")) as to_users:
-        for _ in range(require_positive(iterations)):
-            place_offsets = materialize(solve(places, user_offsets, to_places))
-            user_offsets = materialize(solve(users, place_offsets, to_users))
+
+        def refit(place_offsets: DataFrame) -> DataFrame:
+            return solve(places, to_places(solve(users, to_users(place_offsets))))
+
+        place_offsets = iterate(solve(places, None), refit, require_positive(iterations) - 1)
+        user_offsets = materialize(solve(users, to_users(place_offsets)))
     columns = ("observations", "raw_mean", "offset")
     return Offsets(mean, place_offsets.toDF("placeid", *columns), user_offsets.toDF("userid", *columns))
 

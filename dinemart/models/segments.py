@@ -36,7 +36,9 @@ def diner_segments(users: DataFrame, visits: DataFrame, segments: int, seed: int
     if count == 0:
         return diners.withColumn("segment", F.lit(0))
 
-    scaled = [(axis - mean) / spread if spread > _NO_SPREAD else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
+    scaled = [
+        (axis - mean) / spread if spread > _NO_SPREAD else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)
+    ]
     points = diners.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")

@@ -20,7 +20,13 @@ _SHRINKAGE = 3.0
 _MIDDLE_RATING = 3.0
 
 
-def fair_ratings(users: DataFrame, places: DataFrame, visits: DataFrame, iterations: int, shrinkage: float) -> DataFrame:
+def fair_ratings(
+    users: DataFrame,
+    places: DataFrame,
+    visits: DataFrame,
+    iterations: int,
+    shrinkage: float,
+) -> DataFrame:
     """Each place's rating, corrected for harsh or generous raters and for having few ratings."""
     ratings = visits.select("userid", "placeid", star_rating().alias("value")).dropna()
     model = fit_offsets(of_known_users(at_known_places(ratings, places), users), iterations, shrinkage)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.columns import or_zero
 from dinemart.operators.graph import connected_components
 from dinemart.operators.joins import skew_join, tiled_join
-from dinemart.operators.sets import both_ways, one_of_each, shared_items, with_twin
+from dinemart.operators.sets import both_ways, one_of_each, with_twin
 from dinemart.plans.common import of_known_users, timed_user_visits
 from dinemart.session import materialize
 
@@ -52,13 +52,12 @@ def circles(users: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _meetings(users: DataFrame, visits: DataFrame) -> DataFrame:
-    """Rows of a user (`owner`) and a meeting (`item`), for users who meet anyone at two places."""
-    present = timed_user_visits(visits.where(F.col("placeid").isNotNull())).select(
-        "userid", F.struct("visit_time", "placeid").alias("item")
-    )
-    company = present.groupBy("item").agg(_varies("userid")).where("varies")
-    meetings = skew_join(present, company, ["item"], "left_semi").distinct()
-    meetings = materialize(of_known_users(meetings, users).withColumnRenamed("userid", "owner"))
+    """Rows of a user (`owner`) and a meeting (`item`), for users who may have company at two places."""
+    meeting = ["visit_time", "placeid"]
+    present = timed_user_visits(visits.where(F.col("placeid").isNotNull()))
+    shared = present.groupBy(*meeting).count().where(F.col("count") > 1)
+    meetings = skew_join(present, shared, meeting, "left_semi").select("userid", F.struct(*meeting).alias("item"))
+    meetings = materialize(of_known_users(meetings.distinct(), users).withColumnRenamed("userid", "owner"))
     sociable = meetings.groupBy("owner").agg(_varies("item.placeid")).where("varies")
     return materialize(skew_join(meetings, sociable, ["owner"], "left_semi"))
 
@@ -68,19 +67,21 @@ def _links(parties: DataFrame) -> DataFrame:
     crowds = parties.groupBy("item").agg(F.count("*").alias("crowd"))
     most_crowded = F.max(F.struct("crowd", "item.placeid"))["placeid"].alias("spared")
     spared = skew_join(parties, crowds, ["item"]).groupBy("owner").agg(most_crowded)
-    probes = skew_join(parties, spared, ["owner"]).where(F.col("item.placeid") != F.col("spared"))
+    parties = materialize(skew_join(parties, spared, ["owner"]))
+    is_spared = F.col("item.placeid") == F.col("spared")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("item", F.struct("size", "owner").alias(name))
 
-    candidates = (
-        tiled_join(materialize(side(probes, "small")), side(parties, "large"), "item")
+    met = materialize(
+        tiled_join(side(parties.where(~is_spared), "small"), side(parties, "large"), "item")
         .where(F.col("small") < F.col("large"))
-        .select("small.owner", F.col("large.owner").alias("other"))
-        .distinct()
+        .groupBy("small.owner", F.col("large.owner").alias("other"))
+        .agg(_varies("item.placeid"))
     )
-    met = shared_items(candidates, parties).groupBy("owner", "other").agg(_varies("item.placeid"))
-    return met.where("varies").select("owner", "other")
+    lookups = skew_join(met.where(~F.col("varies")), parties.where(is_spared), ["owner"])
+    met_there_too = lookups.join(parties.withColumnRenamed("owner", "other"), ["other", "item"], "left_semi")
+    return met.where("varies").select("owner", "other").union(met_there_too.select("owner", "other").distinct())
 
 
 def _varies(name: str) -> Column:

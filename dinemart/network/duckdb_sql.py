@@ -7,8 +7,12 @@ from dinemart.functions.duckdb_sql import KNOWN_PAIRS, TIMED_VISITS
 
 def _overlaps(owner: str, item: str, min_size: int) -> str:
     return f"""(
-        WITH sized AS (SELECT *, count(*) OVER (PARTITION BY {owner}) AS size FROM {KNOWN_PAIRS} QUALIFY size >= {min_size})
-        SELECT a.{owner}, b.{owner} AS other_{owner}, count(*) AS shared, shared / (a.size + b.size - shared) AS similarity
+        WITH sized AS (
+            SELECT *, count(*) OVER (PARTITION BY {owner}) AS size FROM {KNOWN_PAIRS} QUALIFY size >= {min_size}
+        )
+        SELECT
+            a.{owner}, b.{owner} AS other_{owner}, count(*) AS shared,
+            shared / (a.size + b.size - shared) AS similarity
         FROM sized a JOIN sized b ON a.{item} = b.{item} AND a.{owner} <> b.{owner}
         GROUP BY a.{owner}, b.{owner}, a.size, b.size
     )"""
@@ -63,7 +67,9 @@ GROUP BY ALL
 """
 
 DINING_CIRCLES = f"""
-WITH RECURSIVE present AS (SELECT DISTINCT userid, placeid, visit_time FROM {TIMED_VISITS} SEMI JOIN user_dim USING (userid)),
+WITH RECURSIVE present AS (
+    SELECT DISTINCT userid, placeid, visit_time FROM {TIMED_VISITS} SEMI JOIN user_dim USING (userid)
+),
 links AS MATERIALIZED (
     SELECT a.userid, b.userid AS companion
     FROM present a JOIN present b USING (placeid, visit_time)

@@ -14,9 +14,23 @@ from dinemart.session import materialize
 # The edges of a node that has more than this many are spread over several tasks.
 SHARD_EDGES = 100_000
 
+# Steps in between run as one plan, in which each keeps the partitioning of the one before.
+STEPS_PER_CHECKPOINT = 4
+
+_POOL = -1
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def iterate(rows: DataFrame, step: Step, times: int) -> DataFrame:
+    """Apply `step`, which must read its input only once, a number of `times`; materialize the result."""
+    for done in range(times):
+        rows = step(materialize(rows) if done and done % STEPS_PER_CHECKPOINT == 0 else rows)
+    return materialize(rows)
+
 
 @contextmanager
-def sender(edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sender(edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Step]:
     """A function that sends values along the edges, for use many times over.
 
     `edges` has `source`, `target` and `weight`, and should be materialized. The function takes rows
@@ -41,7 +55,7 @@ def sender(edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Callabl
             every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
             outgoing = outgoing.join(hubs, "source", "left").withColumn("shard", every_shard)
         sent = (F.col("value") * F.col("weight")).alias("value")
-        return placed.join(outgoing, keys).select(F.col("target").alias("node"), sent)
+        return placed.join(outgoing.hint("merge"), keys).select(F.col("target").alias("node"), sent)
 
     try:
         yield send
@@ -52,22 +66,17 @@ def sender(edges: DataFrame, shard_edges: int = SHARD_EDGES) -> Iterator[Callabl
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank `score` of every `node` after a fixed number of iterations.
 
-    `edges` has `source`, `target` and `weight`. A node without edges hands its score to all nodes
-    alike. That share and the damping are one number per iteration, which is never sent as rows.
+    `edges` has `source`, `target` and `weight`. What a node does not send along its edges, which is
+    everything if it has none, is shared out evenly. That goes by way of one more node, the pool,
+    so an iteration is a single sum over edges and needs no total to be fetched.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (F.col("weight") / F.col("outflow") * damping).alias("weight")
-    shares = materialize(skew_join(edges, outflow, ["source"]).select("source", "target", share))
-    nothing = materialize(nodes.select("node", F.lit(0.0).alias("value")))
-    count = max(nothing.count(), 1)
-
-    scores = nothing.withColumn("value", F.lit(1 / count))
-    with sender(shares) as send:
-        for _ in range(iterations):
-            received = materialize(send(scores).union(nothing).groupBy("node").agg(F.sum("value").alias("value")))
-            unsent = 1 - (received.agg(F.sum("value")).first()[0] or 0)
-            scores = received.withColumn("value", F.col("value") + unsent / count)
-    return scores.withColumnRenamed("value", "score")
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    numbered = materialize(nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id()))
+    full_pool = nodes.sparkSession.range(_POOL, _POOL + 1).select(F.col("id").alias("node"), F.lit(1.0).alias("value"))
+    with sender(_shares_with_pool(numbered, edges, damping)) as send:
+        # The first step only shares out the pool, which gives every node its starting score.
+        scores = iterate(full_pool, lambda held: _sum_per_node(send(held)), iterations + 1)
+    return numbered.join(scores.toDF("id", "score"), "id").select("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -85,6 +94,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def _shares_with_pool(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges between ids, each with the share that it carries, and those from and to the pool.
+
+    Of all that reaches a node, the part that the node will not send on is booked to the pool at once.
+    """
+    unsent = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("unsent")
+    sources = numbered.select(F.col("node").alias("source"), F.col("id").alias("source_id"), "outflow")
+    targets = numbered.select(F.col("node").alias("target"), "id", unsent)
+    along_edges = skew_join(skew_join(edges, sources, ["source"]), targets, ["target"]).select(
+        "source_id", "id", F.col("weight") / F.col("outflow") * damping, "unsent"
+    )
+    from_pool = targets.select(F.lit(_POOL), "id", F.lit(1 / max(numbered.count(), 1)), "unsent")
+    shares = materialize(along_edges.union(from_pool).toDF("source", "target", "weight", "unsent"))
+    to_pool = shares.groupBy("source").agg(F.lit(_POOL), F.sum(F.col("weight") * F.col("unsent")))
+    return shares.drop("unsent").union(to_pool)
+
+
+def _sum_per_node(received: DataFrame) -> DataFrame:
+    return received.groupBy("node").agg(F.sum("value").alias("value"))
+
+
 def _rewire_larger_neighbours(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
     return skew_join(links, least, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))

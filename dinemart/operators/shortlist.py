@@ -1,19 +1,30 @@
-"""Reading shared ranked lists while skipping what each reader has already seen."""
+"""Reading shared ranked lists while skipping what each reader has already seen.
+
+`seen` has two columns, the reader and the item. `lists` has one row per `list_key` and item, and
+`readers` one per reader and `list_key`. A result has the columns of both, and holds for every reader
+of a list unseen items among which its best `n` unseen are sure to be.
+
+Someone who has seen s items finds n new ones within the first n + s positions of any list. So readers
+are joined to those positions only, and the work grows with `seen`, not with readers times items.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.functions.columns import ColumnOrName, or_zero
-from dinemart.operators.joins import skew_join
+from dinemart.functions.columns import ColumnOrName
+from dinemart.operators.joins import broadcast_if_small, is_small, skew_join
 from dinemart.operators.ranking import require_positive, top_k
 from dinemart.session import materialize
 
 PAGE_POSITIONS = 10_000
 
+# The head of a long list has this many positions more than a reader wants.
+SPARE_POSITIONS = 50
+
 
 def unseen_candidates(
     lists: DataFrame,
@@ -25,31 +36,74 @@ def unseen_candidates(
     n: int,
     page_positions: int = PAGE_POSITIONS,
 ) -> DataFrame:
-    """For every reader of a list, unseen items among which its best `n` unseen are sure to be.
-
-    `seen` has two columns, the reader and the item, and no row twice; it is read twice. `lists` has
-    one row per `list_key` and item, and `readers` one per reader and `list_key`. The result has the
-    columns of both.
+    """Read the lists as deep as each reader needs. A deep read is spread over tasks page by page.
 
-    Someone who has seen s items finds n new ones within the first n + s positions of any list. So
-    readers are joined to those positions only, never to whole lists, and the work grows with
-    `seen` and not with readers times items. A deep read is spread over tasks page by page.
+    `seen` must have no row twice. It is read more than once, so it should be materialized.
     """
-    reader, item = seen.columns
-    seen_counts = materialize(seen.groupBy(reader).agg(F.count("*").alias("_seen")))
-    deepest = require_positive(n) + (seen_counts.agg(F.max("_seen")).first()[0] or 0)
-    heads = top_k(lists, [list_key], order, deepest, "_position")
-
-    page_end = F.least(F.col("_page") + (page_positions - 1), "_depth")
-    wanted = (
-        readers.join(seen_counts, reader, "left")
-        .withColumn("_depth", (or_zero("_seen") + n).cast("int"))
+    reader = seen.columns[0]
+    depths = _depths(seen, n)
+    ranked = top_k(lists, [list_key], order, depths.agg(F.max("_depth")).first()[0] or n, "_position")
+    pages = (
+        readers.join(depths, reader, "left")
+        .fillna(n, "_depth")
         .withColumn("_page", F.explode(F.sequence(F.lit(1), "_depth", F.lit(page_positions))))
         .repartition(reader, "_page")
-        .select(*readers.columns, F.explode(F.sequence("_page", page_end)).alias("_position"))
-    )
-    return (
-        skew_join(wanted, heads, ["_position", list_key])
-        .drop("_position")
-        .join(seen, [reader, item], "left_anti")
     )
+    page_end = F.least(F.col("_page") + (page_positions - 1), "_depth")
+    return _unseen_at(pages.select(*readers.columns, _positions("_page", page_end)), ranked, seen, list_key)
+
+
+def unseen_candidates_of_long_lists(
+    lists: DataFrame,
+    readers: DataFrame,
+    seen: DataFrame,
+    *,
+    list_key: str,
+    order: Sequence[ColumnOrName],
+    n: int,
+    spare_positions: int = SPARE_POSITIONS,
+) -> DataFrame:
+    """The same for a few long lists, whose heads hold a tiny share of all items.
+
+    Nearly all readers stay within the heads, so of `seen`, which may repeat rows here, only the rows
+    about those items are shuffled. The avid readers who have seen too much of them are served apart.
+    """
+    reader, item = seen.columns
+    lists = materialize(lists)
+    heads = materialize(top_k(lists, [list_key], order, require_positive(n) + spare_positions, "_position"))
+    head_items = heads.select(item).distinct()
+    if is_small(heads):
+        heads, head_items = F.broadcast(heads), F.broadcast(head_items)
+    seen_in_heads = _seen_among(seen, head_items)
+    depths = _depths(seen_in_heads, n)
+
+    is_avid = F.col("_depth") > n + spare_positions
+    casual = readers.repartition(reader).join(depths, reader, "left").fillna(n, "_depth").where(~is_avid)
+    wanted = casual.select(*readers.columns, _positions(F.lit(1), "_depth"))
+    found = _unseen_at(wanted, heads, broadcast_if_small(seen_in_heads), list_key)
+
+    avid = depths.where(is_avid).select(reader)
+    if avid.isEmpty():
+        return found
+    avid = broadcast_if_small(avid)
+    their_lists, their_seen = readers.join(avid, reader, "left_semi"), _seen_among(seen, avid)
+    return found.unionByName(unseen_candidates(lists, their_lists, their_seen, list_key=list_key, order=order, n=n))
+
+
+def _seen_among(seen: DataFrame, keys: DataFrame) -> DataFrame:
+    return materialize(skew_join(seen, keys, keys.columns, "left_semi").select(*seen.columns).distinct())
+
+
+def _depths(seen: DataFrame, n: int) -> DataFrame:
+    """How far down a list each reader in `seen` may have to look."""
+    depth = (F.count("*") + require_positive(n)).cast("int")
+    return materialize(seen.groupBy(seen.columns[0]).agg(depth.alias("_depth")))
+
+
+def _positions(first: ColumnOrName, last: ColumnOrName) -> Column:
+    return F.explode(F.sequence(first, last)).alias("_position")
+
+
+def _unseen_at(wanted: DataFrame, ranked: DataFrame, seen: DataFrame, list_key: str) -> DataFrame:
+    found = skew_join(wanted, ranked, ["_position", list_key]).drop("_position")
+    return found.join(seen, seen.columns, "left_anti")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dinemart.operators.joins import broadcast_if_small
+from dinemart.operators.joins import broadcast_if_small, is_small
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -18,3 +19,15 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     """
     untouched = stored.join(broadcast_if_small(batch.select(*key)), list(key), "left_anti")
     return untouched.select(*stored.columns).unionByName(batch, allowMissingColumns=True)
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the materialized `batch` whose key no stored row has.
+
+    While the keys of the batch are small enough to broadcast, only the stored rows that match one
+    are shuffled. Many stored copies of a key are shuffled as one.
+    """
+    delivered, held = batch.select(*key), stored.select(*key)
+    if is_small(delivered):
+        held = held.join(F.broadcast(delivered), list(key), "left_semi")
+    return batch.join(held.distinct(), list(key), "left_anti")

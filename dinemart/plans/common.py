@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import distinct_entries, evaluated_once
@@ -60,3 +60,8 @@ def who_went_where(visits: DataFrame) -> DataFrame:
     """The different pairs of `userid` and `placeid`."""
     named = visits.where(F.col("userid").isNotNull() & F.col("placeid").isNotNull())
     return named.select("userid", "placeid").distinct()
+
+
+def is_identified() -> Column:
+    """Whether a fact row has the user, place and time by which a visit is told from others."""
+    return F.col("userid").isNotNull() & F.col("placeid").isNotNull() & F.col("visitdate").isNotNull()

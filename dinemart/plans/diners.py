@@ -62,11 +62,12 @@ def value_scores(users: DataFrame, visits: DataFrame, as_of: Day) -> DataFrame:
     """
     as_of = F.lit(as_date(as_of))
     visit_day = F.to_date("visit_time")
+    recency = F.datediff(as_of, F.max(visit_day)).alias("recency_days")
     diners = materialize(
         timed_user_visits(visits)
         .where(visit_day < as_of)
         .groupBy("userid")
-        .agg(F.datediff(as_of, F.max(visit_day)).alias("recency_days"), F.count("*").alias("visits"), sum_cents(cents()))
+        .agg(recency, F.count("*").alias("visits"), sum_cents(cents()))
         .withColumn("cents", or_zero("cents"))
         .join(users, "userid", "left_semi")
     )
@@ -119,8 +120,8 @@ def cuisine_loyalty(users: DataFrame, places: DataFrame, visits: DataFrame) -> D
 
 def _score_thresholds(diners: DataFrame, measures: dict[str, Column]) -> list[tuple]:
     """The least value that earns each score on each measure: five rows per measure at most."""
-    values = [F.struct(F.lit(name).alias("measure"), value.cast(CENTS_TYPE).alias("value")) for name, value in measures.items()]
-    histogram = diners.select(F.inline(F.array(*values))).groupBy("measure", "value").count()
+    values = diners.select(*(value.cast(CENTS_TYPE).alias(name) for name, value in measures.items()))
+    histogram = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
     level = whole_division(F.col("worse") * SCORE_LEVELS, max(diners.count(), 1)) + 1
     return (
         with_total_before(histogram, ["measure"], ["value"], "count", "worse")

@@ -70,7 +70,9 @@ WHERE now.sales_rank <= 10
 def with_gaps(visits: str, partition: str) -> str:
     """Timed visits of users, each with the `gap` in seconds to the one before."""
     return f"""(
-        SELECT *, date_diff('second', lag(visit_time) OVER (PARTITION BY {partition} ORDER BY visit_time), visit_time) AS gap
+        SELECT *, date_diff(
+            'second', lag(visit_time) OVER (PARTITION BY {partition} ORDER BY visit_time), visit_time
+        ) AS gap
         FROM {visits}
         WHERE userid IS NOT NULL
     )"""
@@ -133,7 +135,9 @@ HAVING count(*) > 0
 """
 
 WEEKLY_COHORT_RETENTION = f"""
-WITH weeks AS (SELECT userid, date_trunc('week', visit_time)::DATE AS monday FROM {TIMED_VISITS} WHERE userid IS NOT NULL),
+WITH weeks AS (
+    SELECT userid, date_trunc('week', visit_time)::DATE AS monday FROM {TIMED_VISITS} WHERE userid IS NOT NULL
+),
 cohorts AS (SELECT userid, min(monday) AS cohort_week FROM weeks GROUP BY userid),
 sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
 SELECT
@@ -184,9 +188,13 @@ PLACE_RATING_SCORECARD = f"""
 SELECT
     placeid, count(days) AS visits, count(DISTINCT userid) AS diners,
     count(DISTINCT userid) FILTER (days >= 2) AS returning_diners, count({plain_number("restrating")}) AS rated_visits,
-    {mean_rating()} AS avg_rating, {mean_rating("foodrating")} AS avg_food, {mean_rating("servicerating")} AS avg_service
+    {mean_rating()} AS avg_rating,
+    {mean_rating("foodrating")} AS avg_food,
+    {mean_rating("servicerating")} AS avg_service
 FROM place_dim
-LEFT JOIN (SELECT *, count(DISTINCT visitdt) OVER (PARTITION BY placeid, userid) AS days FROM visit_fact) USING (placeid)
+LEFT JOIN (
+    SELECT *, count(DISTINCT visitdt) OVER (PARTITION BY placeid, userid) AS days FROM visit_fact
+) USING (placeid)
 GROUP BY placeid
 """
 
@@ -196,13 +204,16 @@ WITH entries AS (
         placeid,
         try_cast(entry.hours[1:2] AS INTEGER) * 60 + try_cast(entry.hours[4:5] AS INTEGER) AS opens,
         try_cast(entry.hours[7:8] AS INTEGER) * 60 + try_cast(entry.hours[10:11] AS INTEGER) AS closes,
-        list_position(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'], unnest(string_split(entry.days, ';'))) AS nth_day
+        list_position(
+            ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'], unnest(string_split(entry.days, ';'))
+        ) AS nth_day
     FROM (SELECT placeid, unnest(openhours) AS entry FROM place_dim)
     WHERE regexp_full_match(entry.hours, '([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]')
 ),
 open_at AS (
     SELECT DISTINCT
-        placeid, ((nth_day - 1) * 1440 + unnest(range(opens, if(closes > opens, closes, closes + 1440)))) % 10080 AS tick
+        placeid,
+        ((nth_day - 1) * 1440 + unnest(range(opens, if(closes > opens, closes, closes + 1440)))) % 10080 AS tick
     FROM entries
     WHERE nth_day IS NOT NULL
 ),
@@ -286,7 +297,8 @@ QUALIFY visits * 5000 >= all_visits
 
 EXACT_DISTINCT_DINERS = f"""
 SELECT cuisine, coalesce(monday, 'all') AS period, count(DISTINCT userid) AS diners
-FROM (SELECT *, date_trunc('week', visit_day)::DATE::VARCHAR AS monday FROM {DATED_VISITS}) JOIN {SERVES} USING (placeid)
+FROM (SELECT *, date_trunc('week', visit_day)::DATE::VARCHAR AS monday FROM {DATED_VISITS})
+JOIN {SERVES} USING (placeid)
 WHERE userid IS NOT NULL
 GROUP BY cuisine, ROLLUP (monday)
 """

@@ -19,10 +19,12 @@ def top_places_by_sales(
     start: str = defaults.SALES_START,
     end: str = defaults.SALES_END,
     n: int = 3,
+    ties: sales.Ties = "first",
+    keep_empty: bool = True,
 ) -> DataFrame:
     """The `n` best-selling places of every cuisine in a period; a row of nulls if none sold."""
     tables = Tables(spark, data_dir)
-    return sales.top_places(tables.places, tables.visits, start, end, n)
+    return sales.top_places(tables.places, tables.visits, start, end, n, ties=ties, keep_empty=keep_empty)
 
 
 def nth_place_by_sales(
@@ -31,10 +33,12 @@ def nth_place_by_sales(
     start: str = defaults.SALES_START,
     end: str = defaults.SALES_END,
     n: int = 3,
+    ties: sales.Ties = "first",
+    keep_empty: bool = True,
 ) -> DataFrame:
     """The place at sales rank `n` of every cuisine in a period; nulls where fewer sold."""
     tables = Tables(spark, data_dir)
-    return sales.nth_place(tables.places, tables.visits, start, end, n)
+    return sales.nth_place(tables.places, tables.visits, start, end, n, ties=ties, keep_empty=keep_empty)
 
 
 def cuisine_sales_ranking(
@@ -60,9 +64,14 @@ def weekly_rank_movers(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return sales.weekly_movers(tables.places, tables.visits, n)
 
 
-def mean_visit_gap_hours(spark: SparkSession, data_dir: str, day: str = defaults.VISIT_DAY) -> DataFrame:
+def mean_visit_gap_hours(
+    spark: SparkSession,
+    data_dir: str,
+    day: str = defaults.VISIT_DAY,
+    round_gaps: bool = True,
+) -> DataFrame:
     """The mean hours between each user's visits on a day, every gap rounded first."""
-    return gaps.mean_gap_hours(Tables(spark, data_dir).visits, day)
+    return gaps.mean_gap_hours(Tables(spark, data_dir).visits, day, round_gaps=round_gaps)
 
 
 def daily_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

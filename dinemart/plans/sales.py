@@ -23,8 +23,11 @@ Ties = Literal["first", "shared"]
 
 
 def best_selling_first() -> list[Column]:
-    """The order of a sales ranking. A place whose bills are all unreadable comes last."""
-    return [F.desc_nulls_last("cents"), F.asc("placeid")]
+    """The order of a sales ranking. A place whose bills are all unreadable comes last.
+
+    Wide decimals are slow to compare, so they only decide where their doubles are equal.
+    """
+    return [F.col("cents").cast("double").desc_nulls_last(), F.desc_nulls_last("cents"), F.asc("placeid")]
 
 
 def period_sales(places: DataFrame, visits: DataFrame, start: Day, end: Day) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dinemart.functions.duckdb_sql import REAL_TIME, TOTAL_SALES, number_between
 from dinemart.schemas import PLACE_DOCUMENT, USER_DOCUMENT, VISIT_DOCUMENT, VISIT_LIST
-from dinemart.sources.duckdb_sql import JUDGED_PLACE_LINES, JUDGED_USER_LINES, objects
+from dinemart.sources.duckdb_sql import DELIVERED_VISITS, JUDGED_PLACE_LINES, JUDGED_USER_LINES, objects
 
 QUARANTINE_FEED_LINES = f"""
 SELECT feed, line_id, delivered_at, reason, json_line
@@ -61,7 +61,9 @@ SELECT
     count(*) FILTER (placeid IS NULL OR placeid = '') AS no_place,
     count(*) FILTER (delay IS NULL) AS bad_time,
     count(*) FILTER (restrating IS NULL) AS no_rating,
-    count(*) FILTER ({_off_scale("restrating")} OR {_off_scale("foodrating")} OR {_off_scale("servicerating")}) AS bad_rating,
+    count(*) FILTER (
+        {_off_scale("restrating")} OR {_off_scale("foodrating")} OR {_off_scale("servicerating")}
+    ) AS bad_rating,
     count(*) FILTER (salesamount IS NULL OR NOT isfinite(salesamount)) AS no_amount,
     count(*) FILTER (isfinite(salesamount) AND salesamount < 0) AS refunds,
     count(*) FILTER (delay > 1) AS late_rows,
@@ -73,7 +75,9 @@ GROUP BY dw_created_ts
 
 def _orphans(kind: str) -> str:
     return f"""
-    SELECT *, (SELECT min({kind}id) FROM {kind}_dim WHERE upper(trim({kind}id, ' ')) = upper(trim(orphan_id, ' '))) AS likely_id
+    SELECT *, (
+        SELECT min({kind}id) FROM {kind}_dim WHERE upper(trim({kind}id, ' ')) = upper(trim(orphan_id, ' '))
+    ) AS likely_id
     FROM (
         SELECT
             '{kind}' AS kind, {kind}id AS orphan_id, count(*) AS visits, {TOTAL_SALES} AS total_sales,
@@ -96,7 +100,9 @@ _TYPED = {
     "smoker": "CASE lower(trim(smoker, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END",
     "budget": "if(lower(trim(budget, ' ')) IN ('tight', 'moderate', 'generous'), lower(trim(budget, ' ')), NULL)",
 }
-_FAULTS = [f"if(trim({name}, ' ') NOT IN ('', '?') AND ({value}) IS NULL, '{name}', NULL)" for name, value in _TYPED.items()]
+_FAULTS = [
+    f"if(trim({name}, ' ') NOT IN ('', '?') AND ({value}) IS NULL, '{name}', NULL)" for name, value in _TYPED.items()
+]
 
 TYPE_USER_PROFILES = f"""
 SELECT
@@ -105,3 +111,37 @@ SELECT
     list_sort(list_distinct([{", ".join(_FAULTS)}])) AS bad_fields
 FROM user_dim
 """
+
+REPEATED_LOADS = """
+WITH traced AS (
+    SELECT dw_created_ts, min(dw_created_ts) OVER visit AS origin, row_number() OVER visit AS copy
+    FROM visit_fact
+    WHERE userid IS NOT NULL AND placeid IS NOT NULL AND visitdate IS NOT NULL
+    WINDOW visit AS (PARTITION BY userid, placeid, visitdate, visitdt ORDER BY dw_created_ts)
+),
+most_repeated AS (
+    SELECT dw_created_ts, origin AS repeated_load, count(*) AS repeats
+    FROM traced
+    WHERE origin < dw_created_ts
+    GROUP BY dw_created_ts, origin
+    QUALIFY row_number() OVER (PARTITION BY dw_created_ts ORDER BY repeats DESC, origin DESC) = 1
+)
+SELECT
+    dw_created_ts, count(*) AS row_count, count(*) FILTER (copy = 1) AS new_visits, repeated_load,
+    coalesce(repeats, 0) AS repeated_rows, repeated_rows / row_count AS repeated_share
+FROM traced LEFT JOIN most_repeated USING (dw_created_ts)
+GROUP BY dw_created_ts, repeated_load, repeats
+"""
+
+RECONCILE_DELIVERIES = f"""
+WITH sent AS (SELECT * EXCLUDE (line_id, position) FROM {DELIVERED_VISITS}),
+missing AS (FROM sent EXCEPT ALL FROM visit_fact),
+surplus AS (FROM visit_fact EXCEPT ALL FROM sent)
+SELECT
+    delivered_at,
+    (SELECT count(*) FROM sent WHERE dw_created_ts = delivered_at) AS delivered_visits,
+    (SELECT count(*) FROM visit_fact WHERE dw_created_ts = delivered_at) AS stored_visits,
+    (SELECT count(*) FROM missing WHERE dw_created_ts = delivered_at) AS missing_visits,
+    (SELECT count(*) FROM surplus WHERE dw_created_ts = delivered_at) AS surplus_visits
+FROM (SELECT DISTINCT delivered_at FROM user_feed)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.quality.feeds import quarantine, schema_drift
+from dinemart.quality.loads import reconcile, repeats_per_load
 from dinemart.quality.tables import audit_loads, orphan_keys, typed_profiles
 from dinemart.schemas import PLACE_FEED, USER_FEED
 from dinemart.session import scratch_path
@@ -32,6 +33,17 @@ def validate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_loads(Tables(spark, data_dir).visits)
 
 
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the fact table, how much of it repeats an earlier load, to find one that ran twice."""
+    return repeats_per_load(Tables(spark, data_dir).visits)
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user delivery, the visits that the fact still lacks and those that it holds too often."""
+    tables = Tables(spark, data_dir)
+    return reconcile(tables.archive(USER_FEED), tables.visits)
+
+
 def orphan_visit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and place ids in the fact that their dimension lacks, and the sales that joins lose."""
     tables = Tables(spark, data_dir)

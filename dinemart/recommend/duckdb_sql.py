@@ -51,7 +51,8 @@ RECOMMEND_USABLE_PLACES = _best_rated(
     "user_dim",
     f"""{SERVES_FAVOURITE}
         AND list_has_any(acceptedpayments, userpaymentmethods)
-        AND (transport IS DISTINCT FROM 'car' OR list_has_any(parkingtype, ['street', 'own lot', 'garage', 'valet']))""",
+        AND (transport IS DISTINCT FROM 'car'
+            OR list_has_any(parkingtype, ['street', 'own lot', 'garage', 'valet']))""",
     3,
 )
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from dinemart.functions.columns import distinct_entries, favourite
 from dinemart.operators.joins import skew_join
 from dinemart.operators.ranking import top_k
-from dinemart.operators.shortlist import unseen_candidates
+from dinemart.operators.shortlist import unseen_candidates_of_long_lists
 from dinemart.plans.common import who_went_where
 from dinemart.recommend.ratings import best_rated_first, favourite_pools, pool_of, pools, rated_places
-from dinemart.session import materialize
 
 # The kinds of parking at which a car can be left.
 CAR_PARKING = ("street", "own lot", "garage", "valet")
@@ -32,16 +31,19 @@ def for_user(
     *,
     unvisited: bool = False,
     fallback: bool = True,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` best-rated places of one user's favourite cuisine.
 
     With `unvisited`, the places where the user has ever been are left out before ranking. With
     `fallback`, a user who is unknown or lists no cuisine gets the best of all places, not nothing.
+    Given the `ratings` that a `PlaceRatings` summary holds, nobody else's visits are read.
     """
     is_user = F.col("userid") == userid
     # An aggregate yields exactly one row, also for an unknown user, so the broadcast is bounded.
     user = users.where(is_user).agg(F.lit(userid).alias("userid"), F.first("favcuisine").alias("favcuisine"))
-    candidates = pools(rated_places(places, visits), fallback).join(F.broadcast(favourite_pools(user, fallback)), "pool")
+    own_pool = F.broadcast(favourite_pools(user, fallback))
+    candidates = pools(rated_places(places, visits, ratings), fallback).join(own_pool, "pool")
     if unvisited:
         candidates = candidates.join(visits.where(is_user).select("placeid").distinct(), "placeid", "left_anti")
     return _best_per_user(candidates, n).select(*_RESULT)
@@ -61,9 +63,10 @@ def for_all_users(
     *,
     unvisited: bool = False,
     fallback: bool = True,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """What `for_user` gives, for every user of the dimension at once."""
-    lists, readers = pools(rated_places(places, visits), fallback), favourite_pools(users, fallback)
+    lists, readers = pools(rated_places(places, visits, ratings), fallback), favourite_pools(users, fallback)
     if unvisited:
         ranked = _best_per_user(_unvisited(lists, readers, visits, n), n)
     else:
@@ -77,14 +80,18 @@ def from_any_liked_cuisine(users: DataFrame, places: DataFrame, visits: DataFram
     `cuisine` is the one among the place's cuisines that the user lists first. A place in the user's
     top `n` is in the top `n` of each of its cuisines too, so the heads of those lists are enough.
     """
-    liked = users.select("userid", F.posexplode(distinct_entries("favcuisine")).alias("choice", "cuisine"))
+    liked = (
+        users.select("userid", distinct_entries("favcuisine").alias("liked"))
+        .select("*", F.posexplode("liked").alias("choice", "cuisine"))
+        .select("userid", pool_of("cuisine"), F.slice("liked", 1, "choice").alias("liked_more"))
+    )
     lists = pools(rated_places(places, visits), with_overall=False)
     candidates = (
-        _unvisited(lists, liked.select("userid", "choice", pool_of("cuisine")), visits, n)
-        .groupBy("userid", "placeid", "avg_rating")
-        .agg(F.min_by("pool.cuisine", "choice").alias("cuisine"))
+        _unvisited(lists, liked, visits, n)
+        .where(~F.arrays_overlap("liked_more", "cuisines"))
+        .select("userid", "placeid", "pool.cuisine", "avg_rating")
     )
-    return _best_per_user(candidates, n).select("userid", "placeid", "cuisine", "avg_rating", "rating_rank")
+    return _best_per_user(candidates, n)
 
 
 def where_usable(users: DataFrame, places: DataFrame, visits: DataFrame, n: int) -> DataFrame:
@@ -137,8 +144,8 @@ def backtest(users: DataFrame, places: DataFrame, past: DataFrame, later: DataFr
 
 
 def _unvisited(lists: DataFrame, readers: DataFrame, visits: DataFrame, n: int) -> DataFrame:
-    seen = materialize(who_went_where(visits))
-    return unseen_candidates(lists, readers, seen, list_key="pool", order=best_rated_first(), n=n)
+    seen = visits.select("userid", "placeid").dropna()
+    return unseen_candidates_of_long_lists(lists, readers, seen, list_key="pool", order=best_rated_first(), n=n)
 
 
 def _best_per_user(candidates: DataFrame, n: int) -> DataFrame:

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart import defaults
+from dinemart.loads.summary import PlaceRatings
 from dinemart.plans.common import split_at
 from dinemart.recommend import favourites, neighbours
 from dinemart.sources.tables import Tables
 
 
-def recommend_places(spark: SparkSession, data_dir: str, userid: str = defaults.USER, n: int = 3) -> DataFrame:
+def recommend_places(
+    spark: SparkSession,
+    data_dir: str,
+    userid: str = defaults.USER,
+    n: int = 3,
+    fallback: bool = True,
+    ratings_dir: str | None = None,
+) -> DataFrame:
     """The best-rated places of one user's favourite cuisine, or the best overall if they have none."""
-    tables = Tables(spark, data_dir)
-    return favourites.for_user(tables.users, tables.places, tables.visits, userid, n)
+    return _for_user(Tables(spark, data_dir), userid, n, ratings_dir, fallback=fallback)
 
 
 def recommend_unvisited_places(
@@ -21,10 +28,11 @@ def recommend_unvisited_places(
     data_dir: str,
     userid: str = defaults.USER,
     n: int = 3,
+    fallback: bool = True,
+    ratings_dir: str | None = None,
 ) -> DataFrame:
     """The best-rated places of one user's favourite cuisine that they have never visited."""
-    tables = Tables(spark, data_dir)
-    return favourites.for_user(tables.users, tables.places, tables.visits, userid, n, unvisited=True)
+    return _for_user(Tables(spark, data_dir), userid, n, ratings_dir, fallback=fallback, unvisited=True)
 
 
 def recommend_for_unknown_user(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -73,3 +81,8 @@ def recommendation_backtest(
     tables = Tables(spark, data_dir)
     past, later = split_at(tables.visits, cutoff)
     return favourites.backtest(tables.users, tables.places, past, later, n)
+
+
+def _for_user(tables: Tables, userid: str, n: int, ratings_dir: str | None, **options: bool) -> DataFrame:
+    ratings = PlaceRatings(tables.spark, ratings_dir).read() if ratings_dir else None
+    return favourites.for_user(tables.users, tables.places, tables.visits, userid, n, ratings=ratings, **options)

@@ -26,9 +26,13 @@ def place_ratings(visits: DataFrame) -> DataFrame:
     )
 
 
-def rated_places(places: DataFrame, visits: DataFrame) -> DataFrame:
-    """The places that list any cuisine and that anyone has visited, with their ratings."""
-    return places.where(F.array_size("servedcuisines") > 0).join(place_ratings(visits), "placeid")
+def rated_places(places: DataFrame, visits: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """The places that list any cuisine and that anyone has visited, with their ratings.
+
+    These are worked out from the visits, unless stored `ratings` are given.
+    """
+    ratings = place_ratings(visits) if ratings is None else ratings
+    return places.where(F.array_size("servedcuisines") > 0).join(ratings, "placeid")
 
 
 def pool_of(cuisine: ColumnOrName) -> Column:
@@ -37,10 +41,13 @@ def pool_of(cuisine: ColumnOrName) -> Column:
 
 
 def pools(rated: DataFrame, with_overall: bool) -> DataFrame:
-    """One row of `pool`, `placeid` and `avg_rating` for each pool that a rated place is in."""
-    cuisines = distinct_entries("servedcuisines")
-    cuisines = F.array_append(cuisines, None) if with_overall else cuisines
-    return rated.withColumn("cuisine", F.explode(cuisines)).select(pool_of("cuisine"), "placeid", "avg_rating")
+    """One row of `pool`, `placeid`, `avg_rating` and all its `cuisines` for each pool that a rated place is in."""
+    memberships = F.array_append("cuisines", None) if with_overall else F.col("cuisines")
+    return (
+        rated.withColumn("cuisines", distinct_entries("servedcuisines"))
+        .withColumn("cuisine", F.explode(memberships))
+        .select(pool_of("cuisine"), "placeid", "avg_rating", "cuisines")
+    )
 
 
 def favourite_pools(users: DataFrame, fallback: bool) -> DataFrame:

@@ -21,6 +21,9 @@ VISIT_FACT = "visit_fact"
 # The field of a user document that holds the user's visits.
 VISIT_LIST = "placeInteractionDetails"
 
+# Fact rows that agree in these columns are copies of one visit.
+VISIT_IDENTITY = ("userid", "placeid", "visitdate", "visitdt")
+
 # The text fields of a user's profile, as the feed names them.
 PROFILE_FIELDS = (
     "latitude",

@@ -4,26 +4,43 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings that the jobs are written for. A value that the caller has set is left alone.
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few bytes of shuffle often fan out into much work, so they are not merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Keep one sketch per cuisine and week in memory, where Spark would start sorting at 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Tables have one folder per day, which is too little listing to be worth a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # The equal steps of an iteration share their generated code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A JSON object may repeat a name. The last value counts, as it does in the loads.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load has more steps than the 100 whose generated code Spark would keep from batch to batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Under `spark-submit`, leave `master` out."""
     builder = SparkSession.builder.appName("dinemart")
     if master:
         builder = builder.master(master)
-    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(conf or {})}
-    return apply_defaults(builder.config(map=settings).getOrCreate())
+    return apply_defaults(builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -59,3 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at the same time and return their results in order.
+
+    One job's last tasks then do not leave the cluster idle. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

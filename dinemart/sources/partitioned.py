@@ -61,6 +61,10 @@ class PartitionedTable:
         """The stored rows of the days that `rows` fall into."""
         return self.read().where(in_partitions_of(rows, self.partition))
 
+    def partitions(self) -> list[str]:
+        """The names of the partition folders, like `visitdt=2020-05-10`."""
+        return self._data.names()
+
     def labels(self) -> list[str]:
         """The sorted labels of the changes so far."""
         self.finish_pending()

@@ -146,7 +146,14 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_quoted(path)}")
 
     def _register_partitions(self) -> None:
-        self.spark.catalog.recoverPartitions(self._name(VISIT_FACT))
+        """Tell the catalog of the dates that are new. Repairing the table would list every file of it."""
+        name = self._name(VISIT_FACT)
+        known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        dates = [unquote(folder.partition("=")[2]) for folder in self._fact().partitions() if folder not in known]
+        if dates:
+            specs = " ".join(f"PARTITION ({PARTITION_COLUMN} = {_quoted(date)})" for date in dates)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(name)
 
     def _conform(self, table: str, rows: DataFrame, private: Sequence[str] = ()) -> DataFrame:
         """The table's columns in the table's order, matched by name. Only added ones may be absent."""
@@ -171,6 +178,7 @@ class Warehouse:
         return PartitionedTable(self.spark, location, TABLE_SCHEMAS[VISIT_FACT], PARTITION_COLUMN)
 
 
-def _quoted(path: Folder | str) -> str:
-    escaped = str(path).replace("\\", "\\\\").replace("'", "\\'")
+def _quoted(text: Folder | str) -> str:
+    """A SQL literal for statements that take no parameters. An escaped brace starts no variable."""
+    escaped = re.sub(r"[\\'{]", r"\\\g<0>", str(text))
     return f"'{escaped}'"

@@ -112,7 +112,8 @@ class HourlySales:
 
     def _store(self, changed: DataFrame, label: str) -> None:
         changed = materialize(changed.withColumn("visit_day", F.to_date("hour_start")))
-        self._totals.replace(upsert(self._totals.read_partitions_of(changed), changed, ["cuisine", "hour_start"]), label)
+        merged = upsert(self._totals.read_partitions_of(changed), changed, ["cuisine", "hour_start"])
+        self._totals.replace(merged, label)
 
 
 class TopRatedLists:

@@ -29,7 +29,9 @@ GROUP BY ALL
 """
 
 MEAN_AND_LONGEST_GAPS = f"""
-SELECT userid, visit_time::DATE AS visit_day, count(*) AS visits, {MEAN_GAP} AS avg_hours, max(gap) AS longest_gap_seconds
+SELECT
+    userid, visit_time::DATE AS visit_day, count(*) AS visits, {MEAN_GAP} AS avg_hours,
+    max(gap) AS longest_gap_seconds
 FROM {GAPS_WITHIN_DAYS}
 GROUP BY ALL
 """

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dinemart.operators.upsert import upsert
 from dinemart.schemas import PLACE_FEED, USER_FEED, Feed
-from dinemart.session import materialize
+from dinemart.session import materialize, side_by_side
 from dinemart.sources.deliveries import number_lines
 from dinemart.sources.feeds import accepted_documents, flatten_visits, latest_profiles
 from dinemart.sources.warehouse import Warehouse
@@ -33,8 +33,11 @@ def keep_users_loaded(warehouse: Warehouse, lines: DataFrame, checkpoint: str) -
 
     def load(batch: DataFrame, label: str) -> None:
         documents = materialize(accepted_documents(number_lines(batch), USER_FEED))
-        warehouse.append_visits(flatten_visits(documents), label)
-        merge_newer_profiles(warehouse, USER_FEED, documents)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append_visits(flatten_visits(documents), label),
+            lambda: merge_newer_profiles(warehouse, USER_FEED, documents),
+        )
 
     return for_each_batch(lines, checkpoint, load)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.loads.rehearsal import sandbox_with, users_with_totals
-from dinemart.schemas import PLACE_DIM, PLACE_FEED, USER_DIM, USER_FEED, VISIT_FACT
-from dinemart.session import scratch_path
+from dinemart.schemas import PLACE_DIM, PLACE_FEED, USER_DIM, USER_FEED, VISIT_FACT, Feed
+from dinemart.session import scratch_path, side_by_side
 from dinemart.sources.tables import Tables
 from dinemart.streaming.boards import HourlySales, SalesLeaderboard, TopRatedLists
 from dinemart.streaming.loads import keep_places_loaded, keep_users_loaded
@@ -18,16 +18,14 @@ VisitJob = DistinctVisits | VisitGaps | SalesLeaderboard | HourlySales | TopRate
 
 def stream_load_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place dimension after the delivered files have been streamed into it."""
-    tables = Tables(spark, data_dir)
-    warehouse, replay = sandbox_with(tables, PLACE_DIM), Replay.of_deliveries(tables.archive(PLACE_FEED))
+    warehouse, replay = _sandbox_and_replay(Tables(spark, data_dir), PLACE_FEED, PLACE_DIM)
     replay.run([keep_places_loaded(warehouse, replay.stream, scratch_path(spark, "checkpoint"))])
     return warehouse.places
 
 
 def stream_load_users_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, with their visit totals, after the delivered files have been streamed in."""
-    tables = Tables(spark, data_dir)
-    warehouse, replay = sandbox_with(tables, USER_DIM, VISIT_FACT), Replay.of_deliveries(tables.archive(USER_FEED))
+    warehouse, replay = _sandbox_and_replay(Tables(spark, data_dir), USER_FEED, USER_DIM, VISIT_FACT)
     replay.run([keep_users_loaded(warehouse, replay.stream, scratch_path(spark, "checkpoint"))])
     return users_with_totals(warehouse).select(
         "userid", "favcuisine", "budget", "dw_created_ts", "visit_rows", "total_sales"
@@ -62,6 +60,15 @@ def stream_top_rated_places(spark: SparkSession, data_dir: str, n: int = 10) ->
     return _follow(tables, TopRatedLists(tables.places, scratch_path(spark, "top-rated"), n))
 
 
+def _sandbox_and_replay(source: Tables, feed: Feed, *tables: str) -> tuple[Warehouse, Replay]:
+    warehouse, replay = side_by_side(
+        source.spark,
+        lambda: sandbox_with(source, *tables),
+        lambda: Replay.of_deliveries(source.archive(feed)),
+    )
+    return warehouse, replay
+
+
 def _follow(tables: Tables, job: VisitJob) -> DataFrame:
     replay = Replay.of_visits(tables.visits)
     replay.run(job.writers(replay.stream))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dinemart.functions.times import clock_seconds
-from dinemart.session import scratch_path
+from dinemart.session import scratch_path, side_by_side
 from dinemart.sources.deliveries import restore_deliveries, stream_lines
 from dinemart.sources.files import Folder
 
@@ -38,8 +39,13 @@ class Replay:
         replay = cls(spark)
         loaded = clock_seconds("dw_created_ts")
         ends = visits.agg(F.percentile_approx(loaded, [(i + 1) / waves for i in range(waves)], 100)).first()[0] or []
+        ends = sorted(set(ends))
         wave = sum(((loaded > end).cast("int") for end in ends[:-1]), F.lit(0))
-        visits.withColumn("wave", wave).write.partitionBy("wave").parquet(str(replay._waiting))
+
+        def write(number: int) -> None:
+            visits.where(wave == number).write.parquet(str(replay._waiting / f"wave={number}"))
+
+        side_by_side(spark, *(partial(write, number) for number in range(len(ends))))
         replay.stream = spark.readStream.schema(visits.schema).parquet(str(replay._inbox), recursiveFileLookup=True)
         return replay
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dinemart.operators.ranking import first_of_group
+from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.common import timed_user_visits
 from dinemart.plans.gaps import gaps_between, mean_hours, user_days
 from dinemart.session import materialize
@@ -41,7 +42,7 @@ class DistinctVisits:
                 *self._KEY, "restrating", "salesamount", F.to_date("visit_time").alias("visit_day")
             )
         )
-        self._table.append(arrived.join(self._table.read_partitions_of(arrived), list(self._KEY), "left_anti"), label)
+        self._table.append(not_yet_stored(arrived, self._table.read_partitions_of(arrived), self._KEY), label)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("visit_day")

@@ -39,7 +39,10 @@ HOMES = [
     *(("0", "0.0"), ("91", "10"), ("17,25", "3"), ("?", None)),
 ]
 DELIVERIES = [datetime(2020, 5, 19, 12), datetime(2020, 5, 20, 2, 30, 0, 500), datetime(2020, 5, 20, 12, 0, 18)]
-BROKEN_LINES = ["", "  ", "null", "42", "[]", "{}", '{"placeId": "", "userID": null}', '{"PLACEID": "P1", "userId": "U1"}']
+BROKEN_LINES = [
+    *("", "  ", "null", "42", "[]", "{}"),
+    *('{"placeId": "", "userID": null}', '{"PLACEID": "P1", "userId": "U1"}'),
+]
 
 
 def write(folder: Path, seed: int) -> str:
@@ -143,7 +146,8 @@ def _user_document(draw: random.Random, stored_visits: list[dict]) -> dict:
         _as_document(draw, {**row, "salesamount": draw.choice([12, 7.25, -0.5, None])}, VISIT_DOCUMENT.names)
         for row in rows
     ]
-    document = {**_as_document(draw, _user(draw, userid), USER_DOCUMENT.names), VISIT_LIST: _some(draw, [*elements, None])}
+    document = _as_document(draw, _user(draw, userid), USER_DOCUMENT.names)
+    document[VISIT_LIST] = _some(draw, [*elements, None])
     mistakes = [{"favCuisine": {}}, {VISIT_LIST: [{"salesAmount": "12.5"}]}, {"smoker": False, "birth_year": 1989}]
     return {**document, **(draw.choice(mistakes) if draw.random() < 0.15 else {})}
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Tiny tasks would spend most of their time clearing memory pages of the default size.
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "shared"),

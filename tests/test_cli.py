@@ -10,7 +10,7 @@ from dinemart.registry import named_queries
 from dinemart.schemas import VISIT_LIST
 from dinemart.sources.versioned import VersionedTable
 from tests.compare import assert_rows
-from tests.rows import NOON, deliver
+from tests.rows import NOON, deliver, may
 
 
 def test_from_files_to_answers(spark, tmp_path, capsys):
@@ -29,15 +29,26 @@ def test_from_files_to_answers(spark, tmp_path, capsys):
     main(["load-places", place_files, *into])
     for load in (["load-users"], ["load-users-evolving"], ["load-user-deliveries"], ["follow", "users"]):
         main([*load, user_files, *into])
-    assert_rows(answer("sql", "SELECT count(*) FROM visit_fact WHERE salesamount > :least", "--set", "least=10"), [(4,)])
+    large_bills = answer("sql", "SELECT count(*) FROM visit_fact WHERE salesamount > :least", "--set", "least=10")
+    assert_rows(large_bills, [(4,)])
+    assert_rows(answer("check-deliveries", user_files), [(may(19), 1, 4, 0, 3)])
 
+    main(["compact", *into])
     main(["remove-copies", *into])
+    main(["refresh-place-ratings", *into])
+    from_summary = ["--set", "userid=1042", "--set", f"ratings_dir={root}/place_ratings"]
+    assert_rows(answer("query", "recommend_places", *from_summary), [("P1", 4.0, 1)])
     main(["refresh-daily-sales", *into])
     assert DailySales(spark, f"{root}/daily_place_sales").read().first().total_sales == 12.5
     assert_rows(answer("query", "recommend_places", "--set", "userid=1042", "--set", "n=1"), [("P1", 4.0, 1)])
     assert_rows(
         answer("report", "--user", "1042", "-n", "1"),
-        [(1, "Grill", "P1", 12.5, 1), (2, "Grill", "P1", 12.5, 1), (3, "1042", None, -9994.0, None), (4, "1042", "P1", 4.0, 1)],
+        [
+            (1, "Grill", "P1", 12.5, 1),
+            (2, "Grill", "P1", 12.5, 1),
+            (3, "1042", None, -9994.0, None),
+            (4, "1042", "P1", 4.0, 1),
+        ],
     )
 
     main(["set-aside", "users", user_files, "--table", str(tmp_path / "quarantine")])

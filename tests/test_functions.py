@@ -27,7 +27,8 @@ def assert_maps(function, expected: dict, data_type="string"):
 
 def test_cents_equal_decimal_rounding_of_the_stored_float():
     draw = random.Random(0)
-    amounts = [0.125, -0.125, 1.005, 0.004, 1e-30, *(draw.uniform(-1, 1) * 10 ** draw.randrange(15) for _ in range(500))]
+    amounts = [0.125, -0.125, 1.005, 0.004, 1e-30]
+    amounts += [draw.uniform(-1, 1) * 10 ** draw.randrange(15) for _ in range(500)]
     amounts = [float(np.float32(amount)) for amount in amounts]
     expected = [(Decimal(amount) * 100).quantize(Decimal(1), ROUND_HALF_UP) for amount in amounts]
     assert apply(money.cents, amounts, "float") == expected
@@ -85,13 +86,15 @@ def test_a_date_parameter_must_name_a_date():
 
 
 def test_distinct_entries_keep_their_first_order():
-    assert apply(columns.distinct_entries, [["b", None, "a", "b", ""], [], None], "array<string>") == [["b", "a", ""], [], None]
+    lists = [["b", None, "a", "b", ""], [], None]
+    assert apply(columns.distinct_entries, lists, "array<string>") == [["b", "a", ""], [], None]
 
 
 def test_a_line_must_be_exactly_one_standard_json_value():
     schema = StructType.fromDDL("k string, n float")
     refused = ['{"k":"a"} x', '{"k":"a"}{"k":"b"}', '{"k":"a"},{"k":"b"}', '{"k":"a"}],"mark":0}', '[{"k":"a"}]']
-    refused += ["{'k':'a'}", '{"k":"a",}', '{"k":"a","n":NaN}', '{"k":"a","n":"NaN"}', '{"k":"a","n":"1"}', '{"k":"a', ""]
+    refused += ["{'k':'a'}", '{"k":"a",}', '{"k":"a', ""]
+    refused += ['{"k":"a","n":NaN}', '{"k":"a","n":"NaN"}', '{"k":"a","n":"1"}']
     accepted = {' {"k": "a"}\t': "a", '{"k":4}': "4", '{"k":[true]}': "[true]", '{"k":"a","unreadable":"x"}': "a"}
     assert_maps(lambda text: documents.parse_strictly(text, schema)["k"], {**accepted, **dict.fromkeys(refused)})
 

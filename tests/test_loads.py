@@ -59,7 +59,8 @@ def test_a_file_outside_a_delivery_takes_the_given_stamp_or_the_current_time(spa
 
 
 def test_indented_arrays_load_element_by_element(warehouse, tmp_path):
-    elements = [{"placeId": "P1"}, {"placeId": "P1", "servedCuisines": ['é "q"\n']}, {"placeId": "P2", "openHours": 1}, None]
+    quoted = {"placeId": "P1", "servedCuisines": ['é "q"\n']}
+    elements = [{"placeId": "P1"}, quoted, {"placeId": "P2", "openHours": 1}, None]
     deliver(tmp_path, 19, json.dumps(elements, indent=2), name="array.json")
     deliver(tmp_path, 19, json.dumps({"placeId": "P3"}, indent=2), name="object.json")
     deliver(tmp_path, 19, '[\n{"placeId": "P4"},\n{"place', name="cut.json")
@@ -119,7 +120,8 @@ def test_new_fields_become_typed_columns_that_later_loads_keep(warehouse, tmp_pa
         added.select("userid", "extra_budget", "loyaltytier", "home_town", "points"),
         [("old", *nothing), ("U1", True, "gold", None, 1.0), ("U2", None, "7", '{"a":[1]}', 2.5), ("later", *nothing)],
     )
-    assert_rows(warehouse.visits.select("userid", "partysize"), [("old", None), ("U1", 4), ("U1", None), ("later", None)])
+    parties = warehouse.visits.select("userid", "partysize")
+    assert_rows(parties, [("old", None), ("U1", 4), ("U1", None), ("later", None)])
 
 
 def test_a_value_that_does_not_fit_an_added_column_stops_the_load_before_any_write(warehouse, tmp_path):
@@ -145,7 +147,8 @@ def test_an_export_loads_back_to_the_same_profiles_and_visits(spark, awkward_dir
 def test_an_oversized_load_of_equal_visits_is_exported_in_parts(spark, tmp_path):
     path = str(tmp_path / "export")
     export.export_users(users(user("U1")), visits(*[visit("U1", "P1")] * 400), path, document_visits=100)
-    count, total, largest = export.read_export(spark, path).agg(F.count("*"), F.sum("visit_count"), F.max("visit_count")).first()
+    documents = export.read_export(spark, path)
+    count, total, largest = documents.agg(F.count("*"), F.sum("visit_count"), F.max("visit_count")).first()
     assert (count, total) == (4, 400)
     assert largest < 150
     assert read_lines(spark, path).first().delivered_at == STORED_AT

@@ -78,7 +78,8 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir, has_
     assert judged.return_probability.between(0, 1).all()
     if has_signal:
         returned = judged.userid.isin(later[later.visit_time < "2020-05-18"].userid)
-        area_under_roc = (judged.return_probability.rank()[returned].mean() - (returned.sum() + 1) / 2) / (~returned).sum()
+        mean_rank = judged.return_probability.rank()[returned].mean()
+        area_under_roc = (mean_rank - (returned.sum() + 1) / 2) / (~returned).sum()
         assert area_under_roc >= 0.85
         assert judged.return_probability.mean() == pytest.approx(returned.mean(), abs=0.08)
 
@@ -87,7 +88,8 @@ def test_learned_recommendations_are_new_and_beat_popularity(spark, data_dir, ha
     past, later = past_and_later(data_dir, "at_known_place")
     seen, went = (rows.groupby("userid").placeid.agg(set).to_dict() for rows in (past, later))
     popular = list(past.groupby("placeid").userid.nunique().sort_values(ascending=False, kind="stable").index)
-    listed = dict(list(queries.learned_recommendations(spark, data_dir).toPandas().sort_values("place_rank").groupby("userid")))
+    recommended = queries.learned_recommendations(spark, data_dir).toPandas()
+    listed = dict(list(recommended.sort_values("place_rank").groupby("userid")))
     assert listed.keys() == {userid for userid in seen if len(seen[userid]) < len(popular)}
 
     hits = popular_hits = 0
@@ -120,11 +122,17 @@ def test_the_forecast_beats_the_flat_mean(spark, data_dir, has_signal):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.predict_ratings, queries.predict_visit_spend, queries.predict_diner_return, queries.learned_recommendations],
+    [
+        queries.predict_ratings,
+        queries.predict_visit_spend,
+        queries.predict_diner_return,
+        queries.learned_recommendations,
+    ],
 )
 def test_nothing_is_learned_from_later_visits(spark, awkward_dir, tmp_path, query):
     tables = {name: pq.read_table(Path(awkward_dir, f"{name}.parquet")).to_pylist() for name in TABLES}
-    later = [row for row in tables["visit_fact"] if (row["visitdate"] or "") >= TRAINING_CUTOFF and row["restrating"] == "4"]
+    rated_four = [row for row in tables["visit_fact"] if row["restrating"] == "4"]
+    later = [row for row in rated_four if (row["visitdate"] or "") >= TRAINING_CUTOFF]
     tables["visit_fact"] += [{**row, "restrating": "1", "salesamount": 999.0} for row in later * 5]
     assert_rows(query(spark, write_tables(tmp_path, tables)), query(spark, awkward_dir))
 

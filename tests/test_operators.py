@@ -35,7 +35,8 @@ def random_sets(seed: int) -> dict[str, set]:
     """Sets of a few rare items each, and of items 0 to 3, which most of them have."""
     draw = random.Random(seed)
     members = {
-        f"o{number}": {item for item in range(4) if draw.random() < 0.7} | set(draw.sample(range(4, 60), draw.randrange(7)))
+        f"o{number}": {item for item in range(4) if draw.random() < 0.7}
+        | set(draw.sample(range(4, 60), draw.randrange(7)))
         for number in range(70)
     }
     return {**members, "has-everything": set(range(60))}
@@ -104,7 +105,8 @@ def test_upsert_replaces_whole_rows_and_matches_columns_by_name():
 
 def test_shortlist_reaches_past_everything_that_was_seen():
     lists = frame([("main", item) for item in range(50)] + [("short", 7)], "list string, item int")
-    readers = frame([("new", "main"), ("avid", "main"), ("avid", "short"), ("lost", "none")], "reader string, list string")
+    subscriptions = [("new", "main"), ("avid", "main"), ("avid", "short"), ("lost", "none")]
+    readers = frame(subscriptions, "reader string, list string")
     seen = frame([("avid", item) for item in range(47) if item != 20], "reader string, item int")
     found = shortlist.unseen_candidates(lists, readers, seen, list_key="list", order=["item"], n=2, page_positions=7)
     best = ranking.top_k(found, ["reader"], ["item"], 2, "rank").select("reader", "item")
@@ -112,6 +114,30 @@ def test_shortlist_reaches_past_everything_that_was_seen():
     assert found.where("reader = 'new'").count() == 2
 
 
+@pytest.mark.parametrize("spare_positions", [0, 6, 500])
+def test_long_lists_give_the_best_unseen_whoever_counts_as_avid(spare_positions):
+    draw = random.Random(6)
+    members = {"even": range(0, 120, 2), "all": range(120), "short": [4]}
+    history = {f"r{count}": draw.choices(range(40), k=count) for count in (0, 1, 3, 8, 20, 300)}
+    found = shortlist.unseen_candidates_of_long_lists(
+        as_sets(members).toDF("list", "item"),
+        frame([(reader, name) for reader in history for name in members], "reader string, list string"),
+        as_sets(history).toDF("reader", "item"),
+        list_key="list",
+        order=["item"],
+        n=3,
+        spare_positions=spare_positions,
+    )
+    expected = [
+        (reader, name, item)
+        for reader, seen in history.items()
+        for name, items in members.items()
+        for item in sorted(set(items) - set(seen))[:3]
+    ]
+    best = ranking.top_k(found, ["reader", "list"], ["item"], 3, "rank")
+    assert_rows(best.select("reader", "list", "item"), expected)
+
+
 def test_twins_are_owners_of_equal_sets():
     twins = sets.with_twin(as_sets({"b": {1, 2}, "a": {2, 1}, "c": {1}, "d": {1, 3}}))
     assert_rows(twins, [("a", 2, "a"), ("b", 2, "a"), ("c", 1, "c"), ("d", 2, "d")])
@@ -120,7 +146,9 @@ def test_twins_are_owners_of_equal_sets():
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 5), (1 / 3, 1), (1.0, 1)])
 def test_similar_pairs_miss_nothing(threshold, min_size):
     members = {owner: items for owner, items in random_sets(1).items() if len(items) >= min_size}
-    pairs = [(a, b, len(members[a] & members[b]), len(members[a] | members[b])) for a, b in combinations(sorted(members), 2)]
+    pairs = [
+        (a, b, len(members[a] & members[b]), len(members[a] | members[b])) for a, b in combinations(sorted(members), 2)
+    ]
     expected = [(a, b, shared, shared / either) for a, b, shared, either in pairs if shared / either >= threshold]
     assert expected
     assert_rows(similarity.similar_pairs(as_sets(random_sets(1)), threshold, min_size), expected)

@@ -19,8 +19,9 @@ NO_SOUP = ("Soup", None, None, None)
 
 @pytest.fixture
 def tied():
-    served = places(place("P1", "Grill", "Grill"), place("P2", "Grill"), place("P3", "Grill", None), place("P4", "Soup"))
-    return served, visits(*(visit("U1", placeid, amount=amount) for placeid, amount in [("P2", 100), ("P1", 100), ("P3", 50)]))
+    grills = [place("P1", "Grill", "Grill"), place("P2", "Grill"), place("P3", "Grill", None)]
+    bills = [visit("U1", placeid, amount=amount) for placeid, amount in [("P2", 100), ("P1", 100), ("P3", 50)]]
+    return places(*grills, place("P4", "Soup")), visits(*bills)
 
 
 def test_ties_go_to_the_smaller_id_and_an_empty_cuisine_is_kept(tied):
@@ -77,7 +78,9 @@ def test_mean_gaps(round_gaps, of_short_gaps):
 def town():
     return (
         users(user("fan", "Grill", "Soup"), user("regular", "Soup"), user("undecided"), user("blank", None, "Grill")),
-        places(place("P1", "Grill"), place("P2", "Grill"), place("P3", "Soup"), place("P4"), place("unvisited", "Grill")),
+        places(
+            place("P1", "Grill"), place("P2", "Grill"), place("P3", "Soup"), place("P4"), place("unvisited", "Grill")
+        ),
         visits(
             *(visit("other", "P1", rating=rating) for rating in ("4", "5", "x")),
             visit("fan", "P1"),
@@ -111,7 +114,9 @@ def test_recommendations_for_one_user(town, userid, options, expected):
 @pytest.mark.parametrize("unvisited", [False, True])
 def test_all_users_get_what_each_would_get_alone(town, unvisited):
     names = [row.userid for row in town[0].collect()]
-    alone = [(name, *row) for name in names for row in favourites.for_user(*town, name, 2, unvisited=unvisited).collect()]
+    alone = [
+        (name, *row) for name in names for row in favourites.for_user(*town, name, 2, unvisited=unvisited).collect()
+    ]
     assert_rows(favourites.for_all_users(*town, 2, unvisited=unvisited), alone)
 
 
@@ -119,8 +124,9 @@ def test_the_statements_agree_with_the_functions_under_the_same_options(spark, a
     tables = Tables(spark, awkward_dir)
     star, period = (tables.users, tables.places, tables.visits), ("2020-03-08", "2020-05-03")
     shared = {"ties": "shared", "keep_empty": False}
-    assert_rows(sql.sql_top_places_by_sales(spark, awkward_dir, *period, 2), sales.top_places(*star[1:], *period, 2, **shared))
-    assert_rows(sql.sql_nth_place_by_sales(spark, awkward_dir, *period, 2), sales.nth_place(*star[1:], *period, 2, **shared))
+    twins = {sql.sql_top_places_by_sales: sales.top_places, sql.sql_nth_place_by_sales: sales.nth_place}
+    for statement, function in twins.items():
+        assert_rows(statement(spark, awkward_dir, *period, 2), function(*star[1:], *period, 2, **shared))
     assert_rows(
         sql.sql_mean_visit_gap_hours(spark, awkward_dir, "2020-03-08"),
         gaps.mean_gap_hours(tables.visits, "2020-03-08", round_gaps=False),

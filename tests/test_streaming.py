@@ -80,7 +80,8 @@ def test_a_refund_lets_a_place_back_onto_the_leaderboard(spark, tmp_path):
 
 def test_a_place_returns_to_the_top_rated_list(spark, tmp_path):
     ratings = [("P1", "4", 11), ("P2", "5", 12), ("P2", "1", 13)]
-    replay = Replay.of_visits(visits(*(visit("U1", at, rating=text, dw_created_ts=may(day)) for at, text, day in ratings)))
+    rated = [visit("U1", placeid, rating=text, dw_created_ts=may(day)) for placeid, text, day in ratings]
+    replay = Replay.of_visits(visits(*rated))
     job = TopRatedLists(places(place("P1", "Grill"), place("P2", "Grill")), str(tmp_path), n=1)
     replay.run(job.writers(replay.stream))
     leaders = [spark.read.parquet(str(version)).first().placeid for version in sorted((tmp_path / "lists").iterdir())]

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinemart.loads import repair, resumable
+from dinemart.loads.duckdb_sql import LOADED_VISITS_PER_DATE
+from dinemart.loads.queries import load_and_compact
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales
+from dinemart.loads.summary import DailySales, PlaceRatings
+from dinemart.quality.loads import reconcile, repeats_per_load
 from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS
+from dinemart.sources.deliveries import read_lines
 from dinemart.sources.tables import Tables
 from dinemart.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import NOON, deliver, may, place, places, user_document, visit, visits
 from tests.storage import failing_after_moves, files_below, reopen
 
@@ -63,6 +67,14 @@ def test_an_interrupted_labelled_append_happens_exactly_once(warehouse, moves):
     assert_rows(warehouse.visits, visits(stored, *added))
 
 
+def test_any_text_can_be_a_date_of_the_fact(warehouse):
+    texts = ["it's", "a\\b", "${env:PWD}", "%41", "x=y/z", " ", "null", "1.0", None]
+    rows = [visit("U1", "P1", text) for text in texts]
+    warehouse.append_visits(visits(*rows), "odd-dates")
+    assert_rows(warehouse.visits, visits(*rows))
+    assert_rows(reopen(warehouse).visits.where(F.col("visitdt") == "%41"), visits(rows[3]))
+
+
 @pytest.fixture
 def two_deliveries(tmp_path) -> str:
     deliver(tmp_path, 19, user_document("U1", ("P1", NOON), budget="tight"), user_document("U2", ("P1", NOON)))
@@ -159,3 +171,52 @@ def test_a_refresh_adds_late_visits_once_and_leaves_other_days_alone(spark, tmp_
     assert_rows(summary.read(), expected)
     assert summary.last_load() == late_stamp
     assert untouched and files_below(tmp_path, "data/visit_day=2020-05-11/*") == untouched
+
+
+def test_stored_ratings_take_each_load_once_and_stay_exact(spark, tmp_path):
+    early = [visit("U1", "P1", rating="4", dw_created_ts=may(12)), visit("U1", "P2", dw_created_ts=may(12))]
+    summary = PlaceRatings(spark, str(tmp_path))
+    summary.refresh(visits(*early))
+    for _ in range(2):
+        summary.refresh(visits(*early, visit("U2", "P1", rating="4.01", dw_created_ts=may(13))))
+    assert_rows(summary.read(), [("P1", 4.01, 2, may(13)), ("P2", None, 0, may(12))])
+
+
+def test_compaction_keeps_every_row_and_leaves_tidy_dates_alone(warehouse):
+    nightly, once = [visit("U1", "P1"), visit("U2", "P1", None)], visit("U3", "P1", NEXT_NOON)
+    for rows in (nightly, nightly, [once]):
+        warehouse.append_visits(visits(*rows))
+    tidy_date = "visit_fact/data/visitdt=2020-05-11/*"
+    before = files_below(warehouse.root, tidy_date)
+    repair.compact(warehouse)
+    assert_rows(warehouse.visits, visits(*nightly, *nightly, once))
+    assert_rows(repair.file_layout(warehouse).select("files").distinct(), [(1,)])
+    assert before and files_below(warehouse.root, tidy_date) == before
+
+
+def test_a_load_with_compaction_ends_with_all_visits_in_one_file_per_date(spark, awkward_dir):
+    layout = load_and_compact(spark, awkward_dir)
+    assert_matches_sql(layout.select("visitdt", "visits"), awkward_dir, LOADED_VISITS_PER_DATE)
+    assert_rows(layout.agg(F.max("files_before"), F.max("files_after")), [(2, 1)])
+
+
+def test_reconciling_finds_lost_changed_and_doubled_visits(spark, tmp_path):
+    for day in (19, 20, 21):
+        deliver(tmp_path, day, user_document("U1", ("P1", NOON), ("P2", None)))
+    deliver(tmp_path, 22, user_document("U1"))
+    loaded = {
+        19: [visit("U1", "P1"), visit("U1", "P2", None)],
+        20: [visit("U1", "P1", amount=1)],
+        21: [visit("U1", "P1"), visit("U1", "P2", None)] * 2,
+        1: [visit("U1", "P1")],
+    }
+    fact = visits(*({**row, "dw_created_ts": may(day)} for day, rows in loaded.items() for row in rows))
+    expected = [(may(19), 2, 2, 0, 0), (may(20), 2, 1, 2, 1), (may(21), 2, 4, 0, 2), (may(22), 0, 0, 0, 0)]
+    assert_rows(reconcile(read_lines(spark, str(tmp_path)), fact), expected)
+
+
+def test_a_load_that_ran_twice_names_its_first_run(spark):
+    loads = {11: ["U1", "U2"], 12: ["U1", "U2"], 13: ["U1", "U3", "U3", "U4", None]}
+    fact = visits(*(visit(userid, "P1", dw_created_ts=may(day)) for day, ids in loads.items() for userid in ids))
+    expected = [(may(11), 2, 2, None, 0, 0.0), (may(12), 2, 0, may(11), 2, 1.0), (may(13), 4, 2, may(11), 1, 0.25)]
+    assert_rows(repeats_per_load(fact), expected)
