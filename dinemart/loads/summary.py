@@ -1,4 +1,8 @@
-"""Stored summaries of the fact table, kept current load by load: daily sales, and ratings per place."""
+"""Stored summaries of the fact table, kept current load by load: daily sales, and ratings per place.
+
+A refresh takes any fact rows that include those of the new loads. Spark cannot skip Parquet files by
+a `timestamp_ntz`, so given the whole fact it scans all of it, though it shuffles only the new rows.
+"""
 
 from __future__ import annotations
 
@@ -88,6 +92,6 @@ class PlaceRatings:
 
 
 def _loaded_after(visits: DataFrame, last_load: datetime | None) -> DataFrame:
-    """The visits that name a place and came with a later load. The scan skips the files of older loads."""
+    """The visits that name a place and came with a later load."""
     at_places = visits.where(F.col("placeid").isNotNull())
     return at_places if last_load is None else at_places.where(F.col("dw_created_ts") > moment_literal(last_load))

@@ -38,17 +38,18 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataF
     popularity = sets.groupBy("item").agg(F.count("*").alias("owners"))
     entries = skew_join(skew_join(sets, owners.where(F.col("size") >= min_size), ["owner"]), popularity, ["item"])
     rare_first = with_position(entries, ["owner"], ["owners", "item"], "position")
+    remaining = (F.col("size") - F.col("position") + 1).alias("remaining")
+    long_heads = materialize(rare_first.where(remaining >= F.col("size") * threshold - _SLACK))
+    short_heads = long_heads.where(remaining >= F.col("size") * (2 * threshold / (1 + threshold)) - _SLACK)
 
-    def heads(name: str, share_needed: float) -> DataFrame:
-        remaining = (F.col("size") - F.col("position") + 1).alias("remaining")
-        entry = F.struct("size", "owner", "outline", remaining).alias(name)
-        return rare_first.where(remaining >= F.col("size") * share_needed - _SLACK).select("item", entry)
+    def side(heads: DataFrame, name: str) -> DataFrame:
+        return heads.select("item", F.struct("size", "owner", "outline", remaining).alias(name))
 
     small, large = F.col("small"), F.col("large")
     sizes = small["size"] + large["size"]
     needed = sizes * (threshold / (1 + threshold)) - _SLACK
     candidates = (
-        tiled_join(heads("small", 2 * threshold / (1 + threshold)), heads("large", threshold), "item")
+        tiled_join(side(short_heads, "small"), side(long_heads, "large"), "item")
         .where(F.least(small["remaining"], large["remaining"]) >= needed)
         .where(F.bit_count(small["outline"].bitwiseXOR(large["outline"])) <= sizes - 2 * needed)
         .where(F.struct("small.size", "small.owner") < F.struct("large.size", "large.owner"))

@@ -1,7 +1,7 @@
 """The time between a user's consecutive visits.
 
-A shared account can have any number of visits, so no user's visits are ever sorted in one task.
-They are first folded into days or parts of days, whose size the clock bounds.
+A shared account can have any number of visits, so these are never sorted in one task. They are first
+folded into days or parts of days, whose size the clock bounds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.money import cents, sum_cents, total_sales
 from dinemart.functions.numbers import divide_half_up
 from dinemart.functions.times import SECONDS_PER_HOUR, Day, as_date, clock_seconds, from_clock_seconds
+from dinemart.operators.hot import HOT_ROWS, by_group_size
 from dinemart.operators.joins import skew_join
 from dinemart.operators.ranking import require_positive
 from dinemart.plans.common import timed_user_visits
@@ -101,39 +102,45 @@ def history_gaps(visits: DataFrame, day: Day) -> DataFrame:
     )
 
 
-def outings(visits: DataFrame, max_gap_seconds: int) -> DataFrame:
+def outings(visits: DataFrame, max_gap_seconds: int, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each user's runs of visits that lie at most `max_gap_seconds` apart, numbered in time order.
 
-    Time is cut into slots of that length. No run can end inside a slot, so runs are found among a
-    user's slots, a few per day at most, and the visits learn their run by a join on the slot.
+    For a user with more than `hot_rows` visits, time is cut into slots of that length. No run can
+    end inside a slot, so runs are found among the slots, and visits learn theirs by a join.
     """
-    slot = F.floor(F.col("second") / require_positive(max_gap_seconds))
-    moments = _moments(visits).withColumn("slot", slot)
-
-    slots_in_order = Window.partitionBy("userid").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(slots_in_order) <= max_gap_seconds
-    slots = (
-        moments.groupBy("userid", "slot")
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("outing", F.sum("starts").over(slots_in_order).cast("int"))
-    )
-    stops = moments.groupBy("userid", "slot", "placeid").agg(F.count("*").alias("visits"), sum_cents(cents()))
-
-    totals = (F.min("first").alias("first"), F.max("last").alias("last"), F.sum("visits").alias("visits"), sum_cents())
-    return (
-        skew_join(stops, slots, ["userid", "slot"])
-        .groupBy("userid", "outing")
-        .agg(*totals, F.count_distinct("placeid").alias("places"))
-        .select(
-            "userid",
-            "outing",
-            from_clock_seconds("first").alias("started_at"),
-            from_clock_seconds("last").alias("ended_at"),
-            "visits",
-            "places",
-            total_sales(),
-        )
+    require_positive(max_gap_seconds)
+
+    def visit_by_visit(rows: DataFrame) -> DataFrame:
+        second = F.col("second")
+        stops = _moments(rows).select("userid", "placeid", "salesamount", "second")
+        numbered = _numbered_runs(stops.withColumns({"first": second, "last": second}), max_gap_seconds)
+        return _outing_totals(numbered.withColumns({"visits": F.lit(1), "cents": cents()}))
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        moments = _moments(rows).withColumn("slot", F.floor(F.col("second") / max_gap_seconds))
+        slots = moments.groupBy("userid", "slot").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        stops = moments.groupBy("userid", "slot", "placeid").agg(F.count("*").alias("visits"), sum_cents(cents()))
+        return _outing_totals(skew_join(stops, _numbered_runs(slots, max_gap_seconds), ["userid", "slot"]))
+
+    named = visits.where(F.col("userid").isNotNull())
+    return by_group_size(named, ["userid"], ordinary=visit_by_visit, hot=slot_by_slot, hot_rows=hot_rows)
+
+
+def _numbered_runs(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Give each span, from its `first` second to its `last`, the number of its `outing`."""
+    in_order = Window.partitionBy("userid").orderBy("first")
+    continues = F.col("first") - F.lag("last").over(in_order) <= max_gap_seconds
+    starts = spans.withColumn("starts", F.when(continues, 0).otherwise(1))
+    return starts.withColumn("outing", F.sum("starts").over(in_order).cast("int"))
+
+
+def _outing_totals(stops: DataFrame) -> DataFrame:
+    return stops.groupBy("userid", "outing").agg(
+        from_clock_seconds(F.min("first")).alias("started_at"),
+        from_clock_seconds(F.max("last")).alias("ended_at"),
+        F.sum("visits").alias("visits"),
+        F.count_distinct("placeid").alias("places"),
+        total_sales(sum_cents()),
     )
 
 

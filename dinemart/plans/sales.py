@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.money import cents, sum_cents, total_sales
 from dinemart.functions.times import Day, as_date, week_start
-from dinemart.operators.joins import skew_join
+from dinemart.operators.joins import broadcast_if_small, skew_join
 from dinemart.operators.ordered import with_position
 from dinemart.operators.ranking import require_positive, top_k
 from dinemart.plans.common import dated_visits, per_cuisine, served_cuisines
+from dinemart.session import materialize
 
 Ties = Literal["first", "shared"]
 
@@ -116,18 +117,28 @@ def rolling_leaders(places: DataFrame, visits: DataFrame, days: int, n: int) ->
 
 
 def weekly_movers(places: DataFrame, visits: DataFrame, n: int) -> DataFrame:
-    """The weekly top `n` of every cuisine, with each place's rank in the week before, however low."""
-    sales = daily_sales(visits).groupBy("placeid", week_start("visit_day").alias("week_start")).agg(sum_cents())
-    ranked = with_position(per_cuisine(sales, places), ["week_start", "cuisine"], best_selling_first(), "rank")
-    rank = F.col("rank").cast("int")
-    top = ranked.where(rank <= require_positive(n)).select(
-        "week_start", "cuisine", "placeid", total_sales(), rank.alias("sales_rank")
-    )
-    week_before = ranked.select(
-        F.date_add("week_start", 7).alias("week_start"), "cuisine", "placeid", rank.alias("previous_rank")
+    """The weekly top `n` of every cuisine, with each place's rank in the week before, however low.
+
+    That rank is the number of places that did at least as well, so no week is sorted in full: each
+    place is compared with the `n` leaders of the week after.
+    """
+    league = ["week_start", "cuisine"]
+    entry = [*league, "placeid"]
+    week = week_start("visit_day").alias("week_start")
+    sales = materialize(per_cuisine(dated_visits(visits).groupBy("placeid", week).agg(sum_cents(cents())), places))
+    top = materialize(leaders(sales, league, n))
+
+    standing = F.struct(F.col("cents").isNull(), -F.col("cents"), "placeid").alias("standing")
+    week_before = sales.withColumn("week_start", F.date_add("week_start", 7)).select(*entry, standing)
+    own = materialize(week_before.join(broadcast_if_small(top.select(*entry)), entry, "left_semi"))
+    rivals = week_before.select(*league, F.col("standing").alias("rival"))
+    previous = (
+        skew_join(rivals, broadcast_if_small(own), league)
+        .where(F.col("rival") <= F.col("standing"))
+        .groupBy(*entry)
+        .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    gain = F.col("previous_rank") - F.col("sales_rank")
-    return top.join(week_before, ["week_start", "cuisine", "placeid"], "left").withColumn("rank_gain", gain)
+    return top.join(previous, entry, "left").withColumn("rank_gain", F.col("previous_rank") - F.col("sales_rank"))
 
 
 def _top_of_cuisines(sales: DataFrame, n: int, ties: Ties) -> DataFrame:

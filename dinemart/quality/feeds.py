@@ -34,15 +34,15 @@ def field_values(lines: DataFrame) -> DataFrame:
         "delivered_at",
         F.explode(F.try_variant_get(F.try_parse_json("json_line"), "$", _FIELDS)).alias("top", "value"),
     )
-    own = F.struct(F.lit(None).cast("string").alias("parent"), F.col("top").alias("name"), "value")
-    objects = F.array_compact(F.try_variant_get("value", "$", f"array<{_FIELDS}>"))
-    nested = F.transform(
-        F.flatten(F.transform(objects, lambda fields: F.map_entries(fields))),
-        lambda entry: F.struct(F.col("top").alias("parent"), entry["key"].alias("name"), entry["value"].alias("value")),
-    )
+    # A top-level field is handled as an object of its own, followed by the objects in its array.
+    elements = F.coalesce(F.try_variant_get("value", "$", f"array<{_FIELDS}>"), F.array())
+    objects = F.posexplode(F.concat(F.array(F.create_map("top", "value")), elements)).alias("index", "fields")
+    parent = F.when(F.col("index") > 0, F.col("top")).alias("parent")
+    type_name = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     return (
-        top_level.select("delivered_at", F.inline(F.coalesce(F.array_append(nested, own), F.array(own))))
-        .withColumn("kind", evaluated_once(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)))
+        top_level.select("delivered_at", "top", objects)
+        .select("delivered_at", parent, F.explode("fields").alias("name", "value"))
+        .withColumn("kind", evaluated_once(type_name))
         .drop("value")
     )
 
