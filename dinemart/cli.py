@@ -7,6 +7,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from dinemart import defaults
 from dinemart.loads import batch, evolving, repair, resumable
@@ -19,14 +20,25 @@ from dinemart.report import five_questions
 from dinemart.schemas import PLACE_FEED, TABLE_SCHEMAS, USER_FEED
 from dinemart.session import build_session
 from dinemart.sources.deliveries import read_lines, stream_lines
+from dinemart.sources.feeds import stream_visits
 from dinemart.sources.tables import Tables
 from dinemart.sources.versioned import VersionedTable
 from dinemart.sources.warehouse import Warehouse
 from dinemart.sql.views import run_sql
+from dinemart.streaming.boards import HourlySales, SalesLeaderboard, TopRatedLists
 from dinemart.streaming.loads import keep_places_loaded, keep_users_loaded
+from dinemart.streaming.visits import DistinctVisits, VisitGaps
 
 _FEEDS = {"places": PLACE_FEED, "users": USER_FEED}
 
+_LIVE_TABLES = {
+    "distinct-visits": lambda tables, location: DistinctVisits(tables.spark, location),
+    "visit-gaps": lambda tables, location: VisitGaps(tables.spark, location),
+    "leaderboard": lambda tables, location: SalesLeaderboard(tables.places, location),
+    "hourly-sales": lambda tables, location: HourlySales(tables.places, location),
+    "top-rated": lambda tables, location: TopRatedLists(tables.places, location),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -75,8 +87,15 @@ def follow(arguments: argparse.Namespace) -> None:
     keep_loaded = keep_places_loaded if arguments.feed == "places" else keep_users_loaded
     checkpoint = str(warehouse.root / "checkpoints" / _FEEDS[arguments.feed].name)
     writer = keep_loaded(warehouse, stream_lines(warehouse.spark, arguments.input, arguments.max_files), checkpoint)
-    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    _run_streams([writer], arguments.every)
+
+
+def watch(arguments: argparse.Namespace) -> None:
+    """Keep a live table current with the visits in arriving user files; show it once caught up."""
+    tables = Tables(build_session(), arguments.data_dir)
+    job = _LIVE_TABLES[arguments.kind](tables, arguments.table)
+    _run_streams(job.writers(stream_visits(tables.spark, arguments.input, arguments.max_files)), arguments.every)
+    _emit(job.read(), arguments)
 
 
 def set_aside(arguments: argparse.Namespace) -> None:
@@ -151,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     of_feed = argparse.ArgumentParser(add_help=False)
     of_feed.add_argument("feed", choices=_FEEDS)
 
+    of_kind = argparse.ArgumentParser(add_help=False)
+    of_kind.add_argument("kind", choices=_LIVE_TABLES)
+
     takes_input = argparse.ArgumentParser(add_help=False)
     takes_input.add_argument("input", help="a delivered file, or a folder of them")
 
@@ -158,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     file_options.add_argument("--loaded-at", help="the stamp for files outside a delivery folder; default: now")
     file_options.add_argument("--multiline", action="store_true", help="each file holds one JSON array")
 
+    streams = argparse.ArgumentParser(add_help=False)
+    streams.add_argument("--every", help="look for files this often, like '1 minute'; default: catch up and stop")
+    streams.add_argument("--max-files", type=int, help="the most files in one batch")
+
     answers = argparse.ArgumentParser(add_help=False)
     answers.add_argument("--data", dest="data_dir", required=True, help="a warehouse's root folder, or an extract")
     answers.add_argument("--output", help="write the whole answer to this new Parquet folder")
@@ -182,9 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(load_users_evolving, takes_input, writes)
     add(load_user_deliveries, takes_input, writes)
-    following = add(follow, of_feed, takes_input, writes)
-    following.add_argument("--every", help="look for files this often, like '1 minute'; default: catch up and stop")
-    following.add_argument("--max-files", type=int, help="the most files in one batch")
+    add(follow, of_feed, takes_input, writes, streams)
+    add(watch, of_kind, takes_input, answers, streams).add_argument("--table", required=True, help="the table's folder")
     add(set_aside, of_feed, takes_input).add_argument("--table", required=True, help="the folder of the quarantine")
     add(remove_copies, writes)
     add(compact, writes)
@@ -207,6 +232,14 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse, arguments.database)
 
 
+def _run_streams(writers: Sequence[DataStreamWriter], every: str | None) -> None:
+    """Run the streams until all have ended or one has failed."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running = [writer.trigger(**trigger).start() for writer in writers]
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+
+
 def _emit(answer: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         answer.write.parquet(arguments.output)

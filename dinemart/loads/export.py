@@ -2,46 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.money import finite
-from dinemart.operators.joins import broadcast_if_small, skew_join
+from dinemart.operators.hot import by_group_size
+from dinemart.operators.joins import skew_join
+from dinemart.operators.ordered import with_position
 from dinemart.schemas import USER_DOCUMENT, VISIT_DOCUMENT, VISIT_LIST
 from dinemart.session import materialize
 from dinemart.sources.deliveries import delivery_name, read_lines, write_deliveries
 from dinemart.sources.partitioned import by_partition
 
-# About 70 MB of JSON. A line cannot grow without end, so more visits go into further documents.
-DOCUMENT_VISITS = 500_000
+# About 280 MB of JSON. A line cannot grow without end, so more visits go into further documents.
+DOCUMENT_VISITS = 2_000_000
+
+_VISITS = VISIT_LIST.lower()
 
 
 def user_documents(users: DataFrame, visits: DataFrame, document_visits: int = DOCUMENT_VISITS) -> DataFrame:
     """One `json_line` per user and load (`loaded_at`), with the profile and that load's visits.
 
     A user without visits has one document under the stamp of the profile. A user with more than
-    `document_visits` visits in one load has several of about that size, which load to the same rows.
+    `document_visits` visits in one load has several of at most that size, which load to the same rows.
     """
     load = ["userid", "loaded_at"]
     fields = visits.where(F.col("userid").isNotNull()).withColumn("salesamount", finite())
     visit = F.struct(*(F.col(name.lower()).alias(name) for name in VISIT_DOCUMENT.names))
     rows = fields.select("userid", F.col("dw_created_ts").alias("loaded_at"), visit.alias("visit"))
 
-    parts = rows.groupBy(*load).agg(F.ceil(F.count("*") / document_visits).alias("parts"))
-    oversized = broadcast_if_small(materialize(parts.where(F.col("parts") > 1)))
-    # Rows are numbered as they are scanned, so that even equal rows can be dealt to different parts.
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    lists = (
-        skew_join(numbered, oversized, load, "left")
-        .groupBy(*load, (F.col("row") % F.col("parts")).alias("part"))
-        .agg(F.collect_list("visit").alias("visits"))
-    )
+    def whole(loads: DataFrame, *part: Column) -> DataFrame:
+        return loads.groupBy(*load, *part).agg(F.collect_list("visit").alias(_VISITS)).select(*load, _VISITS)
+
+    def in_parts(loads: DataFrame) -> DataFrame:
+        # A number of its own lets even equal rows go to different parts.
+        told_apart = materialize(loads.withColumn("row", F.monotonically_increasing_id()))
+        return whole(with_position(told_apart, load, ["row"], "position"), F.ceil(F.col("position") / document_visits))
+
+    lists = by_group_size(rows, load, ordinary=whole, hot=in_parts, hot_rows=document_visits)
+    idle = users.join(rows.select("userid").distinct(), "userid", "left_anti")
+    idle = idle.withColumns({"loaded_at": F.col("dw_created_ts"), _VISITS: F.array()})
     document = F.struct(*(F.col(name.lower()).alias(name) for name in USER_DOCUMENT.names))
-    return (
-        users.join(lists, "userid", "left")
-        .withColumn(VISIT_LIST.lower(), F.coalesce("visits", F.array()))
-        .select(F.coalesce("loaded_at", "dw_created_ts").alias("loaded_at"), F.to_json(document).alias("json_line"))
-    )
+    profiles = skew_join(lists, users, ["userid"]).unionByName(idle)
+    return profiles.select("loaded_at", F.to_json(document).alias("json_line"))
 
 
 def export_users(users: DataFrame, visits: DataFrame, path: str, document_visits: int = DOCUMENT_VISITS) -> None:

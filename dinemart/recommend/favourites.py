@@ -116,7 +116,7 @@ def where_usable(users: DataFrame, places: DataFrame, visits: DataFrame, n: int)
         F.col("transport").eqNullSafe("car").alias("by_car"),
     )
     matches = skew_join(needs, top_k(offers, terms, best_rated_first(), n, "_nth"), terms)
-    return _best_per_user(matches.select("userid", "placeid", "avg_rating").distinct(), n)
+    return _best_per_user(matches.select("userid", "placeid", "avg_rating").repartition("userid").distinct(), n)
 
 
 def backtest(users: DataFrame, places: DataFrame, past: DataFrame, later: DataFrame, n: int) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import evaluated_once, is_null_or_empty
 from dinemart.functions.documents import is_blank, is_object, parse_strictly
 from dinemart.operators.ranking import first_of_group
-from dinemart.schemas import VISIT_LIST, Feed
-from dinemart.sources.deliveries import LINE_ORDER
+from dinemart.schemas import USER_FEED, VISIT_LIST, Feed
+from dinemart.sources.deliveries import LINE_ORDER, stream_lines
 
 
 def accepted_documents(lines: DataFrame, feed: Feed, keep_text: bool = False) -> DataFrame:
@@ -66,5 +66,11 @@ def flatten_visits(documents: DataFrame) -> DataFrame:
     ).withColumn("visitdt", F.nullif(F.substring("visitdate", 1, 10), F.lit("")))
 
 
+def stream_visits(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the fact rows in the user files that arrive below `path`."""
+    lines = stream_lines(spark, path, max_files_per_batch).withColumn("line_id", F.lit(None))
+    return flatten_visits(accepted_documents(lines, USER_FEED)).drop("line_id", "position")
+
+
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.withColumn("document", evaluated_once(parse_strictly("json_line", feed.document)))

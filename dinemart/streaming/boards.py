@@ -32,7 +32,7 @@ class SalesLeaderboard:
     _TOTALS = f"placeid string, cents {CENTS_TYPE}, visit_day date"
     _BOARD = "cuisine string, placeid string, total_sales double, sales_rank int, visit_day date"
 
-    def __init__(self, places: DataFrame, location: str, n: int):
+    def __init__(self, places: DataFrame, location: str, n: int = 3):
         self._places, self._n = places, require_positive(n)
         self._totals = PartitionedTable(places.sparkSession, f"{location}/totals", self._TOTALS, "visit_day")
         self._board = PartitionedTable(places.sparkSession, f"{location}/board", self._BOARD, "visit_day")
@@ -64,7 +64,7 @@ class HourlySales:
 
     _TOTALS = f"cuisine string, hour_start timestamp_ntz, visits bigint, cents {CENTS_TYPE}, visit_day date"
 
-    def __init__(self, places: DataFrame, location: str, late_hours: int):
+    def __init__(self, places: DataFrame, location: str, late_hours: int = 72):
         self._places, self._location, self._late_hours = places, location, late_hours
         self._totals = PartitionedTable(places.sparkSession, f"{location}/totals", self._TOTALS, "visit_day")
 
@@ -123,7 +123,7 @@ class TopRatedLists:
     with the visits, and a place that has dropped out of a list can return.
     """
 
-    def __init__(self, places: DataFrame, location: str, n: int):
+    def __init__(self, places: DataFrame, location: str, n: int = 10):
         self._places, self._n = places, require_positive(n)
         self._lists = VersionedTable(places.sparkSession, f"{location}/lists")
         self._checkpoint = f"{location}/checkpoint"

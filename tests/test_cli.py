@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from dinemart.cli import main
@@ -9,15 +11,17 @@ from dinemart.loads.summary import DailySales
 from dinemart.registry import named_queries
 from dinemart.schemas import VISIT_LIST
 from dinemart.sources.versioned import VersionedTable
+from tests.awkward_data import write_tables
 from tests.compare import assert_rows
-from tests.rows import NOON, deliver, may
+from tests.rows import NOON, deliver, may, place
+
+MEAL = {"placeID": "P1", "restRating": 4, "salesAmount": 12.5, "visitDate": NOON}
 
 
 def test_from_files_to_answers(spark, tmp_path, capsys):
     place_files, user_files, root = (str(tmp_path / name) for name in ("places", "users", "warehouse"))
-    meal = {"placeID": "P1", "restRating": 4, "salesAmount": 12.5, "visitDate": NOON}
     deliver(tmp_path / "places", 19, {"placeId": "P1", "servedCuisines": ["Grill"]})
-    deliver(tmp_path / "users", 19, {"userID": "1042", "favCuisine": ["Grill"], VISIT_LIST: [meal]}, "[]")
+    deliver(tmp_path / "users", 19, {"userID": "1042", "favCuisine": ["Grill"], VISIT_LIST: [MEAL]}, "[]")
     into = ["--warehouse", root, "--database", "from_files"]
 
     def answer(*command: str):
@@ -58,6 +62,25 @@ def test_from_files_to_answers(spark, tmp_path, capsys):
     assert "Grill" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        ("distinct-visits", ("U1", "P1", datetime.fromisoformat(NOON), "4", 12.5)),
+        ("visit-gaps", ("U1", date(2020, 5, 10), 2, 0.0, 0)),
+        ("leaderboard", (date(2020, 5, 10), "Grill", "P1", 25.0, 1)),
+        ("hourly-sales", ("Grill", datetime.fromisoformat(NOON), 2, 25.0)),
+        ("top-rated", ("Grill", "P1", 4.0, 2, 1)),
+    ],
+)
+def test_a_live_table_catches_up_with_the_delivered_files(spark, tmp_path, kind, expected):
+    data_dir = write_tables(tmp_path, {"place_dim": [place("P1", "Grill")]})
+    inbox, table, output = (str(tmp_path / name) for name in ("inbox", "table", "output"))
+    for day in (11, 12):
+        deliver(tmp_path / "inbox", day, {"userID": "U1", VISIT_LIST: [MEAL]})
+    main(["watch", kind, inbox, "--data", data_dir, "--table", table, "--max-files", "1", "--output", output])
+    assert_rows(spark.read.parquet(output), [expected])
+
+
 @pytest.mark.parametrize("command", ["load-places", "load-users"])
 @pytest.mark.parametrize("paths", [[], ["one", "two"]])
 def test_a_load_fails_without_exactly_one_input_path(tmp_path, command, paths):

@@ -150,7 +150,7 @@ def test_an_oversized_load_of_equal_visits_is_exported_in_parts(spark, tmp_path)
     documents = export.read_export(spark, path)
     count, total, largest = documents.agg(F.count("*"), F.sum("visit_count"), F.max("visit_count")).first()
     assert (count, total) == (4, 400)
-    assert largest < 150
+    assert largest == 100
     assert read_lines(spark, path).first().delivered_at == STORED_AT
 
 

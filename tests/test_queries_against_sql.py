@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.loads import duckdb_sql as loads_sql
 from dinemart.network import duckdb_sql as network_sql
 from dinemart.plans import duckdb_sql as plans_sql
 from dinemart.registry import named_queries
+from dinemart.session import materialize
 from dinemart.sql import duckdb_sql as statements_sql
 from dinemart.streaming import duckdb_sql as streaming_sql
 from tests.awkward_data import write_tables
@@ -43,20 +46,47 @@ SQL = {
 }
 
 
+def _answers(request, spark: SparkSession, data_dir: str) -> dict[str, Future[DataFrame]]:
+    """The results that the selected tests need. Small tables leave cores idle, so four run at a time."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def answer(name: str) -> DataFrame:
+        return materialize(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(answer, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_answers(request, spark, sample_dir):
+    return _answers(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_answers(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return _answers(request, session, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_answers(request, spark, tmp_path_factory):
+    return _answers(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name])
+def test_on_sample_tables(sample_answers, sample_dir, name):
+    assert_matches_sql(sample_answers[name].result(), sample_dir, SQL[name])
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables_without_automatic_broadcasts(spark, awkward_dir, set_conf, name):
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+def test_on_awkward_tables_without_automatic_broadcasts(awkward_answers, awkward_dir, name):
+    assert_matches_sql(awkward_answers[name].result(), awkward_dir, SQL[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    rows = QUERIES[name](spark, write_tables(tmp_path, {})).collect()
+def test_on_empty_tables(empty_answers, name):
+    rows = empty_answers[name].result().collect()
     if name in ("create_star_schema", "load_users_evolving_schema"):
         assert {row.row_count for row in rows} == {0}
     else:
