@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dinemart import defaults
 from dinemart.loads import batch, evolving, repair, resumable
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales, PlaceRatings
+from dinemart.loads.summary import DailySales, PlaceRatings, refresh_from_new_files
 from dinemart.quality.feeds import quarantine
 from dinemart.quality.loads import reconcile
 from dinemart.registry import named_queries, parameters_of
@@ -117,13 +117,13 @@ def compact(arguments: argparse.Namespace) -> None:
 def refresh_daily_sales(arguments: argparse.Namespace) -> None:
     """Bring the warehouse's daily sales summary up to date."""
     warehouse = _warehouse(arguments)
-    DailySales(warehouse.spark, str(warehouse.root / "daily_place_sales")).refresh(warehouse.visits)
+    refresh_from_new_files(DailySales(warehouse.spark, str(warehouse.root / "daily_place_sales")), warehouse.visits)
 
 
 def refresh_place_ratings(arguments: argparse.Namespace) -> None:
     """Bring the warehouse's summary of ratings per place up to date."""
     warehouse = _warehouse(arguments)
-    PlaceRatings(warehouse.spark, str(warehouse.root / "place_ratings")).refresh(warehouse.visits)
+    refresh_from_new_files(PlaceRatings(warehouse.spark, str(warehouse.root / "place_ratings")), warehouse.visits)
 
 
 def check_deliveries(arguments: argparse.Namespace) -> None:

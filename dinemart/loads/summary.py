@@ -1,7 +1,6 @@
 """Stored summaries of the fact table, kept current load by load: daily sales, and ratings per place.
 
-A refresh takes any fact rows that include those of the new loads. Spark cannot skip Parquet files by
-a `timestamp_ntz`, so given the whole fact it scans all of it, though it shuffles only the new rows.
+A refresh takes any fact rows that include those of the new loads, and picks these out by their stamp.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from dinemart.functions.numbers import count_numbers, exact_number, outsized_num
 from dinemart.functions.times import moment_literal
 from dinemart.plans.common import dated_visits
 from dinemart.session import materialize
+from dinemart.sources.files import Folder
 from dinemart.sources.partitioned import PartitionedTable
 from dinemart.sources.versioned import VersionedTable
 
@@ -31,6 +31,7 @@ class DailySales:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._table = PartitionedTable(spark, location, _SCHEMA, "visit_day")
 
     def read(self) -> DataFrame:
@@ -65,6 +66,7 @@ class PlaceRatings:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._table = VersionedTable(spark, location)
 
     def read(self) -> DataFrame:
@@ -91,6 +93,21 @@ class PlaceRatings:
         self._table.write(rows)
 
 
+def refresh_from_new_files(summary: DailySales | PlaceRatings, fact: DataFrame) -> None:
+    """Refresh from a stored fact table, without opening the files that an earlier call has covered.
+
+    Spark cannot skip files by a `timestamp_ntz` column, but it can by the time they were written.
+    Files that a repair has written anew are read again, and their rows then left out by their stamp.
+    """
+    covered = Folder.at(fact.sparkSession, summary.location) / "_covered"
+    written = F.col("_metadata.file_modification_time")
+    unread = fact.where(written >= F.timestamp_micros(F.lit(max(map(int, covered.names()), default=0))))
+    newest = unread.select(F.unix_micros(written).alias("micros")).agg(F.max("micros")).first()[0]
+    summary.refresh(unread)
+    if newest is not None:
+        (covered / str(newest)).make()
+
+
 def _loaded_after(visits: DataFrame, last_load: datetime | None) -> DataFrame:
     """The visits that name a place and came with a later load."""
     at_places = visits.where(F.col("placeid").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dinemart.operators.joins import broadcast_if_small
 from dinemart.operators.ranking import first_of_group
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.common import timed_user_visits
@@ -67,20 +68,22 @@ class VisitGaps:
         return [for_each_batch(visits, self._checkpoint, self.add)]
 
     def add(self, batch: DataFrame, label: str) -> None:
-        """Fold the visits of a batch into the stored rows of their days."""
+        """Fold the visits of a batch into the rows of their users and days. Other rows are carried over."""
+        key = ["userid", "visit_day"]
         arrived = materialize(user_days(batch))
+        stored, touched = self._table.read_partitions_of(arrived), broadcast_if_small(arrived.select(*key))
         # A group has two rows at most: the stored one and the one that arrived.
         seconds = F.sort_array(F.array_distinct(F.flatten(F.collect_list("seconds"))))
         span = F.element_at("seconds", -1) - F.element_at("seconds", 1)
-        merged = (
-            self._table.read_partitions_of(arrived)
+        updated = (
+            stored.join(touched, key, "left_semi")
             .select(*arrived.columns)
             .union(arrived)
-            .groupBy("userid", "visit_day")
+            .groupBy(*key)
             .agg(F.sum("visits").alias("visits"), seconds.alias("seconds"))
             .select("*", mean_hours(span), F.when(F.col("visits") > 1, _longest_gap()).alias("longest_gap_seconds"))
         )
-        self._table.replace(merged, label)
+        self._table.replace(updated.unionByName(stored.join(touched, key, "left_anti")), label)
 
     def read(self) -> DataFrame:
         return self._table.read().select("userid", "visit_day", "visits", "avg_hours", "longest_gap_seconds")

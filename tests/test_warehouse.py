@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from dinemart.loads import repair, resumable
 from dinemart.loads.duckdb_sql import LOADED_VISITS_PER_DATE
 from dinemart.loads.queries import load_and_compact
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales, PlaceRatings
+from dinemart.loads.summary import DailySales, PlaceRatings, refresh_from_new_files
 from dinemart.quality.loads import reconcile, repeats_per_load
 from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS
 from dinemart.sources.deliveries import read_lines
@@ -182,6 +183,26 @@ def test_stored_ratings_take_each_load_once_and_stay_exact(spark, tmp_path):
     assert_rows(summary.read(), [("P1", 4.01, 2, may(13)), ("P2", None, 0, may(12))])
 
 
+def test_a_refresh_opens_no_old_file_and_counts_no_rewritten_row_again(spark, warehouse, tmp_path):
+    def load_and_refresh(day: int, at: str) -> None:
+        warehouse.append_visits(visits(visit("U1", "P1", at, rating="4", dw_created_ts=may(day))))
+        refresh_from_new_files(summary, warehouse.visits)
+
+    summary = PlaceRatings(spark, str(tmp_path))
+    load_and_refresh(12, NOON)
+    load_and_refresh(13, NOON)
+    repair.compact(warehouse)
+    load_and_refresh(14, NEXT_NOON)
+
+    # The old file is spoiled for the test, so that opening it would fail.
+    (old_file,) = files_below(warehouse.root, "visit_fact/data/visitdt=2020-05-10/part-*")
+    written = old_file.stat()
+    old_file.write_bytes(bytes(written.st_size))
+    os.utime(old_file, ns=(written.st_atime_ns, written.st_mtime_ns))
+    load_and_refresh(15, NEXT_NOON)
+    assert_rows(summary.read(), [("P1", 4.0, 4, may(15))])
+
+
 def test_compaction_keeps_every_row_and_leaves_tidy_dates_alone(warehouse):
     nightly, once = [visit("U1", "P1"), visit("U2", "P1", None)], visit("U3", "P1", NEXT_NOON)
     for rows in (nightly, nightly, [once]):
