@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings that the jobs are written for. A value that the caller has set is left alone.
@@ -29,8 +29,9 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that can only be given when a session starts.
-STARTUP_SETTINGS = {
+# Likewise, for settings that can only be given when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load has more steps than the 100 whose generated code Spark would keep from batch to batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,10 +40,12 @@ STARTUP_SETTINGS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Under `spark-submit`, leave `master` out."""
-    builder = SparkSession.builder.appName("dinemart")
-    if master:
-        builder = builder.master(master)
-    return apply_defaults(builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate())
+    # A `SparkConf` sees what `spark-submit` was given only once Python is connected to the JVM.
+    SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    defaults = {name: value for name, value in STARTUP_DEFAULTS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("dinemart").config(map={**defaults, **(conf or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
