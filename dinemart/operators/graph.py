@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import broadcast_if_small, skew_join
-from dinemart.session import materialize
+from dinemart.session import materialize, materialize_as_table
 
 # The edges of a node that has more than this many are spread over several tasks.
 SHARD_EDGES = 100_000
@@ -17,6 +17,7 @@ SHARD_EDGES = 100_000
 # Steps in between run as one plan, in which each keeps the partitioning of the one before.
 STEPS_PER_CHECKPOINT = 4
 
+# The id of PageRank's extra node; all others count from 0.
 _POOL = -1
 
 Step = Callable[[DataFrame], DataFrame]
@@ -90,7 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_rewire_smaller_neighbours(materialize(_rewire_larger_neighbours(links))))
+        links = materialize_as_table(_rewire_smaller_neighbours(materialize(_rewire_larger_neighbours(links))))
     return links
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import skew_join
-from dinemart.session import materialize
+from dinemart.session import materialize, materialize_as_table
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -72,7 +72,7 @@ def surroundings(points: DataFrame, radius_km: float, leaf_points: int = LEAF_PO
         probes = materialize(on_rim.where("crowded").select(*descend))
         if probes.isEmpty():
             break
-        placed = materialize(placed.where("crowded").select(*descend))
+        placed = materialize_as_table(placed.where("crowded").select(*descend))
     return Surroundings(reduce(DataFrame.union, areas), reduce(DataFrame.union, members))
 
 

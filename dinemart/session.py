@@ -84,6 +84,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, by way of Parquet files. Use it in a loop that joins rows with themselves.
+
+    A checkpoint keeps the size that Spark estimated for its plan. Every self-join squares that
+    number, and after a dozen steps it has so many digits that planning never ends.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order.
 

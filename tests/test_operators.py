@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, permutations
 
 import pytest
@@ -213,6 +214,27 @@ def test_page_rank_shares_out_the_score_of_a_dead_end():
     assert_rows(graph.page_rank(nodes, edges, 1, 0.5), [("a", base), ("b", base + 0.5 / 3), ("alone", base)])
 
 
+def test_page_rank_equals_the_power_method_when_hubs_are_sharded(monkeypatch):
+    monkeypatch.setattr(graph, "sender", partial(graph.sender, shard_edges=4))
+    draw = random.Random(7)
+    edges = {(draw.choice([0, 0, *range(4)]), draw.randrange(12)): draw.randint(1, 5) for _ in range(30)}
+    outflow = {source: sum(weight for (start, _), weight in edges.items() if start == source) for source, _ in edges}
+    scores = [1 / 15] * 15
+    for _ in range(6):
+        received = [sum(score for node, score in enumerate(scores) if node not in outflow) / 15] * 15
+        for (source, target), weight in edges.items():
+            received[target] += scores[source] * weight / outflow[source]
+        scores = [0.15 / 15 + 0.85 * value for value in received]
+    weighted = frame([(*ends, weight) for ends, weight in edges.items()], "source int, target int, weight long")
+    assert_rows(graph.page_rank(frame(zip(range(15)), "node int"), weighted, 6, 0.85), enumerate(scores))
+
+
+def test_a_chain_that_takes_many_steps_is_one_component():
+    chain = random.Random(8).sample(range(20_000), 20_000)
+    components = graph.connected_components(frame(zip(chain, chain[1:]), "a int, b int"))
+    assert_rows(components.groupBy("root").count(), [(0, 19_999)])
+
+
 def test_components_of_a_long_chain_and_a_star():
     chain = random.Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((399, leaf) for leaf in range(300, 399)), (500, 500), (601, 600), (600, 601)]
