@@ -24,10 +24,12 @@ def in_partitions_of(rows: DataFrame, column: str) -> Column:
     """A filter for the partitions that `rows` fall into, with which a scan skips all others.
 
     It collects one value per partition folder, which is no more than listing the table yields.
+    The values travel as text, since a date like 0001-01-01 does not survive the way back from Python.
     """
-    values = [value for (value,) in rows.select(column).distinct().collect()]
-    named = F.col(column).isin([value for value in values if value is not None])
-    return named | F.col(column).isNull() if None in values else named
+    text = F.col(column).cast("string")
+    values = [value for (value,) in rows.select(text).distinct().collect()]
+    named = text.isin([value for value in values if value is not None])
+    return named | text.isNull() if None in values else named
 
 
 class PartitionedTable:

@@ -14,6 +14,7 @@ from dinemart.operators import joins
 from dinemart.operators.upsert import upsert
 from dinemart.registry import named_queries
 from dinemart.schemas import TABLE_SCHEMAS
+from dinemart.sources.partitioned import PartitionedTable
 from dinemart.sources.tables import Tables
 
 QUERIES = named_queries()
@@ -68,6 +69,13 @@ def test_no_report_joins_without_a_key(spark, awkward_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
+def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, plan_of):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day date", "day")
+    days = spark.range(3).withColumn("day", F.date_from_unix_date(F.col("id").cast("int")))
+    table.append(days, "all")
+    assert re.search(r"PartitionFilters: .*1970-01-02", plan_of(table.read_partitions_of(days.where("id = 1"))))
+
+
 def test_a_line_is_parsed_once(spark, awkward_dir, plan_of):
     assert plan_of(flatten_user_visits(spark, awkward_dir)).count("from_json(") == 1
 

@@ -60,6 +60,14 @@ def test_a_copy_in_a_later_batch_is_not_passed_on(spark, tmp_path):
     assert_rows(job.read(), [("U1", "P1", noon, "3", 1.0), ("U2", "P1", noon, None, None)])
 
 
+def test_a_copy_is_recognised_however_far_a_clock_was_reset(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59"]
+    job = DistinctVisits(spark, str(tmp_path))
+    for label in ("first", "second"):
+        job.add(visits(*(visit("U1", "P1", at) for at in times)), label)
+    assert_rows(job.read().selectExpr("string(visit_time)"), zip(times))
+
+
 def test_a_late_visit_splits_a_gap_even_if_its_batch_runs_twice(spark, tmp_path):
     job = VisitGaps(spark, str(tmp_path))
     job.add(visits(visit("U1", "P1", "2020-05-10 08:00:00"), visit("U1", "P1", "2020-05-10 18:00:00")), "first")
