@@ -50,8 +50,9 @@ def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> None:
     """Load like `load_user_files`, after giving every undeclared field a column of its own.
 
     Fields of the profile go to the dimension and fields of a visit to the fact, with types inferred
-    from the accepted lines; arrays and objects are kept as JSON text. Rows already stored read null.
-    If a value does not fit the type that an earlier load chose, nothing is written.
+    from the accepted lines; arrays and objects are kept as JSON text. Rows already stored read null,
+    as does a number that is too large for a double. If a value does not fit the type that an
+    earlier load chose, nothing is written.
     """
     documents = materialize(accepted_documents(read_lines(warehouse.spark, input_path), USER_FEED, keep_text=True))
     if documents.isEmpty():
@@ -63,7 +64,7 @@ def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> None:
 
     def values(table: str, by_name: Column) -> list[Column]:
         return [
-            F.coalesce(*(by_name[name] for name in found[table][f.name].spellings)).cast(f.dataType).alias(f.name)
+            F.coalesce(*(by_name[name] for name in found[table][f.name].spellings)).try_cast(f.dataType).alias(f.name)
             for f in typed[table]
         ]
 

@@ -67,7 +67,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def write_deliveries(lines: DataFrame, path: str) -> None:
     """Write each `json_line` into the folder of its `delivery`, keeping the order of the rows."""
     # A tab means the same to a JSON parser as a line break, and keeps the document on one line.
-    one_line = F.regexp_replace("json_line", r"[\r\n]", "\t")
+    # One also goes before a byte order mark, which a reader would drop from a file's first line only.
+    one_line = F.regexp_replace("json_line", r"[\r\n]|\A(?=\ufeff)", "\t")
     lines.select(one_line, "delivery").write.partitionBy("delivery").text(path)
 
 

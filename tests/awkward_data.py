@@ -97,7 +97,7 @@ def _user(draw: random.Random, userid: str) -> dict:
         "smoker": draw.choice(["true", " FALSE", "yes", "?", None]),
         "transport": draw.choice(["car", "car", "CAR ", "walk", "", None]),
         "birth_year": draw.choice(["1900", " 2020", "2021", "87", "1990.0", None]),
-        "interest": draw.choice(["cooking", 'a "quoted"\r\nline \\  ', None]),
+        "interest": draw.choice(["cooking", 'a "quoted"\r\nline \\ \u2028', None]),
         "activity": draw.choice(["employed", "Unknown", "?", None]),
         "weight": draw.choice(["20", "400.0", "70 kg", "19.9", " ", None]),
         "budget": draw.choice(["tight", " Generous ", "lavish", "?", None]),

@@ -13,13 +13,13 @@ from dinemart.functions.money import finite
 from dinemart.loads import batch, evolving, export
 from dinemart.loads.duckdb_sql import EXPORTED_DOCUMENTS
 from dinemart.loads.queries import export_user_documents
-from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS, USER_FEED, VISIT_LIST
-from dinemart.sources.deliveries import read_lines, session_time
+from dinemart.schemas import ARCHIVE_SCHEMA, PLACE_DIM, TABLE_SCHEMAS, USER_FEED, VISIT_LIST
+from dinemart.sources.deliveries import read_lines, restore_deliveries, session_time
 from dinemart.sources.feeds import accepted_documents, rejected_lines
 from dinemart.sources.tables import Tables
 from dinemart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import NOON, STORED_AT, deliver, may, place, places, user, user_document, users, visit, visits
+from tests.rows import NOON, STORED_AT, deliver, frame, may, place, places, user, user_document, users, visit, visits
 from tests.storage import files_below, reopen
 
 
@@ -98,6 +98,19 @@ def test_every_line_is_either_accepted_or_rejected(spark, awkward_dir):
     assert {row.reason for row in rejected.collect()} == {"blank", "not_object", "wrong_type", "missing_key"}
 
 
+def test_a_restored_line_is_judged_like_the_archived_one_wherever_a_file_starts(spark, tmp_path):
+    archive = frame([(1, may(19), '\ufeff{"userID": "U1"}'), (2, may(19), '{"userID":\n"U2"}')], ARCHIVE_SCHEMA)
+    restored = read_lines(spark, restore_deliveries(archive, str(tmp_path / "files")))
+    for lines in (archive, restored):
+        assert_rows(accepted_documents(lines, USER_FEED).select("userid"), [("U2",)])
+
+
+def test_new_fields_may_have_any_name_and_any_size(warehouse, tmp_path):
+    line = '{"userID": "U1", "": 1, "a.b`c": 2, "json_line": 3, "select": 4, "huge": 1e999}'
+    evolving.load_user_files_evolving(warehouse, str(deliver(tmp_path, 19, line)))
+    assert_rows(warehouse.users.select("extra_", "a_b_c", "json_line", "select", "huge"), [(1, 2, 3, 4, None)])
+
+
 def test_new_fields_become_typed_columns_that_later_loads_keep(warehouse, tmp_path):
     batch.load_user_files(warehouse, str(deliver(tmp_path, 18, user_document("old", ("P1", NOON)))))
     first = {"userID": "U1", "loyaltyTier": "gold", "points": 1, "Budget": True, VISIT_LIST: [{"partySize": 4}, None]}
