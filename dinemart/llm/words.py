@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -49,6 +49,25 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds of each text among them."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_between(texts: pa.Array, rule: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Each text as a list of parts that lose nothing. `rule` gets the bytes before and after every possible cut."""
+    data, bounds = utf8_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = rule(data[:-1], data[1:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return as_lists(parts, np.searchsorted(cuts, bounds))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(False)), np.uint64)
@@ -112,7 +131,10 @@ class Words:
 
     def totals(self, per_spelling: np.ndarray | pa.Array) -> np.ndarray:
         """For each text, the sum over its words of a value that is given per entry of `vocabulary`."""
-        return np.bincount(self.owners, np.asarray(per_spelling, np.float64)[self.codes], len(self.counts))
+        totals, has_words = np.zeros(len(self.counts)), self.counts > 0
+        per_word = np.asarray(per_spelling, np.float64)[self.codes]
+        totals[has_words] = np.add.reduceat(per_word, self.bounds[:-1][has_words])
+        return totals
 
     def _without_empty(self) -> Words:
         empty = pc.index(self.vocabulary, "").as_py()
