@@ -1,14 +1,25 @@
-"""Exact money. Bills are stored as floats, whose sums depend on row order; whole cents do not."""
+"""Exact money. Bills are stored as floats, whose sums depend on row order; whole cents do not.
+
+The largest floats have more digits than a decimal holds, so cents are a struct that stands for
+`high * HIGH_UNIT + low`. For any bill of this world `high` is 0. Where there is no amount, both
+fields are null. Sums compare like the numbers that they stand for, with no amount below all others.
+"""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName, as_column
 
-CENTS_TYPE = "decimal(38,0)"
+CENTS_TYPE = "struct<high: bigint, low: decimal(38,0)>"
+HIGH_UNIT = 2**100
+
+_LOW_TYPE = "decimal(38,0)"
 _FITS_A_LONG = 1e18
+_HALF_OF_LOW = 2**50
 
 
 def finite(amount: ColumnOrName = "salesamount") -> Column:
@@ -18,22 +29,37 @@ def finite(amount: ColumnOrName = "salesamount") -> Column:
 
 
 def cents(amount: ColumnOrName = "salesamount") -> Column:
-    """A float amount in whole cents, halves away from zero.
+    """A float amount in whole cents, halves away from zero; no amount if it is not finite.
 
-    Null if the amount is not finite, or has more than the 36 digits that a decimal leaves for it.
-    A double holds a float times 100 exactly, so this can skip the slow cast of a float to a
-    decimal, which goes through text.
+    A double holds a float times 100 exactly, and so do its parts by powers of two. That avoids the
+    cast of a float to a decimal, which is slow and keeps only 17 digits.
     """
-    scaled = as_column(amount).cast("double") * 100
-    nearest = (scaled + F.signum(scaled) * 0.5).try_cast("long").cast(CENTS_TYPE)
-    return F.when(F.abs(scaled) < _FITS_A_LONG, nearest).otherwise(scaled.try_cast(CENTS_TYPE))
+    scaled = finite(amount).cast("double") * 100
+    nearest = (scaled + F.signum(scaled) * 0.5).cast("long").cast(_LOW_TYPE)
+    upper_half = (scaled % float(HIGH_UNIT) / _HALF_OF_LOW).cast("long").cast(_LOW_TYPE)
+    in_halves = upper_half * _HALF_OF_LOW + (scaled % _HALF_OF_LOW).cast("long")
+    low = F.when(F.abs(scaled) < _FITS_A_LONG, nearest).otherwise(in_halves)
+    return F.struct((scaled / float(HIGH_UNIT)).cast("long").alias("high"), low.alias("low"))
 
 
 def sum_cents(value: ColumnOrName = "cents") -> Column:
-    """Aggregate: the sum of amounts or subtotals in cents, named `cents`; null if there are none."""
-    return F.try_sum(value).alias("cents")
+    """Aggregate: the sum of amounts or subtotals in cents, named `cents`.
+
+    No amount is skipped. A sum of some hundred million amounts beyond 1e28 overflows, and fails the job.
+    """
+    high, low = (F.sum(as_column(value)[field]) for field in ("high", "low"))
+    unit, half = F.lit(Decimal(HIGH_UNIT)), F.lit(Decimal(HIGH_UNIT // 2))
+    carry = F.when(F.abs(low) >= half, low + half - F.pmod(low + half, unit))
+    carried_high = F.coalesce(high + F.call_function("div", carry, unit), high)
+    return F.struct(carried_high.alias("high"), F.coalesce(low - carry, low).alias("low")).alias("cents")
+
+
+def cents_as_double(value: ColumnOrName = "cents") -> Column:
+    """The number of cents, exact below 2 to the 53rd; null for no amount."""
+    value = as_column(value)
+    return value["high"] * float(HIGH_UNIT) + value["low"].cast("double")
 
 
 def total_sales(value: ColumnOrName = "cents") -> Column:
     """A sum of cents in currency units, named `total_sales`."""
-    return (as_column(value).cast("double") / 100).alias("total_sales")
+    return (cents_as_double(value) / 100).alias("total_sales")

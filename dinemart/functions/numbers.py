@@ -1,8 +1,15 @@
-"""Numbers that are stored as text, such as ratings, and their exact means."""
+"""Numbers that are stored as text, such as ratings, and their exact means.
+
+A number of any length is cut into parts of 18 digits, and the parts are summed by their `position`.
+Position 0 has nine digits on either side of the point, so it is the only one that an ordinary number
+has. Such sums can be stored and added up further, and a mean is worked out from them by long division.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName, as_column
@@ -10,16 +17,58 @@ from dinemart.functions.columns import ColumnOrName, as_column
 # A plain number: an optional minus, digits, and optionally a point and more digits.
 _PLAIN = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 
-# Plain numbers with up to this many digits before the point are added up exactly, to 18 decimals.
-_EXACT_DIGITS = 12
-_EXACT_TYPE = "decimal(38,18)"
-_OUTSIZED = rf"\A *-?0*[1-9][0-9]{{{_EXACT_DIGITS},}}(?:\.[0-9]+)? *\z"
+# The SQL below reads the column `text`. These are its digits before and after the point.
+_WHOLE = "btrim(substring_index(text, '.', 1), ' -')"
+_FRACTION = "rtrim(split_part(text, '.', 2))"
+_HIGHEST = f"int((length({_WHOLE}) + 8) div 18)"
+
+_POSITIONS = f"""
+    CASE WHEN octet_length(text) > 9 AND text RLIKE r'{_PLAIN}'
+    THEN sequence(-int((length({_FRACTION}) + 8) div 18), {_HIGHEST}) ELSE array(0) END"""
+
+# Nearly every rating is one digit, which is read without the pattern.
+_PART = f"""
+    CASE WHEN octet_length(text) = 1 AND ascii(text) >= 48 AND ascii(text) <= 57 THEN (ascii(text) - 48) * 1000000000L
+    WHEN text RLIKE r'{_PLAIN}' THEN if(contains(text, '-'), -1, 1) * try_cast(rpad(substring(
+        lpad({_WHOLE}, 18 * {_HIGHEST} + 9, '0') || {_FRACTION}, 18 * ({_HIGHEST} - position) + 1, 18
+    ), 18, '0') AS LONG)
+    END"""
+
+_BASE = f"{10**18}BD"
+
+# Reads `parts`, the sums from the lowest position up, and the count `numbers`. The first pass over the
+# parts carries upwards to learn the sign, the second to get the digits of the magnitude. The third divides.
+_LONG_MEAN = f"""
+    aggregate(
+        parts, 0L, (carry, part) -> (part.total + carry - pmod(part.total + carry, {_BASE})) div {_BASE},
+        last_carry -> if(last_carry < 0, -1, 1) * aggregate(
+            transform(parts, part -> if(last_carry < 0, -part.total, part.total)),
+            named_struct('carry', 0L, 'digits', CAST(array() AS ARRAY<LONG>)),
+            (sum, total) -> named_struct(
+                'carry', (total + sum.carry - pmod(total + sum.carry, {_BASE})) div {_BASE},
+                'digits', concat(array(bigint(pmod(total + sum.carry, {_BASE}))), sum.digits)),
+            sum -> aggregate(
+                sum.digits,
+                named_struct('rest', sum.carry, 'digits', ''),
+                (mean, digits) -> named_struct(
+                    'rest', bigint((mean.rest * {_BASE} + digits) % numbers),
+                    'digits', mean.digits || lpad(string((mean.rest * {_BASE} + digits) div numbers), 18, '0')),
+                mean -> transform(
+                    array(substring(mean.digits, 1, 18 * element_at(parts, -1).position + 12) || 'e-3'),
+                    cut -> coalesce(double(round(try_cast(cut AS DECIMAL(38, 3)), 2)), double(cut)))[0]))) + 0"""
+
+_MEAN = f"""
+    CASE WHEN numbers = 0 THEN NULL
+    WHEN size(parts) = 1 THEN (round(parts[0].total div numbers, -7) div 10000000) / 100
+    ELSE {_LONG_MEAN} END"""
 
 
 def plain_number(text: ColumnOrName) -> Column:
     """The value of text like `4`, ` -1` or `3.5`; null for `4,5`, `1e3`, `NaN` and the like."""
     text = as_column(text)
-    return _when_single_digit(text, "double").when(text.rlike(_PLAIN), text.try_cast("double"))
+    # Nearly every rating is one digit, which is read without the pattern and the slow cast.
+    digit = F.when((F.octet_length(text) == 1) & text.between("0", "9"), text.try_cast("int").cast("double"))
+    return digit.when(text.rlike(_PLAIN), text.try_cast("double"))
 
 
 def number_between(text: ColumnOrName, low: float, high: float) -> Column:
@@ -33,38 +82,21 @@ def star_rating(text: ColumnOrName = "restrating") -> Column:
     return number_between(text, 1, 5)
 
 
-def exact_number(text: ColumnOrName) -> Column:
-    """A plain number as a decimal; null if it is none or is outsized."""
-    text = as_column(text)
-    is_exact = text.rlike(_PLAIN) & outsized_number(text).isNull()
-    return _when_single_digit(text, _EXACT_TYPE).when(is_exact, text.try_cast(_EXACT_TYPE))
-
-
-def outsized_number(text: ColumnOrName) -> Column:
-    """A plain number that is too large to be summed as a decimal; null for anything else."""
-    text = as_column(text)
-    return F.when((F.octet_length(text) > _EXACT_DIGITS) & text.rlike(_OUTSIZED), text.try_cast("double"))
-
-
-def count_numbers(text: ColumnOrName) -> Column:
-    """Aggregate: how many of the texts are plain numbers."""
-    return F.count(exact_number(text)) + F.count(outsized_number(text))
-
+def number_sums(rows: DataFrame, group: Sequence[str], text: str, *more: Column) -> DataFrame:
+    """Per group and `position`: the `total` of the parts of the plain numbers in `text`, and how many `numbers`.
 
-def mean_of_numbers(text: ColumnOrName) -> Column:
-    """Aggregate: the mean of the plain numbers, half up to two decimals; null if there are none."""
-    return rounded_mean(count_numbers(text), F.sum(exact_number(text)), F.sum(outsized_number(text)))
+    Every row belongs to position 0 of its group, so that is where `more` aggregates see them all.
+    """
+    spread = rows.withColumn("text", F.col(text)).withColumn("position", F.explode(F.expr(_POSITIONS)))
+    parts = spread.withColumn("part", F.expr(_PART).cast("decimal(38,0)"))
+    return parts.groupBy(*group, "position").agg(F.sum("part").alias("total"), F.count("part").alias("numbers"), *more)
 
 
-def rounded_mean(count: Column, exact_sum: Column, outsized_sum: Column) -> Column:
-    """The mean of `count` plain numbers from the sums of the exact ones and of the outsized ones.
-
-    Decimal arithmetic keeps a mean of 4.005 from becoming 4.00. A group that holds an outsized
-    number is averaged in floating point, so such a number neither fails the job nor is left out.
-    """
-    exact_mean = F.round(F.try_divide(exact_sum, count), 2).cast("double")
-    float_mean = F.round(F.try_divide(outsized_sum + F.coalesce(exact_sum, F.lit(0)), count), 2)
-    return F.coalesce(float_mean, exact_mean)
+def exact_means(sums: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
+    """Per group of `number_sums`: how many `numbers`, and their `mean`, half up to two decimals; null if none."""
+    parts = F.sort_array(F.collect_list(F.struct("position", "total"))).alias("parts")
+    gathered = sums.groupBy(*group).agg(F.max("numbers").alias("numbers"), parts, *more)
+    return gathered.withColumn("mean", F.expr(_MEAN)).drop("parts")
 
 
 def whole_division(dividend: Column, divisor: Column | int) -> Column:
@@ -75,8 +107,3 @@ def whole_division(dividend: Column, divisor: Column | int) -> Column:
 def divide_half_up(dividend: Column, divisor: Column | int) -> Column:
     """The integer nearest to a quotient of non-negative integers, halves going up."""
     return whole_division(dividend * 2 + divisor, divisor * 2)
-
-
-def _when_single_digit(text: Column, data_type: str) -> Column:
-    """Nearly every rating is one digit, which is read without the pattern and the slow casts."""
-    return F.when((F.octet_length(text) == 1) & text.between("0", "9"), text.try_cast("int").cast(data_type))

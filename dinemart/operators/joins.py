@@ -12,7 +12,6 @@ from dinemart.session import apply_defaults, materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 TILE_ROWS = 2_000
-STREAM_SALTS = 32
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -23,9 +22,16 @@ def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
 
 
+def may_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Like `is_small`, without reading rows that Spark would broadcast anyway by the size of their files."""
+    automatic = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    known_size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return known_size <= min(automatic, limit_bytes) or is_small(rows, limit_bytes)
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if they are measured to fit; if not, the join will shuffle."""
-    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows
+    """Mark `rows` for broadcast if their size allows it; if not, the join will shuffle."""
+    return F.broadcast(rows) if may_broadcast(rows, limit_bytes) else rows
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,18 +46,6 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return rows.withColumn(on[0], fresh_key).join(lookup.withColumn(on[0], fresh_key), list(on), how)
 
 
-def stream_lookup(stream: DataFrame, lookup: DataFrame, on: str, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The inner `skew_join` of a stateful stream, which runs without adaptive execution.
-
-    A lookup that is too large to broadcast is repeated once per salt, and the stream is salted.
-    """
-    if is_small(lookup, limit_bytes):
-        return stream.join(F.broadcast(lookup), on)
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-    return salted.join(repeated.hint("merge"), [on, "_salt"]).drop("_salt")
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import distinct_entries, favourite, or_zero, stated
-from dinemart.functions.money import CENTS_TYPE, cents, sum_cents, total_sales
+from dinemart.functions.money import CENTS_TYPE, cents, finite, sum_cents, total_sales
 from dinemart.functions.numbers import whole_division
 from dinemart.functions.times import Day, as_date, week_start
 from dinemart.operators.joins import skew_join
@@ -67,19 +68,19 @@ def value_scores(users: DataFrame, visits: DataFrame, as_of: Day) -> DataFrame:
         timed_user_visits(visits)
         .where(visit_day < as_of)
         .groupBy("userid")
-        .agg(recency, F.count("*").alias("visits"), sum_cents(cents()))
-        .withColumn("cents", or_zero("cents"))
+        .agg(recency, F.count("*").alias("visits"), sum_cents(cents(F.coalesce(finite(), F.lit(0)))))
         .join(users, "userid", "left_semi")
     )
+    # All measures take the form of cents, so that they can share one column.
     measures = {
-        "recency_score": -F.col("recency_days"),
-        "frequency_score": F.col("visits"),
+        "recency_score": _as_cents(0, -F.col("recency_days")),
+        "frequency_score": _as_cents(0, F.col("visits")),
         "spend_score": F.col("cents"),
     }
     thresholds = _score_thresholds(diners, measures)
 
     def score(name: str) -> Column:
-        reached = [F.when(measures[name] >= least, level) for of, level, least in thresholds if of == name]
+        reached = [F.when(measures[name] >= _as_cents(*least), level) for of, level, least in thresholds if of == name]
         return F.array_max(F.array(F.lit(1), *reached)).alias(name)
 
     return diners.select("userid", "recency_days", "visits", total_sales(), *map(score, measures))
@@ -118,9 +119,13 @@ def cuisine_loyalty(users: DataFrame, places: DataFrame, visits: DataFrame) -> D
     )
 
 
+def _as_cents(high: int, low: Column | Decimal) -> Column:
+    return F.struct(F.lit(high), F.lit(low)).cast(CENTS_TYPE)
+
+
 def _score_thresholds(diners: DataFrame, measures: dict[str, Column]) -> list[tuple]:
     """The least value that earns each score on each measure: five rows per measure at most."""
-    values = diners.select(*(value.cast(CENTS_TYPE).alias(name) for name, value in measures.items()))
+    values = diners.select(*(value.alias(name) for name, value in measures.items()))
     histogram = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
     level = whole_division(F.col("worse") * SCORE_LEVELS, max(diners.count(), 1)) + 1
     return (

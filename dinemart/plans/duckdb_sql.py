@@ -309,3 +309,19 @@ FROM visit_fact JOIN {SERVES} USING (placeid)
 WHERE isfinite(salesamount)
 GROUP BY cuisine
 """
+
+UNUSUAL_SALES_DAYS = f"""
+WITH days AS (
+    SELECT placeid, visit_day, count(*) AS visits, (sum({AMOUNT}) * 100)::DOUBLE AS cents
+    FROM {DATED_VISITS}
+    WHERE placeid IS NOT NULL AND isfinite(salesamount)
+    GROUP BY ALL
+),
+levels AS (SELECT placeid, median(cents) AS usual FROM days GROUP BY ALL HAVING count(*) >= 14),
+spreads AS (SELECT placeid, median(abs(cents - usual)) AS spread FROM days JOIN levels USING (placeid) GROUP BY ALL)
+SELECT
+    placeid, visit_day, visits, cents / 100 AS total_sales, usual / 100 AS usual_sales,
+    spread / 100 AS usual_deviation, (cents - usual) / spread AS score
+FROM days JOIN levels USING (placeid) JOIN spreads USING (placeid)
+WHERE spread > 0 AND abs(cents - usual) > 5 * spread
+"""

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import evaluated_once, or_zero
-from dinemart.functions.numbers import count_numbers, mean_of_numbers
+from dinemart.functions.numbers import exact_means, number_sums
 from dinemart.functions.opening_hours import is_open, minute_of_week, open_minutes, open_spans
 from dinemart.plans.common import timed_visits
 
 
 def scorecards(places: DataFrame, visits: DataFrame) -> DataFrame:
     """Visits, diners, diners who came on two days or more, and the means of the three ratings."""
-    ratings = visits.groupBy("placeid").agg(
-        F.count("*").alias("visits"),
-        count_numbers("restrating").alias("rated_visits"),
-        mean_of_numbers("restrating").alias("avg_rating"),
-        mean_of_numbers("foodrating").alias("avg_food"),
-        mean_of_numbers("servicerating").alias("avg_service"),
+    texts = visits.unpivot("placeid", ["restrating", "foodrating", "servicerating"], "aspect", "rating")
+    sums = number_sums(texts, ["placeid", "aspect"], "rating", F.count("*").alias("visits"))
+
+    def of(aspect: str, value: str) -> Column:
+        return F.max(F.when(F.col("aspect") == aspect, F.col(value)))
+
+    means = exact_means(sums, ["placeid", "aspect"], F.max("visits").alias("visits"))
+    ratings = means.groupBy("placeid").agg(
+        F.max("visits").alias("visits"),
+        of("restrating", "numbers").alias("rated_visits"),
+        of("restrating", "mean").alias("avg_rating"),
+        of("foodrating", "mean").alias("avg_food"),
+        of("servicerating", "mean").alias("avg_service"),
     )
     diners = (
         visits.where(F.col("userid").isNotNull())

@@ -64,6 +64,11 @@ def weekly_rank_movers(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return sales.weekly_movers(tables.places, tables.visits, n)
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str, min_days: int = 14, factor: float = 5) -> DataFrame:
+    """The days on which a place's sales lie far from its own usual level, to check before trusting a ranking."""
+    return sales.unusual_days(Tables(spark, data_dir).visits, min_days, factor)
+
+
 def mean_visit_gap_hours(
     spark: SparkSession,
     data_dir: str,

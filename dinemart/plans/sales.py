@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.money import cents, sum_cents, total_sales
+from dinemart.functions.money import cents, cents_as_double, finite, sum_cents, total_sales
 from dinemart.functions.times import Day, as_date, week_start
 from dinemart.operators.joins import broadcast_if_small, skew_join
 from dinemart.operators.ordered import with_position
@@ -28,7 +28,7 @@ def best_selling_first() -> list[Column]:
 
     Wide decimals are slow to compare, so they only decide where their doubles are equal.
     """
-    return [F.col("cents").cast("double").desc_nulls_last(), F.desc_nulls_last("cents"), F.asc("placeid")]
+    return [cents_as_double().desc_nulls_last(), F.desc("cents"), F.asc("placeid")]
 
 
 def period_sales(places: DataFrame, visits: DataFrame, start: Day, end: Day) -> DataFrame:
@@ -88,9 +88,9 @@ def league_table(places: DataFrame, visits: DataFrame, start: Day, end: Day) ->
     """Every place of every cuisine with its rank under both tie rules and its share of the sales."""
     sales = period_sales(places, visits, start, end)
     ranked = with_position(sales, ["cuisine"], best_selling_first(), "sales_rank")
-    levels = with_position(_levels(ranked), ["cuisine"], [F.desc_nulls_last("cents")], "shared_rank")
-    cuisine_totals = ranked.groupBy("cuisine").agg(sum_cents().alias("cuisine_cents"))
-    share = F.when(F.col("cuisine_cents") > 0, F.col("cents").cast("double") / F.col("cuisine_cents"))
+    levels = with_position(_levels(ranked), ["cuisine"], [F.desc("cents")], "shared_rank")
+    cuisine_totals = ranked.groupBy("cuisine").agg(cents_as_double(sum_cents()).alias("cuisine_cents"))
+    share = F.when(F.col("cuisine_cents") > 0, cents_as_double() / F.col("cuisine_cents"))
     return skew_join(_join_levels(ranked, levels), cuisine_totals, ["cuisine"]).select(
         "cuisine",
         "placeid",
@@ -128,7 +128,8 @@ def weekly_movers(places: DataFrame, visits: DataFrame, n: int) -> DataFrame:
     sales = materialize(per_cuisine(dated_visits(visits).groupBy("placeid", week).agg(sum_cents(cents())), places))
     top = materialize(leaders(sales, league, n))
 
-    standing = F.struct(F.col("cents").isNull(), -F.col("cents"), "placeid").alias("standing")
+    high, low = F.col("cents.high"), F.col("cents.low")
+    standing = F.struct(low.isNull(), -high, -low, "placeid").alias("standing")
     week_before = sales.withColumn("week_start", F.date_add("week_start", 7)).select(*entry, standing)
     own = materialize(week_before.join(broadcast_if_small(top.select(*entry)), entry, "left_semi"))
     rivals = week_before.select(*league, F.col("standing").alias("rival"))
@@ -141,11 +142,38 @@ def weekly_movers(places: DataFrame, visits: DataFrame, n: int) -> DataFrame:
     return top.join(previous, entry, "left").withColumn("rank_gain", F.col("previous_rank") - F.col("sales_rank"))
 
 
+def unusual_days(visits: DataFrame, min_days: int, factor: float) -> DataFrame:
+    """The days on which a place's sales lie more than `factor` usual deviations from its usual sales.
+
+    Both are medians over the place's days with a readable bill, so the unusual days do not move them.
+    A place is judged if it has `min_days` such days and its sales vary. The windows see one row per day.
+    """
+    billed = visits.where(F.col("placeid").isNotNull() & finite().isNotNull())
+    days = dated_visits(billed.groupBy("visitdt", "placeid").agg(F.count("*").alias("visits"), sum_cents(cents())))
+    # Whole cents, their halves and their quarters are exact as doubles.
+    of_place, deviation, spread = Window.partitionBy("placeid"), cents_as_double() - F.col("usual"), F.col("spread")
+    return (
+        days.withColumns({"days": F.count("*").over(of_place), "usual": F.median(cents_as_double()).over(of_place)})
+        .where(F.col("days") >= min_days)
+        .withColumn("spread", F.median(F.abs(deviation)).over(of_place))
+        .where((spread > 0) & (F.abs(deviation) > spread * factor))
+        .select(
+            "placeid",
+            "visit_day",
+            "visits",
+            total_sales(),
+            (F.col("usual") / 100).alias("usual_sales"),
+            (spread / 100).alias("usual_deviation"),
+            (deviation / spread).alias("score"),
+        )
+    )
+
+
 def _top_of_cuisines(sales: DataFrame, n: int, ties: Ties) -> DataFrame:
     if ties == "first":
         return leaders(sales, ["cuisine"], n)
     if ties == "shared":
-        levels = top_k(_levels(sales), ["cuisine"], [F.desc_nulls_last("cents")], n, "sales_rank")
+        levels = top_k(_levels(sales), ["cuisine"], [F.desc("cents")], n, "sales_rank")
         return _join_levels(sales, levels).select("cuisine", "placeid", total_sales(), "sales_rank")
     raise ValueError(f"ties must be 'first' or 'shared', got {ties!r}")
 
@@ -156,10 +184,7 @@ def _levels(sales: DataFrame) -> DataFrame:
 
 
 def _join_levels(sales: DataFrame, levels: DataFrame) -> DataFrame:
-    """Join on cuisine and total, as a struct so that a null total finds its level too."""
-    level = F.struct("cuisine", "cents")
-    ranks = levels.withColumn("level", level).drop("cuisine", "cents")
-    return skew_join(sales.withColumn("level", level), ranks, ["level"]).drop("level")
+    return skew_join(sales, levels, ["cuisine", "cents"])
 
 
 def _for_every_cuisine(ranked: DataFrame, places: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from dinemart.operators.joins import skew_join
 from dinemart.operators.ranking import top_k
 from dinemart.operators.shortlist import unseen_candidates_of_long_lists
 from dinemart.plans.common import who_went_where
-from dinemart.recommend.ratings import best_rated_first, favourite_pools, pool_of, pools, rated_places
+from dinemart.recommend.ratings import (
+    best_rated_first,
+    favourite_pools,
+    in_pools,
+    pool_of,
+    pools,
+    rated_places,
+    ratings_of,
+)
 
 # The kinds of parking at which a car can be left.
 CAR_PARKING = ("street", "own lot", "garage", "valet")
@@ -39,14 +47,20 @@ def for_user(
     `fallback`, a user who is unknown or lists no cuisine gets the best of all places, not nothing.
     Given the `ratings` that a `PlaceRatings` summary holds, nobody else's visits are read.
     """
-    is_user = F.col("userid") == userid
+    candidates = candidates_for(users, places, userid, fallback)
+    rated = ratings_of(candidates, visits) if ratings is None else ratings.join(candidates, "placeid", "left_semi")
+    if unvisited:
+        rated = rated.join(visits.where(F.col("userid") == userid).select("placeid").distinct(), "placeid", "left_anti")
+    return _best_per_user(rated.withColumn("userid", F.lit(userid)), n).select(*_RESULT)
+
+
+def candidates_for(users: DataFrame, places: DataFrame, userid: str, fallback: bool) -> DataFrame:
+    """The `placeid`s that `for_user` chooses from, visited by anyone or not."""
     # An aggregate yields exactly one row, also for an unknown user, so the broadcast is bounded.
-    user = users.where(is_user).agg(F.lit(userid).alias("userid"), F.first("favcuisine").alias("favcuisine"))
+    liked = F.first("favcuisine").alias("favcuisine")
+    user = users.where(F.col("userid") == userid).agg(F.lit(userid).alias("userid"), liked)
     own_pool = F.broadcast(favourite_pools(user, fallback))
-    candidates = pools(rated_places(places, visits, ratings), fallback).join(own_pool, "pool")
-    if unvisited:
-        candidates = candidates.join(visits.where(is_user).select("placeid").distinct(), "placeid", "left_anti")
-    return _best_per_user(candidates, n).select(*_RESULT)
+    return in_pools(places, fallback).join(own_pool, "pool", "left_semi").select("placeid")
 
 
 def best_overall(places: DataFrame, visits: DataFrame, n: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName, as_column, distinct_entries, favourite
-from dinemart.functions.numbers import count_numbers, mean_of_numbers
+from dinemart.functions.numbers import exact_means, number_sums
+from dinemart.operators.joins import may_broadcast
 
 
 def best_rated_first() -> list[Column]:
@@ -20,10 +21,28 @@ def best_rated_first() -> list[Column]:
 
 def place_ratings(visits: DataFrame) -> DataFrame:
     """Per visited `placeid`: the rounded `avg_rating` and the number of `ratings` behind it."""
-    return visits.groupBy("placeid").agg(
-        mean_of_numbers("restrating").alias("avg_rating"),
-        count_numbers("restrating").alias("ratings"),
-    )
+    return mean_ratings(rating_sums(visits))
+
+
+def ratings_of(candidates: DataFrame, visits: DataFrame) -> DataFrame:
+    """The `place_ratings` of some `placeid`s.
+
+    If those may be broadcast, no other place's ratings are read or summed. If they are too many, they
+    meet the sums instead, so the visits of a busy place are not shuffled either way.
+    """
+    if may_broadcast(candidates):
+        return place_ratings(visits.join(F.broadcast(candidates), "placeid", "left_semi"))
+    return place_ratings(visits).join(candidates, "placeid", "left_semi")
+
+
+def rating_sums(visits: DataFrame) -> DataFrame:
+    """The first half of `place_ratings`, which is a single aggregation and so can follow a stream."""
+    return number_sums(visits, ["placeid"], "restrating")
+
+
+def mean_ratings(sums: DataFrame) -> DataFrame:
+    """The second half of `place_ratings`."""
+    return exact_means(sums, ["placeid"]).selectExpr("placeid", "mean AS avg_rating", "numbers AS ratings")
 
 
 def rated_places(places: DataFrame, visits: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
@@ -40,16 +59,22 @@ def pool_of(cuisine: ColumnOrName) -> Column:
     return F.struct(as_column(cuisine).alias("cuisine")).alias("pool")
 
 
-def pools(rated: DataFrame, with_overall: bool) -> DataFrame:
-    """One row of `pool`, `placeid`, `avg_rating` and all its `cuisines` for each pool that a rated place is in."""
+def in_pools(places: DataFrame, with_overall: bool) -> DataFrame:
+    """Each place that lists any cuisine once for every `pool` that it is in, with all its `cuisines`."""
     memberships = F.array_append("cuisines", None) if with_overall else F.col("cuisines")
     return (
-        rated.withColumn("cuisines", distinct_entries("servedcuisines"))
+        places.where(F.array_size("servedcuisines") > 0)
+        .withColumn("cuisines", distinct_entries("servedcuisines"))
         .withColumn("cuisine", F.explode(memberships))
-        .select(pool_of("cuisine"), "placeid", "avg_rating", "cuisines")
+        .select("*", pool_of("cuisine"))
     )
 
 
+def pools(rated: DataFrame, with_overall: bool) -> DataFrame:
+    """One row of `pool`, `placeid`, `avg_rating` and all its `cuisines` for each pool that a rated place is in."""
+    return in_pools(rated, with_overall).select("pool", "placeid", "avg_rating", "cuisines")
+
+
 def favourite_pools(users: DataFrame, fallback: bool) -> DataFrame:
     """The `pool` of each `userid`'s first liked cuisine.
 

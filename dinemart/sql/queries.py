@@ -10,6 +10,8 @@ from dinemart import defaults
 from dinemart.functions.times import as_date
 from dinemart.operators.ranking import require_positive
 from dinemart.plans.gaps import SINGLE_VISIT
+from dinemart.recommend.favourites import candidates_for
+from dinemart.recommend.ratings import ratings_of
 from dinemart.sources.tables import Tables
 from dinemart.sql.views import run_sql, statement
 
@@ -46,8 +48,7 @@ def sql_mean_visit_gap_hours(spark: SparkSession, data_dir: str, day: str = defa
 
 def sql_recommend_places(spark: SparkSession, data_dir: str, userid: str = defaults.USER, n: int = 10) -> DataFrame:
     """The best-rated places of one user's favourite cuisine, and nothing without a favourite."""
-    parameters = {"userid": userid, "n": require_positive(n), "unvisited": False}
-    return run_sql(Tables(spark, data_dir), statement("best_rated_for_user"), parameters)
+    return _best_rated(Tables(spark, data_dir), userid, n, unvisited=False)
 
 
 def sql_recommend_unvisited_places(
@@ -57,8 +58,7 @@ def sql_recommend_unvisited_places(
     n: int = 10,
 ) -> DataFrame:
     """The best-rated places of one user's favourite cuisine that they have never visited."""
-    parameters = {"userid": userid, "n": require_positive(n), "unvisited": True}
-    return run_sql(Tables(spark, data_dir), statement("best_rated_for_user"), parameters)
+    return _best_rated(Tables(spark, data_dir), userid, n, unvisited=True)
 
 
 def sql_adhoc_question(
@@ -74,5 +74,12 @@ def sql_adhoc_question(
     return run_sql(Tables(spark, data_dir), text, parameters)
 
 
+def _best_rated(tables: Tables, userid: str, n: int, unvisited: bool) -> DataFrame:
+    """Spark does not move the statement's join into the view, so the view is narrowed to the candidates for it."""
+    ratings = ratings_of(candidates_for(tables.users, tables.places, userid, fallback=False), tables.visits)
+    parameters = {"userid": userid, "n": require_positive(n), "unvisited": unvisited}
+    return run_sql(tables, statement("best_rated_for_user"), parameters, place_ratings=ratings)
+
+
 def _period(start: str, end: str) -> dict[str, str]:
     return {"start": as_date(start).isoformat(), "end": as_date(end).isoformat()}

@@ -3,17 +3,18 @@
 WITH favourite AS (
     SELECT get(favcuisine, 0) AS cuisine FROM user_dim WHERE userid = :userid
 ),
+candidates AS (
+    SELECT placeid FROM place_cuisines LEFT SEMI JOIN favourite USING (cuisine)
+),
 excluded AS (
     SELECT DISTINCT placeid FROM visit_fact WHERE :unvisited AND userid = :userid
 ),
-ranked AS (
-    SELECT
-        placeid,
-        avg_rating,
-        row_number() OVER (PARTITION BY cuisine ORDER BY avg_rating DESC NULLS LAST, placeid) AS rating_rank
-    FROM place_cuisines
-    JOIN favourite USING (cuisine)
-    JOIN place_ratings USING (placeid)
+best AS (
+    SELECT placeid, avg_rating
+    FROM place_ratings
+    LEFT SEMI JOIN candidates USING (placeid)
     LEFT ANTI JOIN excluded USING (placeid)
+    ORDER BY avg_rating DESC NULLS LAST, placeid
+    LIMIT :n
 )
-SELECT * FROM ranked WHERE rating_rank <= :n
+SELECT *, row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, placeid) AS rating_rank FROM best

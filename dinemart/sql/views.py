@@ -2,39 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from dinemart.functions.money import cents
-from dinemart.functions.numbers import exact_number, outsized_number
+from dinemart.functions.money import CENTS_TYPE, HIGH_UNIT, cents
+from dinemart.functions.numbers import plain_number
 from dinemart.functions.times import clock_seconds, real_time
 from dinemart.plans.common import served_cuisines
-from dinemart.schemas import PLACE_DIM, USER_DIM, VISIT_FACT
+from dinemart.recommend.ratings import place_ratings
+from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS, USER_DIM, VISIT_FACT
 from dinemart.sources.tables import Tables
 from dinemart.sources.warehouse import Warehouse
 
+Star = Tables | Warehouse
 
-def register_views(star: Tables | Warehouse) -> None:
+# The counterparts in SQL of `sum_cents` and `total_sales`: `in_currency(carried_cents(sum(high), sum(low)))`.
+_CARRY = f"(low + {HIGH_UNIT // 2} - pmod(low + {HIGH_UNIT // 2}, {HIGH_UNIT}))"
+_FUNCTIONS = {
+    "carried_cents": f"""(high BIGINT, low DECIMAL(38, 0)) RETURNS {CENTS_TYPE} RETURN
+        CASE WHEN abs(low) >= {HIGH_UNIT // 2}
+        THEN named_struct('high', high + {_CARRY} div {HIGH_UNIT}, 'low', low - {_CARRY})
+        ELSE named_struct('high', high, 'low', low) END""",
+    "in_currency": f"(cents {CENTS_TYPE}) RETURNS DOUBLE RETURN (cents.high * {HIGH_UNIT}D + double(cents.low)) / 100",
+}
+
+
+def typed_visits(visits: DataFrame) -> DataFrame:
+    """The fact with its text read by the library's rules."""
+    time = real_time()
+    typed = {"cents": cents(), "rating": plain_number("restrating"), "visit_time": time}
+    return visits.withColumns({**typed, "visit_second": clock_seconds(time)})
+
+
+VIEWS: dict[str, Callable[[Star], DataFrame]] = {
+    PLACE_DIM: lambda star: star.places,
+    USER_DIM: lambda star: star.users,
+    VISIT_FACT: lambda star: star.visits,
+    "place_cuisines": lambda star: served_cuisines(star.places),
+    "typed_visits": lambda star: typed_visits(star.visits),
+    "place_ratings": lambda star: place_ratings(star.visits),
+}
+
+
+def register_views(star: Star, names: Iterable[str] = VIEWS) -> None:
     """Offer `place_dim`, `user_dim` and `visit_fact` to the session's SQL, with three helper views.
 
     `place_cuisines` has a row per place and cuisine. `typed_visits` is the fact with its text read
-    by the library's rules. `place_ratings` has the mean rating of every visited place.
+    by the library's rules. `place_ratings` has the mean rating of every visited place. The functions
+    `carried_cents` and `in_currency` turn the sums of the two fields of `cents` into an exact total.
     """
-    typed = {
-        "cents": cents(),
-        "rating": exact_number("restrating"),
-        "outsized_rating": outsized_number("restrating"),
-        "visit_time": real_time(),
-        "visit_second": clock_seconds(real_time()),
-    }
-    star.places.createOrReplaceTempView(PLACE_DIM)
-    star.users.createOrReplaceTempView(USER_DIM)
-    star.visits.createOrReplaceTempView(VISIT_FACT)
-    served_cuisines(star.places).createOrReplaceTempView("place_cuisines")
-    star.visits.withColumns(typed).createOrReplaceTempView("typed_visits")
-    star.spark.sql(statement("place_ratings")).createOrReplaceTempView("place_ratings")
+    for name in names:
+        VIEWS[name](star).createOrReplaceTempView(name)
+    for name, definition in _FUNCTIONS.items():
+        if not star.spark.catalog.functionExists(name):
+            star.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
 
 
 def statement(name: str) -> str:
@@ -42,7 +66,14 @@ def statement(name: str) -> str:
     return files(__package__).joinpath("statements", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def run_sql(star: Tables | Warehouse, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a statement over the views. Each `:name` in it is bound as a value, never spliced in."""
-    register_views(star)
-    return star.spark.sql(text, args=dict(parameters or {}))
+def run_sql(star: Star, text: str, parameters: Mapping[str, object] | None = None, **stand_ins: DataFrame) -> DataFrame:
+    """Run a statement over the views. Each `:name` in it is bound as a value, never spliced in.
+
+    `stand_ins` take the place of the views of their names, for this statement alone. Of the helper
+    views, only those that the statement or a parameter mentions are built.
+    """
+    mentions = f"{text} {parameters}".lower()
+    register_views(star, [name for name in VIEWS.keys() - stand_ins if name in TABLE_SCHEMAS or name in mentions])
+    for name in stand_ins:
+        text = re.sub(rf"\b{name}\b", f"{{{name}}}", text)
+    return star.spark.sql(text, args=dict(parameters or {}), **stand_ins)

@@ -16,6 +16,7 @@ from dinemart.registry import named_queries
 from dinemart.schemas import TABLE_SCHEMAS
 from dinemart.sources.partitioned import PartitionedTable
 from dinemart.sources.tables import Tables
+from tests.compare import assert_rows
 
 QUERIES = named_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("plans", "recommend", "sql")]
@@ -56,7 +57,7 @@ def test_a_question_about_a_period_reads_only_its_dates_and_columns(spark, wareh
         ("top_places_by_sales", "row_number(), 3, Partial"),
         ("nth_place_by_sales", "row_number(), 3, Partial"),
         ("sql_top_places_by_sales", "row_number(), 3, Partial"),
-        ("sql_recommend_places", "row_number(), 10, Partial"),
+        ("sql_recommend_places", "TakeOrderedAndProject"),
         ("recommend_places", "TakeOrderedAndProject"),
     ],
 )
@@ -64,6 +65,32 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, warehouse_dir, as_if_large,
     assert cut in plan_of(QUERIES[name](spark, warehouse_dir))
 
 
+def test_long_top_lists_of_the_statements_stay_spread(spark, warehouse_dir, as_if_large, plan_of):
+    assert "TakeOrderedAndProject" in plan_of(QUERIES["sql_recommend_places"](spark, warehouse_dir, n=1001))
+    short, long = (QUERIES["sql_top_places_by_sales"](spark, warehouse_dir, n=n) for n in (1000, 1001))
+    salted = r"hashpartitioning\(cuisine#\d+, _w\d"
+    assert re.search(salted, plan_of(long)) and not re.search(salted, plan_of(short))
+    assert_rows(long, short)
+
+
+@pytest.mark.parametrize("dialect", ["", "sql_"])
+@pytest.mark.parametrize("name", ["recommend_places", "recommend_unvisited_places"])
+def test_only_the_ratings_of_the_candidates_are_summed(spark, warehouse_dir, as_if_large, capsys, dialect, name):
+    QUERIES[dialect + name](spark, warehouse_dir).explain()
+    below_the_sum = capsys.readouterr().out.partition("partial_sum(")[2].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_the_sum) and "Exchange" not in below_the_sum
+
+
+@pytest.mark.parametrize("name", ["recommend_places", "sql_recommend_places"])
+def test_with_too_many_candidates_the_visits_are_summed_before_any_shuffle(
+    spark, warehouse_dir, as_if_large, capsys, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "is_small", lambda *arguments: False)
+    QUERIES[name](spark, warehouse_dir).explain()
+    below_the_sum = capsys.readouterr().out.partition("partial_sum(")[2].partition("FileScan")[0]
+    assert below_the_sum and not re.search("Join|Exchange", below_the_sum)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_joins_without_a_key(spark, awkward_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(QUERIES[name](spark, awkward_dir)))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import numpy as np
 import pytest
 
 from dinemart.plans import gaps, sales
 from dinemart.recommend import favourites
+from dinemart.registry import named_queries
 from dinemart.sources.tables import Tables
 from dinemart.sql import queries as sql
+from tests.awkward_data import write_tables
 from tests.compare import assert_rows
 from tests.rows import place, places, user, users, visit, visits
 
@@ -142,3 +147,27 @@ def test_a_parameter_is_bound_as_a_value(spark, awkward_dir):
     text = "SELECT count(*) FROM user_dim WHERE userid = :who"
     assert_rows(sql.sql_adhoc_question(spark, awkward_dir, text, {"who": "U1042"}), [(1,)])
     assert_rows(sql.sql_adhoc_question(spark, awkward_dir, text, {"who": "x' OR '1' = '1"}), [(0,)])
+
+
+def test_outsized_amounts_and_ratings_count_in_full_in_both_dialects(spark, tmp_path):
+    rows = [("P1", 2e36, "100000000000000001"), ("P1", 1, "-100000000000000000"), ("P2", 5, "4.0049999999999999999")]
+    tables = {
+        "place_dim": [place("P1", "Grill"), place("P2", "Grill")],
+        "user_dim": [user("U1042", "Grill")],
+        "visit_fact": [visit("U1", placeid, amount=amount, rating=rating) for placeid, amount, rating in rows],
+    }
+    data_dir, queries = write_tables(tmp_path, tables), named_queries()
+    for dialect in ("", "sql_"):
+        ranking = [("Grill", "P1", float(np.float32(2e36)), 1), ("Grill", "P2", 5.0, 2)]
+        assert_rows(queries[f"{dialect}top_places_by_sales"](spark, data_dir), ranking)
+        assert_rows(queries[f"{dialect}recommend_places"](spark, data_dir), [("P2", 4.0, 1), ("P1", 0.5, 2)])
+
+
+def test_a_day_is_unusual_only_beyond_the_factor_and_only_where_sales_vary():
+    daily = {"varied": [9, 10, 10, 11, 15, 4.99, 10], "steady": [10] * 6 + [99], "young": [9, 10, 11, 99]}
+    bills = [
+        visit("U1", placeid, f"2020-05-0{day} 12:00:00", amount)
+        for placeid, amounts in daily.items()
+        for day, amount in enumerate(amounts, start=1)
+    ]
+    assert_rows(sales.unusual_days(visits(*bills), 7, 5), [("varied", date(2020, 5, 6), 1, 4.99, 10.0, 1.0, -5.01)])
