@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
 from dinemart.functions.columns import ColumnOrName, as_column
 
@@ -14,35 +16,32 @@ _STANDARD_JSON_ONLY = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Stands on both sides of a number while it is quoted. Unicode keeps these characters for such inner uses.
+_TAG = "\ufdd0\ufde7\ufdd9\ufdee"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_RESPELLED_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+|-0)(?=\s*+[,}\]])"
+
 
 def parse_strictly(text: ColumnOrName, data_type: DataType) -> Column:
     """The text as a value of `data_type`; null unless it is exactly one JSON value that fits.
 
-    `from_json` stops reading after the first value, so it would pass two lines that were glued
-    together and lose the second. The text is therefore parsed inside a wrapper that ends in a mark,
-    which the parser reaches intact only if nothing trails the value.
+    A number that stands where a string belongs keeps its spelling. `from_json` would turn `4.50` into
+    `4.5`, so in the few texts that hold such a number it is quoted first, and unquoted afterwards.
     """
-    text = as_column(text)
-    mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
-    wrapper = (
-        StructType()
-        .add("values", ArrayType(data_type))
-        .add("mark", LongType())
-        .add("unreadable", StringType())
-    )
 
-    def unwrap(parsed: Column) -> Column:
-        is_intact = parsed["unreadable"].isNull() & (parsed["mark"] == mark)
-        return F.when(is_intact & (F.array_size(parsed["values"]) == 1), parsed["values"][0])
+    def parse(quoted: Column) -> Column:
+        def restore(value: Column) -> Column:
+            return F.when(quoted.contains(_TAG), _unquoted(value, data_type)).otherwise(value)
+
+        return _with_name(_only_value(quoted, data_type), restore)
 
-    # `transform` names the parsed wrapper, so that looking at it four times parses it only once.
-    return F.transform(F.array(F.from_json(wrapped, wrapper, _STANDARD_JSON_ONLY)), unwrap)[0]
+    return _with_name(_with_quoted_numbers(as_column(text), _number_fields(data_type)), parse)
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one valid JSON object, whatever its fields."""
-    return parse_strictly(text, StructType()).isNotNull()
+    return _only_value(as_column(text), StructType()).isNotNull()
 
 
 def list_elements(text: ColumnOrName) -> Column:
@@ -53,3 +52,62 @@ def list_elements(text: ColumnOrName) -> Column:
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space."""
     return ~as_column(text).rlike(r"(?U)\S")
+
+
+def _with_name(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _only_value(text: Column, data_type: DataType) -> Column:
+    """The value, if the text holds nothing else.
+
+    `from_json` stops reading after the first value, so it would pass two lines that were glued together
+    and lose the second. The text is therefore parsed in an object between two keys that are its own
+    hash. No text can write those itself, so they stay the only two keys only if it is one whole value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"marked":{"'), mark, F.lit('":'), text, F.lit(',"'), mark, F.lit('.":null}}'))
+    wrapper = StructType().add("marked", MapType(StringType(), data_type)).add("unreadable", StringType())
+
+    def unwrap(parsed: Column) -> Column:
+        has_only_marks = F.map_keys(parsed["marked"]) == F.array(mark, F.concat(mark, F.lit(".")))
+        return F.when(parsed["unreadable"].isNull() & has_only_marks, F.map_values(parsed["marked"])[0])
+
+    return _with_name(F.from_json(wrapped, wrapper, _STANDARD_JSON_ONLY), unwrap)
+
+
+def _number_fields(data_type: DataType) -> list[str]:
+    if isinstance(data_type, ArrayType):
+        return _number_fields(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    own = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    return own + [name for field in fields for name in _number_fields(field.dataType)]
+
+
+def _with_quoted_numbers(text: Column, number_fields: list[str]) -> Column:
+    """Quote and tag the numbers that parsing would respell, except those of `number_fields`."""
+    elsewhere = "".join(f'(?<!"{name}":)' for name in number_fields)
+    may_hold_one = rf"[:,\[]{elsewhere}\s*+(?:-0|-?\d++[.eE])"
+
+    escapable = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in number_fields)
+    true_numbers = [rf'"{name}"\s*+:\s*+[-+.\deE]++' for name in escapable]
+    # Each match goes on where the last has ended, and passes over strings whole, so it never starts inside one.
+    passed_over = "|".join([*true_numbers, _STRING, r'[^"\d-]++', rf"(?!{_RESPELLED_NUMBER})-?\d++"])
+    quoted = F.regexp_replace(text, rf"\G((?:{passed_over})*+)({_RESPELLED_NUMBER})", f'$1"{_TAG}$2{_TAG}"')
+    return F.when(text.rlike(may_hold_one), quoted).otherwise(text)
+
+
+def _unquoted(value: Column, data_type: DataType) -> Column:
+    """Take the tags out of all strings. Where an array or object was read as text, the quotes go too."""
+    match data_type:
+        case StringType():
+            return F.regexp_replace(value, f'"?{_TAG}"?', "")
+        case ArrayType():
+            return F.transform(value, lambda element: _unquoted(element, data_type.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, element: _unquoted(element, data_type.valueType))
+        case StructType():
+            fields = (_unquoted(value[field.name], field.dataType).alias(field.name) for field in data_type)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value

@@ -11,7 +11,7 @@ from dinemart.operators.upsert import not_yet_stored, upsert
 from dinemart.schemas import PLACE_FEED, TABLE_SCHEMAS, USER_FEED, VISIT_FACT, VISIT_IDENTITY, Feed
 from dinemart.session import materialize, side_by_side
 from dinemart.sources.deliveries import read_lines
-from dinemart.sources.feeds import accepted_documents, flatten_visits, latest_profiles
+from dinemart.sources.feeds import LineCounts, flatten_visits, latest_profiles, take_in
 from dinemart.sources.partitioned import in_partitions_of
 from dinemart.sources.warehouse import Warehouse
 
@@ -22,14 +22,15 @@ def load_place_files(
     *,
     loaded_at: Moment | None = None,
     multiline: bool = False,
-) -> None:
+) -> LineCounts:
     """Add the delivered places that are new and replace those that are known; keep all others.
 
     Loading the same files twice equals loading them once. See `read_lines` for the options.
     """
-    documents = read_documents(warehouse, PLACE_FEED, input_path, loaded_at, multiline)
-    if not documents.isEmpty():
+    documents, counts = take_in(read_lines(warehouse.spark, input_path, loaded_at, multiline), PLACE_FEED)
+    if counts.accepted:
         merge_profiles(warehouse, PLACE_FEED, documents)
+    return counts
 
 
 def load_user_files(
@@ -39,14 +40,15 @@ def load_user_files(
     loaded_at: Moment | None = None,
     multiline: bool = False,
     only_new_visits: bool = False,
-) -> None:
+) -> LineCounts:
     """Append the visits in the delivered user documents to the fact, and merge the profiles.
 
     Every delivered visit is appended, also one that was delivered before, unless `only_new_visits`.
     """
-    documents = read_documents(warehouse, USER_FEED, input_path, loaded_at, multiline)
-    if not documents.isEmpty():
+    documents, counts = take_in(read_lines(warehouse.spark, input_path, loaded_at, multiline), USER_FEED)
+    if counts.accepted:
         store_user_documents(warehouse, documents, only_new_visits)
+    return counts
 
 
 def load_both_feeds(warehouse: Warehouse, place_path: str, user_path: str) -> None:
@@ -58,17 +60,6 @@ def load_both_feeds(warehouse: Warehouse, place_path: str, user_path: str) -> No
     )
 
 
-def read_documents(
-    warehouse: Warehouse,
-    feed: Feed,
-    input_path: str,
-    loaded_at: Moment | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """The accepted documents below one path, parsed once for all the tables that they fill."""
-    return materialize(accepted_documents(read_lines(warehouse.spark, input_path, loaded_at, multiline), feed))
-
-
 def store_user_documents(warehouse: Warehouse, documents: DataFrame, only_new_visits: bool = False) -> None:
     """Write materialized user documents to the fact and to the user dimension."""
     append = append_unseen_visits if only_new_visits else append_all_visits
@@ -98,7 +89,7 @@ def append_unseen_visits(warehouse: Warehouse, documents: DataFrame) -> DataFram
     delivered = flatten_visits(documents)
     first_copies = materialize(first_of_group(delivered, VISIT_IDENTITY, ["dw_created_ts", "line_id", "position"]))
     identity = F.struct(*VISIT_IDENTITY).alias("identity")
-    stored = warehouse.visits.where(in_partitions_of(first_copies, "visitdt")).select(identity)
+    stored = in_partitions_of(warehouse.visits, first_copies, "visitdt").select(identity)
     unseen = not_yet_stored(first_copies.select("*", identity), stored, ["identity"])
     unseen = materialize(unseen.select(*TABLE_SCHEMAS[VISIT_FACT].names))
     warehouse.append_visits(unseen)

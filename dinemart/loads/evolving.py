@@ -8,26 +8,35 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from dinemart.functions.columns import evaluated_once
+from dinemart.functions.documents import parse_strictly
+from dinemart.functions.money import finite
 from dinemart.loads.batch import store_user_documents
 from dinemart.quality.feeds import field_values
 from dinemart.schemas import TABLE_SCHEMAS, USER_DIM, USER_DOCUMENT, USER_FEED, VISIT_DOCUMENT, VISIT_FACT, VISIT_LIST
-from dinemart.session import materialize
 from dinemart.sources.deliveries import LINE_ORDER, read_lines
-from dinemart.sources.feeds import accepted_documents
+from dinemart.sources.feeds import LineCounts, take_in
 from dinemart.sources.warehouse import Warehouse
 
-# A feed with more undeclared fields than this uses its names as data, and is refused.
-MAX_NEW_FIELDS = 500
-
 # The column types from narrow to wide, each with the kinds of JSON value that it holds. Text holds all.
 _KINDS_OF_TYPE = {
     BooleanType(): {"BOOLEAN"},
     LongType(): {"BIGINT"},
     DoubleType(): {"BIGINT", "DECIMAL", "DOUBLE"},
 }
-_FIELDS_AS_TEXT = "map<string,string>"
+_FIELDS_AS_TEXT = MapType(StringType(), StringType())
 _VISITS = VISIT_LIST.lower()
 _TAKEN = {*TABLE_SCHEMAS[USER_DIM].names, *TABLE_SCHEMAS[VISIT_FACT].names, *LINE_ORDER, _VISITS, "position"}
 
@@ -45,8 +54,12 @@ class NewColumn:
     def narrowest_type(self) -> DataType:
         return next((data_type for data_type in _KINDS_OF_TYPE if self.kinds and self.fits(data_type)), StringType())
 
+    def value(self, texts_by_name: Column, data_type: DataType) -> Column:
+        typed = F.coalesce(*(texts_by_name[name] for name in self.spellings)).try_cast(data_type)
+        return finite(typed) if data_type == DoubleType() else typed
+
 
-def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> None:
+def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> LineCounts:
     """Load like `load_user_files`, after giving every undeclared field a column of its own.
 
     Fields of the profile go to the dimension and fields of a visit to the fact, with types inferred
@@ -54,31 +67,29 @@ def load_user_files_evolving(warehouse: Warehouse, input_path: str) -> None:
     as does a number that is too large for a double. If a value does not fit the type that an
     earlier load chose, nothing is written.
     """
-    documents = materialize(accepted_documents(read_lines(warehouse.spark, input_path), USER_FEED, keep_text=True))
-    if documents.isEmpty():
-        return
+    documents, counts = take_in(read_lines(warehouse.spark, input_path), USER_FEED, keep_text=True)
+    if not counts.accepted:
+        return counts
     found = infer_new_columns(documents)
     typed = {table: _typed(columns, warehouse.table(table).schema) for table, columns in found.items()}
     for table, fields in typed.items():
         warehouse.add_columns(table, fields)
 
     def values(table: str, by_name: Column) -> list[Column]:
-        return [
-            F.coalesce(*(by_name[name] for name in found[table][f.name].spellings)).try_cast(f.dataType).alias(f.name)
-            for f in typed[table]
-        ]
+        return [found[table][f.name].value(by_name, f.dataType).alias(f.name) for f in typed[table]]
 
     def widen_visit(visit: Column, extras: Column) -> Column:
         return F.struct(*(visit[name].alias(name) for name in VISIT_DOCUMENT.names), *values(VISIT_FACT, extras))
 
     all_fields = F.col("_fields")
-    visit_fields = F.from_json(all_fields[VISIT_LIST], f"array<{_FIELDS_AS_TEXT}>")
-    widened = documents.withColumn("_fields", F.from_json("json_line", _FIELDS_AS_TEXT)).select(
+    visit_fields = parse_strictly(all_fields[VISIT_LIST], ArrayType(_FIELDS_AS_TEXT))
+    widened = documents.withColumn("_fields", evaluated_once(parse_strictly("json_line", _FIELDS_AS_TEXT))).select(
         *documents.drop(_VISITS, "json_line").columns,
         *values(USER_DIM, all_fields),
         F.zip_with(_VISITS, visit_fields, widen_visit).alias(_VISITS),
     )
     store_user_documents(warehouse, widened)
+    return counts
 
 
 def infer_new_columns(lines: DataFrame) -> dict[str, dict[str, NewColumn]]:
@@ -87,12 +98,9 @@ def infer_new_columns(lines: DataFrame) -> dict[str, dict[str, NewColumn]]:
     of_profile = parent.isNull() & ~name.isin(USER_DOCUMENT.names)
     of_visit = (parent == VISIT_LIST) & ~name.isin(VISIT_DOCUMENT.names)
     fields = field_values(lines).where(of_profile | of_visit).groupBy("parent", "name").agg(F.collect_set("kind"))
-    fields = fields.orderBy("name").take(MAX_NEW_FIELDS + 1)
-    if len(fields) > MAX_NEW_FIELDS:
-        raise ValueError(f"the files have more than {MAX_NEW_FIELDS} undeclared fields")
 
     found = {USER_DIM: defaultdict(NewColumn), VISIT_FACT: defaultdict(NewColumn)}
-    for in_list, spelling, kinds in fields:
+    for in_list, spelling, kinds in sorted(fields.collect(), key=lambda row: row["name"]):
         column = found[VISIT_FACT if in_list else USER_DIM][_column_name(spelling)]
         column.spellings.append(spelling)
         column.kinds |= set(kinds) - {"VOID"}

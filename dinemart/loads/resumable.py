@@ -7,12 +7,13 @@ The merge may run again without harm, because no later delivery starts before it
 
 from __future__ import annotations
 
+from itertools import groupby
 from typing import Literal, NamedTuple
 
-from dinemart.loads.batch import merge_profiles, read_documents
+from dinemart.loads.batch import merge_profiles
 from dinemart.schemas import USER_FEED
-from dinemart.sources.deliveries import list_deliveries
-from dinemart.sources.feeds import flatten_visits
+from dinemart.sources.deliveries import list_deliveries, read_lines
+from dinemart.sources.feeds import flatten_visits, take_in
 from dinemart.sources.files import Folder
 from dinemart.sources.warehouse import Warehouse
 
@@ -40,15 +41,14 @@ def open_steps(warehouse: Warehouse, input_path: str) -> list[Step]:
 def load_user_deliveries(warehouse: Warehouse, input_path: str, *, max_steps: int | None = None) -> list[Step]:
     """Run the `open_steps`, or only the first `max_steps` of them, and return those that ran."""
     steps = open_steps(warehouse, input_path)[:max_steps]
-    documents, read_from = None, None
-    for step in steps:
-        if step.path != read_from:
-            documents, read_from = read_documents(warehouse, USER_FEED, step.path), step.path
-        if step.part == "visits":
-            warehouse.append_visits(flatten_visits(documents), step.label)
-        elif not documents.isEmpty():
-            merge_profiles(warehouse, USER_FEED, documents)
-        (_progress(warehouse) / step.label).make()
+    for path, steps_of_delivery in groupby(steps, lambda step: step.path):
+        documents, counts = take_in(read_lines(warehouse.spark, path), USER_FEED)
+        for step in steps_of_delivery:
+            if step.part == "visits":
+                warehouse.append_visits(flatten_visits(documents), step.label)
+            elif counts.accepted:
+                merge_profiles(warehouse, USER_FEED, documents)
+            (_progress(warehouse) / step.label).make()
     return steps
 
 

@@ -1,7 +1,7 @@
 """Delivered JSON files, read as rows of `line_id`, `delivered_at` and `json_line`.
 
 A delivery is a folder that is named after its load stamp, like `delivery=20200519T011108548000`
-(date, `T`, time, microseconds). Its lines count in the order of the file names, then of their place
+(date, `T`, time, microseconds). Its lines count in the order of the file paths, then of their place
 in the file. Files outside such a folder take the stamp that the caller gives, or the current time.
 """
 
@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.documents import list_elements
+from dinemart.functions.documents import is_blank, is_object, list_elements
 from dinemart.functions.times import Moment, moment_literal
 from dinemart.sources.files import Folder
 
@@ -34,14 +34,17 @@ def read_lines(
     """The lines of the file at `path`, or of all files below it.
 
     With `multiline`, a file holds one JSON array in any layout, and each element counts as a line.
-    A file that is no array counts as one line.
+    A file that holds one object counts as one line. Any other content, such as an array that was cut
+    off, fails the job with the file's path.
     """
     if not isinstance(path, str | os.PathLike):
         raise TypeError(f"expected exactly one input path, got {path!r}")
     files = spark.read.text(os.fspath(path), wholetext=multiline, recursiveFileLookup=True)
     lines = _with_origin(files, moment_literal(loaded_at or session_time(spark)))
     if multiline:
-        elements = F.coalesce(list_elements("json_line"), F.array("json_line"))
+        damaged = F.raise_error(F.concat("file_path", F.lit(" is not one whole JSON array or object")))
+        whole = F.when(is_blank("json_line") | is_object("json_line"), F.array("json_line")).otherwise(damaged)
+        elements = F.coalesce(list_elements("json_line"), whole)
         lines = lines.withColumn("json_line", F.explode(elements))
     return number_lines(lines)
 
@@ -57,10 +60,10 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_batch: int | None
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give lines that come straight from their files a `line_id` that sorts in delivery order.
 
-    Counting lines from the start of a file would keep it from being read in parallel. The file
-    name, the offset of the block and a counter that rises within the block sort the same way.
+    Counting lines from the start of a file would keep it from being read in parallel. The file's
+    path, the offset of the block and a counter that rises within the block sort the same way.
     """
-    line_id = F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row"))
+    line_id = F.struct("file_path", "block_start", F.monotonically_increasing_id().alias("row"))
     return lines.select(line_id.alias("line_id"), "delivered_at", "json_line")
 
 
@@ -107,7 +110,7 @@ def _with_origin(files: DataFrame, default_stamp: Column) -> DataFrame:
     name = F.regexp_extract("_metadata.file_path", f"/{_FOLDER_NAME}/", 1)
     stamp = F.when(name != "", F.to_timestamp_ntz(name, F.lit(_STAMP_FORMAT))).otherwise(default_stamp)
     return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         stamp.alias("delivered_at"),
         F.col("value").alias("json_line"),

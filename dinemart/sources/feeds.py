@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +12,34 @@ from dinemart.functions.columns import evaluated_once, is_null_or_empty
 from dinemart.functions.documents import is_blank, is_object, parse_strictly
 from dinemart.operators.ranking import first_of_group
 from dinemart.schemas import USER_FEED, VISIT_LIST, Feed
+from dinemart.session import materialize
 from dinemart.sources.deliveries import LINE_ORDER, stream_lines
 
+_log = logging.getLogger(__name__)
+
+
+class LineCounts(NamedTuple):
+    """How many of the lines that a load was given it has taken, and how many not."""
+
+    accepted: int
+    rejected: int
+
 
 def accepted_documents(lines: DataFrame, feed: Feed, keep_text: bool = False) -> DataFrame:
     """One row per line that is a JSON object, fits the feed's schema and has a key.
 
     The row has the line's order and its fields, uncleaned, under their names in lower case.
     """
-    return (
-        _parsed(lines, feed)
-        .where(~is_null_or_empty(F.col("document")[feed.key_field]))
-        .select(
-            *LINE_ORDER,
-            *(F.col("document")[name].alias(name.lower()) for name in feed.document.names),
-            *(["json_line"] if keep_text else []),
-        )
-    )
+    return _with_key(_fields(lines, feed, keep_text), feed)
+
+
+def take_in(lines: DataFrame, feed: Feed, keep_text: bool = False) -> tuple[DataFrame, LineCounts]:
+    """The `accepted_documents`, parsed once for all the tables that they fill, and the counts, which are logged."""
+    parsed = materialize(_fields(lines, feed, keep_text))
+    lacks_key = is_null_or_empty(feed.key)
+    counts = LineCounts(*parsed.agg(F.count_if(~lacks_key), F.count_if(lacks_key)).first())
+    _log.info("%s: %d lines accepted, %d rejected", feed.name, *counts)
+    return _with_key(parsed, feed), counts
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -74,3 +88,12 @@ def stream_visits(spark: SparkSession, path: str, max_files_per_batch: int | Non
 
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.withColumn("document", evaluated_once(parse_strictly("json_line", feed.document)))
+
+
+def _fields(lines: DataFrame, feed: Feed, keep_text: bool) -> DataFrame:
+    fields = (F.col("document")[name].alias(name.lower()) for name in feed.document.names)
+    return _parsed(lines, feed).select(*LINE_ORDER, *fields, *(["json_line"] if keep_text else []))
+
+
+def _with_key(documents: DataFrame, feed: Feed) -> DataFrame:
+    return documents.where(~is_null_or_empty(feed.key))

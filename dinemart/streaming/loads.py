@@ -10,7 +10,7 @@ from dinemart.operators.upsert import upsert
 from dinemart.schemas import PLACE_FEED, USER_FEED, Feed
 from dinemart.session import materialize, side_by_side
 from dinemart.sources.deliveries import number_lines
-from dinemart.sources.feeds import accepted_documents, flatten_visits, latest_profiles
+from dinemart.sources.feeds import flatten_visits, latest_profiles, take_in
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.batches import for_each_batch
 
@@ -22,7 +22,7 @@ def keep_places_loaded(warehouse: Warehouse, lines: DataFrame, checkpoint: str)
     """Merge every batch of place `lines`, as `stream_lines` gives them, into the dimension."""
 
     def load(batch: DataFrame, label: str) -> None:
-        documents = materialize(accepted_documents(number_lines(batch), PLACE_FEED))
+        documents, _ = take_in(number_lines(batch), PLACE_FEED)
         merge_newer_profiles(warehouse, PLACE_FEED, documents)
 
     return for_each_batch(lines, checkpoint, load)
@@ -32,7 +32,7 @@ def keep_users_loaded(warehouse: Warehouse, lines: DataFrame, checkpoint: str) -
     """Append the visits of every batch of user `lines` exactly once, and merge its profiles."""
 
     def load(batch: DataFrame, label: str) -> None:
-        documents = materialize(accepted_documents(number_lines(batch), USER_FEED))
+        documents, _ = take_in(number_lines(batch), USER_FEED)
         side_by_side(
             warehouse.spark,
             lambda: warehouse.append_visits(flatten_visits(documents), label),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -25,19 +27,36 @@ def assert_maps(function, expected: dict, data_type="string"):
     assert dict(zip(expected, apply(function, expected, data_type))) == expected
 
 
-def test_cents_equal_decimal_rounding_of_the_stored_float():
+def exact_cents(amount: float) -> int:
+    scaled = Fraction(float(np.float32(amount))) * 100
+    return int(scaled + (Fraction(1, 2) if scaled > 0 else Fraction(-1, 2)))
+
+
+def as_integer(cents) -> int:
+    return cents.high * money.HIGH_UNIT + int(cents.low)
+
+
+def test_cents_equal_exact_rounding_of_the_stored_float():
     draw = random.Random(0)
-    amounts = [0.125, -0.125, 1.005, 0.004, 1e-30]
-    amounts += [draw.uniform(-1, 1) * 10 ** draw.randrange(15) for _ in range(500)]
-    amounts = [float(np.float32(amount)) for amount in amounts]
-    expected = [(Decimal(amount) * 100).quantize(Decimal(1), ROUND_HALF_UP) for amount in amounts]
-    assert apply(money.cents, amounts, "float") == expected
+    amounts = [0.125, -0.125, 1.005, 0.004, 1e-30, 3.4e38, -3.4e38]
+    amounts += [draw.uniform(-1, 1) * 10 ** draw.randrange(39) for _ in range(1500)]
+    assert list(map(as_integer, apply(money.cents, amounts, "float"))) == list(map(exact_cents, amounts))
 
 
-def test_cents_of_extreme_amounts():
-    huge, *unreadable = apply(money.cents, [1e30, float("nan"), float("inf"), -float("inf"), None], "float")
-    assert float(huge) == pytest.approx(1e32)
-    assert unreadable == [None] * 4
+def test_amounts_that_are_not_finite_are_no_amounts():
+    assert apply(money.cents, [float("nan"), float("inf"), -float("inf"), None], "float") == [(None, None)] * 4
+
+
+def test_sums_of_any_size_are_exact_and_sort_like_numbers():
+    draw = random.Random(1)
+    sizes = [0.01, 5, 1e16, 6e27, 7e27, 1.2e28, 2e36, 3.4e38]
+    bills = [(draw.randrange(150), draw.choice(sizes) * draw.choice([-1, 1])) for _ in range(600)]
+    expected = Counter()
+    for key, amount in bills:
+        expected[key] += exact_cents(amount)
+    subtotals = frame(bills, "key int, x float").groupBy("key", F.col("x") > 0).agg(money.sum_cents(money.cents("x")))
+    totals = subtotals.groupBy("key").agg(money.sum_cents()).orderBy("cents", "key").collect()
+    assert [(as_integer(row.cents), row.key) for row in totals] == sorted(zip(expected.values(), expected))
 
 
 def test_only_plain_numbers_are_read():
@@ -45,6 +64,11 @@ def test_only_plain_numbers_are_read():
     assert_maps(numbers.plain_number, {"4": 4, " -1 ": -1, "03.50": 3.5, "0": 0, **dict.fromkeys(unreadable)})
 
 
+def means_of(rows: list[tuple]) -> dict:
+    sums = numbers.number_sums(frame(rows, "key int, x string"), ["key"], "x")
+    return dict(numbers.exact_means(sums, ["key"]).select("key", "mean").collect())
+
+
 @pytest.mark.parametrize(
     ("ratings", "mean"),
     [
@@ -53,11 +77,31 @@ def test_only_plain_numbers_are_read():
         (["1.004999999999999"], 1.0),
         (["1", "2", "2", "x", None], 1.67),
         (["1" + "0" * 40, "0"], 5e39),
+        (["100000000000000001", "-100000000000000000"], 0.5),
+        (["4.0049999999999999999"], 4.0),
+        (["4.0049999999999999999", "4.0050000000000000001"], 4.01),
+        (["-4.01", "-4", "0." + "0" * 60 + "1", "-8.01"], -4.0),
+        (["9" * 400, "-" + "9" * 399 + "8"], 0.5),
         (["?", None], None),
     ],
 )
 def test_mean_is_exact_and_rounds_half_up(ratings, mean):
-    assert frame([(rating,) for rating in ratings], "x string").agg(numbers.mean_of_numbers("x")).first()[0] == mean
+    assert means_of([(0, rating) for rating in ratings]) == {0: mean}
+
+
+def test_means_of_numbers_of_any_length_equal_those_of_fractions():
+    draw = random.Random(2)
+
+    def digits() -> str:
+        return "".join(draw.choices(draw.choice(["0123456789", "09"]), k=draw.choice([1, 1, 3, 9, 10, 27, 28, 50])))
+
+    def number() -> str:
+        return draw.choice(["", "-", " -"]) + digits() + draw.choice(["", f".{digits()} "])
+
+    groups = {key: [number() for _ in range(key % 5 + 1)] for key in range(400)}
+    means = {key: sum(map(Fraction, texts)) / len(texts) for key, texts in groups.items()}
+    expected = {key: math.copysign(int(abs(mean) * 100 + Fraction(1, 2)) / 100, mean) for key, mean in means.items()}
+    assert means_of([(key, text) for key, texts in groups.items() for text in texts]) == expected
 
 
 def test_only_real_times_are_read():
@@ -99,6 +143,26 @@ def test_a_line_must_be_exactly_one_standard_json_value():
     assert_maps(lambda text: documents.parse_strictly(text, schema)["k"], {**accepted, **dict.fromkeys(refused)})
 
 
+def test_no_line_can_pass_by_closing_or_reopening_what_it_is_parsed_in():
+    lines = ['{"k":"a"}],"x":[1', '{"k":"a"}},"x":{"y":1', '{}},"marked":{"1":{"k":"a"}', '{"k":"a"},"x":{}', "{}}}"]
+    assert_maps(documents.is_object, dict.fromkeys(lines, False))
+    assert_maps(lambda text: documents.parse_strictly(text, StructType.fromDDL("k string")), dict.fromkeys(lines))
+
+
+def test_a_bare_number_in_a_text_field_keeps_its_spelling():
+    schema = StructType.fromDDL("k string, list array<string>, inner array<struct<amount: float, k: string>>")
+    spellings = ["4.50", "0.00001", "12345678.0", "1e0", "-1.0E+5", "1e999", "-0", "7"]
+    expected = {f'{{"k": {spelling} }}': (spelling, None, None) for spelling in spellings}
+    expected |= {
+        r'{"k":"a\":1.50,","list":[1.10,null,"2.0",[3.0]]}': ('a":1.50,', ["1.10", None, "2.0", "[3.0]"], None),
+        '{"inner":[{"amount" : 1.50,"k":1.50},null]}': (None, None, [(1.5, "1.50"), None]),
+        '{"inner":[{"amount":2.5}],"k":{"a":1.50}}'.replace("m", "\\" + "u006D"): ('{"a":1.50}', None, [(2.5, None)]),
+        '{"list":[' + '"x",' * 50_000 + "1.0]}": (None, ["x"] * 50_000 + ["1.0"], None),
+    }
+    expected |= dict.fromkeys(['{"k":01.5}', '{"k":1.}', '{"k":1.5e}', '{"k":1.0,1.5:2}', '{"list":1.5}'])
+    assert_maps(lambda text: documents.parse_strictly(text, schema), expected)
+
+
 @pytest.mark.parametrize(
     ("entries", "minutes", "open_on_monday_at_one"),
     [
