@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.money import finite
 from dinemart.operators.hot import by_group_size
 from dinemart.operators.joins import skew_join
-from dinemart.operators.ordered import with_position
+from dinemart.plans.common import of_known_users
 from dinemart.schemas import USER_DOCUMENT, VISIT_DOCUMENT, VISIT_LIST
-from dinemart.session import materialize
+from dinemart.session import materialize_as_table
 from dinemart.sources.deliveries import delivery_name, read_lines, write_deliveries
 from dinemart.sources.partitioned import by_partition
 
-# About 280 MB of JSON. A line cannot grow without end, so more visits go into further documents.
-DOCUMENT_VISITS = 2_000_000
+# A load with more visits of one user than this is turned into text by many tasks, in pieces of this size.
+PIECE_VISITS = 50_000
 
-_VISITS = VISIT_LIST.lower()
+# A value in Spark holds just under 2 GiB, of which some room is left for the profile.
+MAX_LIST_BYTES = 2_000_000_000
 
+_LOAD = ("userid", "loaded_at")
 
-def user_documents(users: DataFrame, visits: DataFrame, document_visits: int = DOCUMENT_VISITS) -> DataFrame:
-    """One `json_line` per user and load (`loaded_at`), with the profile and that load's visits.
 
-    A user without visits has one document under the stamp of the profile. A user with more than
-    `document_visits` visits in one load has several of at most that size, which load to the same rows.
-    """
-    load = ["userid", "loaded_at"]
-    fields = visits.where(F.col("userid").isNotNull()).withColumn("salesamount", finite())
-    visit = F.struct(*(F.col(name.lower()).alias(name) for name in VISIT_DOCUMENT.names))
-    rows = fields.select("userid", F.col("dw_created_ts").alias("loaded_at"), visit.alias("visit"))
+def user_documents(users: DataFrame, visits: DataFrame, piece_visits: int = PIECE_VISITS) -> DataFrame:
+    """One `json_line` per user and load (`loaded_at`), with the profile and all of that load's visits.
 
-    def whole(loads: DataFrame, *part: Column) -> DataFrame:
-        return loads.groupBy(*load, *part).agg(F.collect_list("visit").alias(_VISITS)).select(*load, _VISITS)
+    A user without visits has one document under the stamp of the profile. If the visits of a document
+    are too many for one line, `ValueError` names its user and load.
+    """
 
-    def in_parts(loads: DataFrame) -> DataFrame:
-        # A number of its own lets even equal rows go to different parts.
-        told_apart = materialize(loads.withColumn("row", F.monotonically_increasing_id()))
-        return whole(with_position(told_apart, load, ["row"], "position"), F.ceil(F.col("position") / document_visits))
+    def in_pieces(hot: DataFrame) -> DataFrame:
+        # The numbers are stored, so a task that runs again puts each row into the same piece.
+        numbered = materialize_as_table(of_known_users(hot, users).withColumn("row", F.monotonically_increasing_id()))
+        pieces = materialize_as_table(_concatenated(numbered, F.floor(F.col("row") / piece_visits)))
+        sizes = pieces.groupBy(*_LOAD).agg(F.sum(F.octet_length("listed") + 1).alias("size"))
+        if found := sizes.where(F.col("size") > MAX_LIST_BYTES).first():
+            raise ValueError(f"the visits of {found.userid} loaded at {found.loaded_at} do not fit into one line")
+        return _concatenated(pieces)
 
-    lists = by_group_size(rows, load, ordinary=whole, hot=in_parts, hot_rows=document_visits)
-    idle = users.join(rows.select("userid").distinct(), "userid", "left_anti")
-    idle = idle.withColumns({"loaded_at": F.col("dw_created_ts"), _VISITS: F.array()})
-    document = F.struct(*(F.col(name.lower()).alias(name) for name in USER_DOCUMENT.names))
-    profiles = skew_join(lists, users, ["userid"]).unionByName(idle)
-    return profiles.select("loaded_at", F.to_json(document).alias("json_line"))
+    named = visits.where(F.col("userid").isNotNull()).withColumn("salesamount", finite())
+    rows = named.select("userid", "dw_created_ts", _as_json(VISIT_DOCUMENT.names)).toDF(*_LOAD, "listed")
+    lists = by_group_size(rows, _LOAD, ordinary=_concatenated, hot=in_pieces, hot_rows=piece_visits)
+    open_profile = F.regexp_replace(_as_json(name for name in USER_DOCUMENT.names if name != VISIT_LIST), r"\}\z", "")
+    line = F.concat(open_profile, F.lit(f',"{VISIT_LIST}":['), F.coalesce("listed", F.lit("")), F.lit("]}"))
+    loaded_at = F.coalesce("loaded_at", "dw_created_ts").alias("loaded_at")
+    return skew_join(lists, users, ["userid"], "right").select(loaded_at, line.alias("json_line"))
 
 
-def export_users(users: DataFrame, visits: DataFrame, path: str, document_visits: int = DOCUMENT_VISITS) -> None:
+def export_users(users: DataFrame, visits: DataFrame, path: str, piece_visits: int = PIECE_VISITS) -> None:
     """Write the `user_documents` to the new folder `path`, as one delivery per load."""
-    documents = user_documents(users, visits, document_visits).withColumn("delivery", delivery_name("loaded_at"))
+    documents = user_documents(users, visits, piece_visits).withColumn("delivery", delivery_name("loaded_at"))
     write_deliveries(by_partition(documents, "delivery"), path)
 
 
@@ -68,3 +71,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
             "json_line",
         )
     )
+
+
+def _as_json(fields: Iterable[str]) -> Column:
+    return F.to_json(F.struct(*(F.col(name.lower()).alias(name) for name in fields)))
+
+
+def _concatenated(rows: DataFrame, *piece: Column) -> DataFrame:
+    listed = F.concat_ws(",", F.collect_list("listed")).alias("listed")
+    return rows.groupBy(*_LOAD, *piece).agg(listed).select(*_LOAD, "listed")

@@ -63,16 +63,43 @@ def test_indented_arrays_load_element_by_element(warehouse, tmp_path):
     elements = [{"placeId": "P1"}, quoted, {"placeId": "P2", "openHours": 1}, None]
     deliver(tmp_path, 19, json.dumps(elements, indent=2), name="array.json")
     deliver(tmp_path, 19, json.dumps({"placeId": "P3"}, indent=2), name="object.json")
-    deliver(tmp_path, 19, '[\n{"placeId": "P4"},\n{"place', name="cut.json")
-    batch.load_place_files(warehouse, str(tmp_path), multiline=True)
+    assert batch.load_place_files(warehouse, str(tmp_path), multiline=True) == (3, 2)
     assert_rows(cuisines_of(warehouse), [("P1", ['é "q"\n'], may(19)), ("P3", None, may(19))])
 
 
+def test_an_array_that_was_cut_off_fails_the_load_by_name(warehouse, tmp_path):
+    whole = json.dumps([{"placeId": f"P{number}"} for number in range(100)], indent=2)
+    deliver(tmp_path, 19, whole, name="whole.json")
+    deliver(tmp_path, 19, whole[:-5], name="cut.json")
+    with pytest.raises(Exception, match="cut.json is not one whole JSON array"):
+        batch.load_place_files(warehouse, str(tmp_path), multiline=True)
+    assert warehouse.places.isEmpty()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_bare_number_is_loaded_as_it_was_written(warehouse, tmp_path, multiline):
+    line = f'{{"userID": 1e0, "height": 1.70, "{VISIT_LIST}": [{{"restRating": 4.50, "salesAmount": 12.50}}]}}'
+    deliver(tmp_path, 19, f"[{line}]" if multiline else line)
+    batch.load_user_files(warehouse, str(tmp_path), multiline=multiline)
+    assert_rows(warehouse.users.select("userid", "height"), [("1e0", "1.70")])
+    assert_rows(warehouse.visits.select("restrating", "salesamount"), [("4.50", 12.5)])
+
+
+@pytest.mark.parametrize("longer", ["2020-05-19", "2020-05-20"])
+def test_among_files_of_one_name_the_later_path_wins(warehouse, tmp_path, longer):
+    for day in ("2020-05-19", "2020-05-20"):
+        document = {"placeId": "P1", "servedCuisines": [day], "note": "x" * 500 * (day == longer)}
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "places.json").write_text(json.dumps(document))
+    batch.load_place_files(warehouse, str(tmp_path), loaded_at=may(21))
+    assert_rows(cuisines_of(warehouse), [("P1", ["2020-05-20"], may(21))])
+
+
 @pytest.mark.parametrize("load", [batch.load_place_files, batch.load_user_files, evolving.load_user_files_evolving])
 def test_an_input_without_accepted_lines_writes_nothing(warehouse, tmp_path, load):
     before = files_below(warehouse.root)
-    load(warehouse, str(tmp_path))
-    load(warehouse, str(deliver(tmp_path, 19, "", "[]", "{}")))
+    assert load(warehouse, str(tmp_path)) == (0, 0)
+    assert load(warehouse, str(deliver(tmp_path, 19, "", "[]", "{}"))) == (0, 3)
     assert files_below(warehouse.root) == before
 
 
@@ -111,6 +138,12 @@ def test_new_fields_may_have_any_name_and_any_size(warehouse, tmp_path):
     assert_rows(warehouse.users.select("extra_", "a_b_c", "json_line", "select", "huge"), [(1, 2, 3, 4, None)])
 
 
+def test_any_number_of_new_fields_is_loaded(warehouse, tmp_path):
+    fields = {f"field{number}": number for number in range(501)}
+    evolving.load_user_files_evolving(warehouse, str(deliver(tmp_path, 19, user_document("U1", **fields))))
+    assert warehouse.users.select(*fields).first().asDict() == fields
+
+
 def test_new_fields_become_typed_columns_that_later_loads_keep(warehouse, tmp_path):
     batch.load_user_files(warehouse, str(deliver(tmp_path, 18, user_document("old", ("P1", NOON)))))
     first = {"userID": "U1", "loyaltyTier": "gold", "points": 1, "Budget": True, VISIT_LIST: [{"partySize": 4}, None]}
@@ -157,14 +190,17 @@ def test_an_export_loads_back_to_the_same_profiles_and_visits(spark, awkward_dir
     assert_rows(warehouse.users.drop("dw_created_ts"), loadable.drop("dw_created_ts"))
 
 
-def test_an_oversized_load_of_equal_visits_is_exported_in_parts(spark, tmp_path):
-    path = str(tmp_path / "export")
-    export.export_users(users(user("U1")), visits(*[visit("U1", "P1")] * 400), path, document_visits=100)
-    documents = export.read_export(spark, path)
-    count, total, largest = documents.agg(F.count("*"), F.sum("visit_count"), F.max("visit_count")).first()
-    assert (count, total) == (4, 400)
-    assert largest == 100
-    assert read_lines(spark, path).first().delivered_at == STORED_AT
+def test_a_load_that_is_put_together_from_pieces_is_still_one_document(spark, tmp_path):
+    path, fact = str(tmp_path / "export"), visits(*[visit("U1", "P1"), visit("unknown", "P1")] * 400, visit("U2", "P2"))
+    export.export_users(users(user("U1"), user("U2"), user("U3")), fact, path, piece_visits=100)
+    expected = [("U1", STORED_AT, 400, ["P1"] * 400), ("U2", STORED_AT, 1, ["P2"]), ("U3", STORED_AT, 0, [])]
+    assert_rows(export.read_export(spark, path).drop("json_line"), expected)
+
+
+def test_a_document_that_fits_in_no_line_fails_the_export_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "MAX_LIST_BYTES", 10_000)
+    with pytest.raises(ValueError, match="U1 loaded at 2020-05-18 02:00:00"):
+        export.export_users(users(user("U1")), visits(*[visit("U1", "P1")] * 400), str(tmp_path / "export"), 100)
 
 
 def test_an_export_has_one_document_per_user_and_load(spark, awkward_dir):
