@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dinemart import defaults
-from dinemart.loads import batch, evolving, repair, resumable
+from dinemart.loads import batch, evolving, repair, resumable, retention
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales, PlaceRatings, refresh_from_new_files
+from dinemart.loads.summary import DailySales, Files, PlaceRatings
 from dinemart.quality.feeds import quarantine
 from dinemart.quality.loads import reconcile
 from dinemart.registry import named_queries, parameters_of
@@ -42,6 +43,8 @@ _LIVE_TABLES = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -117,13 +120,20 @@ def compact(arguments: argparse.Namespace) -> None:
 def refresh_daily_sales(arguments: argparse.Namespace) -> None:
     """Bring the warehouse's daily sales summary up to date."""
     warehouse = _warehouse(arguments)
-    refresh_from_new_files(DailySales(warehouse.spark, str(warehouse.root / "daily_place_sales")), warehouse.visits)
+    DailySales(warehouse.spark, str(warehouse.root / "daily_place_sales")).refresh_from(Files(warehouse))
 
 
 def refresh_place_ratings(arguments: argparse.Namespace) -> None:
     """Bring the warehouse's summary of ratings per place up to date."""
     warehouse = _warehouse(arguments)
-    refresh_from_new_files(PlaceRatings(warehouse.spark, str(warehouse.root / "place_ratings")), warehouse.visits)
+    PlaceRatings(warehouse.spark, str(warehouse.root / "place_ratings")).refresh_from(Files(warehouse))
+
+
+def purge(arguments: argparse.Namespace) -> None:
+    """Fill a new warehouse with this one's tables, without the personal data of users who have lapsed."""
+    source = _warehouse(arguments)
+    target = Warehouse(source.spark, arguments.into, f"{arguments.database}_purged")
+    retention.purge_into(target, source, arguments.cutoff)
 
 
 def check_deliveries(arguments: argparse.Namespace) -> None:
@@ -215,6 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, writes)
     add(refresh_daily_sales, writes)
     add(refresh_place_ratings, writes)
+    purging = add(purge, writes)
+    purging.add_argument("--cutoff", required=True, help="users have lapsed if nothing of theirs was loaded since")
+    purging.add_argument("--into", required=True, help="the root folder of the new warehouse")
     add(check_deliveries, takes_input, answers)
     reporting = add(report, answers)
     reporting.add_argument("--start", default=defaults.SALES_START, help="the first day of the sales period")

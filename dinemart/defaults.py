@@ -5,6 +5,7 @@ SALES_END = "2020-05-10"
 VISIT_DAY = "2020-05-10"
 USER = "U1042"
 LAST_REFRESH = "2020-05-11 00:00:00"
+RETENTION_CUTOFF = "2020-04-18 00:00:00"
 
 # Models and backtests learn from the visits before this day and are judged on the rest.
 TRAINING_CUTOFF = "2020-05-04"

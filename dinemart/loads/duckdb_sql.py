@@ -176,3 +176,19 @@ SELECT
 FROM user_dim LEFT JOIN visit_fact USING (userid)
 GROUP BY ALL
 """
+
+PURGE_LAPSED_USERS = f"""
+WITH active AS (
+    SELECT userid FROM (FROM user_dim UNION ALL BY NAME FROM visit_fact) WHERE dw_created_ts >= '2020-04-18'
+),
+purged AS (
+    SELECT userid, true AS is_profile, NULL AS salesamount FROM user_dim SEMI JOIN active USING (userid)
+    UNION ALL
+    SELECT CASE WHEN userid IN (FROM active) THEN userid END, false, salesamount FROM visit_fact
+)
+SELECT
+    userid, bool_or(is_profile) AS has_profile, count(*) FILTER (NOT is_profile) AS visit_rows,
+    {TOTAL_SALES} AS total_sales
+FROM purged
+GROUP BY userid
+"""

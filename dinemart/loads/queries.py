@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from dinemart import defaults
 from dinemart.functions.money import cents, sum_cents, total_sales
 from dinemart.functions.times import moment_literal
-from dinemart.loads import batch, evolving, export, history, repair, resumable
+from dinemart.loads import batch, evolving, export, history, repair, resumable, retention
 from dinemart.loads.rehearsal import rows_per_load, sandbox_and_files, sandbox_with, users_with_totals
-from dinemart.loads.summary import DailySales, PlaceRatings
+from dinemart.loads.summary import DailySales, PlaceRatings, Summary
 from dinemart.report import five_questions
 from dinemart.schemas import PLACE_DIM, PLACE_FEED, TABLE_SCHEMAS, USER_DIM, USER_FEED, VISIT_FACT
 from dinemart.session import materialize, scratch_path
@@ -145,6 +145,23 @@ def refresh_place_ratings(spark: SparkSession, data_dir: str, last_refresh: str
     return _built_and_refreshed(summary, Tables(spark, data_dir).visits, last_refresh)
 
 
+def purge_lapsed_users(spark: SparkSession, data_dir: str, cutoff: str = defaults.RETENTION_CUTOFF) -> DataFrame:
+    """Per user, the profile, visits and sales that are left once those not loaded since `cutoff` are purged."""
+    warehouse = Warehouse.sandbox(spark)
+    retention.purge_into(warehouse, Tables(spark, data_dir), cutoff)
+    profiles = warehouse.users.select("userid", F.lit(True).alias("is_profile"))
+    visits = warehouse.visits.select("userid", F.lit(False).alias("is_profile"), "salesamount")
+    return (
+        profiles.unionByName(visits, allowMissingColumns=True)
+        .groupBy("userid")
+        .agg(
+            F.some("is_profile").alias("has_profile"),
+            F.count_if(~F.col("is_profile")).alias("visit_rows"),
+            total_sales(sum_cents(cents())),
+        )
+    )
+
+
 def export_user_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one nested JSON document per user and load to `output_dir`, and list the documents."""
     tables = Tables(spark, data_dir)
@@ -159,7 +176,7 @@ def _with_both_feeds_loaded(source: Tables, *tables: str) -> Warehouse:
     return warehouse
 
 
-def _built_and_refreshed(summary: DailySales | PlaceRatings, visits: DataFrame, last_refresh: str) -> DataFrame:
+def _built_and_refreshed(summary: Summary, visits: DataFrame, last_refresh: str) -> DataFrame:
     summary.refresh(visits.where(F.col("dw_created_ts") < moment_literal(last_refresh)))
     summary.refresh(visits)
     return summary.read()

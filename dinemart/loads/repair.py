@@ -68,5 +68,5 @@ def _rewrite_dates_of(
 ) -> None:
     dates = materialize(findings.select("visitdt").distinct())
     if not dates.isEmpty():
-        stored = warehouse.visits.where(in_partitions_of(dates, "visitdt"))
+        stored = in_partitions_of(warehouse.visits, dates, "visitdt")
         warehouse.replace_visit_dates(change(stored), f"{purpose}-{uuid.uuid4().hex}")

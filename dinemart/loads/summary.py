@@ -1,114 +1,173 @@
-"""Stored summaries of the fact table, kept current load by load: daily sales, and ratings per place.
+"""Stored summaries of the fact table that a refresh makes equal to a rebuild: daily sales, and ratings per place.
 
-A refresh takes any fact rows that include those of the new loads, and picks these out by their stamp.
+Each summary records which parts of the fact it covers. A part is what one load, or one file, holds
+of one date. Parts that are new are added to the sums, in whatever order they came. Where a covered
+part has changed or gone, as after a repair, the sums that it went into are worked out anew.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.money import CENTS_TYPE, cents, sum_cents, total_sales
-from dinemart.functions.numbers import count_numbers, exact_number, outsized_number, rounded_mean
-from dinemart.functions.times import moment_literal
+from dinemart.functions.numbers import exact_means, number_sums
+from dinemart.operators.joins import broadcast_if_small, skew_join
 from dinemart.plans.common import dated_visits
 from dinemart.session import materialize
-from dinemart.sources.files import Folder
-from dinemart.sources.partitioned import PartitionedTable
+from dinemart.sources.partitioned import PartitionedTable, in_partitions_of
 from dinemart.sources.versioned import VersionedTable
+from dinemart.sources.warehouse import Warehouse
 
-_SCHEMA = f"placeid string, visits bigint, cents {CENTS_TYPE}, last_loaded timestamp_ntz, visit_day date"
-_LABEL_FORMAT = "through-%Y%m%dT%H%M%S%f"
 
+class Parts(Protocol):
+    """The fact, told apart into parts."""
 
-class DailySales:
-    """The summary in `location`. It keeps cents, so that adding to it stays exact.
+    listing: DataFrame
+    """One row per part: its `visitdt`, its name `part`, and a `state` that changes if its rows do."""
 
-    Each refresh is labelled with the last load stamp that it covers. The totals and that mark so
-    change together, and no load is counted twice. A refresh should follow a load, not overlap it.
+    def rows_of(self, parts: DataFrame) -> DataFrame:
+        """The fact rows of some of the listed parts."""
+
+
+class Loads:
+    """Any fact rows, told apart by their load stamp. Listing these parts reads all rows, but shuffles none."""
+
+    def __init__(self, visits: DataFrame):
+        self._visits = visits.withColumn("part", F.col("dw_created_ts").cast("string"))
+        checksum = F.sum(F.xxhash64("placeid", "restrating", "salesamount").cast("decimal(20,0)"))
+        state = F.concat_ws(" ", F.count("*"), checksum).alias("state")
+        self.listing = materialize(self._visits.groupBy("visitdt", "part").agg(state))
+
+    def rows_of(self, parts: DataFrame) -> DataFrame:
+        return _in_parts(self._visits, parts)
+
+
+class Files:
+    """A warehouse's fact, told apart by its files. Neither listing them nor reading new ones opens an old file."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._visits = warehouse.visits
+        self._files = materialize(warehouse.visit_files().withColumnRenamed("file_name", "part"))
+        self.listing = self._files.select("visitdt", "part", F.col("file_size").cast("string").alias("state"))
+
+    def rows_of(self, parts: DataFrame) -> DataFrame:
+        oldest = _in_parts(self._files, parts).agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
+        recent = self._visits.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0)))
+        return _in_parts(recent.withColumn("part", F.col("_metadata.file_name")), parts)
+
+
+class Summary(ABC):
+    """A summary in `location`. A refresh should follow a load, not overlap it.
+
+    The list of the parts covered is written first, and the sums then name its version. The two so
+    change together, and a refresh that fails at any point counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
-        self._table = PartitionedTable(spark, location, _SCHEMA, "visit_day")
+        self._listings = VersionedTable(spark, f"{location}/_coverage")
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self._table.read().select("visit_day", "placeid", "visits", total_sales(), "last_loaded")
+        """The summary as of the last refresh."""
 
     def last_load(self) -> datetime | None:
         """The stamp of the newest load that the summary holds."""
-        labels = self._table.labels()
-        return datetime.strptime(labels[-1], _LABEL_FORMAT) if labels else None
+        return self.read().agg(F.max("last_loaded")).first()[0] if self._coverage() else None
 
     def refresh(self, visits: DataFrame) -> None:
-        """Add the rows of newer loads, however old their visits. Only their days are rewritten."""
+        """Make the summary that of `visits`, which are all rows of the fact."""
+        self.refresh_from(Loads(visits))
+
+    def refresh_from(self, fact: Parts) -> None:
+        """Make the summary that of `fact`. If no part is new, changed or gone, nothing is written."""
+        coverage = self._coverage()
+        covered = self._listings.read(coverage) if coverage else fact.listing.limit(0)
+        both = fact.listing.withColumn("is_new", F.lit(True)).union(covered.withColumn("is_new", F.lit(False)))
+        compared = both.groupBy(*covered.columns).agg(F.count("*").alias("sides"), F.every("is_new").alias("is_new"))
+        changes = materialize(compared.where(F.col("sides") == 1))
+        if not coverage or not changes.isEmpty():
+            version = self._listings.write(fact.listing).rpartition("/")[2]
+            self._update(fact, changes.where("is_new"), changes.where(~F.col("is_new")), version)
+
+    @abstractmethod
+    def _coverage(self) -> str | None:
+        """The version of the list of parts that the stored sums cover."""
+
+    @abstractmethod
+    def _update(self, fact: Parts, new: DataFrame, gone: DataFrame, coverage: str) -> None:
+        """Store sums that hold the `new` parts and not those that are `gone`."""
+
+
+class DailySales(Summary):
+    """Visits and sales per day and place. Only the days with new or changed parts are rewritten."""
+
+    _SCHEMA = f"placeid string, visits bigint, cents {CENTS_TYPE}, last_loaded timestamp_ntz, visit_day date"
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._table = PartitionedTable(spark, location, self._SCHEMA, "visit_day")
+
+    def read(self) -> DataFrame:
+        return _at_places(self._table.read()).select("visit_day", "placeid", "visits", total_sales(), "last_loaded")
+
+    def _coverage(self) -> str | None:
+        return max(self._table.labels(), default=None)
+
+    def _update(self, fact: Parts, new: DataFrame, gone: DataFrame, coverage: str) -> None:
+        unread = new.select(*fact.listing.columns).union(in_partitions_of(fact.listing, gone, "visitdt"))
         totals = (F.count("*").alias("visits"), sum_cents(cents()), F.max("dw_created_ts").alias("last_loaded"))
-        news = _loaded_after(visits, self.last_load()).groupBy("visitdt", "placeid").agg(*totals)
+        news = _at_places(fact.rows_of(unread)).groupBy("visitdt", "placeid").agg(*totals)
         news = materialize(dated_visits(news).drop("visitdt"))
-        newest_load = news.agg(F.max("last_loaded")).first()[0]
-        if newest_load is None:
-            return
+        # A stale day gets a row without a place, so that it is replaced even if no visit is left of it.
+        stale_days = dated_visits(gone).select("visit_day")
         merged = (
-            self._table.read_partitions_of(news)
+            self._table.read_partitions_of(news.join(stale_days, "visit_day", "left_anti"))
             .unionByName(news)
+            .unionByName(stale_days, allowMissingColumns=True)
             .groupBy("visit_day", "placeid")
             .agg(F.sum("visits").alias("visits"), sum_cents(), F.max("last_loaded").alias("last_loaded"))
         )
-        self._table.replace(merged, newest_load.strftime(_LABEL_FORMAT))
+        self._table.replace(merged, coverage)
 
 
-class PlaceRatings:
-    """The sums of each visited place's ratings in `location`, so that recommending need not read them all.
+class PlaceRatings(Summary):
+    """The sums of each visited place's ratings, so that recommending need not read all visits.
 
-    A refresh writes a new version, which holds the sums together with the last load that they cover.
+    The sums do not tell the dates apart, so the first refresh after a rewrite of the fact reads all of it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
+        super().__init__(spark, location)
         self._table = VersionedTable(spark, location)
 
     def read(self) -> DataFrame:
-        mean = rounded_mean(F.col("ratings"), F.col("exact_sum"), F.col("outsized_sum"))
-        return self._table.read().select("placeid", mean.alias("avg_rating"), "ratings", "last_loaded")
+        means = exact_means(self._table.read(), ["placeid"], F.max("last_loaded").alias("last_loaded"))
+        return means.selectExpr("placeid", "mean AS avg_rating", "numbers AS ratings", "last_loaded")
 
-    def last_load(self) -> datetime | None:
-        """The stamp of the newest load that the summary holds."""
-        return self._table.read().agg(F.max("last_loaded")).first()[0] if self._table.current() else None
+    def _coverage(self) -> str | None:
+        any_row = self._table.current() and self._table.read().select("coverage").first()
+        return any_row.coverage if any_row else None
 
-    def refresh(self, visits: DataFrame) -> None:
-        """Add the ratings of newer loads."""
-        last_load = self.last_load()
-        sums = {
-            "ratings": count_numbers("restrating"),
-            "exact_sum": F.sum(exact_number("restrating")),
-            "outsized_sum": F.sum(outsized_number("restrating")),
-        }
-        news = _loaded_after(visits, last_load).groupBy("placeid").agg(F.max("dw_created_ts"), *sums.values())
-        rows = news.toDF("placeid", "last_loaded", *sums)
-        if last_load is not None:
-            both = rows.unionByName(self._table.read())
-            rows = both.groupBy("placeid").agg(F.max("last_loaded"), *map(F.sum, sums)).toDF(*rows.columns)
-        self._table.write(rows)
-
-
-def refresh_from_new_files(summary: DailySales | PlaceRatings, fact: DataFrame) -> None:
-    """Refresh from a stored fact table, without opening the files that an earlier call has covered.
-
-    Spark cannot skip files by a `timestamp_ntz` column, but it can by the time they were written.
-    Files that a repair has written anew are read again, and their rows then left out by their stamp.
-    """
-    covered = Folder.at(fact.sparkSession, summary.location) / "_covered"
-    written = F.col("_metadata.file_modification_time")
-    unread = fact.where(written >= F.timestamp_micros(F.lit(max(map(int, covered.names()), default=0))))
-    newest = unread.select(F.unix_micros(written).alias("micros")).agg(F.max("micros")).first()[0]
-    summary.refresh(unread)
-    if newest is not None:
-        (covered / str(newest)).make()
-
-
-def _loaded_after(visits: DataFrame, last_load: datetime | None) -> DataFrame:
-    """The visits that name a place and came with a later load."""
-    at_places = visits.where(F.col("placeid").isNotNull())
-    return at_places if last_load is None else at_places.where(F.col("dw_created_ts") > moment_literal(last_load))
+    def _update(self, fact: Parts, new: DataFrame, gone: DataFrame, coverage: str) -> None:
+        can_add = self._coverage() and gone.isEmpty()
+        rows = _at_places(fact.rows_of(new if can_add else fact.listing))
+        sums = number_sums(rows, ["placeid"], "restrating", F.max("dw_created_ts").alias("last_loaded"))
+        if can_add:
+            both = sums.unionByName(self._table.read().drop("coverage")).groupBy("placeid", "position")
+            sums = both.agg(F.sum("total"), F.sum("numbers"), F.max("last_loaded")).toDF(*sums.columns)
+        self._table.write(sums.withColumn("coverage", F.lit(coverage)))
+
+
+def _in_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    key = F.struct("visitdt", "part").alias("key")
+    on_their_dates = in_partitions_of(rows, parts, "visitdt")
+    return skew_join(on_their_dates.select("*", key), broadcast_if_small(parts.select(key)), ["key"], "left_semi")
+
+
+def _at_places(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("placeid").isNotNull())

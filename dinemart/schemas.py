@@ -18,6 +18,12 @@ PLACE_DIM = "place_dim"
 USER_DIM = "user_dim"
 VISIT_FACT = "visit_fact"
 
+# The column by which the fact is partitioned.
+PARTITION_COLUMN = "visitdt"
+
+# The kept lines of user deliveries that the fact holds already.
+USER_ARCHIVE = "user_archive"
+
 # The field of a user document that holds the user's visits.
 VISIT_LIST = "placeInteractionDetails"
 

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dinemart.operators.joins import skew_join
 from dinemart.sources.files import Folder, marked_writer
 
+# At most this many partitions are named in one filter or statement, or moved in one go.
+PARTITIONS_AT_ONCE = 500
+
+_PARALLEL_MOVES = 16
+
 _APPEND = "append"
 _REPLACE = "replace"
 
@@ -20,35 +30,48 @@ def by_partition(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def in_partitions_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the partitions that `rows` fall into, with which a scan skips all others.
+def in_partitions_of(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` in the partitions that `rows` fall into.
 
-    It collects one value per partition folder, which is no more than listing the table yields.
+    A few partitions are named in a filter, with which the scan skips all others. More are joined.
     The values travel as text, since a date like 0001-01-01 does not survive the way back from Python.
     """
     text = F.col(column).cast("string")
-    values = [value for (value,) in rows.select(text).distinct().collect()]
+    values = [value for (value,) in rows.select(text).distinct().take(PARTITIONS_AT_ONCE + 1)]
+    if len(values) > PARTITIONS_AT_ONCE:
+        return _join_on_partition(table, rows, column, "left_semi")
     named = text.isin([value for value in values if value is not None])
-    return named | text.isNull() if None in values else named
+    return table.where(named | text.isNull() if None in values else named)
 
 
 class PartitionedTable:
     """Takes every labelled change exactly once, however often the job behind it is restarted.
 
     A change is written in full under `pending/`, and only then moved into `data/`. Moves that were
-    interrupted are finished before the table is next used. What is left of a change, along with
-    the days that it replaced, is kept under `applied/` as the record that it happened. There must
-    be only one writer at a time.
+    interrupted are finished before the writer next uses the table. What is left of a change, along
+    with the days that it replaced, is kept under `applied/` as the record that it happened. There
+    must be only one writer at a time. `announce` is told the names of the partition folders that a
+    change has moved in, before the change counts as made.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, partition: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        partition: str,
+        announce: Callable[[Sequence[str]], None] = lambda days: None,
+    ):
         self.spark = spark
         self.partition = partition
         self._schema = schema
+        self._announce = announce
         folder = Folder.at(spark, location)
-        self._data = (folder / "data").make()
+        self._data = folder / "data"
         self._pending = folder / "pending"
         self._applied = folder / "applied"
+        if not self._data.exists():
+            self._data.make()
 
     @property
     def path(self) -> str:
@@ -56,12 +79,22 @@ class PartitionedTable:
         return str(self._data)
 
     def read(self) -> DataFrame:
+        """The rows, for the table's writer."""
         self.finish_pending()
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        return self._rows_in(self._data)
+
+    def snapshot(self) -> DataFrame:
+        """The rows, for a reader, who moves nothing: what a change has yet to move in is read where it lies."""
+        rows = self._rows_in(self._data)
+        for change, _, mode in self._written_changes():
+            staged = self._rows_in(change)
+            kept = _join_on_partition(rows, staged, self.partition, "left_anti") if mode == _REPLACE else rows
+            rows = kept.unionByName(staged)
+        return rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that `rows` fall into."""
-        return self.read().where(in_partitions_of(rows, self.partition))
+        return in_partitions_of(self.read(), rows, self.partition)
 
     def partitions(self) -> list[str]:
         """The names of the partition folders, like `visitdt=2020-05-10`."""
@@ -81,14 +114,22 @@ class PartitionedTable:
         self._change(rows, label, _REPLACE)
 
     def finish_pending(self) -> None:
-        """Move every change that was written in full into the table."""
-        for name in self._pending.names():
-            change = self._pending / name
-            if change.is_complete():
-                label, mode, _ = name.split(".")
-                for day in change.names():
-                    self._move_in(change, day, mode)
-                change.move_to(self._applied.make() / label)
+        """Move every change that was written in full into the table, many files at a time."""
+        for change, label, mode in self._written_changes():
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                for days in batched(change.names(), PARTITIONS_AT_ONCE):
+                    moves = chain.from_iterable(pool.map(partial(self._make_way, change, mode), days))
+                    list(pool.map(lambda move: Folder.move_to(*move), moves))
+                    self._announce(days)
+            change.move_to(self._applied.make() / label)
+
+    def _rows_in(self, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(str(folder))
+
+    def _written_changes(self) -> list[tuple[Folder, str, str]]:
+        """The folder, label and mode of each change that is written in full but not yet moved in."""
+        changes = ((self._pending / name, *name.split(".")[:2]) for name in self._pending.names())
+        return [change for change in changes if change[0].is_complete()]
 
     def _change(self, rows: DataFrame, label: str, mode: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", label):
@@ -100,13 +141,17 @@ class PartitionedTable:
         marked_writer(by_partition(rows, self.partition)).partitionBy(self.partition).save(str(attempt))
         self.finish_pending()
 
-    def _move_in(self, change: Folder, day: str, mode: str) -> None:
+    def _make_way(self, change: Folder, mode: str, day: str) -> list[tuple[Folder, Folder]]:
+        """Set aside a day that is replaced, and return the moves that bring the staged day in."""
         staged, live = change / day, self._data / day
-        if not live.exists():
-            staged.move_to(live)
-        elif mode == _REPLACE:
+        if live.exists():
+            if mode == _APPEND:
+                return [(staged / file, live / file) for file in staged.names()]
             live.move_to((change / "_replaced").make() / day)
-            staged.move_to(live)
-        else:
-            for file in staged.names():
-                (staged / file).move_to(live / file)
+        return [(staged, live)]
+
+
+def _join_on_partition(table: DataFrame, rows: DataFrame, column: str, how: str) -> DataFrame:
+    """In a struct, the null partition is a key like any other."""
+    key = F.struct(column).alias("_partition")
+    return skew_join(table.select("*", key), rows.select(key).distinct(), ["_partition"], how).drop("_partition")

@@ -5,11 +5,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from dinemart.schemas import ARCHIVE_SCHEMA, PLACE_DIM, TABLE_SCHEMAS, USER_DIM, VISIT_FACT, Feed
+from dinemart.schemas import (
+    ARCHIVE_SCHEMA,
+    PARTITION_COLUMN,
+    PLACE_DIM,
+    TABLE_SCHEMAS,
+    USER_ARCHIVE,
+    USER_DIM,
+    VISIT_FACT,
+    Feed,
+)
 from dinemart.session import apply_defaults
 from dinemart.sources.files import Folder
-from dinemart.sources.versioned import VersionedTable
+from dinemart.sources.partitioned import PartitionedTable
+from dinemart.sources.versioned import VersionedTable, no_rows
 
 
 class Tables:
@@ -37,15 +48,20 @@ class Tables:
 
     def archive(self, feed: Feed) -> DataFrame:
         """The delivered lines of a feed: `line_id`, `delivered_at` and `json_line`."""
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(str(self._folder / f"{feed.name}.parquet"))
+        return self._parquet(ARCHIVE_SCHEMA, self._folder / f"{feed.name}.parquet")
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
+    def past_user_deliveries(self) -> DataFrame:
+        """Likewise the user lines that have been loaded already; none if the folder does not keep them."""
+        kept = self._folder / f"{USER_ARCHIVE}.parquet"
+        return self._parquet(ARCHIVE_SCHEMA, kept) if kept.exists() else no_rows(self.spark, ARCHIVE_SCHEMA)
 
-    def _path(self, table: str) -> str:
-        extract, in_warehouse = self._folder / f"{table}.parquet", self._folder / table
+    def _read(self, table: str) -> DataFrame:
+        schema, extract, in_warehouse = TABLE_SCHEMAS[table], self._folder / f"{table}.parquet", self._folder / table
         if extract.exists() or not in_warehouse.exists():
-            return str(extract)
+            return self._parquet(schema, extract)
         if table == VISIT_FACT:
-            return str(in_warehouse / "data")
-        return VersionedTable(self.spark, str(in_warehouse)).current() or str(extract)
+            return PartitionedTable(self.spark, str(in_warehouse), schema, PARTITION_COLUMN).snapshot()
+        return self._parquet(schema, VersionedTable(self.spark, str(in_warehouse)).current() or extract)
+
+    def _parquet(self, schema: StructType, path: Folder | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(str(path))

@@ -30,11 +30,12 @@ class VersionedTable:
         versions = (self._folder / name for name in reversed(self._folder.names()))
         return next((str(version) for version in versions if version.is_complete()), None)
 
-    def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
+    def read(self, version: str | None = None) -> DataFrame:
+        """The current rows, or those of the version with the given folder name."""
+        path = str(self._folder / version) if version else self.current()
+        if path is None:
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
-        return self.spark.read.parquet(current)
+        return self.spark.read.parquet(path)
 
     def write(self, rows: DataFrame) -> str:
         """Store `rows` as the next version and return its path."""

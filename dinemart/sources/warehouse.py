@@ -7,20 +7,19 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS, USER_DIM, VISIT_FACT
+from dinemart.schemas import PARTITION_COLUMN, PLACE_DIM, TABLE_SCHEMAS, USER_DIM, VISIT_FACT
 from dinemart.session import apply_defaults, scratch_path
 from dinemart.sources.files import Folder
-from dinemart.sources.partitioned import PartitionedTable, by_partition
+from dinemart.sources.partitioned import PARTITIONS_AT_ONCE, PartitionedTable, by_partition
 from dinemart.sources.versioned import VersionedTable, no_rows
 
-PARTITION_COLUMN = "visitdt"
-
 
 class Warehouse:
     """The tables `place_dim`, `user_dim` and `visit_fact` of one database.
@@ -59,6 +58,7 @@ class Warehouse:
 
     @property
     def visits(self) -> DataFrame:
+        self._fact().finish_pending()
         return self.table(VISIT_FACT)
 
     def table(self, table: str) -> DataFrame:
@@ -69,6 +69,15 @@ class Warehouse:
         """A dimension as its files hold it, with any private columns that a load keeps there."""
         return self._versions(table).read()
 
+    def visit_files(self) -> DataFrame:
+        """`visitdt`, `file_name`, `file_size` and `file_modification_time` of the fact's files. None is opened."""
+        fact = self._fact()
+        fact.finish_pending()
+        schema = f"path string, modificationTime timestamp, length bigint, content binary, {PARTITION_COLUMN} string"
+        files = self.spark.read.format("binaryFile").schema(schema).load(fact.path)
+        details = (f"_metadata.file_{detail}" for detail in ("name", "size", "modification_time"))
+        return files.select(PARTITION_COLUMN, *details)
+
     def replace_dimension(self, table: str, rows: DataFrame, private: Sequence[str] = ()) -> None:
         """Write `rows` as a new version and, only once that is complete, point the table at it.
 
@@ -85,12 +94,10 @@ class Warehouse:
             by_partition(rows, PARTITION_COLUMN).write.insertInto(self._name(VISIT_FACT))
         else:
             self._fact().append(rows, label)
-            self._register_partitions()
 
     def replace_visit_dates(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole content of the dates that they fall on; leave other dates alone."""
         self._fact().replace(self._conform(VISIT_FACT, rows), label)
-        self._register_partitions()
 
     def add_columns(self, table: str, fields: Sequence[StructField]) -> None:
         """Widen a table by those `fields` that it lacks. Rows already stored read null there."""
@@ -130,9 +137,10 @@ class Warehouse:
 
     def _open_fact(self) -> None:
         fact = self._fact()
-        fact.finish_pending()
         self._declare(VISIT_FACT, fact.path, f"PARTITIONED BY ({PARTITION_COLUMN})")
-        self._register_partitions()
+        fact.finish_pending()
+        for folders in batched(fact.partitions(), PARTITIONS_AT_ONCE):
+            self._register_partitions(folders)
 
     def _declare(self, table: str, path: str, partitioning: str = "") -> None:
         added = self._added_columns(table)
@@ -145,15 +153,11 @@ class Warehouse:
     def _point(self, table: str, path: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_quoted(path)}")
 
-    def _register_partitions(self) -> None:
-        """Tell the catalog of the dates that are new. Repairing the table would list every file of it."""
-        name = self._name(VISIT_FACT)
-        known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        dates = [unquote(folder.partition("=")[2]) for folder in self._fact().partitions() if folder not in known]
-        if dates:
-            specs = " ".join(f"PARTITION ({PARTITION_COLUMN} = {_quoted(date)})" for date in dates)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(name)
+    def _register_partitions(self, folders: Sequence[str]) -> None:
+        """Tell the catalog of some dates. Repairing the table would list every file of it."""
+        dates = (unquote(folder.partition("=")[2]) for folder in folders)
+        specs = " ".join(f"PARTITION ({PARTITION_COLUMN} = {_quoted(date)})" for date in dates)
+        self.spark.sql(f"ALTER TABLE {self._name(VISIT_FACT)} ADD IF NOT EXISTS {specs}")
 
     def _conform(self, table: str, rows: DataFrame, private: Sequence[str] = ()) -> DataFrame:
         """The table's columns in the table's order, matched by name. Only added ones may be absent."""
@@ -174,8 +178,8 @@ class Warehouse:
         return VersionedTable(self.spark, str(self.root / "added_columns" / table))
 
     def _fact(self) -> PartitionedTable:
-        location = str(self.root / VISIT_FACT)
-        return PartitionedTable(self.spark, location, TABLE_SCHEMAS[VISIT_FACT], PARTITION_COLUMN)
+        location, schema = str(self.root / VISIT_FACT), TABLE_SCHEMAS[VISIT_FACT]
+        return PartitionedTable(self.spark, location, schema, PARTITION_COLUMN, self._register_partitions)
 
 
 def _quoted(text: Folder | str) -> str:

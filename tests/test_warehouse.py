@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dinemart.loads import repair, resumable
+from dinemart.loads import repair, resumable, retention
 from dinemart.loads.duckdb_sql import LOADED_VISITS_PER_DATE
 from dinemart.loads.queries import load_and_compact
 from dinemart.loads.rehearsal import fill
-from dinemart.loads.summary import DailySales, PlaceRatings, refresh_from_new_files
+from dinemart.loads.summary import DailySales, Files, Loads, PlaceRatings
 from dinemart.quality.loads import reconcile, repeats_per_load
-from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS
+from dinemart.schemas import PLACE_DIM, TABLE_SCHEMAS, USER_DIM
+from dinemart.sources import partitioned
 from dinemart.sources.deliveries import read_lines
+from dinemart.sources.files import Folder
 from dinemart.sources.tables import Tables
 from dinemart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import NOON, deliver, may, place, places, user_document, visit, visits
+from tests.rows import NOON, deliver, may, place, places, user, user_document, users, visit, visits
 from tests.storage import failing_after_moves, files_below, reopen
 
 NEXT_NOON = "2020-05-11 12:00:00"
@@ -63,6 +67,7 @@ def test_an_interrupted_labelled_append_happens_exactly_once(warehouse, moves):
     warehouse.append_visits(visits(stored))
     with failing_after_moves(moves):
         warehouse.append_visits(visits(*added), "night-1")
+    assert_rows(Tables(warehouse.spark, str(warehouse.root)).visits, visits(stored, *added))
     warehouse = reopen(warehouse)
     warehouse.append_visits(visits(*added), "night-1")
     assert_rows(warehouse.visits, visits(stored, *added))
@@ -147,11 +152,15 @@ def test_a_repair_rewrites_only_dates_with_copies_and_only_once(warehouse):
     assert files_below(warehouse.root) == repaired
 
 
-@pytest.mark.parametrize("moves", [1, 2, 4])
-def test_an_interrupted_repair_loses_no_visit(warehouse, moves):
+@pytest.mark.parametrize("moves", range(5))
+def test_an_interrupted_repair_loses_no_visit(spark, warehouse, moves):
     warehouse.append_visits(visits(*KEPT, *COPIES))
     with failing_after_moves(moves):
         repair.remove_copies(warehouse)
+    interrupted = files_below(warehouse.root)
+    assert_rows(Tables(spark, str(warehouse.root)).visits, visits(*KEPT))
+    assert files_below(warehouse.root) == interrupted
+
     warehouse.append_visits(visits(visit("U9", "P9")))
     assert_rows(reopen(warehouse).visits, visits(*KEPT, visit("U9", "P9")))
 
@@ -186,7 +195,7 @@ def test_stored_ratings_take_each_load_once_and_stay_exact(spark, tmp_path):
 def test_a_refresh_opens_no_old_file_and_counts_no_rewritten_row_again(spark, warehouse, tmp_path):
     def load_and_refresh(day: int, at: str) -> None:
         warehouse.append_visits(visits(visit("U1", "P1", at, rating="4", dw_created_ts=may(day))))
-        refresh_from_new_files(summary, warehouse.visits)
+        summary.refresh_from(Files(warehouse))
 
     summary = PlaceRatings(spark, str(tmp_path))
     load_and_refresh(12, NOON)
@@ -199,10 +208,88 @@ def test_a_refresh_opens_no_old_file_and_counts_no_rewritten_row_again(spark, wa
     written = old_file.stat()
     old_file.write_bytes(bytes(written.st_size))
     os.utime(old_file, ns=(written.st_atime_ns, written.st_mtime_ns))
-    load_and_refresh(15, NEXT_NOON)
+    load_and_refresh(15, NOON)
     assert_rows(summary.read(), [("P1", 4.0, 4, may(15))])
 
 
+@pytest.mark.parametrize("parts_of", [Files, lambda warehouse: Loads(warehouse.visits)], ids=["files", "loads"])
+def test_a_refresh_equals_a_rebuild_whatever_happened_to_the_fact(spark, warehouse, tmp_path, parts_of):
+    sales, ratings = DailySales(spark, str(tmp_path / "sales")), PlaceRatings(spark, str(tmp_path / "ratings"))
+
+    def assert_refreshed_to(count: int, total: float, mean: float) -> None:
+        for summary in (sales, ratings):
+            summary.refresh_from(parts_of(warehouse))
+        other_day = (date(2020, 5, 11), "P2", 1, None, may(21))
+        assert_rows(sales.read(), [(date(2020, 5, 10), "P1", count, total, may(21)), other_day])
+        assert_rows(ratings.read(), [("P1", mean, count, may(21)), ("P2", None, 0, may(21))])
+
+    others = [visit("U1", "P2", at, dw_created_ts=may(21)) for at in (NEXT_NOON, None)]
+    warehouse.append_visits(visits(visit("U1", "P1", amount=10, rating="5", dw_created_ts=may(21)), *others))
+    assert_refreshed_to(1, 10.0, 5.0)
+    untouched = files_below(tmp_path, "sales/data/visit_day=2020-05-11/*")
+
+    older_load = visits(visit("U2", "P1", amount=7, rating="1", dw_created_ts=may(20)))
+    warehouse.append_visits(older_load)
+    assert_refreshed_to(2, 17.0, 3.0)
+    warehouse.append_visits(older_load)
+    assert_refreshed_to(3, 24.0, 2.33)
+    repair.compact(warehouse)
+    assert_refreshed_to(3, 24.0, 2.33)
+    repair.remove_copies(warehouse)
+    assert_refreshed_to(2, 17.0, 3.0)
+    assert untouched and files_below(tmp_path, "sales/data/visit_day=2020-05-11/*") == untouched
+
+
+@pytest.mark.parametrize("kind", [DailySales, PlaceRatings])
+def test_visits_that_have_left_the_fact_leave_a_summary(spark, tmp_path, kind):
+    summary, kept = kind(spark, str(tmp_path)), visit("U1", "P2", NEXT_NOON)
+    for rows in ([visit("U1", "P1"), kept], [kept], [], [kept]):
+        summary.refresh(visits(*rows))
+        assert_rows(summary.read().select("placeid"), [(row["placeid"],) for row in rows])
+
+
+def test_many_partitions_are_joined_and_registered_in_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitioned, "PARTITIONS_AT_ONCE", 4)
+    register, batches = warehouse._register_partitions, []
+    monkeypatch.setattr(warehouse, "_register_partitions", lambda days: batches.append(len(days)) or register(days))
+    rows = [visit("U1", "P1", text) for text in (None, *map(str, range(1589112000, 1589112009)))]
+    warehouse.append_visits(visits(*rows), "epoch-times")
+    warehouse.append_visits(visits(rows[-1]), "one-more")
+    assert batches == [4, 4, 2, 1]
+    assert_rows(partitioned.in_partitions_of(warehouse.visits, visits(*rows[:6]), "visitdt"), visits(*rows[:6]))
+
+
+def test_the_files_of_a_change_are_moved_side_by_side(warehouse, monkeypatch):
+    rows = visits(visit("U1", "P1"), visit("U1", "P1", NEXT_NOON))
+    warehouse.append_visits(rows)
+    move, both_started = Folder.move_to, Barrier(2, timeout=30)
+
+    def move_together(folder: Folder, target: Folder) -> None:
+        if str(folder).endswith(".parquet"):
+            both_started.wait()
+        move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_together)
+    warehouse.append_visits(rows, "again")
+    assert warehouse.visits.count() == 4
+
+
+def test_a_purge_leaves_no_lapsed_id_in_any_file_and_a_rerun_finishes_it(spark, warehouse):
+    warehouse.replace_dimension(USER_DIM, users(*(user(name, dw_created_ts=may(1)) for name in ("lapsed", "dining"))))
+    loads = [("lapsed", 1), ("lapsed-guest", 9), ("dining", 1), ("dining", 10), (None, 1)]
+    warehouse.append_visits(visits(*(visit(name, "P1", amount=5, dw_created_ts=may(day)) for name, day in loads)))
+    target = Warehouse.sandbox(spark)
+    with failing_after_moves(0):
+        retention.purge_into(target, warehouse, may(10))
+    for _ in range(2):
+        retention.purge_into(target, warehouse, may(10))
+        assert_rows(target.users.select("userid"), [("dining",)])
+        assert_rows(target.visits.groupBy("userid").sum("salesamount"), [("dining", 10.0), (None, 15.0)])
+    assert not any("lapsed" in str(pq.ParquetFile(file).read()) for file in files_below(target.root, "**/part-*"))
+    with pytest.raises(ValueError, match="did not write"):
+        retention.purge_into(warehouse, warehouse, may(10))
+
+
 def test_compaction_keeps_every_row_and_leaves_tidy_dates_alone(warehouse):
     nightly, once = [visit("U1", "P1"), visit("U2", "P1", None)], visit("U3", "P1", NEXT_NOON)
     for rows in (nightly, nightly, [once]):
