@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, StructField, StructType
 
-from dinemart.functions.columns import distinct_entries
 from dinemart.functions.money import CENTS_TYPE, cents, sum_cents, total_sales
-from dinemart.functions.times import clock_seconds, from_clock_seconds, real_time
-from dinemart.operators.joins import stream_lookup
+from dinemart.functions.times import real_time
 from dinemart.operators.ranking import require_positive, top_k
-from dinemart.operators.upsert import upsert
-from dinemart.plans.common import per_cuisine, served_cuisines, timed_visits
+from dinemart.plans.common import per_cuisine, served_cuisines
 from dinemart.plans.sales import daily_sales, leaders
-from dinemart.recommend.ratings import best_rated_first, place_ratings
+from dinemart.recommend.ratings import best_rated_first, mean_ratings, place_ratings, rating_sums
 from dinemart.schemas import TABLE_SCHEMAS, VISIT_FACT
-from dinemart.session import materialize
-from dinemart.sources.partitioned import PartitionedTable, in_partitions_of
+from dinemart.session import materialize, side_by_side
+from dinemart.sources.partitioned import PartitionedTable
 from dinemart.sources.versioned import VersionedTable, no_rows
 from dinemart.streaming.batches import for_each_batch
 
@@ -44,10 +42,9 @@ class SalesLeaderboard:
     def add(self, batch: DataFrame, label: str) -> None:
         """Add a batch to the totals, then rank its days anew."""
         arrived = materialize(daily_sales(batch))
-        touched = in_partitions_of(arrived, "visit_day")
-        totals = self._totals.read().where(touched).unionByName(arrived)
+        totals = self._totals.read_partitions_of(arrived).unionByName(arrived)
         self._totals.replace(totals.groupBy("visit_day", "placeid").agg(sum_cents()), label)
-        sales = per_cuisine(self._totals.read().where(touched), self._places)
+        sales = per_cuisine(self._totals.read_partitions_of(arrived), self._places)
         self._board.replace(leaders(sales, ["visit_day", "cuisine"], self._n), label)
 
     def read(self) -> DataFrame:
@@ -57,63 +54,51 @@ class SalesLeaderboard:
 class HourlySales:
     """Visits and sales per cuisine and clock hour, from rows that were loaded within `late_hours`.
 
-    All other rows go to a side table. Lateness is judged by a row's own load stamp, so it does not
-    depend on how the stream is cut into batches. The stream has to come in the order of those stamps.
-    The watermark then drops no row that counts; it only lets the state store forget closed hours.
+    All other rows go to a side table. Lateness is judged by a row's own load stamp, and a batch is
+    added to the stored totals of its days, so neither the cut nor the order of the batches matters.
     """
 
     _TOTALS = f"cuisine string, hour_start timestamp_ntz, visits bigint, cents {CENTS_TYPE}, visit_day date"
+    _SET_ASIDE = StructType([*TABLE_SCHEMAS[VISIT_FACT], StructField("load_day", DateType())])
 
     def __init__(self, places: DataFrame, location: str, late_hours: int = 72):
-        self._places, self._location, self._late_hours = places, location, late_hours
+        self._places, self._late_hours = places, late_hours
         self._totals = PartitionedTable(places.sparkSession, f"{location}/totals", self._TOTALS, "visit_day")
+        self._set_aside = PartitionedTable(places.sparkSession, f"{location}/set_aside", self._SET_ASIDE, "load_day")
+        self._checkpoint = f"{location}/checkpoint"
 
     def writers(self, visits: DataFrame) -> list[DataStreamWriter]:
-        """Two writers over the same stream: that of the totals and that of the side table."""
-        totals = for_each_batch(self._changed_hours(visits), f"{self._location}/checkpoint/totals", self._store)
-        set_aside = visits.where(~self._is_on_time(real_time())).writeStream.format("parquet")
-        return [
-            totals.outputMode("update"),
-            set_aside.options(path=self._side_table, checkpointLocation=f"{self._location}/checkpoint/set_aside"),
-        ]
+        return [for_each_batch(visits, self._checkpoint, self.add)]
+
+    def add(self, batch: DataFrame, label: str) -> None:
+        """Count the rows of a batch that are on time, and set the others aside."""
+        rows = materialize(batch.withColumns({"visit_time": real_time(), "load_day": F.to_date("dw_created_ts")}))
+        deadline = F.col("visit_time") + F.make_dt_interval(hours=F.lit(self._late_hours))
+        is_on_time = F.coalesce(F.col("dw_created_ts").between(F.col("visit_time"), deadline), F.lit(False))
+        side_by_side(
+            self._places.sparkSession,
+            lambda: self._count(rows.where(is_on_time), label),
+            lambda: self._set_aside.append(rows.where(~is_on_time).select(*self._SET_ASIDE.names), label),
+        )
 
     def read(self) -> DataFrame:
         return self._totals.read().select("cuisine", "hour_start", "visits", total_sales())
 
     def read_set_aside(self) -> DataFrame:
         """The rows that had no real time, came too late, or were loaded before they happened."""
-        return self._places.sparkSession.read.schema(TABLE_SCHEMAS[VISIT_FACT]).parquet(self._side_table)
-
-    @property
-    def _side_table(self) -> str:
-        return f"{self._location}/set_aside"
-
-    def _is_on_time(self, visit_time: Column) -> Column:
-        deadline = visit_time + F.make_dt_interval(hours=F.lit(self._late_hours))
-        return F.coalesce(F.col("dw_created_ts").between(visit_time, deadline), F.lit(False))
-
-    def _changed_hours(self, visits: DataFrame) -> DataFrame:
-        counted = (
-            timed_visits(visits)
-            .where(self._is_on_time(F.col("visit_time")))
-            # A watermark needs an instant. Reading the wall clock as UTC keeps time zones out of it.
-            .select("placeid", "salesamount", F.timestamp_seconds(clock_seconds("visit_time")).alias("instant"))
-            .withWatermark("instant", f"{self._late_hours} hours")
-        )
-        cuisines = self._places.select("placeid", distinct_entries("servedcuisines").alias("cuisines"))
-        hour_start = from_clock_seconds(F.unix_seconds("window.start"))
-        return (
-            stream_lookup(counted, cuisines, "placeid")
-            .withColumn("cuisine", F.explode("cuisines"))
-            .groupBy("cuisine", F.window("instant", "1 hour"))
-            .agg(F.count("*").alias("visits"), sum_cents(cents()))
-            .select("cuisine", hour_start.alias("hour_start"), "visits", "cents")
-        )
+        return self._set_aside.read().drop("load_day")
+
+    def _count(self, rows: DataFrame, label: str) -> None:
+        day = F.to_date("visit_time")
+        hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("visit_time"))
+        hours = rows.groupBy("placeid", hour_start.alias("hour_start"), day.alias("visit_day"))
+        per_place = hours.agg(F.count("*").alias("visits"), sum_cents(cents()))
+        arrived = materialize(self._summed(per_cuisine(per_place, self._places)))
+        self._totals.replace(self._summed(self._totals.read_partitions_of(arrived).unionByName(arrived)), label)
 
-    def _store(self, changed: DataFrame, label: str) -> None:
-        changed = materialize(changed.withColumn("visit_day", F.to_date("hour_start")))
-        merged = upsert(self._totals.read_partitions_of(changed), changed, ["cuisine", "hour_start"])
-        self._totals.replace(merged, label)
+    @staticmethod
+    def _summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cuisine", "hour_start", "visit_day").agg(F.sum("visits").alias("visits"), sum_cents())
 
 
 class TopRatedLists:
@@ -129,10 +114,10 @@ class TopRatedLists:
         self._checkpoint = f"{location}/checkpoint"
 
     def writers(self, visits: DataFrame) -> list[DataStreamWriter]:
-        def store(ratings: DataFrame, label: str) -> None:
-            self._lists.write(self._rank(materialize(ratings)))
+        def store(sums: DataFrame, label: str) -> None:
+            self._lists.write(self._rank(mean_ratings(materialize(sums))))
 
-        return [for_each_batch(place_ratings(visits), self._checkpoint, store).outputMode("complete")]
+        return [for_each_batch(rating_sums(visits), self._checkpoint, store).outputMode("complete")]
 
     def read(self) -> DataFrame:
         if self._lists.current() is None:

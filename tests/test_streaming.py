@@ -96,7 +96,7 @@ def test_a_place_returns_to_the_top_rated_list(spark, tmp_path):
     assert leaders == ["P1", "P2", "P1"]
 
 
-def test_the_watermark_keeps_a_row_that_is_just_on_time_and_the_rest_is_set_aside(spark, tmp_path):
+def test_a_row_that_is_just_on_time_counts_and_the_rest_is_set_aside(spark, tmp_path):
     def loaded(at: datetime, hours: float) -> dict:
         return visit("U1", "P1", str(at), 1, dw_created_ts=at + timedelta(hours=hours))
 
@@ -110,11 +110,21 @@ def test_the_watermark_keeps_a_row_that_is_just_on_time_and_the_rest_is_set_asid
     assert_rows(job.read_set_aside(), visits(*aside))
 
 
+def test_hourly_sales_count_loads_that_come_out_of_order_and_none_twice(spark, tmp_path):
+    job, days = HourlySales(places(place("P1", "Grill")), str(tmp_path)), (24, 25, 18)
+    for day in (*days, 18):
+        times = [f"2020-05-{day} 12:30:00", "unknown"]
+        job.add(visits(*(visit("U1", "P1", at, 2, dw_created_ts=may(day + 1)) for at in times)), f"load-{day}")
+    assert_rows(job.read(), [("Grill", datetime(2020, 5, day, 12), 1, 2.0) for day in days])
+    assert_rows(job.read_set_aside().select("dw_created_ts"), [(may(day + 1),) for day in days])
+
+
 def test_batches_in_any_cut_and_order_give_the_same_tables(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     jobs = {
         VisitGaps(spark, str(tmp_path / "gaps")): duckdb_sql.MEAN_AND_LONGEST_GAPS,
         SalesLeaderboard(tables.places, str(tmp_path / "board"), n=3): duckdb_sql.DAILY_TOP_PLACES,
+        HourlySales(tables.places, str(tmp_path / "hours")): duckdb_sql.HOURLY_CUISINE_SALES,
     }
     for job, sql in jobs.items():
         for number, part in enumerate(tables.visits.randomSplit([1.0, 5.0, 2.0], seed=1)):
