@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.columns import or_zero
 from dinemart.functions.times import Day, as_date
 from dinemart.plans.common import dated_visits, per_cuisine
 from dinemart.session import materialize
 
-HISTORY_DAYS = 28
+# The days behind the plain mean that the forecast is compared with.
+FLAT_DAYS = 28
+
+# A day weighs half as much as one that is this much younger, but never nothing.
+HALF_LIFE_DAYS = 21
 
 # At this many visits a day, a cuisine's own weekly pattern weighs as much as the common one.
 _EVEN_WEIGHT_VISITS = 2_000
 
 
 def weekly_forecast(places: DataFrame, visits: DataFrame, first_day: Day) -> DataFrame:
-    """The `predicted_visits` of every cuisine on the seven days from `first_day`, from earlier days.
+    """The `predicted_visits` of every cuisine on the seven days from `first_day`, from all earlier days.
 
     A small cuisine is given its usual share of the usual total of that weekday, and a large one its
-    own usual count. "Usual" is the median, so a festival or a load that ran twice does not carry over.
-    `flat_visits`, the plain daily mean, is there to compare with.
+    own usual count. "Usual" is a median in which older days weigh less, so a festival or a load that
+    ran twice does not carry over. A day without any visit is taken for a day without data.
+    `flat_visits`, the plain daily mean of the last `FLAT_DAYS`, is there to compare with.
     """
     first_day = as_date(first_day)
     earlier = visits.where(F.col("visitdt") < first_day.isoformat())
@@ -29,30 +33,41 @@ def weekly_forecast(places: DataFrame, visits: DataFrame, first_day: Day) -> Dat
     age = F.datediff(F.lit(first_day), "visit_day").alias("age")
     counts = materialize(per_cuisine(per_place, places).groupBy("cuisine", age).agg(F.sum("count").alias("visits")))
 
-    # `total` is null on a day without any visit, which the medians take for a day without data.
-    history = (
-        counts.select("cuisine")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(HISTORY_DAYS))))
-        .join(counts, ["cuisine", "age"], "left")
-        .join(counts.groupBy("age").agg(F.sum("visits").alias("total")), "age", "left")
-        .withColumn("visits", or_zero("visits"))
+    days = counts.groupBy("age").agg(F.sum("visits").alias("total"))
+    day_weight = F.floor(1_000_000 * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)) + 1
+    days = days.withColumns({"days_ahead": F.pmod(-F.col("age"), F.lit(7)), "weight": day_weight})
+    weekdays = days.groupBy("days_ahead").agg(_usual("total").alias("total"), F.sum("weight").alias("weight"))
+    flat = F.sum(F.when(F.col("age") <= FLAT_DAYS, F.col("visits")).otherwise(0)) / FLAT_DAYS
+    slots = (
+        counts.groupBy("cuisine")
+        .agg(flat.alias("flat_visits"))
+        .withColumn("days_ahead", F.explode(F.lit(list(range(7)))))
+        .join(weekdays, "days_ahead", "left")
     )
-    of_cuisine = Window.partitionBy("cuisine")
-    weekdays = (
-        history.withColumn("flat_visits", F.avg("visits").over(of_cuisine))
-        .withColumn("share", F.median(F.col("visits") / F.col("total")).over(of_cuisine))
-        .groupBy("cuisine", "flat_visits", "share", F.pmod(-F.col("age"), F.lit(7)).alias("days_ahead"))
-        .agg(
-            F.median(F.when(F.col("total").isNotNull(), F.col("visits"))).alias("own"),
-            F.median("total").alias("total"),
-        )
+    usual = (
+        _weighted_days(counts.join(days, "age"), slots.dropna(subset="weight"))
+        .withColumn("share", _usual("share").over(Window.partitionBy("cuisine")))
+        .groupBy("cuisine", "days_ahead", "share")
+        .agg(_usual("visits").alias("own"))
     )
-    weight = F.col("own") / (F.col("own") + _EVEN_WEIGHT_VISITS)
-    blend = weight * F.col("own") + (1 - weight) * F.col("share") * F.col("total")
-    return weekdays.select(
+    trust = F.col("own") / (F.col("own") + _EVEN_WEIGHT_VISITS)
+    blend = trust * F.col("own") + (1 - trust) * F.col("share") * F.col("total")
+    return slots.join(usual, ["cuisine", "days_ahead"], "left").select(
         "cuisine",
         F.date_add(F.lit(first_day), "days_ahead").alias("visit_day"),
         F.coalesce(blend, F.lit(0.0)).alias("predicted_visits"),
         "flat_visits",
     )
+
+
+def _usual(value: str) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
+def _weighted_days(visited: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per cuisine its `visits`, `share` and `weight` on each day, with one row for a weekday's days without visits."""
+    slot = ["cuisine", "days_ahead"]
+    taken = visited.select(*slot, (-F.col("weight")).alias("weight"))
+    idle = slots.select(*slot, "weight").union(taken).groupBy(*slot).agg(F.lit(0), F.lit(0.0), F.sum("weight"))
+    share = (F.col("visits") / F.col("total")).alias("share")
+    return visited.select(*slot, "visits", share, "weight").union(idle)

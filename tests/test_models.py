@@ -12,12 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from dinemart.defaults import TRAINING_CUTOFF
-from dinemart.models import duckdb_sql, queries, segments
+from dinemart.models import demand, duckdb_sql, queries, segments
 from dinemart.plans import duckdb_sql as plans_sql
 from dinemart.plans.queries import approx_distinct_diners, approx_spend_quantiles
 from tests.awkward_data import write_tables
 from tests.compare import TABLES, assert_matches_sql, assert_rows, open_in_duckdb
-from tests.rows import user, users, visit, visits
+from tests.rows import place, places, user, users, visit, visits
 
 PAIR = ["userid", "placeid"]
 
@@ -120,6 +120,17 @@ def test_the_forecast_beats_the_flat_mean(spark, data_dir, has_signal):
         assert (forecast.predicted_visits - truth).abs().sum() <= 0.75 * (forecast.flat_visits - truth).abs().sum()
 
 
+def test_the_forecast_learns_from_all_earlier_days_and_most_from_recent_ones(spark):
+    def forecast(counts: dict[str, int]) -> list[float]:
+        fact = visits(*(visit("U1", "P1", f"{day} 12:00:00") for day, count in counts.items() for _ in range(count)))
+        week = demand.weekly_forecast(places(place("P1", "Grill")), fact, "2020-05-11").orderBy("visit_day")
+        return [row.predicted_visits for row in week.collect()]
+
+    old_mondays = {"2019-01-07": 5, "2020-02-03": 5, "2020-03-02": 5}
+    assert forecast(old_mondays) == pytest.approx([5, 0, 0, 0, 0, 0, 0])
+    assert forecast({**old_mondays, "2020-05-04": 9}) == pytest.approx([9, 0, 0, 0, 0, 0, 0])
+
+
 @pytest.mark.parametrize(
     "query",
     [
