@@ -134,7 +134,8 @@ GROUP BY dw_created_ts, repeated_load, repeats
 """
 
 RECONCILE_DELIVERIES = f"""
-WITH sent AS (SELECT * EXCLUDE (line_id, position) FROM {DELIVERED_VISITS}),
+WITH user_feed AS (FROM user_archive UNION ALL FROM main.user_feed),
+sent AS (SELECT * EXCLUDE (line_id, position) FROM {DELIVERED_VISITS}),
 missing AS (FROM sent EXCEPT ALL FROM visit_fact),
 surplus AS (FROM visit_fact EXCEPT ALL FROM sent)
 SELECT

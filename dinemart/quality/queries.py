@@ -39,9 +39,9 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user delivery, the visits that the fact still lacks and those that it holds too often."""
+    """Per user delivery, past or new, the visits that the fact still lacks and those that it holds too often."""
     tables = Tables(spark, data_dir)
-    return reconcile(tables.archive(USER_FEED), tables.visits)
+    return reconcile(tables.past_user_deliveries().union(tables.archive(USER_FEED)), tables.visits)
 
 
 def orphan_visit_keys(spark: SparkSession, data_dir: str) -> DataFrame:

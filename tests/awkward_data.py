@@ -46,7 +46,7 @@ BROKEN_LINES = [
 
 
 def write(folder: Path, seed: int) -> str:
-    """Write the five tables to `folder` and return its path."""
+    """Write the tables to `folder` and return its path."""
     draw = random.Random(seed)
     visits = [_visit(draw, VISIT_DAYS) for _ in range(700)]
     visits += [{**row, "dw_created_ts": _stamp(draw), "salesamount": draw.choice(AMOUNTS)} for row in visits[:60]]

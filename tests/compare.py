@@ -9,13 +9,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("place_dim", "user_dim", "visit_fact", "place_feed", "user_feed")
+TABLES = ("place_dim", "user_dim", "visit_fact", "place_feed", "user_feed", "user_archive")
 
 
-def open_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
+def open_in_duckdb(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with one view per table of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
@@ -30,9 +30,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(found) == len(wanted), f"first unmatched: {(found[len(wanted):] or wanted[len(found):])[0]}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> None:
     """The result has the columns and rows that DuckDB gives for `sql`."""
-    with open_in_duckdb(data_dir) as connection:
+    with open_in_duckdb(data_dir, tables) as connection:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert_rows(actual, expected.fetchall())
