@@ -1,3 +1,10 @@
 """A restaurant-visit warehouse on Spark: JSON loads, a star schema, reports and recommendations."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code that tasks run travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dinemart.operators.similarity import most_similar, similar_pairs
+from dinemart.operators.nearest_sets import most_similar
+from dinemart.operators.similarity import similar_pairs
 from dinemart.plans.common import at_known_places, of_known_users, who_went_where
 from dinemart.session import materialize
 

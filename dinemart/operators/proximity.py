@@ -1,117 +1,97 @@
-"""What lies within a radius of each point on the globe, without pairing up the points of a city."""
+"""Which points on the globe lie within a radius of which, told patch by patch rather than point by point.
+
+The patches are cells of a grid over three-dimensional space, so the poles and the 180th meridian need
+no care, and distances are straight lines through the globe.
+"""
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import skew_join
-from dinemart.session import materialize, materialize_as_table
+from dinemart.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
-# A cell with more points than this is cut into smaller cells before its points are looked at.
-LEAF_POINTS = 256
-
-_AXES = ("x", "y", "z")
-_CUTS_PER_AXIS = 4
-_DEEPEST_LEVEL = 12
+# A cell with more points than this is crowded.
+LEAF_POINTS = 8192
 
+AXES = ("x", "y", "z")
 
-class Surroundings(NamedTuple):
-    """The points within reach of a point are the members of its areas, each exactly once."""
 
-    areas: DataFrame
-    """Rows of `point` and an `area` that lies wholly within its reach."""
+class Patches(NamedTuple):
+    """The points within reach of a point all lie in the sources of its patch."""
 
     members: DataFrame
-    """Rows of `point` and an `area` that it lies in."""
+    """The given rows with their position `at` and their `patch`, a struct that says whether it is `crowded`."""
+
+    links: DataFrame
+    """Rows of `patch`, its `box`, and a `source` patch; `whole` if all their points are within reach of each other."""
+
+
+def chord_km(radius_km: float) -> float:
+    """The straight line between two points that lie `radius_km` apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def surroundings(points: DataFrame, radius_km: float, leaf_points: int = LEAF_POINTS) -> Surroundings:
-    """Cover the disc around each `point`, given by `latitude` and `longitude`, with areas.
+def patches(points: DataFrame, radius_km: float, leaf_points: int = LEAF_POINTS) -> Patches:
+    """Group rows with a `latitude` and a `longitude` into patches, each of which has a bounded number of sources.
 
-    An area is a cell of a grid, or a single point. The grid is laid over three-dimensional space, so
-    the poles and the 180th meridian need no care. A cell whose points are all within reach is taken
-    whole, however many they are. Only cells on the rim of the disc are opened: a crowded one into
-    smaller cells, any other into its points. A point is within its own reach.
+    A crowded cell is cut into patches so small that each lies wholly within the reach of its own points.
     """
-    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    side = 2 * chord
-    placed = materialize(points.select("point", _position().alias("at")))
-    single = _area(-1, F.col("point"))
-    areas, members = [], [placed.select("point", single)]
-
-    # `probes` are points with a cell to look into, and `placed` are the points of all such cells.
-    probes = _with_touched_cells(placed, chord, side)
-    placed = placed.withColumn("parent", _cell(side))
-    for level in range(_DEEPEST_LEVEL + 1):
-        placed = placed.withColumn("cell", _cell(side / _CUTS_PER_AXIS**level))
-        is_crowded = (F.count("*") > leaf_points) & F.lit(level < _DEEPEST_LEVEL)
-        cells = materialize(
-            placed.groupBy("parent", "cell").agg(_area(level, F.min("point")), is_crowded.alias("crowded"), *_bounds())
-        )
-        placed = skew_join(placed, cells.select("parent", "cell", "area", "crowded"), ["cell", "parent"])
-        members.append(placed.select("point", "area"))
-
-        seen = skew_join(probes, cells, ["parent"])
-        areas.append(seen.where(_farthest() <= chord).select("point", "area"))
-        on_rim = seen.where((_nearest() <= chord) & (_farthest() > chord))
-        inside = placed.where(~F.col("crowded")).select("cell", F.col("at").alias("to"), single)
-        opened = skew_join(on_rim.where(~F.col("crowded")).select("point", "at", "cell"), inside, ["cell"])
-        apart = _length([F.col("at")[axis] - F.col("to")[axis] for axis in _AXES])
-        areas.append(opened.where(apart <= chord).select("point", "area"))
-
-        if cells.where("crowded").isEmpty():
-            break
-        descend = ("point", "at", F.col("cell").alias("parent"))
-        probes = materialize(on_rim.where("crowded").select(*descend))
-        if probes.isEmpty():
-            break
-        placed = materialize_as_table(placed.where("crowded").select(*descend))
-    return Surroundings(reduce(DataFrame.union, areas), reduce(DataFrame.union, members))
+    reach = chord_km(radius_km)
+    placed = points.withColumn("at", _position()).withColumn("cell", _cell(2 * reach, crowded=False))
+    patch = F.when(F.col("count") > leaf_points, _cell(reach / 2, crowded=True)).otherwise(F.col("cell"))
+    members = materialize(skew_join(placed, placed.groupBy("cell").count(), ["cell"]).withColumn("patch", patch))
+
+    corners = (F.struct(*(of(f"at.{axis}").alias(axis) for axis in AXES)) for of in (F.min, F.max))
+    boxes = members.groupBy("cell", "patch").agg(_box(*corners).alias("box"))
+    met = _with_touched_cells(boxes, reach).join(boxes.toDF("cell", "source", "source_box"), "cell")
+    box, other = F.col("box"), F.col("source_box")
+    whole = (_farthest(box, other) <= reach).alias("whole")
+    links = met.where(_nearest(box, other) <= reach).select("patch", "box", "source", whole)
+    return Patches(members.select(*points.columns, "at", "patch"), materialize(links))
+
+
+def distance_to_box(at: Column, box: Column) -> Column:
+    """How near the position `at` comes to a point of `box`, at best."""
+    return _nearest(_box(at, at), box)
 
 
 def _position() -> Column:
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     unit = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return F.struct(*((value * EARTH_RADIUS_KM).alias(axis) for axis, value in zip(_AXES, unit)))
-
-
-def _cell(side: float) -> Column:
-    return F.struct(*(F.floor(F.col("at")[axis] / side).alias(axis) for axis in _AXES))
+    return F.struct(*((value * EARTH_RADIUS_KM).alias(axis) for axis, value in zip(AXES, unit)))
 
 
-def _area(level: int, least_point: Column) -> Column:
-    return F.struct(least_point.alias("point"), F.lit(level).alias("level")).alias("area")
+def _cell(side: float, crowded: bool) -> Column:
+    return F.struct(*(F.floor(F.col("at")[axis] / side).alias(axis) for axis in AXES), F.lit(crowded).alias("crowded"))
 
 
-def _with_touched_cells(placed: DataFrame, reach: float, side: float) -> DataFrame:
-    """Each point with every top cell, as `parent`, that its ball touches: eight as a rule."""
-    for axis in _AXES:
-        first, last = (F.floor((F.col("at")[axis] + offset) / side) for offset in (-reach, reach))
-        placed = placed.withColumn(axis, F.explode(F.sequence(first, last)))
-    return placed.select("point", "at", F.struct(*_AXES).alias("parent"))
+def _box(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
-def _bounds() -> list[Column]:
-    """Aggregates: the corners `low` and `high` of the smallest box around the points."""
-    corners = {"low": F.min, "high": F.max}
-    return [F.struct(*(of(f"at.{axis}").alias(axis) for axis in _AXES)).alias(name) for name, of in corners.items()]
+def _with_touched_cells(boxes: DataFrame, reach: float) -> DataFrame:
+    """Each patch with every `cell` that comes within `reach` of its box: from 8 to 27 as a rule."""
+    for axis in AXES:
+        ends = F.col(f"box.low.{axis}") - reach, F.col(f"box.high.{axis}") + reach
+        boxes = boxes.withColumn(axis, F.explode(F.sequence(*(F.floor(end / (2 * reach)) for end in ends))))
+    return boxes.select("patch", "box", F.struct(*AXES, F.lit(False).alias("crowded")).alias("cell"))
 
 
-def _nearest() -> Column:
-    at, low, high = F.col("at"), F.col("low"), F.col("high")
-    return _length([F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0.0)) for axis in _AXES])
+def _nearest(one: Column, other: Column) -> Column:
+    gaps = ((one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]) for axis in AXES)
+    return _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
 
 
-def _farthest() -> Column:
-    at, low, high = F.col("at"), F.col("low"), F.col("high")
-    return _length([F.greatest(at[axis] - low[axis], high[axis] - at[axis]) for axis in _AXES])
+def _farthest(one: Column, other: Column) -> Column:
+    spans = ((one["high"][axis] - other["low"][axis], other["high"][axis] - one["low"][axis]) for axis in AXES)
+    return _length([F.greatest(*span) for span in spans])
 
 
 def _length(offsets: list[Column]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName
@@ -18,6 +18,11 @@ def require_positive(n: int) -> int:
     return n
 
 
+def cut_threshold(spark: SparkSession) -> int:
+    """The longest top list that Spark cuts in every task before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k(
     rows: DataFrame,
     group: Sequence[str],
@@ -30,8 +35,7 @@ def top_k(
     Up to a threshold, Spark cuts every task's share of a group to `k` rows before the shuffle, so
     a plain window is safe for groups of any size. Longer lists are numbered slice by slice.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if require_positive(k) <= threshold:
+    if require_positive(k) <= cut_threshold(rows.sparkSession):
         window = Window.partitionBy(*group).orderBy(*order)
         numbered = rows.withColumn(name, F.row_number().over(window))
     else:

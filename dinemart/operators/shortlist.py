@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName
 from dinemart.operators.joins import broadcast_if_small, is_small, skew_join
-from dinemart.operators.ranking import require_positive, top_k
+from dinemart.operators.ranking import cut_threshold, require_positive, top_k
 from dinemart.session import materialize
 
 PAGE_POSITIONS = 10_000
@@ -41,14 +41,10 @@ def unseen_candidates(
     `seen` must have no row twice. It is read more than once, so it should be materialized.
     """
     reader = seen.columns[0]
-    depths = _depths(seen, n)
-    ranked = top_k(lists, [list_key], order, depths.agg(F.max("_depth")).first()[0] or n, "_position")
-    pages = (
-        readers.join(depths, reader, "left")
-        .fillna(n, "_depth")
-        .withColumn("_page", F.explode(F.sequence(F.lit(1), "_depth", F.lit(page_positions))))
-        .repartition(reader, "_page")
-    )
+    readings = materialize(readers.join(_depths(seen, n), reader, "left").fillna(n, "_depth"))
+    ranked = _ranked_to_depth(lists, readings.groupBy(list_key).agg(F.max("_depth").alias("_depth")), order)
+    page_starts = F.explode(F.sequence(F.lit(1), "_depth", F.lit(page_positions)))
+    pages = readings.withColumn("_page", page_starts).repartition(reader, "_page")
     page_end = F.least(F.col("_page") + (page_positions - 1), "_depth")
     return _unseen_at(pages.select(*readers.columns, _positions("_page", page_end)), ranked, seen, list_key)
 
@@ -90,6 +86,21 @@ def unseen_candidates_of_long_lists(
     return found.unionByName(unseen_candidates(lists, their_lists, their_seen, list_key=list_key, order=order, n=n))
 
 
+def _ranked_to_depth(lists: DataFrame, depths: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The `_position`s of each list down to its own `_depth`. Only lists that are read very deep are sorted in full."""
+    list_key, depth = depths.columns[0], F.col("_depth")
+    depths = materialize(depths)
+    is_deep = depth > cut_threshold(lists.sparkSession)
+    shallow_depth, full_depth = depths.agg(F.max(F.when(~is_deep, depth)), F.max(F.when(is_deep, depth))).first()
+
+    def ranked(which: Column, k: int) -> DataFrame:
+        chosen = skew_join(lists, broadcast_if_small(depths.where(which)), [list_key])
+        return top_k(chosen, [list_key], order, k, "_position").where(F.col("_position") <= depth).drop("_depth")
+
+    heads = ranked(~is_deep, shallow_depth or 1)
+    return heads.unionByName(ranked(is_deep, full_depth)) if full_depth else heads
+
+
 def _seen_among(seen: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(skew_join(seen, keys, keys.columns, "left_semi").select(*seen.columns).distinct())
 

@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.functions.columns import or_zero
 from dinemart.operators.joins import skew_join, tiled_join
 from dinemart.operators.ordered import with_position
-from dinemart.operators.ranking import top_k
-from dinemart.operators.sets import both_ways, one_of_each, shared_items, with_twin
+from dinemart.operators.sets import shared_items
 from dinemart.session import materialize
 
-# An item with more owners than this is popular, and its owners are not paired up.
-POPULAR_ABOVE = 256
-
 # Bounds that are computed in floating point are loosened by this much, so that they lose no pair.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -39,15 +34,15 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataF
     entries = skew_join(skew_join(sets, owners.where(F.col("size") >= min_size), ["owner"]), popularity, ["item"])
     rare_first = with_position(entries, ["owner"], ["owners", "item"], "position")
     remaining = (F.col("size") - F.col("position") + 1).alias("remaining")
-    long_heads = materialize(rare_first.where(remaining >= F.col("size") * threshold - _SLACK))
-    short_heads = long_heads.where(remaining >= F.col("size") * (2 * threshold / (1 + threshold)) - _SLACK)
+    long_heads = materialize(rare_first.where(remaining >= F.col("size") * threshold - SLACK))
+    short_heads = long_heads.where(remaining >= F.col("size") * (2 * threshold / (1 + threshold)) - SLACK)
 
     def side(heads: DataFrame, name: str) -> DataFrame:
         return heads.select("item", F.struct("size", "owner", "outline", remaining).alias(name))
 
     small, large = F.col("small"), F.col("large")
     sizes = small["size"] + large["size"]
-    needed = sizes * (threshold / (1 + threshold)) - _SLACK
+    needed = sizes * (threshold / (1 + threshold)) - SLACK
     candidates = (
         tiled_join(side(short_heads, "small"), side(long_heads, "large"), "item")
         .where(F.least(small["remaining"], large["remaining"]) >= needed)
@@ -64,91 +59,12 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataF
             F.least("owner", "other").alias("owner"),
             F.greatest("owner", "other").alias("other"),
             "shared",
-            _jaccard(F.col("sizes")),
+            jaccard(F.col("sizes")),
         )
         .where(F.col("similarity") >= threshold)
     )
 
 
-def most_similar(sets: DataFrame, k: int, min_shared: int, popular_above: int = POPULAR_ABOVE) -> DataFrame:
-    """For each `owner` the `k` most similar `other`s that share at least `min_shared` items.
-
-    The result has `shared`, `similarity` and a `rank`, ties going to the smaller `other`. An
-    ordinary item links each of its owners to fewer than `popular_above` others, so these links grow
-    only in step with the input. Popular items count in full too, by way of `_with_popular_items`.
-    """
-    sizes = materialize(sets.groupBy("owner").agg(F.count("*").alias("size")))
-    popular = materialize(sets.groupBy("item").agg(F.count("*").alias("owners")).where(F.col("owners") > popular_above))
-    has_popular = not popular.isEmpty()
-
-    ordinary = skew_join(sets, popular, ["item"], "left_anti") if has_popular else sets
-    pairs = (
-        ordinary.join(ordinary.withColumnRenamed("owner", "other"), "item")
-        .where(F.col("owner") < F.col("other"))
-        .groupBy("owner", "other")
-        .agg(F.count("*").alias("shared"))
-    )
-    pairs = both_ways(pairs)
-    if has_popular:
-        pairs = _with_popular_items(pairs, materialize(skew_join(sets, popular, ["item"])), sizes, k, min_shared)
-
-    sized = skew_join(pairs.where(F.col("shared") >= min_shared), sizes, ["owner"])
-    sized = skew_join(sized, sizes.toDF("other", "other_size"), ["other"])
-    scored = sized.select("owner", "other", "shared", _jaccard(F.col("size") + F.col("other_size")))
-    return top_k(scored, ["owner"], [F.desc("similarity"), "other"], k, "rank")
-
-
-def _with_popular_items(pairs: DataFrame, popular: DataFrame, sizes: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Add popular items to the `shared` counts of `pairs`, and add the pairs that only they make.
-
-    Owners with the same popular items form a class, and overlaps are counted between classes. Among
-    all owners who share the same number of popular items with a class, the smaller sets are the more
-    similar. So without an ordinary item in common, only the k + 1 smallest can reach a top `k`.
-    """
-    classes = materialize(with_twin(popular))
-    overlaps = materialize(_class_overlaps(materialize(one_of_each(popular, classes)), min_shared))
-    owner_class = classes.select("owner", F.col("twin").alias("class"))
-    other_class = owner_class.toDF("other", "other_class")
-
-    def smallest(rows: DataFrame, *group: str) -> DataFrame:
-        return top_k(rows, group, ["size", "other"], k + 1, "_nth").drop("_nth")
-
-    members = smallest(other_class.join(sizes.toDF("other", "size"), "other"), "other_class")
-    contenders = smallest(skew_join(overlaps, members, ["other_class"]), "class", "popular")
-    unlinked = skew_join(owner_class, contenders, ["class"]).where(F.col("owner") != F.col("other"))
-    candidates = (
-        pairs.unionByName(unlinked.select("owner", "other", F.lit(0).alias("shared")))
-        .groupBy("owner", "other")
-        .agg(F.sum("shared").alias("shared"))
-    )
-
-    classified = skew_join(skew_join(candidates, owner_class, ["owner"], "left"), other_class, ["other"], "left")
-    classified = materialize(classified)
-    class_pairs = classified.select("class", "other_class").dropna().distinct()
-    return skew_join(classified, _count_shared(class_pairs, popular), ["class", "other_class"], "left").select(
-        "owner", "other", (F.col("shared") + or_zero("popular")).alias("shared")
-    )
-
-
-def _class_overlaps(class_sets: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of classes, also of a class with itself, that share at least `min_shared` items.
-
-    A class finds all such partners without joining on its `min_shared` - 1 most popular items.
-    """
-    probes = class_sets
-    if min_shared > 1:
-        spared = top_k(class_sets, ["owner"], [F.desc("owners"), "item"], min_shared - 1, "_nth")
-        probes = class_sets.join(spared, ["owner", "item"], "left_anti")
-    left = probes.select(F.col("owner").alias("class"), "item")
-    right = class_sets.select(F.col("owner").alias("other_class"), "item")
-    class_pairs = tiled_join(left, right, "item").select("class", "other_class").distinct()
-    return _count_shared(class_pairs, class_sets).where(F.col("popular") >= min_shared)
-
-
-def _count_shared(class_pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    shared = shared_items(class_pairs.toDF("owner", "other"), sets)
-    return shared.groupBy("owner", "other").count().toDF("class", "other_class", "popular")
-
-
-def _jaccard(sum_of_sizes: Column) -> Column:
+def jaccard(sum_of_sizes: Column) -> Column:
+    """The `similarity` of two sets that have `shared` items in common."""
     return (F.col("shared") / (sum_of_sizes - F.col("shared"))).alias("similarity")

@@ -1,19 +1,35 @@
-"""Places that the people who live nearby go to."""
+"""Places that the people who live nearby go to.
+
+No shuffle pairs users with places. The users of a patch of the map form tiles of bounded size, and a
+tile gets the votes in its reach: how many diners of a place live where. It reads the places in the
+order of their votes, and a user is settled once no unread place has enough of them to matter.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinemart.functions.numbers import number_between
 from dinemart.operators.joins import skew_join
-from dinemart.operators.proximity import LEAF_POINTS, surroundings
-from dinemart.operators.ranking import top_k
-from dinemart.operators.sets import one_of_each, with_twin
-from dinemart.operators.shortlist import unseen_candidates
-from dinemart.plans.common import at_known_places, who_went_where
+from dinemart.operators.ordered import with_total_before
+from dinemart.operators.proximity import AXES, LEAF_POINTS, chord_km, distance_to_box, patches
+from dinemart.operators.ranking import require_positive
+from dinemart.plans.common import who_went_where
 from dinemart.session import materialize
 
+# A task works out about this many distances at a time.
+_DISTANCES_AT_ONCE = 1 << 20
+
+_TILE = ("group", "tile")
+
 
 def located_users(users: DataFrame) -> DataFrame:
     """The `userid`, `latitude` and `longitude` of users with a valid home; 0, 0 stands for none."""
@@ -35,27 +51,142 @@ def from_neighbours(
 ) -> DataFrame:
     """For each located user, the `n` unvisited places to which most of their neighbours have been.
 
-    Diners are counted per area and place, and a user adds up the areas around their home. Users
-    with the same areas share one list. The lists count the user as their own neighbour, which is
-    harmless: that only touches places where the user has been, and those are left out.
+    A user counts as their own neighbour, which is harmless: that only touches places where the user
+    has been, and those are left out. A tile has about `leaf_points` users at most.
     """
-    homes = materialize(located_users(users).withColumn("point", F.monotonically_increasing_id()))
-    points = homes.select("userid", "point")
-    stops = skew_join(at_known_places(who_went_where(visits), places), points, ["userid"])
-    seen = materialize(stops.select("point", "placeid"))
-
-    around = surroundings(homes, radius_km, leaf_points)
-    areas = materialize(around.areas.toDF("owner", "item"))
-    twins = materialize(with_twin(areas))
-    diners = skew_join(seen, around.members, ["point"]).groupBy(F.col("area").alias("item"), "placeid").count()
-    lists = (
-        skew_join(one_of_each(areas, twins), diners, ["item"])
-        .groupBy(F.col("owner").alias("twin"), "placeid")
-        .agg(F.sum("count").alias("neighbours"))
+    reach = chord_km(radius_km)
+    members, links = patches(located_users(users), radius_km, leaf_points)
+    homes = _numbered(members.select("userid", "at", "patch"), "user")
+    # Places are numbered in the order of their ids, by which ties are decided.
+    numbers = _numbered(places.select("placeid").orderBy("placeid"), "place")
+    stops = skew_join(skew_join(who_went_where(visits), numbers, ["placeid"]), homes, ["userid"])
+    stops = materialize(stops.select("user", "place", "patch", "at"))
+
+    askers, groups = _tiles(homes, stops, require_positive(n), leaf_points)
+    votes = _votes_for(groups, _votes(stops, links, reach))
+    seen = skew_join(stops.select("user", "place"), askers.drop("at"), ["user"])
+    rows = askers.unionByName(votes, allowMissingColumns=True).unionByName(seen, allowMissingColumns=True)
+    best = _in_reading_order(rows).mapInArrow(
+        partial(_read_tiles, n=n, reach=reach), "user long, place long, neighbours long, place_rank int"
     )
+    named = skew_join(best.join(homes, "user"), numbers, ["place"])
+    return named.select("userid", "placeid", "neighbours", "place_rank")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _tiles(homes: DataFrame, stops: DataFrame, n: int, tile_users: int) -> tuple[DataFrame, DataFrame]:
+    """The users with their `group` and `tile`, and the groups with their `patch`, `tiles` and `depth`.
+
+    A user finds `n` new places among the best `depth`. In a crowded patch, users of very different
+    depth are kept in different groups, so that one avid diner does not make all tiles read deep.
+    """
+    visited = stops.groupBy("user").count()
+    depth = F.coalesce("count", F.lit(0)) + n
+    grade = F.when(F.col("patch.crowded"), F.floor(F.log(32.0, depth))).otherwise(0)
+    graded = homes.join(visited, "user", "left").withColumns({"depth": depth, "grade": grade})
+    sizes = graded.groupBy("patch", "grade").agg(F.max("depth"), F.ceil(F.count("*") / tile_users))
+    groups = _numbered(sizes.toDF("patch", "grade", "depth", "tiles"), "group")
+    tile = F.pmod(F.xxhash64("user"), "tiles").alias("tile")
+    return materialize(skew_join(graded, groups, ["patch", "grade"]).select("group", tile, "user", "at")), groups
+
+
+def _votes(stops: DataFrame, links: DataFrame, reach: float) -> DataFrame:
+    """Per `patch` the `diners` of each `place` who live `at` some spot; null where they are near all of the patch."""
+    sourced = stops.withColumnRenamed("patch", "source")
+    by_patch, by_home = (sourced.groupBy("source", "place", *spot).count() for spot in ([], ["at"]))
+    certain = skew_join(by_patch, links.where("whole"), ["source"])
+    possible = skew_join(by_home, links.where(~F.col("whole")), ["source"])
+    possible = possible.where(distance_to_box(F.col("at"), F.col("box")) <= reach)
+    both = possible.unionByName(certain, allowMissingColumns=True)
+    return both.select("patch", "place", "at", F.col("count").alias("diners"))
+
+
+def _votes_for(groups: DataFrame, votes: DataFrame) -> DataFrame:
+    """The votes for every tile. Those of a crowded patch lack the places that are beaten too often for their depth."""
+    sent = skew_join(votes, groups, ["patch"])
+    if not groups.where("patch.crowded").isEmpty():
+        judged = skew_join(sent, _times_beaten(votes.where("patch.crowded")), ["patch", "place"], "left")
+        sent = judged.where(F.col("beaten").isNull() | (F.col("beaten") < F.col("depth")))
+    tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    return sent.select("group", tile, "place", "at", "diners")
+
+
+def _times_beaten(votes: DataFrame) -> DataFrame:
+    """Per `patch` and `place`: by how many places it is `beaten` for all users there, even if every vote counts."""
+    certain = F.sum(F.when(F.col("at").isNull(), F.col("diners")))
+    totals = votes.groupBy("patch", "place").agg(F.array(F.sum("diners"), certain).alias("bounds"))
+    bounds = totals.select("patch", "place", F.posexplode("bounds").alias("is_lower", "bound")).dropna()
+    counted = with_total_before(bounds, ["patch"], [F.desc("bound"), "place", "is_lower"], "is_lower", "beaten")
+    return counted.where(F.col("is_lower") == 0).select("patch", "place", "beaten")
+
+
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Tile by tile: the users, whose `place` is -1, then the places by their `bound`, which is all their diners."""
+    flat = rows.select(*_TILE, "user", "place", "diners", "at.*").fillna({"user": -1, "place": -1, "diners": 0})
+    bounded = flat.repartition(*_TILE).withColumn("bound", F.sum("diners").over(Window.partitionBy(*_TILE, "place")))
+    return bounded.sortWithinPartitions(*_TILE, F.col("place") >= 0, F.desc("bound"), "place")
+
+
+def _read_tiles(batches: Iterable[pa.RecordBatch], n: int, reach: float) -> Iterator[pa.RecordBatch]:
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        users, standings = [], None
+        for _, rows in runs:
+            if rows["place"][0] < 0:
+                users.append(rows)
+            elif users:
+                standings = standings or _Standings(np.concatenate(users), n, reach)
+                standings.read(rows)
+        if standings:
+            yield standings.result()
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Consecutive rows of one tile that are either all users or all about places, with the tile's key."""
+    for batch in batches:
+        rows = np.asarray(batch.to_pandas().to_records(index=False))
+        keys = np.column_stack([rows["group"], rows["tile"], rows["place"] < 0])
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1), len(rows)]):
+            yield tuple(keys[start, :2]), rows[start:stop]
+
+
+class _Standings:
+    """The best places so far of each user of a tile. The last place read stays open, since its rows may go on."""
+
+    def __init__(self, users: np.ndarray, n: int, reach: float):
+        self._users, self._n, self._reach = users, n, reach
+        self._counts, self._places = np.zeros((len(users), n)), np.zeros((len(users), n), np.int64)
+        self._open_place, self._open_bound, self._open_counts = -1, np.inf, np.zeros(len(users))
+
+    def read(self, rows: np.ndarray) -> None:
+        while len(rows) and len(unsettled := np.flatnonzero(self._counts[:, -1] <= self._open_bound)):
+            now, rows = np.split(rows, [_DISTANCES_AT_ONCE // len(unsettled) + 1])
+            users = self._users[unsettled, None]
+            too_far = np.sqrt(sum((users[axis] - now[axis]) ** 2 for axis in AXES)) > self._reach
+            votes = np.where(users["user"] == now["user"], -np.inf, ~too_far * now["diners"])
+            places = np.append(self._open_place, now["place"])
+            firsts = np.flatnonzero(np.diff(places, prepend=-2))
+            counts = np.add.reduceat(np.column_stack([self._open_counts[unsettled], votes]), firsts, axis=1)
+            self._enter(unsettled, counts[:, :-1], places[firsts[:-1]])
+            self._open_place, self._open_bound, self._open_counts[:] = places[-1], now["bound"][-1], 0
+            self._open_counts[unsettled] = counts[:, -1]
+
+    def result(self) -> pa.RecordBatch:
+        self._enter(np.arange(len(self._users)), self._open_counts[:, None], np.array([self._open_place]))
+        user, slot = np.nonzero(self._counts > 0)
+        return pa.record_batch(
+            {
+                "user": self._users["user"][user],
+                "place": self._places[user, slot],
+                "neighbours": self._counts[user, slot].astype(np.int64),
+                "place_rank": slot.astype(np.int32) + 1,
+            }
+        )
 
-    order = [F.desc("neighbours"), F.asc("placeid")]
-    readers = twins.select(F.col("owner").alias("point"), "twin")
-    candidates = unseen_candidates(lists, readers, seen, list_key="twin", order=order, n=n)
-    best = top_k(candidates, ["point"], order, n, "place_rank")
-    return best.join(points, "point").select("userid", "placeid", "neighbours", "place_rank")
+    def _enter(self, users: np.ndarray, counts: np.ndarray, places: np.ndarray) -> None:
+        places = np.column_stack([self._places[users], np.broadcast_to(places, counts.shape)])
+        counts = np.column_stack([self._counts[users], counts])
+        best = np.lexsort([places, -counts])[:, : self._n]
+        self._counts[users], self._places[users] = (np.take_along_axis(each, best, 1) for each in (counts, places))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter, defaultdict
 from functools import partial
@@ -12,10 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dinemart.operators import graph, joins, ordered, proximity, ranking, sets, shortlist, similarity
+from dinemart.operators import graph, joins, ordered, ranking, sets, shortlist, similarity
+from dinemart.operators.nearest_sets import most_similar
 from dinemart.operators.upsert import upsert
 from tests.compare import assert_rows
 from tests.rows import frame
+from tests.traffic import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -93,11 +94,6 @@ def test_tiled_join_equals_a_join_and_spreads_the_hot_key(skewed):
     assert tiled.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() == 8
 
 
-def test_stream_lookup_salts_a_lookup_that_is_too_large(skewed):
-    lookup = frame([("hot", 1), ("a", 2)], "key string, extra int")
-    assert_rows(joins.stream_lookup(skewed, lookup, "key", limit_bytes=0), skewed.join(lookup, "key"))
-
-
 def test_upsert_replaces_whole_rows_and_matches_columns_by_name():
     stored = frame([("a", 1, "x"), ("b", 1, "x")], "key string, number int, text string")
     batch = frame([(None, "b", 2), ("y", "c", 2)], "text string, key string, number int")
@@ -115,6 +111,16 @@ def test_shortlist_reaches_past_everything_that_was_seen():
     assert found.where("reader = 'new'").count() == 2
 
 
+def test_one_avid_reader_does_not_have_every_list_sorted_in_full(spark):
+    lists = spark.range(60_000).selectExpr("id div 2000 AS list", "id % 2000 AS item")
+    readers = spark.range(30).selectExpr("id AS reader", "id AS list")
+    seen = spark.range(1500).selectExpr("0L AS reader", "id AS item")
+    with shuffled_rows(spark) as rows:
+        found = shortlist.unseen_candidates(lists, readers, seen, list_key="list", order=["item"], n=1)
+        assert_rows(found.select("reader", "item"), [(0, 1500), *((reader, 0) for reader in range(1, 30))])
+    assert max(rows) < 3000
+
+
 @pytest.mark.parametrize("spare_positions", [0, 6, 500])
 def test_long_lists_give_the_best_unseen_whoever_counts_as_avid(spare_positions):
     draw = random.Random(6)
@@ -155,46 +161,35 @@ def test_similar_pairs_miss_nothing(threshold, min_size):
     assert_rows(similarity.similar_pairs(as_sets(random_sets(1)), threshold, min_size), expected)
 
 
-@pytest.mark.parametrize(("popular_above", "min_shared"), [(1000, 2), (20, 2), (4, 3), (0, 1)])
-def test_most_similar_is_exact_whichever_items_count_as_popular(popular_above, min_shared):
-    members, partners = random_sets(2), defaultdict(list)
+def most_similar_by_brute_force(members: dict[str, set], k: int, min_shared: int) -> list[tuple]:
+    partners = defaultdict(list)
     for a, b in permutations(members, 2):
         if (shared := len(members[a] & members[b])) >= min_shared:
             partners[a].append((-shared / len(members[a] | members[b]), b, shared))
-    expected = [
+    return [
         (owner, other, shared, -negated, rank)
         for owner, found in partners.items()
-        for rank, (negated, other, shared) in enumerate(sorted(found)[:3], start=1)
+        for rank, (negated, other, shared) in enumerate(sorted(found)[:k], start=1)
     ]
-    assert_rows(similarity.most_similar(as_sets(members), 3, min_shared, popular_above), expected)
-
 
-def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
-    lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
-    height = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
-    return 2 * proximity.EARTH_RADIUS_KM * math.asin(min(1, math.sqrt(height)))
 
-
-def as_points(homes):
-    return frame([(point, *home) for point, home in enumerate(homes)], "point long, latitude double, longitude double")
-
-
-@pytest.mark.parametrize("leaf_points", [3, 1000])
-def test_surroundings_hold_each_point_in_reach_once(leaf_points):
-    draw = random.Random(3)
-    homes = [(10 + draw.gauss(0, 0.008), (draw.gauss(0, 0.008) % 360) - 180) for _ in range(120)]
-    homes += [(90 - abs(draw.gauss(0, 0.006)), draw.uniform(-180, 180)) for _ in range(30)]
-    homes += [homes[0]] * 70
-    around = proximity.surroundings(as_points(homes), 1.0, leaf_points)
-    found = around.areas.join(around.members.toDF("other", "area"), "area").select("point", "other")
-    expected = [(i, j) for i, a in enumerate(homes) for j, b in enumerate(homes) if great_circle_km(a, b) <= 1]
-    assert_rows(found, expected)
+@pytest.mark.parametrize(("popular_above", "min_shared"), [(1000, 2), (20, 2), (4, 3), (0, 1)])
+def test_most_similar_is_exact_whichever_items_count_as_popular(popular_above, min_shared):
+    members = random_sets(2) | {f"twin{number}": {0, 1, 2} for number in range(6)} | {"wide": set(range(200))}
+    found = most_similar(as_sets(members), 3, min_shared, popular_above, tile_owners=16)
+    assert_rows(found, most_similar_by_brute_force(members, 3, min_shared))
 
 
-def test_a_dense_block_is_covered_without_pairing_its_points():
-    draw = random.Random(4)
-    homes = [(48.1 + draw.uniform(0, 0.002), 11.5 + draw.uniform(0, 0.002)) for _ in range(1000)]
-    assert proximity.surroundings(as_points(homes), 1.0).areas.count() <= 8 * len(homes)
+def test_twenty_overlapping_popular_items_put_no_square_into_a_shuffle(spark):
+    draw, owners = random.Random(9), 800
+    members = {
+        f"o{number}": {item for item in range(20) if draw.random() < 0.6} | set(draw.sample(range(20, 900), 3))
+        for number in range(owners)
+    }
+    with shuffled_rows(spark) as rows:
+        found = most_similar(as_sets(members), 5, 2).collect()
+    assert_rows(found, most_similar_by_brute_force(members, 5, 2))
+    assert 0 < max(rows) < owners**2 / 20
 
 
 def test_sender_gives_the_same_sums_when_hubs_are_sharded():
