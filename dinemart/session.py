@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A few bytes of shuffle often fan out into much work, so they are not merged into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Keep one sketch per cuisine and week in memory, where Spark would start sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Tables have one folder per day, which is too little listing to be worth a task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The equal steps of an iteration share their generated code, which is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     # A JSON object may repeat a name. The last value counts, as it does in the loads.

@@ -22,6 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Tiny tasks would spend most of their time clearing memory pages of the default size.
         "spark.buffer.pageSize": "1m",
+        # On small tables, a few bytes of shuffle still deserve all cores, and a folder deserves no listing task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -38,6 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of realistic shape, with some 30,000 visits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

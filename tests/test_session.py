@@ -17,6 +17,10 @@ def test_a_setting_of_the_caller_is_left_alone(spark, set_conf):
     assert apply_defaults(spark).conf.get(name) == "false"
 
 
+def test_the_library_brings_no_tuning_for_small_tables():
+    assert not [name for name in SQL_DEFAULTS if "parallelPartitionDiscovery" in name or "coalescePartitions" in name]
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = files_below(shared, "*/rdd-*")
