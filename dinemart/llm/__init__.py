@@ -1,11 +1,4 @@
 """Operators that turn raw pages and documents into training data for language models.
 
-Nothing else in the library depends on this package. The code that its tasks run travels with the
-job, so executors need its dependencies but no copy of the package itself.
+Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

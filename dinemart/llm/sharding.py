@@ -3,7 +3,7 @@
 Differencing is sequential, so it is applied in levels. The groups are hashed into cells of bounded
 size, and each cell is differenced into one bundle per shard. The bundles are the items of the next
 level, until few enough are left for a last differencing. Heavy groups go up unbundled, for the
-bundles to offset them, and so does one cell of light ones, to even out what difference is left.
+bundles to offset them, and so does one cell of each level, to even out what difference is left.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dinemart.operators.ordered import with_position
 from dinemart.operators.ranking import require_positive
 from dinemart.session import materialize_as_table
 
-# About this many items are differenced together; the last differencing takes up to four times as many.
+# About this many items are differenced together; the last differencing takes a few times as many.
 CELL_ITEMS = 4096
 
 
@@ -47,7 +47,7 @@ def shard_documents(docs: DataFrame, shards: int, group: ColumnOrName = "text")
 
 def balance(rows: DataFrame, shards: int, cell_items: int = CELL_ITEMS) -> DataFrame:
     """The `shard` of each `item`, a long, such that the sums of the rows' `size` are near equal."""
-    return _balance_level(rows, require_positive(shards), max(cell_items, 8 * shards), level=0)
+    return _balance_level(rows, require_positive(shards), max(cell_items, 8 * shards), 0, F.lit(False))
 
 
 def difference(sizes: Sequence[int], parts: int) -> np.ndarray:
@@ -78,18 +78,20 @@ def _united(one: tuple[int, list[int]], other: tuple[int, list[int]]) -> tuple[i
     return one[0] + other[0], more
 
 
-def _balance_level(rows: DataFrame, shards: int, cell_items: int, level: int) -> DataFrame:
+def _balance_level(rows: DataFrame, shards: int, cell_items: int, level: int, spared: Column) -> DataFrame:
+    """`spared` tells the light items that lower levels have left unbundled."""
     items = materialize_as_table(rows.groupBy("item").agg(F.sum("size").alias("size")))
     count, total = items.agg(F.count("*"), F.sum("size")).first()
-    if count <= 4 * cell_items:
+    if count <= (4 + level) * cell_items:
         return _differenced(items, F.lit(0), shards).select("item", F.col("part").alias("shard"))
 
     cell = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(count // cell_items))
-    goes_up_alone = (F.col("size") > total // cell_items) | (cell == 0)
+    spared = spared | (cell == 0)
+    goes_up_alone = spared | (F.col("size") > total // cell_items)
     bundle = F.xxhash64("cell", "part", F.lit(level)).alias("bundle")
     bundled = _differenced(items.where(~goes_up_alone), cell, shards).select("item", "size", bundle)
     bundled = materialize_as_table(bundled.union(items.where(goes_up_alone).select("item", "size", "item")))
-    above = _balance_level(bundled.select(F.col("bundle").alias("item"), "size"), shards, cell_items, level + 1)
+    above = _balance_level(bundled.selectExpr("bundle AS item", "size"), shards, cell_items, level + 1, spared)
     return bundled.join(above.withColumnRenamed("item", "bundle"), "bundle").select("item", "shard")
 
 
