@@ -24,7 +24,7 @@ from dinemart.llm.words import Words, as_lists, bounds_of, chunk_slices, hash_to
 BINS = 256
 
 # Bands are as long as they can be while a pair at the threshold shares none of them at most this often.
-MISS_RATE = 1e-4
+MISS_RATE = 1e-5
 
 _BIN_SHIFT = np.uint64(56)
 

@@ -1,14 +1,14 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
 1. Documents with equal shingle sets are folded into the one with the least id.
-2. Every member of a bucket is compared with the bucket's centre, its least id. That is one pair per
-   member, however large the bucket.
+2. Every member of a bucket is compared with the bucket's centre. That is one pair per member,
+   however large the bucket.
 3. Two members may be alike though neither is like the centre. Wherever the stars leave a bucket in
    more than one component, its members go through an exact prefix filter, which pairs them only
    across components and only if they share a shingle that is rare among them.
 
 Every link is confirmed on the full sets, so none is false. A true link is lost only if its two
-documents share no bucket, for which `minhash.MISS_RATE` is the bound.
+documents share no bucket, whose chance is about `minhash.MISS_RATE` at most.
 """
 
 from __future__ import annotations
@@ -99,22 +99,26 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _fold_equal_sets(sketched: DataFrame) -> DataFrame:
     """Give each row the least id with its set as its `stand_in`. Only the stand-ins keep their `buckets`."""
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    stand_in = F.when(takes_part, F.coalesce("partner", "doc_id"))
+    classes = sketched.where(takes_part).groupBy("fingerprint").agg(F.min("doc_id"), F.count("*"))
+    shared = classes.toDF("fingerprint", "least", "members").where(F.col("members") > 1)
+    stand_in = F.when(takes_part, F.coalesce("least", "doc_id"))
     buckets = F.when(stand_in == F.col("doc_id"), F.col("buckets")).alias("buckets")
-    joined = skew_join(sketched, _centres(sketched.where(takes_part), "fingerprint"), ["fingerprint"], "left")
+    joined = skew_join(sketched, shared, ["fingerprint"], "left")
     return materialize_as_table(joined.select("doc_id", "n_shingles", stand_in.alias("stand_in"), buckets))
 
 
 def _spokes(folded: DataFrame) -> DataFrame:
-    """For every member of a `bucket` but its centre: the `doc_id`, and the centre as its `partner`."""
-    members = folded.select("doc_id", F.explode("buckets").alias("bucket"))
-    return skew_join(members, _centres(members, "bucket"), ["bucket"]).where(F.col("doc_id") != F.col("partner"))
-
+    """For every member of a `bucket` but its centre: the `doc_id`, and the centre as its `partner`.
 
-def _centres(members: DataFrame, group: str) -> DataFrame:
-    """For each `group` of more than one member its least id, as `partner`."""
-    counted = members.groupBy(group).agg(F.min("doc_id").alias("partner"), F.count("*").alias("members"))
-    return counted.where(F.col("members") > 1).drop("members")
+    The centre is the member that has most company in all its buckets. That is the most typical of a
+    large family, and not an outsider who only quotes the passage that the family consists of.
+    """
+    members = folded.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
+    members = materialize_as_table(skew_join(members, shared, ["bucket"]).select("bucket", "doc_id", company))
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("partner"))
+    return skew_join(members.drop("company"), centres, ["bucket"]).where(F.col("doc_id") != F.col("partner"))
 
 
 def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -74,13 +74,14 @@ def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not():
     assert_rows(found, [(0, 20, 0, True), (1, 17, 0, False), (2, 100, 2, True), (3, 84, 3, True)])
 
 
-def test_a_large_family_is_not_paired_up(spark):
-    copies = 3000
-    texts = (" ".join([*WORDS[:40], f"copy{number}"]) for number in range(copies))
+def test_a_large_family_is_not_paired_up_even_if_earlier_documents_quote_it(spark):
+    draw, quotes, copies = random.Random(1), 300, 3000
+    texts = [WORDS[:40] + draw.choices(WORDS, k=16) for _ in range(quotes)]
+    texts += [[*WORDS[:40], f"copy{number}"] for number in range(copies)]
     with shuffled_rows(spark) as rows:
-        found = near_duplicate_groups(documents(enumerate(texts))).groupBy("component_id").count().collect()
-    assert_rows(found, [(0, copies)])
-    assert max(rows) < 50 * copies
+        found = near_duplicate_groups(documents(enumerate(map(" ".join, texts)))).groupBy("component_id").count()
+        assert_rows(found, [*((doc_id, 1) for doc_id in range(quotes)), (quotes, copies)])
+    assert max(rows) < 50 * len(texts)
 
 
 def test_odd_rows_have_a_defined_group_and_a_repeated_row_stays_once():
