@@ -37,7 +37,7 @@ from dinemart.session import materialize_as_table
 # The number of cues that are offered to the fit, at most.
 MAX_CUES = 20_000
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 6, 7)
 
 # A cue is offered if it occurs in this many toxic documents, and this many times as often in those as in clean ones.
 _MIN_SUPPORT = 2
@@ -46,6 +46,10 @@ _MIN_LIFT = 4
 # The log odds from which the cues of a sentence have to lift it.
 _BIAS = -4.0
 
+# Each step of the fit hides this share of the sentences. Otherwise an insult that happens to occur
+# only beside others would explain nothing, and be forgotten.
+_DROPOUT = 0.15
+
 _STEPS = 300
 _STEP_SIZE = 0.15
 
@@ -105,7 +109,7 @@ def fit_toxicity(
     label: str = "toxic",
     sample_rows: int = SAMPLE_ROWS,
     max_cues: int = MAX_CUES,
-    sparsity: float = 0.7,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most `sample_rows` of the `docs` that have a 0 or 1 in the column `label` of `labels`.
 
@@ -209,12 +213,12 @@ class _Bags:
         distinct, sentence_of_find = np.unique((bags << 32) | sentences, return_inverse=True)
         return cls(texts["label"].to_numpy() == 1, distinct >> 32, sentence_of_find, cues)
 
-    def gradient(self, weights: np.ndarray, leak: float) -> tuple[np.ndarray, float]:
-        """How the labels' negative log likelihood changes with each weight, and with the leak."""
+    def gradient(self, weights: np.ndarray, leak: float, shown: np.ndarray) -> tuple[np.ndarray, float]:
+        """How the loss changes with each weight and the leak, given the sentences `shown`."""
         evidence = np.bincount(self.sentence_of_find, weights[self.cue_of_find], len(self.bag_of_sentence))
-        hazard = leak + np.bincount(self.bag_of_sentence, _hazard(evidence), len(self.is_toxic))
+        hazard = leak + np.bincount(self.bag_of_sentence, _hazard(evidence) * shown, len(self.is_toxic))
         by_bag = np.where(self.is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_sentence = by_bag[self.bag_of_sentence] * sigmoid(_BIAS + evidence)
+        by_sentence = by_bag[self.bag_of_sentence] * sigmoid(_BIAS + evidence) * shown
         return np.bincount(self.cue_of_find, by_sentence[self.sentence_of_find], len(weights)), by_bag.sum()
 
 
@@ -222,9 +226,10 @@ def _fit_noisy_or(bags: _Bags, cues: int, sparsity: float) -> tuple[np.ndarray,
     """Descend by Adam's rule, keeping the weights at or above 0. The last parameter is the log of the leak."""
     parameters = np.append(np.ones(cues), np.log(0.01))
     drift, spread = np.zeros(cues + 1), np.zeros(cues + 1)
+    random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
         leak = np.exp(parameters[-1])
-        by_weight, by_leak = bags.gradient(parameters[:-1], leak)
+        by_weight, by_leak = bags.gradient(parameters[:-1], leak, random.random(len(bags.bag_of_sentence)) >= _DROPOUT)
         gradient = np.append(by_weight + sparsity, by_leak * leak)
         drift += 0.2 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
