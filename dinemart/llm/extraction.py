@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.llm.markup import Element, Page
+from dinemart.llm.markup import HEADINGS, Element, Page
 from dinemart.llm.words import in_chunks, whole_text
 from dinemart.operators.joins import broadcast_if_small, skew_join
 from dinemart.session import materialize_as_table
@@ -138,6 +138,14 @@ class _Remainder:
                 found.add(element)
         return found
 
+    def above(self, test: Callable[[Element], bool]) -> set[Element]:
+        """The elements that pass `test`, and all around them."""
+        found: set[Element] = set()
+        for element in reversed(self.elements[1:]):
+            if element in found or test(element):
+                found.update((element, element.parent))
+        return found
+
     def outermost(self, test: Callable[[Element], bool]) -> list[Element]:
         """The elements that pass `test` and are inside no other that does, in page order."""
         found = self.below(test)
@@ -190,21 +198,22 @@ def _signs_of_clutter(element: Element) -> set[str]:
         attributes = element.attributes()
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
             signs.add("hidden")
-        # Within running text such names mean something else, as `comment` does in a listing of code.
-        if element.tag[:1] != "h" and element.parent.tag not in ("code", "pre"):
+        # A heading is named after its words, and in a listing of code `comment` means something else.
+        if element.tag not in HEADINGS and element.parent.tag not in ("code", "pre"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             signs |= _CLUTTER_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
     return signs
 
 
 def _wrappers(rest: _Remainder) -> set[Element]:
-    """The elements that hold the title or the main region, and most of the page's text.
+    """The elements that are no clutter, even as a form or under a name such as `with-sidebar`.
 
-    They are no clutter, even as a form or under a name such as `with-sidebar`.
+    They hold the main region, or the longest article that has a title, or a title and most of the page's text.
     """
-    holders: set[Element] = set()
-    for element in reversed(rest.elements[1:]):
-        if element in holders or element.tag == "h1" or _is_main(element):
-            holders.update((element, element.parent))
-    half = rest.length(rest.elements[0]) / 2
-    return {one for one in holders if rest.length(one) > half and (one.tag == "form" or one.tag not in _CLUTTER_TAGS)}
+    titled, half = rest.above(lambda element: element.tag == "h1"), rest.length(rest.elements[0]) / 2
+    story = max((one for one in rest.elements if one in titled and _is_article(one)), key=rest.length, default=None)
+
+    def is_core(element: Element) -> bool:
+        return _is_main(element) or element is story or (element in titled and rest.length(element) > half)
+
+    return {element for element in rest.above(is_core) if element.tag == "form" or element.tag not in _CLUTTER_TAGS}

@@ -21,7 +21,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Tags that part the text, but do not end the paragraph in which they stand.
 _WITHIN_PARAGRAPH = frozenset("audio button canvas iframe math noscript object picture select svg video".split())
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # For a tag, the open siblings that it ends.
 _ENDS_SIBLINGS = {
@@ -33,7 +33,7 @@ _ENDS_SIBLINGS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
     "option": ("option",),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 # Every alternative also ends where the page does, so that nothing is searched twice.

@@ -32,6 +32,7 @@ FRAME = (
         ("<article><pre><span class=comment># note</span></pre><p class='lead'>Kept</p></article>", "# note Kept"),
         ("<main><p>The long story itself.</p><article>Teaser</article></main>", "The long story itself. Teaser"),
         (f"<div class='with-sidebar'><h1>Title</h1><p>{'word ' * 30}</p></div>", "Title" + " word" * 30),
+        ("<form><article class='tag-social'><h1 id=menu>Menu</h1><p>Soup</p></article></form>", "Menu Soup"),
         ("<article></article>", ""),
     ],
 )
