@@ -6,7 +6,7 @@ Each takes a session and a data folder, then parameters that all have defaults.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 PACKAGES = ("loads", "plans", "recommend", "sql", "quality", "streaming", "network", "models")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The queries by name, in the order of their packages."""
-    modules = [import_module(f"dinemart.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"dinemart.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules
