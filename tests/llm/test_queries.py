@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from dinemart.llm import duckdb_sql, queries
+from dinemart.llm.__main__ import main
 from dinemart.session import materialize_as_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_DOCUMENTS, documents, insulting, junk, prose
@@ -61,11 +62,10 @@ def test_the_text_of_each_sample_page_is_its_whole_article(spark, sample_dir):
     assert_rows(queries.page_texts(spark, sample_dir).select("page_id", "text"), expected)
 
 
-@pytest.mark.parametrize(
-    "query", [queries.length_bucket_batches, queries.benchmark_overlaps, queries.document_likelihoods]
-)
-def test_every_document_is_in_the_result(spark, sample_dir, query):
-    assert set(query(spark, sample_dir).toPandas().doc_id) == set(sample_table(sample_dir, "documents").doc_id)
+@pytest.mark.parametrize("name", ["length_bucket_batches", "benchmark_overlaps", "document_likelihoods"])
+def test_the_command_line_writes_a_result_for_every_document(spark, sample_dir, tmp_path, name):
+    main([name, "--data", sample_dir, "--output", str(tmp_path / "result")])
+    assert set(pd.read_parquet(tmp_path / "result").doc_id) == set(sample_table(sample_dir, "documents").doc_id)
 
 
 def test_every_hundredth_embedding_has_ten_neighbours(spark, sample_dir):
