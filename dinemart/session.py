@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The equal steps of an iteration share their generated code, which is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A batch on its way to Python is copied several times outside the heap, where an executor has little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A JSON object may repeat a name. The last value counts, as it does in the loads.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
