@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,10 +17,13 @@ _STANDARD_JSON_ONLY = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+_MARKS = (uuid.uuid4().hex, uuid.uuid4().hex)
+
 # Stands on both sides of a number while it is quoted. Unicode keeps these characters for such inner uses.
 _TAG = "\ufdd0\ufde7\ufdd9\ufdee"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_THROUGH_SEPARATOR = r"(?>[^:,\[]*)."
 _RESPELLED_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+|-0)(?=\s*+[,}\]])"
 
 
@@ -63,15 +67,15 @@ def _only_value(text: Column, data_type: DataType) -> Column:
     """The value, if the text holds nothing else.
 
     `from_json` stops reading after the first value, so it would pass two lines that were glued together
-    and lose the second. The text is therefore parsed in an object between two keys that are its own
-    hash. No text can write those itself, so they stay the only two keys only if it is one whole value.
+    and lose the second. The text is therefore parsed in an object between two keys that it cannot know,
+    and those stay the only two keys only if it is one whole value.
     """
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"marked":{"'), mark, F.lit('":'), text, F.lit(',"'), mark, F.lit('.":null}}'))
+    first, last = _MARKS
+    wrapped = F.concat(F.lit(f'{{"marked":{{"{first}":'), text, F.lit(f',"{last}":null}}}}'))
     wrapper = StructType().add("marked", MapType(StringType(), data_type)).add("unreadable", StringType())
 
     def unwrap(parsed: Column) -> Column:
-        has_only_marks = F.map_keys(parsed["marked"]) == F.array(mark, F.concat(mark, F.lit(".")))
+        has_only_marks = F.map_keys(parsed["marked"]) == F.lit([first, last])
         return F.when(parsed["unreadable"].isNull() & has_only_marks, F.map_values(parsed["marked"])[0])
 
     return _with_name(F.from_json(wrapped, wrapper, _STANDARD_JSON_ONLY), unwrap)
@@ -87,8 +91,9 @@ def _number_fields(data_type: DataType) -> list[str]:
 
 def _with_quoted_numbers(text: Column, number_fields: list[str]) -> Column:
     """Quote and tag the numbers that parsing would respell, except those of `number_fields`."""
-    elsewhere = "".join(f'(?<!"{name}":)' for name in number_fields)
-    may_hold_one = rf"[:,\[]{elsewhere}\s*+(?:-0|-?\d++[.eE])"
+    # A quick test, which runs from separator to separator and asks whether one is left that is not harmless.
+    harmless = "|".join(['"', *(f'(?<="{name}":)' for name in number_fields), r"(?!\s*+(?:-0|-?\d++[.eE]))"])
+    may_hold_one = rf"\A(?:{_THROUGH_SEPARATOR}(?:{harmless}))*+{_THROUGH_SEPARATOR}"
 
     escapable = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in number_fields)
     true_numbers = [rf'"{name}"\s*+:\s*+[-+.\deE]++' for name in escapable]

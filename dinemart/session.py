@@ -33,6 +33,8 @@ STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load has more steps than the 100 whose generated code Spark would keep from batch to batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import evaluated_once, is_null_or_empty
@@ -87,7 +88,13 @@ def stream_visits(spark: SparkSession, path: str, max_files_per_batch: int | Non
 
 
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
-    return lines.withColumn("document", evaluated_once(parse_strictly("json_line", feed.document)))
+    return lines.withColumn("document", _document(feed))
+
+
+@cache
+def _document(feed: Feed) -> Column:
+    """The expression is large, and every batch of a stream would build it anew."""
+    return evaluated_once(parse_strictly("json_line", feed.document))
 
 
 def _fields(lines: DataFrame, feed: Feed, keep_text: bool) -> DataFrame:
