@@ -58,6 +58,9 @@ def test_from_files_to_answers(spark, tmp_path, capsys):
     main(["set-aside", "users", user_files, "--table", str(tmp_path / "quarantine")])
     assert VersionedTable(spark, str(tmp_path / "quarantine")).read().first().reason == "not_object"
 
+    main(["purge", *into, "--cutoff", "2020-06-01", "--into", str(tmp_path / "purged")])
+    assert_rows(spark.table("from_files_purged.visit_fact").select("userid", "salesamount"), [(None, 12.5)])
+
     main(["query", "top_places_by_sales", "--data", root])
     assert "Grill" in capsys.readouterr().out
 
