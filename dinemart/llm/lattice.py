@@ -40,25 +40,33 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of many words, each with a space in front: a node between any two bytes, an edge per piece."""
+    """The lattices of many words, each with a space in front: a node between any two bytes, an edge per piece.
+
+    Every path goes through a node that no edge spans, so such nodes cut a word into stretches whose
+    sums multiply. All stretches advance together, and a long text without spaces takes few steps.
+    """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, bounds = utf8_of(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
         word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
         starts, stops, pieces = trie.occurrences(data, bounds[1:][word_at])
-        # Edges that stop equally far into their words do not depend on each other, and make one step.
-        depths = stops - bounds[word_at[starts]]
+        spanning = np.bincount(starts + 1, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
+        cuts = np.flatnonzero(spanning.cumsum() == 0)
+        stretches = np.arange(len(cuts) - 1, dtype=np.int32)
+        stretch_of_edge = np.repeat(stretches, np.diff(cuts))[starts]
+        # Edges that stop equally far into their stretches do not depend on each other, and make one step.
+        depths = stops - cuts[stretch_of_edge]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         self._steps = np.bincount(depths).cumsum().tolist()
-        self._words, self._pieces = word_at[starts[order]], pieces[order]
-        # Every word has one node more than it has bytes.
-        self._tails, self._heads = starts[order] + self._words, stops[order] + self._words
-        self._firsts, self._lasts = (ends + np.arange(len(words)) for ends in (bounds[:-1], bounds[1:]))
+        self._stretches, self._pieces, self._word_of_stretch = stretch_of_edge[order], pieces[order], word_at[cuts[:-1]]
+        # Every stretch has one node more than it has bytes.
+        self._tails, self._heads = starts[order] + self._stretches, stops[order] + self._stretches
+        self._firsts, self._lasts = cuts[:-1] + stretches, cuts[1:] + stretches
 
     def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the sum over its segmentations of the product of their pieces' weights."""
-        return self._forward(log_weights[self._pieces])[self._lasts]
+        return np.bincount(self._word_of_stretch, self._forward(log_weights[self._pieces])[self._lasts])
 
     def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used if the words occur `counts` times, each segmentation by its probability."""
@@ -66,8 +74,9 @@ class Lattice:
         forward = self._forward(weights)
         steps_back = (slice(start, stop) for stop, start in pairwise(reversed(self._steps)))
         backward = self._sum_paths(weights, self._lasts, self._heads, self._tails, steps_back)
-        through_edge = forward[self._tails] + weights + backward[self._heads] - forward[self._lasts][self._words]
-        return np.bincount(self._pieces, np.exp(through_edge) * counts[self._words], len(log_weights))
+        through_edge = forward[self._tails] + weights + backward[self._heads] - forward[self._lasts][self._stretches]
+        uses = np.exp(through_edge) * counts[self._word_of_stretch][self._stretches]
+        return np.bincount(self._pieces, uses, len(log_weights))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         steps = (slice(start, stop) for start, stop in pairwise(self._steps))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -52,6 +53,28 @@ def test_the_vocabulary_is_a_distribution_that_can_spell_any_byte(pieces):
     assert pieces[b" the"] > pieces[b" there"] > pieces[b" therefore"]
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        """A piece in the file's protocol buffer, of kind 1 if normal and 2 if it stands for unknown text."""
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    given = {"▁": 0.1, "▁a": 0.5, "b": 0.3, "ab": 0.0999, "z": 0.0001}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, math.log(p), 1) for piece, p in given.items()))
+    read = piece_probabilities(str(path))
+    weights = np.array([read[piece.replace("▁", " ").encode()] for piece in given])
+    assert weights / weights.sum() == pytest.approx(list(given.values()), rel=1e-5)
+    assert sum(read.values()) == pytest.approx(1) and min(read.values()) > 0
+
+
+def test_megabytes_without_a_space_are_scored_whole(pieces):
+    trie, log_weights = PieceTrie(list(pieces)), np.log(list(pieces.values()))
+    words = pa.array(["therein😀" * repeats for repeats in (1, 2, 200_000)])
+    once, twice, often = Lattice(trie, words).log_marginals(log_weights)
+    assert often == pytest.approx(once + 199_999 * (twice - once), rel=1e-9)
+
+
 def test_the_recursions_equal_sums_over_all_segmentations(pieces):
     words, counts = ["a", "therein", "déjà", "😀x", "aaaaaaaa", "</s>"], np.array([1, 5, 2, 1, 3, 1])
     lattice, log_weights = Lattice(PieceTrie(list(pieces)), pa.array(words)), np.log(list(pieces.values()))
