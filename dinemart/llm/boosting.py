@@ -9,7 +9,11 @@ import numpy as np
 BINS = 128
 
 # Pulls the value of a leaf with few rows towards 0.
-_RIDGE = 1.0
+_RIDGE = 0.1
+
+# Each tree sees a random share of the features, so the forest does not rest on the few that happen to part its sample.
+_FEATURE_SHARE = 0.25
+_MIN_FEATURES = 4
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -46,11 +50,14 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, trees: int, depth: int,
     binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T)])
     base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     logits = np.full(len(labels), base)
+    random, offered_count = np.random.default_rng(0), max(round(len(edges) * _FEATURE_SHARE), _MIN_FEATURES)
     grown = []
     for _ in range(trees):
         predicted = sigmoid(logits)
         gradient, hessian = predicted - labels, predicted * (1 - predicted)
-        feature, last_left_bin, leaf_of_row = _grow(binned, gradient, hessian, depth)
+        offered = random.permutation(len(edges))[:offered_count]
+        chosen, last_left_bin, leaf_of_row = _grow(binned[:, offered], gradient, hessian, depth)
+        feature = offered[chosen]
         pull, weight = (np.bincount(leaf_of_row, values, 2**depth) for values in (gradient, hessian))
         leaf = -learning_rate * pull / (weight + _RIDGE)
         logits += leaf[leaf_of_row]
