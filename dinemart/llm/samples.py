@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.llm.minhash import shingles
 from dinemart.llm.words import whole_text
-from dinemart.operators.ranking import require_positive
+from dinemart.operators.ranking import first_of_group, require_positive
 
 # The number of labelled documents that a classifier is fitted on, at most.
 SAMPLE_ROWS = 30_000
@@ -29,11 +30,15 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """`text` and `label` of at most `sample_rows` labelled documents. Copies of a text count once.
+    """`text` and `label` of at most `sample_rows` labelled documents.
 
-    A label counts if it is 0 or 1 and has a `doc_id`; where a document has both, it is 1.
+    A label counts if it is 0 or 1 and has a `doc_id`; where a document has both, it is 1. Texts with one
+    label and the same least five-word shingle count once: all copies of a text, and most near copies,
+    which would otherwise pass for independent evidence.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where(F.col("label").isin(0, 1))
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id", sample_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return labelled.select(whole_text("text").alias("text"), "label").distinct()
+    texts = labelled.select(whole_text("text").alias("text"), "label")
+    families = texts.withColumn("family", F.array_min(shingles("text", 5)))
+    return first_of_group(families, ["family", "label"], [F.xxhash64("text")]).select("text", "label")

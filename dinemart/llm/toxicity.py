@@ -10,6 +10,7 @@ exactly 0 without a cue, so a clean document does not turn toxic by being long.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,6 +44,11 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_SUPPORT = 2
 _MIN_LIFT = 4
 
+# Among many cues, chance makes some lean up to the first of these log likelihood ratios. From there to the second,
+# the cost of weight falls. A little is left, so that near copies of a toxic text do not taint its other words.
+_EVIDENCE = (10.0, 15.0)
+_COST_SHARES = (1.0, 0.02)
+
 # The log odds from which the cues of a sentence have to lift it.
 _BIAS = -4.0
 
@@ -115,11 +121,13 @@ def fit_toxicity(
 
     Both are matched by `doc_id`, and only `text` is looked at. Spark counts the sample's words and
     reduces each text to the cues of its sentences, so no text is collected. `sparsity` is the loss
-    that a unit of weight costs. If no document is labelled toxic, every score is near 0.
+    that a unit of weight costs a cue that may lean by chance. A sure one costs far less, and so learns
+    to mark a sentence without the help of others. If no document is labelled toxic, every score is near 0.
     """
     sample = materialize_as_table(labelled_texts(docs, labels, label, sample_rows))
-    cues = _promising_cues(sample, max_cues)
-    weights, leak = _fit_noisy_or(_Bags.of(_cues_by_sentence(sample, cues).toArrow()), len(cues), sparsity)
+    evidence = _promising_cues(sample, max_cues)
+    cues, costs = tuple(evidence), sparsity * np.interp(list(evidence.values()), _EVIDENCE, _COST_SHARES)
+    weights, leak = _fit_noisy_or(_Bags.of(_cues_by_sentence(sample, cues).toArrow()), costs)
     kept = np.flatnonzero(weights)
     return ToxicityModel(tuple(cues[index] for index in kept), weights[kept], leak)
 
@@ -157,8 +165,8 @@ def _look_up(words: pa.Array, cues: tuple[str, ...]) -> list[np.ndarray]:
     return [pc.index_in(forms, known).fill_null(-1).to_numpy() for forms in _cue_forms(words)]
 
 
-def _promising_cues(sample: DataFrame, max_cues: int) -> tuple[str, ...]:
-    """The cues that lean most clearly towards the toxic documents."""
+def _promising_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
+    """The cues that lean most clearly towards the toxic documents, each with the evidence that it does."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
@@ -176,7 +184,13 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> tuple[str, ...]:
     lift = (F.col("toxic") / max(all_toxic, 1)) / ((F.col("clean") + 0.1) / (all_clean + 1))
     leaning = counts.where((F.col("toxic") >= _MIN_SUPPORT) & ((lift >= _MIN_LIFT) | (F.col("clean") == 0)))
     best = leaning.orderBy((F.col("toxic") * F.log(lift)).desc(), "cue").limit(max_cues)
-    return tuple(row.cue for row in best.collect())
+    return {cue: _log_likelihood_ratio((toxic, clean), (all_toxic, all_clean)) for cue, toxic, clean in best.collect()}
+
+
+def _log_likelihood_ratio(counts: tuple[int, int], totals: tuple[int, int]) -> float:
+    """How much better their own shares explain the `counts` of two classes than the shares of the `totals` do."""
+    share = sum(counts) / sum(totals)
+    return sum(count * math.log(count / (share * total)) for count, total in zip(counts, totals) if count)
 
 
 def _cues_by_sentence(sample: DataFrame, cues: tuple[str, ...]) -> DataFrame:
@@ -222,15 +236,15 @@ class _Bags:
         return np.bincount(self.cue_of_find, by_sentence[self.sentence_of_find], len(weights)), by_bag.sum()
 
 
-def _fit_noisy_or(bags: _Bags, cues: int, sparsity: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: _Bags, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Descend by Adam's rule, keeping the weights at or above 0. The last parameter is the log of the leak."""
-    parameters = np.append(np.ones(cues), np.log(0.01))
-    drift, spread = np.zeros(cues + 1), np.zeros(cues + 1)
+    parameters = np.append(np.ones_like(costs), np.log(0.01))
+    drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
         leak = np.exp(parameters[-1])
         by_weight, by_leak = bags.gradient(parameters[:-1], leak, random.random(len(bags.bag_of_sentence)) >= _DROPOUT)
-        gradient = np.append(by_weight + sparsity, by_leak * leak)
+        gradient = np.append(by_weight + costs, by_leak * leak)
         drift += 0.2 * (gradient - drift)
         spread += 0.05 * (gradient**2 - spread)
         move = drift / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)

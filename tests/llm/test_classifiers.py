@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import combinations, cycle
 
 import numpy as np
 import pytest
@@ -62,6 +63,12 @@ def test_trees_learn_an_interaction_and_the_flat_arrays_equal_walking_each_tree(
     assert forest.probability(features[:50]) == pytest.approx(walked)
 
 
+def test_no_single_feature_decides_where_many_part_the_sample():
+    truth = np.arange(200) % 2
+    forest = fit_forest(np.tile(truth[:, None], 20).astype(float), truth, trees=60, depth=2, learning_rate=0.2)
+    assert forest.probability(np.eye(20)).max() < 0.3 < forest.probability(1 - np.eye(20)).min()
+
+
 def test_statistics_of_a_text_do_not_depend_on_the_texts_beside_it():
     rows = documents([(1, None), (2, "GO 42 ##\nGO 42 ##\nend."), (3, "GO 42")]).coalesce(1).select(statistics())
     nothing, measured, _ = (dict(zip(STATISTICS, values, strict=True)) for (values,) in rows.collect())
@@ -81,6 +88,28 @@ def test_insults_are_found_in_unseen_documents(toxicity):
     assert np.mean([(score >= 0.3) == (doc_id % 4 == 0) for doc_id, score in enumerate(scores)]) >= 0.99
 
 
+def test_insults_that_were_seen_only_in_company_count_alone():
+    draw = random.Random(3)
+    # Made-up insults.
+    insults = ["zorblax", "quixnit", "vexwart", "jumtrel", "wyxcraz", "tzavick"]
+    companies = cycle(combinations(insults, 3))
+
+    def rant() -> str:
+        return " ".join(f"{prose(draw, 2)} {insult}!" for insult in next(companies))
+
+    rows = [(doc_id, prose(draw) if doc_id % 4 else rant()) for doc_id in range(120)]
+    model = fit_toxicity(documents(rows), true_labels())
+    assert min(scores_of(model, enumerate(f"Ba {insult} de." for insult in insults))) > 0.9
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    harmless = [f"{number}th" for number in range(100, 400)]
+    copies = [(doc_id, f"{'. '.join(harmless)}. Zorblax! {doc_id}") for doc_id in range(1000, 1040)]
+    marks = true_labels().union(labels([(doc_id, 1, 1) for doc_id, _ in copies]))
+    model = fit_toxicity(documents([*mixed(insulting, 0), *copies]), marks)
+    assert max(scores_of(model, enumerate(harmless))) < 0.05
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(toxicity):
     long = prose(random.Random(2), 30_000)
     clean, toxic = scores_of(toxicity, [(1, long), (2, f"{long} Zorblax!")])
