@@ -32,8 +32,8 @@ from dinemart.session import materialize_as_table
 _FOUND_SCHEMA = "probe long, vec_id long, score double"
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
-# Distances are worked out for this many queries and vectors at a time.
-_TILE_ROWS = 1024
+# Distances are worked out for this many pairs of a query and a vector at a time.
+_TILE_PAIRS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -122,24 +122,34 @@ def _on_curves(points: DataFrame, curves: Sequence[Curve], width: int) -> DataFr
 
 
 def _nearest(probes: pa.RecordBatch | pa.Table, block: pa.RecordBatch, k: int, width: int) -> Iterator[pa.RecordBatch]:
-    """For each probe the `k` nearest rows of `block`, with their exact distances."""
+    """For each probe the `k` nearest ids of `block`, each with its least exact distance."""
+    block = block.sort_by("id")
     ids, vectors = block["id"].to_numpy(), _matrix(block["vector"], width)
     centred = vectors - vectors[0]
     norms = (centred**2).sum(axis=1)
-    for start in range(0, len(probes), _TILE_ROWS):
-        tile = probes.slice(start, _TILE_ROWS)
+    id_starts = _run_starts(ids)
+    last, tile_rows = min(k, len(id_starts)) - 1, max(_TILE_PAIRS // len(ids), 1)
+    for start in range(0, len(probes), tile_rows):
+        tile = probes.slice(start, tile_rows)
         asked = _matrix(tile["vector"], width)
         # A matrix product narrows the choice down. It rounds, so all that come close to the kth go on.
         rough = norms - 2 * (asked - vectors[0]) @ centred.T
-        kth = np.partition(rough, min(k, len(ids)) - 1)[:, min(k, len(ids)) - 1, None]
+        per_id = rough if len(id_starts) == len(ids) else np.minimum.reduceat(rough, id_starts, axis=1)
+        kth = np.partition(per_id, last)[:, last, None]
         probe, row = np.nonzero(~(rough > kth + 1e-10 * (norms + np.abs(kth))))
-        scores = np.sqrt(((asked[probe] - vectors[row]) ** 2).sum(axis=1))
-        order = np.lexsort([ids[row], scores, probe])
-        best = order[np.arange(len(probe)) - np.searchsorted(probe, probe) < k]
-        columns = [tile["id"].to_numpy()[probe[best]], ids[row[best]], scores[best]]
+        pairs = _run_starts(probe, ids[row])
+        scores = np.minimum.reduceat(np.sqrt(((asked[probe] - vectors[row]) ** 2).sum(axis=1)), pairs)
+        probe, found = probe[pairs], ids[row[pairs]]
+        best = np.lexsort([found, scores, probe])[np.arange(len(probe)) - np.searchsorted(probe, probe) < k]
+        columns = [tile["id"].to_numpy()[probe[best]], found[best], scores[best]]
         yield pa.record_batch(columns, ["probe", "vec_id", "score"])
 
 
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The first position, and every other at which one of the equally long `keys` changes."""
+    return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
+
+
 def _scan(indexed: DataFrame, probes: pa.Table, k: int, width: int) -> DataFrame:
     """Compare a few `probes` with all vectors."""
 
@@ -177,7 +187,7 @@ def _search_windows(placed: DataFrame, window: int, last_block: int, k: int, wid
         current, block = None, None
         for batch in batches:
             keys = np.column_stack([batch[name] for name in ("curve", "block", "indexed")])
-            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1), len(batch)]):
+            for start, stop in pairwise([*_run_starts(*keys.T), len(batch)]):
                 *place, is_indexed = keys[start]
                 if is_indexed:
                     block = pa.concat_batches([block, batch[start:stop]]) if place == current else batch[start:stop]

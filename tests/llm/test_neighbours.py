@@ -69,3 +69,10 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
     assert_rows(found, [(1, 1, 2, 4.0), (1, 2, 3, 5.0)])
     nothing = nearest_neighbours(embeddings([]), vectors).neighbours
     assert nothing.collect() == [] and nothing.dtypes == found.dtypes
+
+
+def test_an_id_with_many_vectors_takes_one_rank_and_crowds_out_no_other():
+    crowd = [(7, [1.0, step / 64]) for step in range(1, 41)]
+    vectors = embeddings([(0, [1.0, 0.0]), *crowd, (8, [1.0, 2.0]), (9, [1.0, 3.0]), (10, [1.0, 4.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=3).neighbours
+    assert_rows(found, [(0, 1, 7, 1 / 64), (0, 2, 8, 2.0), (0, 3, 9, 3.0)])
