@@ -6,7 +6,8 @@ yield is merged and ranked by the exact Euclidean distance.
 
 How wide a window must be depends on the data: narrow if the vectors lie near a space of few
 dimensions, and most of a curve if they fill many. So a bounded sample of the queries is answered by
-brute force, and the window is the least that reaches the wanted recall on it.
+brute force, and the window is the least that reaches the wanted recall on it. A wide window is
+rounded out to spans of several blocks, so that a query travels to a few tasks and not to every block.
 """
 
 from __future__ import annotations
@@ -35,10 +36,13 @@ _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 # Distances are worked out for this many pairs of a query and a vector at a time.
 _TILE_PAIRS = 1 << 20
 
+# Blocks are joined into spans of at most this many bytes of vectors, in double precision.
+_SPAN_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Search:
-    """The `neighbours` found, the `window` in blocks to either side, and the `recall` measured on the sample."""
+    """The `neighbours` found, the `window` in blocks to either side, and the `recall` that it assures on the sample."""
 
     neighbours: DataFrame
     window: int
@@ -82,7 +86,8 @@ def nearest_neighbours(
     truth = _best(_scan(indexed, bounded_sample(probes, "id", trial_queries).toArrow(), sought, width), "probe", sought)
     window, measured = _least_window(truth, placed, recall, at_least=math.ceil(sought / block_rows))
     last_block = (indexed.count() - 1) // block_rows
-    found = _search_windows(placed.join(points, ["id", "indexed"]), window, last_block, sought, width)
+    spanned = _in_spans(placed.join(points, ["id", "indexed"]), window, last_block, block_bytes=8 * width * block_rows)
+    found = _search_spans(spanned, sought, width)
 
     answers = skew_join(askers.select(F.col("id").alias("query_id"), "probe"), _best(found, "probe", sought), ["probe"])
     ranked = _best(answers.where(F.col("query_id") != F.col("vec_id")), "query_id", k)
@@ -177,25 +182,34 @@ def _least_window(truth: DataFrame, placed: DataFrame, recall: float, at_least:
     return window, float((gaps <= window).mean())
 
 
-def _search_windows(placed: DataFrame, window: int, last_block: int, k: int, width: int) -> DataFrame:
-    """For each probe and each block in its windows, the block's `k` nearest vectors.
+def _in_spans(placed: DataFrame, window: int, last_block: int, block_bytes: int) -> DataFrame:
+    """Each vector with the `span` of its block, and each probe once for every span that its window touches.
 
-    A task holds one block at a time and lets the probes stream past it, however many they are.
+    A span is at most a quarter of the whole window, which bounds the work that rounding out adds.
+    """
+    span_blocks = max(min(window // 2, _SPAN_BYTES // block_bytes), 1)
+    home, reach = F.col("block"), F.when(F.col("indexed") == 1, 0).otherwise(window)
+    first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(last_block))
+    return placed.withColumn("span", F.explode(F.sequence(F.floor(first / span_blocks), F.floor(last / span_blocks))))
+
+
+def _search_spans(spanned: DataFrame, k: int, width: int) -> DataFrame:
+    """For each probe and each of its spans, the span's `k` nearest vectors.
+
+    A task holds one span at a time and lets the probes stream past it, however many they are.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, block = None, None
+        current, span = None, None
         for batch in batches:
-            keys = np.column_stack([batch[name] for name in ("curve", "block", "indexed")])
+            keys = np.column_stack([batch[name] for name in ("curve", "span", "indexed")])
             for start, stop in pairwise([*_run_starts(*keys.T), len(batch)]):
                 *place, is_indexed = keys[start]
                 if is_indexed:
-                    block = pa.concat_batches([block, batch[start:stop]]) if place == current else batch[start:stop]
+                    span = pa.concat_batches([span, batch[start:stop]]) if place == current else batch[start:stop]
                     current = place
                 else:
-                    yield from _nearest(batch[start:stop], block, k, width)
+                    yield from _nearest(batch[start:stop], span, k, width)
 
-    home, reach = F.col("block"), F.when(F.col("indexed") == 1, 0).otherwise(window)
-    blocks = F.sequence(F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(last_block)))
-    gathered = placed.withColumn("block", F.explode(blocks)).repartition("curve", "block")
-    return gathered.sortWithinPartitions("curve", "block", F.desc("indexed")).mapInArrow(compare, _FOUND_SCHEMA)
+    gathered = spanned.drop("block").repartition("curve", "span")
+    return gathered.sortWithinPartitions("curve", "span", F.desc("indexed")).mapInArrow(compare, _FOUND_SCHEMA)
