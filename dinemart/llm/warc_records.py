@@ -14,6 +14,9 @@ from pyarrow.fs import FileSystem
 
 RECORD_END = b"\r\n\r\n"
 
+# A header is held in memory. One that has not ended after this many bytes is reported as damage.
+MAX_HEADER_BYTES = 16 << 20
+
 _BLANK_LINES = (b"\r\n", b"\n")
 _PIECE_BYTES = 1 << 20
 
@@ -33,10 +36,13 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"expected a record, found {line[:40]!r}")
-    lines, fields, name = [line], {}, None
-    while (line := stream.readline()) not in _BLANK_LINES:
+    lines, fields, name, room = [line], {}, None, MAX_HEADER_BYTES - len(line)
+    while (line := stream.readline(room)) not in _BLANK_LINES:
+        if not room:
+            raise ValueError(f"a record's header has not ended after {MAX_HEADER_BYTES} bytes")
         if not line:
             raise ValueError("the file ends inside a record's header")
+        room -= len(line)
         lines.append(line)
         text = line.decode(errors="replace")
         if name and text[0] in " \t":

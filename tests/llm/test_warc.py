@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import random
 from pathlib import Path
 
 import pytest
 
 from dinemart.llm import warc
-from dinemart.llm.warc_records import encode_record
+from dinemart.llm.warc_records import encode_record, read_header
 from tests.compare import assert_rows
 from tests.llm.texts import pages
 
@@ -58,6 +59,14 @@ def test_a_damaged_file_is_named_and_leaves_no_archive(spark, tmp_path, content)
     assert not list((tmp_path / "out").glob("[!.]*"))
 
 
+@pytest.mark.parametrize("filler", [b"\0" * 64, b"Note: " + b"x" * 56 + b"\r\n"], ids=["one line", "many lines"])
+def test_a_header_that_never_ends_fails_before_the_file_is_read_to_its_end(filler):
+    stream = io.BytesIO(b"WARC/1.1\r\n" + filler * 500_000)
+    with pytest.raises(ValueError, match="header"):
+        read_header(stream)
+    assert stream.read(1)
+
+
 def test_large_equal_payloads_revisit_the_one_with_the_largest_id(spark, tmp_path, as_if_large):
     large, small, long = "é" * 500, "x" * 999, "\r\n\r\n😀" * 400_000
     expected_originals = {
