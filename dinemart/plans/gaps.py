@@ -15,6 +15,7 @@ from dinemart.functions.times import SECONDS_PER_HOUR, Day, as_date, clock_secon
 from dinemart.operators.hot import HOT_ROWS, by_group_size
 from dinemart.operators.joins import skew_join
 from dinemart.operators.ranking import require_positive
+from dinemart.operators.spread import spread
 from dinemart.plans.common import timed_user_visits
 
 # What the reports show in place of hours for a user with a single visit.
@@ -112,7 +113,7 @@ def outings(visits: DataFrame, max_gap_seconds: int, hot_rows: int = HOT_ROWS) -
 
     def visit_by_visit(rows: DataFrame) -> DataFrame:
         second = F.col("second")
-        stops = _moments(rows).select("userid", "placeid", "salesamount", "second")
+        stops = spread(_moments(rows).select("userid", "placeid", "salesamount", "second"), ["userid"], visits.count())
         numbered = _numbered_runs(stops.withColumns({"first": second, "last": second}), max_gap_seconds)
         return _outing_totals(numbered.withColumns({"visits": F.lit(1), "cents": cents()}))
 

@@ -1,4 +1,4 @@
-"""Measuring how many rows a piece of work shuffles."""
+"""Measuring how much a piece of work shuffles, and how much memory its tasks take."""
 
 from __future__ import annotations
 
@@ -12,13 +12,34 @@ from pyspark.sql import SparkSession
 @contextmanager
 def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the number of rows that each of its stages wrote to a shuffle."""
-    context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
+    rows = []
+    with stages_run(spark) as stages:
+        yield rows
+    rows += [stage.shuffleWriteRecords() for stage in stages]
+
+
+@contextmanager
+def task_megabytes(spark: SparkSession) -> Iterator[list[float]]:
+    """A list that, after the block, holds the peak memory of each of its tasks."""
+    peaks, store = [], spark.sparkContext._jsc.sc().statusStore()
+    with stages_run(spark) as stages:
+        yield peaks
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+        peaks += [each.get().peakExecutionMemory() / 1e6 for each in metrics if each.isDefined()]
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's record of each of its stages."""
+    context, group, records = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield rows
+        yield records
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    rows += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    records += [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
