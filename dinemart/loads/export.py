@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from dinemart.functions.money import finite
 from dinemart.operators.hot import by_group_size
 from dinemart.operators.joins import skew_join
+from dinemart.operators.spread import spread
 from dinemart.plans.common import of_known_users
 from dinemart.schemas import USER_DOCUMENT, VISIT_DOCUMENT, VISIT_LIST
 from dinemart.session import materialize_as_table
 from dinemart.sources.deliveries import delivery_name, read_lines, write_deliveries
-from dinemart.sources.partitioned import by_partition
 
-# A load with more visits of one user than this is turned into text by many tasks, in pieces of this size.
+# The visits of a user who has more than this are turned into text by many tasks, in pieces of this size.
 PIECE_VISITS = 50_000
 
 # A value in Spark holds just under 2 GiB, of which some room is left for the profile.
 MAX_LIST_BYTES = 2_000_000_000
 
+# Every document repeats the profile and all field names, so plain files are several times as large.
+COMPRESSION = "gzip"
+
 _LOAD = ("userid", "loaded_at")
 
 
@@ -32,28 +35,45 @@ def user_documents(users: DataFrame, visits: DataFrame, piece_visits: int = PIEC
     are too many for one line, `ValueError` names its user and load.
     """
 
-    def in_pieces(hot: DataFrame) -> DataFrame:
+    def user_by_user(rows: DataFrame) -> DataFrame:
+        # Profiles and visits are shuffled once, and only then grow into documents.
+        profiles, stops = _profiles_and_visits(rows)
+        lists = _concatenated(_listed(spread(stops, ["userid"], users.count() + visits.count())))
+        return _documents(lists.join(profiles, "userid", "right"))
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        profiles, stops = _profiles_and_visits(rows)
+        known = _listed(of_known_users(stops, profiles))
         # The numbers are stored, so a task that runs again puts each row into the same piece.
-        numbered = materialize_as_table(of_known_users(hot, users).withColumn("row", F.monotonically_increasing_id()))
+        numbered = materialize_as_table(known.withColumn("row", F.monotonically_increasing_id()))
         pieces = materialize_as_table(_concatenated(numbered, F.floor(F.col("row") / piece_visits)))
         sizes = pieces.groupBy(*_LOAD).agg(F.sum(F.octet_length("listed") + 1).alias("size"))
         if found := sizes.where(F.col("size") > MAX_LIST_BYTES).first():
             raise ValueError(f"the visits of {found.userid} loaded at {found.loaded_at} do not fit into one line")
-        return _concatenated(pieces)
+        return _documents(skew_join(_concatenated(pieces), profiles, ["userid"], "right"))
 
-    named = visits.where(F.col("userid").isNotNull()).withColumn("salesamount", finite())
-    rows = named.select("userid", "dw_created_ts", _as_json(VISIT_DOCUMENT.names)).toDF(*_LOAD, "listed")
-    lists = by_group_size(rows, _LOAD, ordinary=_concatenated, hot=in_pieces, hot_rows=piece_visits)
     open_profile = F.regexp_replace(_as_json(name for name in USER_DOCUMENT.names if name != VISIT_LIST), r"\}\z", "")
-    line = F.concat(open_profile, F.lit(f',"{VISIT_LIST}":['), F.coalesce("listed", F.lit("")), F.lit("]}"))
-    loaded_at = F.coalesce("loaded_at", "dw_created_ts").alias("loaded_at")
-    return skew_join(lists, users, ["userid"], "right").select(loaded_at, line.alias("json_line"))
-
-
-def export_users(users: DataFrame, visits: DataFrame, path: str, piece_visits: int = PIECE_VISITS) -> None:
-    """Write the `user_documents` to the new folder `path`, as one delivery per load."""
+    stored = users.select("userid", "dw_created_ts", open_profile.alias("profile"), F.lit(True).alias("is_profile"))
+    named = visits.where(F.col("userid").isNotNull()).withColumn("salesamount", finite())
+    named = named.select("userid", "dw_created_ts", *map(str.lower, VISIT_DOCUMENT.names))
+    both = stored.unionByName(named.withColumn("is_profile", F.lit(False)), allowMissingColumns=True)
+    return by_group_size(both, ["userid"], ordinary=user_by_user, hot=in_pieces, hot_rows=piece_visits + 1)
+
+
+def export_users(
+    users: DataFrame,
+    visits: DataFrame,
+    path: str,
+    piece_visits: int = PIECE_VISITS,
+    compression: str = COMPRESSION,
+) -> None:
+    """Write the `user_documents` to the new folder `path`, as one delivery per load.
+
+    The task that builds a document writes it too, so a delivery has one file from each task.
+    With `compression="none"` the files are plain text.
+    """
     documents = user_documents(users, visits, piece_visits).withColumn("delivery", delivery_name("loaded_at"))
-    write_deliveries(by_partition(documents, "delivery"), path)
+    write_deliveries(documents, path, compression)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +93,19 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _profiles_and_visits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("is_profile").select("userid", "dw_created_ts", "profile"), rows.where(~F.col("is_profile"))
+
+
+def _listed(visits: DataFrame) -> DataFrame:
+    return visits.select("userid", "dw_created_ts", _as_json(VISIT_DOCUMENT.names)).toDF(*_LOAD, "listed")
+
+
+def _documents(lists: DataFrame) -> DataFrame:
+    line = F.concat("profile", F.lit(f',"{VISIT_LIST}":['), F.coalesce("listed", F.lit("")), F.lit("]}"))
+    return lists.select(F.coalesce("loaded_at", "dw_created_ts").alias("loaded_at"), line.alias("json_line"))
+
+
 def _as_json(fields: Iterable[str]) -> Column:
     return F.to_json(F.struct(*(F.col(name.lower()).alias(name) for name in fields)))
 

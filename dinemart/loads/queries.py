@@ -162,11 +162,16 @@ def purge_lapsed_users(spark: SparkSession, data_dir: str, cutoff: str = default
     )
 
 
-def export_user_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_user_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str = export.COMPRESSION,
+) -> DataFrame:
     """Export one nested JSON document per user and load to `output_dir`, and list the documents."""
     tables = Tables(spark, data_dir)
     path = output_dir or scratch_path(spark, "user-export")
-    export.export_users(tables.users, tables.visits, path)
+    export.export_users(tables.users, tables.visits, path, compression=compression)
     return export.read_export(spark, path)
 
 

@@ -67,12 +67,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select(line_id.alias("line_id"), "delivered_at", "json_line")
 
 
-def write_deliveries(lines: DataFrame, path: str) -> None:
-    """Write each `json_line` into the folder of its `delivery`, keeping the order of the rows."""
+def write_deliveries(lines: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write each `json_line` into the folder of its `delivery`, keeping the order of the rows.
+
+    `compression` names one of Spark's codecs for text, which `read_lines` knows by the ending of a file.
+    """
     # A tab means the same to a JSON parser as a line break, and keeps the document on one line.
     # One also goes before a byte order mark, which a reader would drop from a file's first line only.
     one_line = F.regexp_replace("json_line", r"[\r\n]|\A(?=\ufeff)", "\t")
-    lines.select(one_line, "delivery").write.partitionBy("delivery").text(path)
+    lines.select(one_line, "delivery").write.partitionBy("delivery").text(path, compression=compression)
 
 
 def restore_deliveries(archive: DataFrame, path: str) -> str:

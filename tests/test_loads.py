@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -21,6 +22,7 @@ from dinemart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import NOON, STORED_AT, deliver, frame, may, place, places, user, user_document, users, visit, visits
 from tests.storage import files_below, reopen
+from tests.traffic import stages_run
 
 
 def cuisines_of(warehouse: Warehouse):
@@ -197,6 +199,19 @@ def test_a_load_that_is_put_together_from_pieces_is_still_one_document(spark, tm
     assert_rows(export.read_export(spark, path).drop("json_line"), expected)
 
 
+def test_an_export_shuffles_and_writes_a_fraction_of_its_text(spark, tmp_path):
+    # The long profile texts are made up for the test.
+    profiles = users(*(user(f"U{n}", interest=random.Random(n).randbytes(500).hex()) for n in range(100)))
+    fact = visits(*(visit(f"U{n}", "P1", dw_created_ts=may(day)) for n in range(100) for day in range(1, 21)))
+    with stages_run(spark) as stages:
+        export.export_users(profiles, fact, str(tmp_path / "packed"))
+    export.export_users(profiles, fact, str(tmp_path / "plain"), compression="none")
+    packed, plain = (sum(f.stat().st_size for f in tmp_path.glob(f"{name}/*/part-*")) for name in ("packed", "plain"))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < plain / 5
+    assert packed < plain * 0.7
+    assert_rows(export.read_export(spark, str(tmp_path / "packed")), export.read_export(spark, str(tmp_path / "plain")))
+
+
 def test_a_document_that_fits_in_no_line_fails_the_export_by_name(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(export, "MAX_LIST_BYTES", 10_000)
     with pytest.raises(ValueError, match="U1 loaded at 2020-05-18 02:00:00"):
