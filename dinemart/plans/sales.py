@@ -17,6 +17,7 @@ from dinemart.functions.times import Day, as_date, week_start
 from dinemart.operators.joins import broadcast_if_small, skew_join
 from dinemart.operators.ordered import with_position
 from dinemart.operators.ranking import require_positive, top_k
+from dinemart.operators.spread import spread
 from dinemart.plans.common import dated_visits, per_cuisine, served_cuisines
 from dinemart.session import materialize
 
@@ -106,14 +107,14 @@ def rolling_leaders(places: DataFrame, visits: DataFrame, days: int, n: int) ->
     """The top `n` of every cuisine for each period of `days` days, named by its last day."""
     period_end = F.date_add("visit_day", "days_later").alias("period_end")
     sales = (
-        daily_sales(visits)
         # A place has one row per day here. Gathering them first shuffles each once, not `days` times.
-        .repartition("placeid")
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(require_positive(days) - 1))))
+        spread(daily_sales(visits), ["placeid"], require_positive(days) * visits.count())
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("placeid", period_end)
         .agg(sum_cents())
     )
-    return leaders(per_cuisine(sales, places), ["period_end", "cuisine"], n)
+    # No place is hot any more, so the periods meet their cuisines and are cut in the tasks that summed them.
+    return leaders(sales.join(served_cuisines(places), "placeid"), ["period_end", "cuisine"], n)
 
 
 def weekly_movers(places: DataFrame, visits: DataFrame, n: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.operators import spread
-from dinemart.plans import gaps
+from dinemart.plans import gaps, sales
 from tests.traffic import task_megabytes
 
 
@@ -38,3 +38,11 @@ def test_outings():
     count, peak = rows_and_peak(lambda: gaps.outings(fact, 10_800))
     assert count == 300_000
     assert peak < 50
+
+
+def test_rolling_leaders():
+    known = generated(40_000, placeid="concat('P', id)", servedcuisines="array('Grill', 'Soups')")
+    fact = generated(40_000, placeid="concat('P', id)", salesamount="float(id)", visitdt="'2020-05-10'")
+    count, peak = rows_and_peak(lambda: sales.rolling_leaders(known, fact, 7, 3))
+    assert count == 7 * 2 * 3
+    assert peak < 50
