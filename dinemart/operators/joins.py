@@ -34,6 +34,14 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(rows) if may_broadcast(rows, limit_bytes) else rows
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark the much smaller side of a join, so that a task holds only its share of that side.
+
+    The other side streams past it, where a merge join would sort it in memory.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` that has few rows for each key.
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import skew_join
+from dinemart.operators.joins import hashed, skew_join
 from dinemart.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -46,7 +46,8 @@ def patches(points: DataFrame, radius_km: float, leaf_points: int = LEAF_POINTS)
     reach = chord_km(radius_km)
     placed = points.withColumn("at", _position()).withColumn("cell", _cell(2 * reach, crowded=False))
     patch = F.when(F.col("count") > leaf_points, _cell(reach / 2, crowded=True)).otherwise(F.col("cell"))
-    members = materialize(skew_join(placed, placed.groupBy("cell").count(), ["cell"]).withColumn("patch", patch))
+    counted = skew_join(placed, hashed(placed.groupBy("cell").count()), ["cell"])
+    members = materialize(counted.withColumn("patch", patch))
 
     corners = (F.struct(*(of(f"at.{axis}").alias(axis) for axis in AXES)) for of in (F.min, F.max))
     boxes = members.groupBy("cell", "patch").agg(_box(*corners).alias("box"))

@@ -18,16 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinemart.functions.numbers import number_between
-from dinemart.operators.joins import skew_join
+from dinemart.operators.joins import hashed, skew_join
 from dinemart.operators.ordered import with_total_before
 from dinemart.operators.proximity import AXES, LEAF_POINTS, chord_km, distance_to_box, patches
 from dinemart.operators.ranking import require_positive
+from dinemart.operators.spread import spread
 from dinemart.plans.common import who_went_where
 from dinemart.session import materialize
 
 # A task works out about this many distances at a time.
 _DISTANCES_AT_ONCE = 1 << 20
 
+# A home is in the reach of about this many tiles, since a cell is twice as wide as the reach.
+_TILES_IN_REACH = 4
+
 _TILE = ("group", "tile")
 
 
@@ -64,9 +68,9 @@ def from_neighbours(
 
     askers, groups = _tiles(homes, stops, require_positive(n), leaf_points)
     votes = _votes_for(groups, _votes(stops, links, reach))
-    seen = skew_join(stops.select("user", "place"), askers.drop("at"), ["user"])
+    seen = skew_join(stops.select("user", "place"), hashed(askers.drop("at")), ["user"])
     rows = askers.unionByName(votes, allowMissingColumns=True).unionByName(seen, allowMissingColumns=True)
-    best = _in_reading_order(rows).mapInArrow(
+    best = _in_reading_order(rows, homes.count() + _TILES_IN_REACH * stops.count()).mapInArrow(
         partial(_read_tiles, n=n, reach=reach), "user long, place long, neighbours long, place_rank int"
     )
     named = skew_join(best.join(homes, "user"), numbers, ["place"])
@@ -97,8 +101,8 @@ def _votes(stops: DataFrame, links: DataFrame, reach: float) -> DataFrame:
     """Per `patch` the `diners` of each `place` who live `at` some spot; null where they are near all of the patch."""
     sourced = stops.withColumnRenamed("patch", "source")
     by_patch, by_home = (sourced.groupBy("source", "place", *spot).count() for spot in ([], ["at"]))
-    certain = skew_join(by_patch, links.where("whole"), ["source"])
-    possible = skew_join(by_home, links.where(~F.col("whole")), ["source"])
+    certain = skew_join(by_patch, hashed(links.where("whole")), ["source"])
+    possible = skew_join(by_home, hashed(links.where(~F.col("whole"))), ["source"])
     possible = possible.where(distance_to_box(F.col("at"), F.col("box")) <= reach)
     both = possible.unionByName(certain, allowMissingColumns=True)
     return both.select("patch", "place", "at", F.col("count").alias("diners"))
@@ -106,7 +110,7 @@ def _votes(stops: DataFrame, links: DataFrame, reach: float) -> DataFrame:
 
 def _votes_for(groups: DataFrame, votes: DataFrame) -> DataFrame:
     """The votes for every tile. Those of a crowded patch lack the places that are beaten too often for their depth."""
-    sent = skew_join(votes, groups, ["patch"])
+    sent = skew_join(votes, hashed(groups), ["patch"])
     if not groups.where("patch.crowded").isEmpty():
         judged = skew_join(sent, _times_beaten(votes.where("patch.crowded")), ["patch", "place"], "left")
         sent = judged.where(F.col("beaten").isNull() | (F.col("beaten") < F.col("depth")))
@@ -123,10 +127,11 @@ def _times_beaten(votes: DataFrame) -> DataFrame:
     return counted.where(F.col("is_lower") == 0).select("patch", "place", "beaten")
 
 
-def _in_reading_order(rows: DataFrame) -> DataFrame:
+def _in_reading_order(rows: DataFrame, expected_rows: int) -> DataFrame:
     """Tile by tile: the users, whose `place` is -1, then the places by their `bound`, which is all their diners."""
     flat = rows.select(*_TILE, "user", "place", "diners", "at.*").fillna({"user": -1, "place": -1, "diners": 0})
-    bounded = flat.repartition(*_TILE).withColumn("bound", F.sum("diners").over(Window.partitionBy(*_TILE, "place")))
+    bound = F.sum("diners").over(Window.partitionBy(*_TILE, "place"))
+    bounded = spread(flat, _TILE, expected_rows).withColumn("bound", bound)
     return bounded.sortWithinPartitions(*_TILE, F.col("place") >= 0, F.desc("bound"), "place")
 
 

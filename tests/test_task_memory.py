@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators import spread
 from dinemart.plans import gaps, sales
+from dinemart.recommend import neighbours
 from tests.traffic import task_megabytes
 
 
@@ -46,3 +47,12 @@ def test_rolling_leaders():
     count, peak = rows_and_peak(lambda: sales.rolling_leaders(known, fact, 7, 3))
     assert count == 7 * 2 * 3
     assert peak < 50
+
+
+def test_recommendations_from_neighbours():
+    home = {"latitude": "string(1 + id % 100 * 0.002)", "longitude": "string(11 + (id div 100) * 0.002)"}
+    people, known = generated(10_000, userid="concat('U', id)", **home), generated(4001, placeid="concat('P', id)")
+    fact = generated(100_000, userid="concat('U', id div 10)", placeid="concat('P', id % 4001)")
+    count, peak = rows_and_peak(lambda: neighbours.from_neighbours(people, known, fact, 1.0, 3))
+    assert count == 10_000 * 3
+    assert peak < 40
