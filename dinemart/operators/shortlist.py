@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.columns import ColumnOrName
-from dinemart.operators.joins import broadcast_if_small, is_small, skew_join
+from dinemart.operators.joins import broadcast_if_small, hashed, is_small, skew_join
 from dinemart.operators.ranking import cut_threshold, require_positive, top_k
+from dinemart.operators.spread import spread
 from dinemart.session import materialize
 
 PAGE_POSITIONS = 10_000
@@ -46,7 +47,10 @@ def unseen_candidates(
     page_starts = F.explode(F.sequence(F.lit(1), "_depth", F.lit(page_positions)))
     pages = readings.withColumn("_page", page_starts).repartition(reader, "_page")
     page_end = F.least(F.col("_page") + (page_positions - 1), "_depth")
-    return _unseen_at(pages.select(*readers.columns, _positions("_page", page_end)), ranked, seen, list_key)
+    found = _items_at(pages.select(*readers.columns, _positions("_page", page_end)), hashed(ranked), list_key)
+    work_rows = (readings.agg(F.sum("_depth")).first()[0] or 0) + seen.count()
+    # The join gives `found` the same tasks. Were that side spread instead, Spark would join first.
+    return _unseen(found, spread(seen, seen.columns, work_rows))
 
 
 def unseen_candidates_of_long_lists(
@@ -76,7 +80,7 @@ def unseen_candidates_of_long_lists(
     is_avid = F.col("_depth") > n + spare_positions
     casual = readers.repartition(reader).join(depths, reader, "left").fillna(n, "_depth").where(~is_avid)
     wanted = casual.select(*readers.columns, _positions(F.lit(1), "_depth"))
-    found = _unseen_at(wanted, heads, broadcast_if_small(seen_in_heads), list_key)
+    found = _unseen(_items_at(wanted, heads, list_key), broadcast_if_small(seen_in_heads))
 
     avid = depths.where(is_avid).select(reader)
     if avid.isEmpty():
@@ -115,6 +119,9 @@ def _positions(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.sequence(first, last)).alias("_position")
 
 
-def _unseen_at(wanted: DataFrame, ranked: DataFrame, seen: DataFrame, list_key: str) -> DataFrame:
-    found = skew_join(wanted, ranked, ["_position", list_key]).drop("_position")
+def _items_at(wanted: DataFrame, ranked: DataFrame, list_key: str) -> DataFrame:
+    return skew_join(wanted, ranked, ["_position", list_key]).drop("_position")
+
+
+def _unseen(found: DataFrame, seen: DataFrame) -> DataFrame:
     return found.join(seen, seen.columns, "left_anti")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.operators import spread
+from dinemart.operators import shortlist, spread
 from dinemart.plans import gaps, sales
 from dinemart.recommend import neighbours
 from tests.traffic import task_megabytes
@@ -56,3 +56,13 @@ def test_recommendations_from_neighbours():
     count, peak = rows_and_peak(lambda: neighbours.from_neighbours(people, known, fact, 1.0, 3))
     assert count == 10_000 * 3
     assert peak < 40
+
+
+def test_many_readers_of_one_list():
+    lists, readers = generated(100, list="'all'", item="id"), generated(20_000, reader="id", list="'all'")
+    seen = generated(20_000 * 5, reader="id div 5", item="id % 5")
+    count, peak = rows_and_peak(
+        lambda: shortlist.unseen_candidates(lists, readers, seen, list_key="list", order=["item"], n=20)
+    )
+    assert count == 20_000 * 20
+    assert peak < 15
