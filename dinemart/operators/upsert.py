@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import broadcast_if_small, is_small
+from dinemart.operators.joins import broadcast_if_small, hashed, is_small
+from dinemart.operators.spread import spread
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,9 +26,10 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     """The rows of the materialized `batch` whose key no stored row has.
 
     While the keys of the batch are small enough to broadcast, only the stored rows that match one
-    are shuffled. Many stored copies of a key are shuffled as one.
+    are shuffled, and many stored copies of a key as one. A larger batch is spread over tasks, and
+    the stored keys stream past its keys. Either way, no task holds a stored key that the batch lacks.
     """
-    delivered, held = batch.select(*key), stored.select(*key)
-    if is_small(delivered):
-        held = held.join(F.broadcast(delivered), list(key), "left_semi")
+    keys = batch.select(*key)
+    delivered = F.broadcast(keys) if is_small(keys) else hashed(spread(keys, key, keys.count()))
+    held = stored.select(*key).join(delivered, list(key), "left_semi")
     return batch.join(held.distinct(), list(key), "left_anti")

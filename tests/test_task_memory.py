@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.operators import shortlist, spread
+from dinemart.operators import shortlist, spread, upsert
 from dinemart.plans import gaps, sales
 from dinemart.recommend import neighbours
 from tests.traffic import task_megabytes
@@ -66,3 +66,11 @@ def test_many_readers_of_one_list():
     )
     assert count == 20_000 * 20
     assert peak < 15
+
+
+def test_new_keys_of_a_batch_that_is_too_large_to_broadcast(monkeypatch):
+    monkeypatch.setattr(upsert, "is_small", lambda rows: False)
+    stored, batch = generated(600_000, key="string(id)"), generated(30_000, key="string(id + 590000)")
+    count, peak = rows_and_peak(lambda: upsert.not_yet_stored(batch, stored, ["key"]))
+    assert count == 20_000
+    assert peak < 20
