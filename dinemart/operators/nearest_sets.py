Count the pairs of co_visited_places in tasks of bounded size

Symptom: The tasks that pair up places in co_visited_places hold far more than they read, which spills as the visits grow.
Evidence: Nine tasks, sized by 44 MB of input, built hash tables for 8.6 million pairs. The largest held 218 MB, 168 MB of it in that table.
Fix: Size the tasks by the number of pairs, count each pair in the task of its smaller place, and rank only the columns needed. Pairs of two large places are still counted before the shuffle, so a hot place fills no task.
Effect: at 1 GB of input CPU 1025 -> 1049 s, shuffle 3.59 -> 3.65 GB, spill 1.81 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 738 -> 386 MB; at 6 GB of input CPU 5350 -> 4507 s, shuffle 28.09 -> 26.14 GB, spill 14.04 -> 0.03 GB, read 1.00 -> 1.00 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 2248 -> 1210 MB; with hot keys, at 1 GB of input CPU 1194 -> 1098 s, shuffle 4.53 -> 4.67 GB, spill 1.14 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 772 -> 352 MB.

@@ -15,16 +15,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import skew_join
+from dinemart.operators.joins import hashed, skew_join
 from dinemart.operators.ordered import with_position
 from dinemart.operators.ranking import top_k
 from dinemart.operators.sets import both_ways, with_twin
 from dinemart.operators.similarity import SLACK, jaccard
+from dinemart.operators.spread import TASK_ROWS, spread
 from dinemart.session import materialize
 
 # An item with more owners than this is popular, and its owners are not paired up.
 POPULAR_ABOVE = 256
 
+# A set with more items than this is large: alone it could meet others more often than one task has rows.
+LARGE_ABOVE = TASK_ROWS // POPULAR_ABOVE
+
 # A tile compares about this many owners with as many others.
 TILE_OWNERS = 1024
 
@@ -43,63 +47,80 @@ def most_similar(
     The result has `shared`, `similarity` and a `rank`, ties going to the smaller `other`.
     """
 
+    def scored(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.col("shared") >= min_shared).select("owner", "other", "shared", jaccard(F.col("sizes")))
+
     def best(pairs: DataFrame) -> DataFrame:
-        scored = pairs.where(F.col("shared") >= min_shared).select(*_PAIR, "shared", jaccard(F.col("sizes")))
-        return top_k(scored, ["owner"], [F.desc("similarity"), "other"], k, "rank")
+        return top_k(pairs, ["owner"], [F.desc("similarity"), "other"], k, "rank")
 
     def best_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
         return _best_of_tile(tile, k + 1, min_shared)
 
-    sized = skew_join(sets, sets.groupBy("owner").agg(F.count("*").alias("size")), ["owner"])
-    by_popularity = sets.groupBy("item").count().where(F.col("count") > popular_above).orderBy(F.desc("count"), "item")
+    sized = skew_join(sets, materialize(sets.groupBy("owner").agg(F.count("*").alias("size"))), ["owner"])
+    items, owners = materialize(sets.groupBy("item").count()), F.col("count")
+    work_rows = items.where(owners <= popular_above).agg(F.sum(owners * (owners + 1) / 2).cast("long")).first()[0] or 0
+    by_popularity = items.where(owners > popular_above).orderBy(owners.desc(), "item")
     popular = materialize(by_popularity.select("item", F.monotonically_increasing_id().alias("number")))
     if popular.isEmpty():
-        return best(both_ways(_ordinary_pairs(sized))).drop("sizes")
+        return best(scored(both_ways(_ordinary_pairs(sized, work_rows))))
 
     entries = materialize(skew_join(sized, popular, ["item"], "left"))
     held = entries.where(F.col("number").isNotNull()).select("owner", "size", F.col("number").alias("item"))
     bits = F.bit_or(F.expr("shiftleft(1L, int(item & 63))")).alias("bits")
     words = materialize(held.groupBy("owner", F.shiftright("item", 6).alias("word")).agg(bits))
-    ordinary = _ordinary_pairs(entries.where(F.col("number").isNull()))
-    linked = materialize(best(both_ways(_plus_popular(ordinary, words))))
+    ordinary = _ordinary_pairs(entries.where(F.col("number").isNull()), work_rows)
+    counted = both_ways(_plus_popular(ordinary, words, work_rows))
+    linked = materialize(best(scored(counted)))
 
     classes = materialize(_classes(held))
     askers = materialize(_askers(classes, linked.where(F.col("rank") == k), min_shared))
     if askers.isEmpty():
-        return linked.drop("sizes")
+        return linked
     # Owners with the same popular items and size ask as one, and may find themselves: hence one more than `k`.
     kinds = askers.groupBy("twin", "size").agg(F.min("owner"), F.min("needed"), F.max("reach"))
     kinds = materialize(kinds.toDF("twin", "size", "owner", "needed", "reach"))
     partners = top_k(classes, ["twin"], ["size", "owner"], k + 1, "_nth").select("owner")
     tiles = _tiles(kinds, held, skew_join(held, partners, ["owner"], "left_semi"), words, tile_owners)
-    schema = linked.select(*_PAIR, "shared").schema
-    found = tiles.groupBy("band", "tile").applyInPandas(best_of_tile, schema)
+    found = tiles.groupBy("band", "tile").applyInPandas(best_of_tile, counted.schema)
     best_by_kind = top_k(found, ["owner"], [jaccard(F.col("sizes")).desc(), "other"], k + 1, "_nth")
     of_kind = best_by_kind.join(kinds, "owner").select("twin", "size", "other", "sizes", "shared")
     unlinked = skew_join(askers, of_kind, ["twin", "size"]).where(F.col("owner") != F.col("other"))
     # A count of popular items alone is too low for a linked pair, whose full count is in `linked` if it matters.
-    merged = linked.select(*_PAIR, "shared").union(unlinked.select(*_PAIR, "shared"))
-    return best(merged.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))).drop("sizes")
+    merged = linked.drop("rank").union(scored(unlinked)).groupBy("owner", "other")
+    return best(merged.agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity")))
+
+
+def _ordinary_pairs(entries: DataFrame, work_rows: int) -> DataFrame:
+    """Each pair once, the smaller set first, with the sum of their `sizes` and the items `shared` among `entries`.
+
+    The tasks are sized by `work_rows`, the entries and their meetings together. A pair is counted in the
+    one task of its `owner`, rather than in every task where it meets. Only two large sets can meet
+    too often for that, so those are counted before the shuffle.
+    """
+    entries = spread(entries.select("item", "owner", "size"), ["item"], work_rows)
+    small, large = entries.where(F.col("size") <= LARGE_ABOVE), entries.where(F.col("size") > LARGE_ABOVE)
+    shared = F.count("*").alias("shared")
+    of_small = spread(_meetings(small, entries), ["owner"], work_rows).groupBy(*_PAIR).agg(shared)
+    return of_small.union(_meetings(large, large).groupBy(*_PAIR).agg(shared))
 
 
-def _ordinary_pairs(entries: DataFrame) -> DataFrame:
-    """Each pair once, the smaller set first, with the sum of their `sizes` and the items `shared` among `entries`."""
-    entries = entries.select("item", "owner", "size")
+def _meetings(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """A row of `owner`, `other` and `sizes` for each item that they share, where `owner` has the smaller set."""
     size, other_size = F.col("size"), F.col("other_size")
     return (
-        entries.join(entries.toDF("item", "other", "other_size"), "item")
+        entries.join(others.toDF("item", "other", "other_size"), "item")
         .where((size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other"))))
-        .groupBy("owner", "other", (size + other_size).alias("sizes"))
-        .agg(F.count("*").alias("shared"))
+        .select("owner", "other", (size + other_size).alias("sizes"))
     )
 
 
-def _plus_popular(pairs: DataFrame, words: DataFrame) -> DataFrame:
+def _plus_popular(pairs: DataFrame, words: DataFrame, work_rows: int) -> DataFrame:
     """Add the popular items to the `shared` counts. A `word` holds 64 of them as `bits`."""
-    own = skew_join(pairs, words, ["owner"], "left")
-    both = skew_join(own, words.toDF("other", "word", "other_bits"), ["other", "word"], "left")
+    own = skew_join(pairs, hashed(words), ["owner"], "left")
+    both = skew_join(own, hashed(words.toDF("other", "word", "other_bits")), ["other", "word"], "left")
     common = F.coalesce(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))), F.lit(0))
-    return both.groupBy(*_PAIR).agg((F.max("shared") + F.sum(common)).alias("shared"))
+    by_owner = spread(both.select(*_PAIR, "shared", common.alias("common")), ["owner"], work_rows)
+    return by_owner.groupBy(*_PAIR).agg((F.max("shared") + F.sum("common")).alias("shared"))
 
 
 def _classes(held: DataFrame) -> DataFrame:

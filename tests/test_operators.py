@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dinemart.operators import graph, joins, ordered, ranking, sets, shortlist, similarity
+from dinemart.operators import graph, joins, nearest_sets, ordered, ranking, sets, shortlist, similarity
 from dinemart.operators.nearest_sets import most_similar
 from dinemart.operators.upsert import upsert
 from tests.compare import assert_rows
@@ -180,6 +180,22 @@ def test_most_similar_is_exact_whichever_items_count_as_popular(popular_above, m
     assert_rows(found, most_similar_by_brute_force(members, 3, min_shared))
 
 
+def test_most_similar_is_exact_with_large_sets_and_skips_null_owners(monkeypatch):
+    monkeypatch.setattr(nearest_sets, "LARGE_ABOVE", 5)
+    members = random_sets(3)
+    found = most_similar(as_sets(members | {None: {0, 1, 2}}), 3, 2)
+    assert_rows(found, most_similar_by_brute_force(members, 3, 2))
+
+
+def test_a_null_item_counts_in_the_size_of_a_set_but_is_not_shared():
+    found = most_similar(as_sets({"a": {1, 2, None}, "b": {1, 2, None}}), 3, 2)
+    assert_rows(found, [("a", "b", 2, 0.5, 1), ("b", "a", 2, 0.5, 1)])
+
+
+def test_most_similar_of_no_sets():
+    assert most_similar(as_sets({}), 3, 2).isEmpty()
+
+
 def test_twenty_overlapping_popular_items_put_no_square_into_a_shuffle(spark):
     draw, owners = random.Random(9), 800
     members = {

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.operators import shortlist, spread, upsert
+from dinemart.operators import nearest_sets, shortlist, spread, upsert
 from dinemart.plans import gaps, sales
 from dinemart.recommend import neighbours
 from tests.traffic import task_megabytes
@@ -58,6 +58,15 @@ def test_recommendations_from_neighbours():
     assert peak < 40
 
 
+@pytest.mark.parametrize("popular_owners", [0, 300])
+def test_most_similar_sets(popular_owners):
+    ordinary = generated(20_000, owner="concat('P', id div 2)", item="id div 160 * 2 + id % 2")
+    sets = ordinary.union(generated(popular_owners, owner="concat('P', id)", item="-1L"))
+    count, peak = rows_and_peak(lambda: nearest_sets.most_similar(sets, 1, 2))
+    assert count == 10_000
+    assert peak < 25
+
+
 def test_many_readers_of_one_list():
     lists, readers = generated(100, list="'all'", item="id"), generated(20_000, reader="id", list="'all'")
     seen = generated(20_000 * 5, reader="id div 5", item="id % 5")
