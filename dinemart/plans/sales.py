@@ -23,6 +23,12 @@ from dinemart.session import materialize
 
 Ties = Literal["first", "shared"]
 
+# Places are judged busy or not in this many buckets, so the counts stay few however many places there are.
+_PLACE_BUCKETS = 1024
+
+# A daily total is shuffled twice and is wider than a bill, so it pays off above this many visits.
+_BUSY_DAY_VISITS = 3
+
 
 def best_selling_first() -> list[Column]:
     """The order of a sales ranking. A place whose bills are all unreadable comes last.
@@ -107,8 +113,8 @@ def rolling_leaders(places: DataFrame, visits: DataFrame, days: int, n: int) ->
     """The top `n` of every cuisine for each period of `days` days, named by its last day."""
     period_end = F.date_add("visit_day", "days_later").alias("period_end")
     sales = (
-        # A place has one row per day here. Gathering them first shuffles each once, not `days` times.
-        spread(daily_sales(visits), ["placeid"], require_positive(days) * visits.count())
+        # Gathering the rows of a place first shuffles each once, not `days` times.
+        _sales_by_place(visits, require_positive(days))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("placeid", period_end)
         .agg(sum_cents())
@@ -170,6 +176,23 @@ def unusual_days(visits: DataFrame, min_days: int, factor: float) -> DataFrame:
     )
 
 
+def _sales_by_place(visits: DataFrame, copies: int) -> DataFrame:
+    """Rows of `visit_day`, `placeid` and `cents`, each place in one task that has room for `copies` of every row.
+
+    Busy places are summed per day first, so none is hot. For the others that would take a second
+    shuffle and merge few rows, so their bills go as they are. The sums are the same either way.
+    """
+    bucket = F.pmod(F.xxhash64("placeid"), F.lit(_PLACE_BUCKETS))
+    place_days = F.approx_count_distinct(F.xxhash64("placeid", "visitdt"), rsd=0.1)
+    counts = visits.groupBy(bucket).agg(F.count("*"), place_days).toDF("bucket", "visits", "place_days").collect()
+    busy = bucket.isin([row.bucket for row in counts if row.visits > _BUSY_DAY_VISITS * row.place_days])
+
+    bills = dated_visits(visits.where(~busy).dropna(subset="placeid")).select("visit_day", "placeid", "salesamount")
+    both = daily_sales(visits.where(busy)).unionByName(bills, allowMissingColumns=True)
+    gathered = spread(both, ["placeid"], copies * sum(row.visits for row in counts))
+    return gathered.select("visit_day", "placeid", F.coalesce("cents", cents()).alias("cents"))
+
+
 def _top_of_cuisines(sales: DataFrame, n: int, ties: Ties) -> DataFrame:
     if ties == "first":
         return leaders(sales, ["cuisine"], n)
